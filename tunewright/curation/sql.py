@@ -112,6 +112,12 @@ UPDATED_ALBUMS = select(
     f"SELECT item_key AS uuid, info, edits, {WIKI_COLUMNS} FROM updated_items WHERE target = 'albums'"
 )
 
+EDITED_ITEMS = select(f"""
+SELECT target, item_key, info, edits, {WIKI_COLUMNS},
+       sheet AS last_sheet, row_no AS last_row_no
+FROM updated_items WHERE edits > 0
+""")
+
 SHEET_NOTES = f"""
 WITH {SHEET_CELLS},
 noted AS (
@@ -252,7 +258,7 @@ listeners AS (
     SELECT d.track_id, c.id AS collection_id, c.user_id
     FROM collection_datasource l
     JOIN collections c ON c.uuid = l.collection_id AND c.valid = 1 AND c.user_valid = 1
-    JOIN datasources d ON d.id = l.datasource_id AND d.valid = 1
+    JOIN datasources d ON d.id = l.datasource_id AND d.valid = 1 AND d.track_id <> ''
 )"""
 
 BACKLOG = f"""
@@ -267,3 +273,9 @@ SELECT gap, (row_number() OVER (PARTITION BY gap ORDER BY playlists DESC, id))::
        track_id, title, artist, playlists
 FROM gaps JOIN reach ON track_id = id WHERE valid = 1 QUALIFY position <= 200
 """
+
+UNCURATED_REACH = f"""
+WITH {LISTENERS}
+SELECT track_id, user_id FROM listeners JOIN tracks ON id = track_id
+WHERE valid = 1 AND coalesce({WIKI_URL}, '') = '' AND user_id IS NOT NULL
+"""

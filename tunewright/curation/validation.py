@@ -16,10 +16,10 @@ from tunewright.sources.worksheets import (
     KINDS,
     PAGE_KINDS,
     WIKI_KINDS,
-    has_headers,
     header_of,
     is_kind,
     per_kind,
+    required_headers,
     with_fields,
 )
 
@@ -38,9 +38,7 @@ def checked_rows(catalog: Catalog) -> DataFrame:
     ).select(*grid.columns, _header_problems().alias("problems"))
 
     rows = with_fields(grid, ALL_FIELDS).where(
-        (F.col("row_no") > HEADER_ROW)
-        & per_kind({kind: has_headers(kind.required) for kind in KINDS})
-        & (F.array_max("cells") != "")
+        (F.col("row_no") > HEADER_ROW) & F.col("usable") & (F.array_max("cells") != "")
     )
     items = wiki_items(catalog, *WIKI_KINDS).select(*ITEM, F.lit(True).alias("item_exists"))
     artists = catalog["artists"].select(
@@ -75,7 +73,7 @@ def worksheet_validation(
 
 
 def _header_problems() -> Column:
-    required = per_kind({kind: F.lit([kind.header(f) for f in kind.required]) for kind in KINDS})
+    required = required_headers()
     occurrences = F.size(F.filter("cells", lambda cell: F.array_contains(required, cell)))
     return (
         F.when(F.size(F.array_except(required, "cells")) > 0, F.lit(["missing_header"]))

@@ -22,7 +22,6 @@ from tunewright.sources.worksheets import (
     WIKI_KINDS,
     SheetKind,
     data_rows,
-    has_headers,
     is_kind,
     per_kind,
     skipped_sheets,
@@ -167,7 +166,7 @@ def annotated_sheets(grid: DataFrame) -> DataFrame:
     ``applied`` marks the rows that order a change. Sheets that lack a header are not ``usable``
     and come back untouched, as does any row without a note.
     """
-    usable, cells = has_headers(EDIT_FIELDS), F.col("cells")
+    usable, cells = F.col("usable"), F.col("cells")
     position = per_kind({kind: kind.note_position for kind in WIKI_KINDS})
     noted_cells = F.concat(
         F.slice(cells, 1, position - 1),
@@ -179,7 +178,7 @@ def annotated_sheets(grid: DataFrame) -> DataFrame:
         with_fields(grid.where(is_kind(*WIKI_KINDS)), EDIT_FIELDS)
         .select(
             *grid.columns,
-            usable.alias("usable"),
+            usable,
             F.when(usable, sheet_note()).alias("note"),
             (usable & (F.col("row_no") > HEADER_ROW) & is_reviewed_edit()).alias("applied"),
         )

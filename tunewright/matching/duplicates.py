@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tunewright.functions.values import is_set
 from tunewright.migration.entries import live_playlists, live_videos
+from tunewright.migration.sources import track_sources
 from tunewright.operators.components import component_roots
 from tunewright.operators.joins import lookup
 from tunewright.operators.similar_sets import similar_sets
@@ -22,8 +23,8 @@ def duplicate_track_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = catalog["tracks"].where(is_set("valid")).withColumnRenamed("id", "track_id")
     named = tracks.where((F.col("title") != "") & (F.col("artist") != ""))
     sources = (
-        catalog["datasources"]
-        .where(is_set("valid") & (F.col("source_uri") != ""))
+        track_sources(catalog)
+        .where(F.col("source_uri") != "")
         .join(tracks.select("track_id"), "track_id", "left_semi")
     )
     roots = component_roots(_stars(named, "title", "artist").union(_stars(sources, "source_uri")))

@@ -21,7 +21,7 @@ TRACK_CLUSTERS = """
 WITH RECURSIVE nodes AS (SELECT * FROM tracks WHERE valid = 1),
 played AS (
     SELECT DISTINCT track_id, source_uri FROM datasources
-    WHERE valid = 1 AND source_uri <> '' AND track_id IN (SELECT id FROM nodes)
+    WHERE valid = 1 AND source_uri <> '' AND nullif(track_id, '') IN (SELECT id FROM nodes)
 ),
 edges AS (
     SELECT a.id AS one, b.id AS other FROM nodes a JOIN nodes b USING (title, artist)

@@ -23,9 +23,12 @@ UNION ALL BY NAME
 SELECT *, datasource_id AS source_ref, 'stored' AS origin FROM collection_datasource
 """
 
-BUSIEST_USER_LINKS = f"""
+ADDED_LINKS_BY_USER = f"""
 WITH {ADDED_LINKS}
 SELECT user_id, added.* FROM added JOIN collections ON uuid = collection_id
+"""
+
+BUSIEST_USER_LINKS = f"""{ADDED_LINKS_BY_USER}
 WHERE user_id = (SELECT user_id FROM eligible WHERE NOT linked AND user_id IS NOT NULL
                  GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
 """

@@ -6,58 +6,51 @@ files of any size can be split between tasks, which quoted multi-line CSV does n
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tunewright.session import side_by_side
+from tunewright.session import materialize, side_by_side
 from tunewright.sources.outputs import Output
-from tunewright.sources.schemas import SCHEMAS
+from tunewright.sources.schemas import SCHEMAS, TEXT
 
 NULL_MARK = "\\N"
 # The characters that a dump escapes besides the backslash itself.
 ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
-# Spark only separates the fields; values pass through it untouched.
-PLAIN_FIELDS = {
-    "sep": "\t",
-    "header": True,
-    "quote": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
 
 def write_dump(rows: DataFrame, dump_dir: str) -> None:
     """Write a table as a dump, to a folder that does not exist yet."""
     fields = [_escaped(F.col(name).cast("string")).alias(name) for name in rows.columns]
-    rows.select(*fields).write.options(**PLAIN_FIELDS, emptyValue="").csv(dump_dir)
+    rows.select(*fields).write.csv(
+        dump_dir,
+        sep="\t",
+        header=True,
+        quote="",
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def read_dump(spark: SparkSession, dump_dir: str, schema: StructType) -> DataFrame:
-    """Every record of a dump under ``schema``. Reading fails if a file's header is not the schema's.
+    """Every record of a dump under ``schema``. Raises ``ValueError`` for a file with another header.
 
-    A record that cannot be read whole has a ``reason``, its fields as they stood in ``record``, and
-    null in place of the unreadable values.
+    A record that cannot be read whole has a ``reason``, its line in ``record``, and null in place
+    of the unreadable values.
     """
-    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, "_broken"]])
-    records = (
-        spark.read.schema(as_text)
-        .options(**PLAIN_FIELDS, enforceSchema=False, columnNameOfCorruptRecord="_broken")
-        .option("columnPruning", False)
-        .csv(dump_dir)
-        .fillna("", schema.names)
+    lines = _record_lines(spark, dump_dir, "\t".join(schema.names))
+    fields = {field: F.get("fields", at) for at, field in enumerate(schema)}
+    values = {field: _unescaped(text).try_cast(field.dataType) for field, text in fields.items()}
+    reason = F.when(F.size("fields") != len(schema), f"not {len(schema)} fields")
+    for field in schema:
+        if field.dataType != TEXT:
+            is_unreadable = values[field].isNull() & (fields[field] != NULL_MARK)
+            kind = field.dataType.simpleString()
+            reason = reason.when(is_unreadable, f"{field.name} is not of type {kind}")
+    return (
+        lines.withColumn("fields", F.split("value", "\t"))
+        .select(*values.values(), reason, F.when(reason.isNotNull(), F.col("value")))
+        .toDF(*schema.names, "reason", "record")
     )
-    values = {field.name: _unescaped(F.col(field.name)).try_cast(field.dataType) for field in schema}
-    faults = [
-        F.when(
-            values[field.name].isNull() & (F.col(field.name) != NULL_MARK),
-            f"{field.name} is not of type {field.dataType.simpleString()}",
-        )
-        for field in schema
-        if field.dataType != StringType()
-    ]
-    miscounted = F.when(F.col("_broken").isNotNull(), f"not {len(schema)} fields")
-    reason = F.coalesce(miscounted, *faults)
-    record = F.when(reason.isNotNull(), F.coalesce("_broken", F.concat_ws("\t", *schema.names)))
-    return records.select(*values.values(), reason, record).toDF(*schema.names, "reason", "record")
 
 
 def load_dump(
@@ -80,6 +73,24 @@ def load_dump(
     )
 
 
+def _record_lines(spark: SparkSession, dump_dir: str, header: str) -> DataFrame:
+    """All lines but each file's first. Spark's CSV reader would lose those of only white space."""
+    lines, is_header = spark.read.text(dump_dir, lineSep="\n"), F.col("value") == header
+    opening_line_no = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    files = materialize(
+        lines.select("_metadata.file_path", "value", opening_line_no.alias("no"))
+        .groupBy("file_path")
+        .agg(
+            F.min_by(is_header, "no").alias("starts_right"),
+            (F.count_if(is_header) - 1).cast("int").alias("lookalikes"),
+        )
+    )
+    if wrong := files.where(~F.col("starts_right")).first():
+        raise ValueError(f"{wrong.file_path} does not start with the header {header!r}")
+    lookalikes = files.select(F.explode(F.array_repeat(F.lit(header), F.col("lookalikes"))))
+    return lines.where(~is_header).union(lookalikes)
+
+
 def _escaped(text: Column) -> Column:
     for character, escape in {"\\": "\\\\", **ESCAPES}.items():
         text = F.replace(text, F.lit(character), F.lit(escape))

@@ -47,13 +47,13 @@ class SheetKind:
         """The primary key of the table that the sheet is about."""
         return PRIMARY_KEYS[self.table][0]
 
-    def header(self, field: str) -> str | None:
+    def header(self, field: str) -> str:
         """The text that heads a field on this kind of sheet."""
         return {**COMMON_HEADERS, **self.headers}.get(field, field)
 
 
 # The header texts and note columns of the editors' templates.
-COMMON_HEADERS = {"artist_uuid": "Artist_UUID", "item_key": None, "image_flag": None}
+COMMON_HEADERS = {"artist_uuid": "Artist_UUID"}
 ALBUM_PAGE = SheetKind(
     "album_page",
     "albums",
@@ -81,18 +81,14 @@ def is_kind(*kinds: SheetKind) -> Column:
     return F.col("kind").isin(*[kind.name for kind in kinds])
 
 
-def per_kind(values: Mapping[SheetKind, Column | str | int], otherwise: str | None = None) -> Column:
-    """The value given for a row's kind of sheet."""
-    chosen = F.lit(otherwise)
-    for kind, value in values.items():
-        chosen = F.when(is_kind(kind), value).otherwise(chosen)
-    return chosen
+def per_kind(values: Mapping[SheetKind, str | int]) -> Column:
+    """The value given for a row's kind of sheet; null for other kinds."""
+    return F.expr(_per_kind(values))
 
 
 def header_of(field: str) -> Column:
     """The text that heads a field on a row's kind of sheet; null if that kind has no such field."""
-    own = {kind: kind.headers[field] for kind in KINDS if field in kind.headers}
-    return per_kind(own, otherwise=COMMON_HEADERS.get(field, field))
+    return F.expr(_header(field))
 
 
 def with_fields(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -100,24 +96,25 @@ def with_fields(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     A cell stands under the first header that is exactly equal. It is null if the row is too short
     or the sheet lacks the header; an empty cell stays empty. Also adds ``header_length``, and
-    ``found``, which tells for each field whether the sheet has its header.
+    ``usable``: whether the sheet has all the headers that its kind requires.
     """
-    positions = [_position(field).alias(field) for field in fields]
-    layouts = grid.where(F.col("row_no") == HEADER_ROW).select(
-        "sheet", F.size("cells").alias("_length"), F.struct(*positions).alias("_at")
+    layouts = grid.where(F.col("row_no") == HEADER_ROW).selectExpr(
+        "sheet",
+        "size(cells) AS header_length",
+        f"size(array_except({_required_headers()}, cells)) = 0 AS usable",
+        *[f"{_position(field)} AS {field}_at" for field in fields],
     )
-    at = {field: F.coalesce(F.col("_at")[field], F.lit(0)) for field in fields}
-    return grid.join(layouts, "sheet", "left").select(
+    return grid.join(layouts, "sheet", "left").selectExpr(
         *grid.columns,
-        *[F.get("cells", at[field] - 1).alias(field) for field in fields],
-        F.coalesce("_length", F.lit(0)).alias("header_length"),
-        F.struct(*[(at[field] > 0).alias(field) for field in fields]).alias("found"),
+        *[f"get(cells, {field}_at - 1) AS {field}" for field in fields],
+        "coalesce(header_length, 0) AS header_length",
+        "coalesce(usable, false) AS usable",
     )
 
 
-def has_headers(fields: Sequence[str]) -> Column:
-    """Whether the sheet of a ``with_fields`` row has the headers of all these fields."""
-    return F.least(F.lit(True), *[F.col("found")[field] for field in fields])
+def required_headers() -> Column:
+    """The array of headers that a row's kind of sheet must have."""
+    return F.expr(_required_headers())
 
 
 def data_rows(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -127,14 +124,13 @@ def data_rows(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def sheet_headers(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per sheet, with the ``missing_headers`` among those of ``fields``."""
-    is_header = F.col("row_no") == HEADER_ROW
-    sheets = grid.groupBy("sheet", "kind", "sheet_date").agg(
-        *[F.bool_or(is_header & (_position(field) > 0)).alias(field) for field in fields]
+    """One row per sheet, even without a row 1, with the ``missing_headers`` of ``fields``."""
+    missing = ", ".join(
+        f"if(bool_or(row_no = {HEADER_ROW} AND {_position(field)} > 0), NULL, {_header(field)})"
+        for field in fields
     )
-    missing = F.array(*[F.when(~F.col(field), header_of(field)) for field in fields])
-    return sheets.select(
-        "sheet", "kind", "sheet_date", F.array_compact(missing).alias("missing_headers")
+    return grid.groupBy("sheet", "kind", "sheet_date").agg(
+        F.expr(f"array_compact(array({missing})) AS missing_headers")
     )
 
 
@@ -145,10 +141,9 @@ def skipped_sheets(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def usable_sheets(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The sheets that have the headers of all ``fields``."""
+    has_all = " AND ".join(f"{_position(field)} > 0" for field in fields)
     headers = grid.where(F.col("row_no") == HEADER_ROW)
-    for field in fields:
-        headers = headers.where(_position(field) > 0)
-    return headers.select("sheet", "kind", "sheet_date")
+    return headers.where(has_all).select("sheet", "kind", "sheet_date")
 
 
 def worksheet_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,6 +168,23 @@ def worksheet_import(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stored
 
 
-def _position(field: str) -> Column:
+def _per_kind(values: Mapping[SheetKind, str | int]) -> str:
+    cases = " ".join(f"WHEN {kind.name!r} THEN {value!r}" for kind, value in values.items())
+    return f"CASE kind {cases} END"
+
+
+def _header(field: str) -> str:
+    own = {kind: kind.headers[field] for kind in KINDS if field in kind.headers}
+    return _per_kind(own) if own else repr(COMMON_HEADERS.get(field, field))
+
+
+def _required_headers() -> str:
+    cases = " ".join(
+        f"WHEN {kind.name!r} THEN array{tuple(map(kind.header, kind.required))}" for kind in KINDS
+    )
+    return f"CASE kind {cases} END"
+
+
+def _position(field: str) -> str:
     """Where a header row has the field's header, counting from 1; 0 if nowhere."""
-    return F.coalesce(F.array_position("cells", header_of(field)).cast("int"), F.lit(0))
+    return f"int(array_position(cells, {_header(field)}))"

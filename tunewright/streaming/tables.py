@@ -14,6 +14,7 @@ from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
 
 WHOLE = "_whole"
+POLL_SECONDS = 5
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
@@ -112,17 +113,21 @@ class Stream:
         """Start with a Spark trigger, such as ``processingTime="1 minute"``."""
         return [writer.trigger(**trigger).start() for writer in self.writers]
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        queries = self.start(availableNow=True)
+    def run(self, **trigger: object) -> DataFrame:
+        """Start, wait until the queries end, and return the table. If one fails, all are stopped."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(POLL_SECONDS) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
         return self.table.read()
 
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and return the table."""
+        return self.run(availableNow=True)
+
 
 def writer_to(
     table: AppendedTable,
