@@ -52,10 +52,10 @@ def test_without_a_folder_each_output_gets_a_new_one_in_the_shared_folder(spark)
 
 
 def test_a_run_skips_finished_steps_and_refuses_other_parameters(spark, out_dir):
-    Run(Output(spark, out_dir), batch=1).step("numbers", spark.range(2))
+    Run(Output(spark, out_dir), batch=1).step("numbers", lambda: spark.range(2))
     again = Run(Output(spark, out_dir), batch=1)
     assert again.finished_steps() == ["numbers"]
-    assert again.step("numbers", spark.range(9)).count() == 2
+    assert again.step("numbers", lambda: spark.range(9)).count() == 2
     with pytest.raises(ValueError, match="other parameters"):
         Run(Output(spark, out_dir), batch=2)
 

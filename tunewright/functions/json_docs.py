@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 _OPEN, _CLOSE = chr(0xFDD0), chr(0xFDD1)
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-+.\deE]++)'
 _BOXED_NUMBER = rf'"?{_OPEN}([-+.\deE]+){_CLOSE}"?'
+_PLAIN_TYPES = ["STRING", "BIGINT", "VOID"]
 
 
 def is_valid(doc: Column) -> Column:
     """Whether the whole text is exactly one JSON value. Never null."""
-    # The text's own hash comes second in this array only if exactly one value precedes it.
-    seal = F.xxhash64(doc)
-    sealed = F.concat(F.lit("["), doc, F.lit(","), seal.cast("string"), F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(sealed), "$[1]", "bigint").eqNullSafe(seal)
+    return _sealed(doc)[1]
 
 
 def is_object(doc: Column) -> Column:
@@ -56,7 +54,14 @@ def text_at(doc: Column, *path: str) -> Column:
     Null if a key is absent or holds JSON null, or if the document is not a valid object.
     """
     steps = "".join(f'["{key}"]' for key in path)
-    return F.when(is_valid(doc), _unbox(F.try_variant_get(_parse(doc), f"${steps}", "string")))
+    sealed, valid = _sealed(doc)
+    value = F.try_variant_get(sealed, f"$[0]{steps}", "variant")
+    # Only the rare value whose numbers could be respelt needs a second, slower parse.
+    return (
+        F.when(value.isNull() | ~valid, None)
+        .when(F.schema_of_variant(value).isin(_PLAIN_TYPES), value.cast("string"))
+        .otherwise(_unbox(F.try_variant_get(_parse(doc), f"${steps}", "string")))
+    )
 
 
 def members(doc: Column) -> Column:
@@ -134,6 +139,16 @@ def _first_character(doc: Column) -> Column:
     return F.substring(F.ltrim(doc, F.lit(" \t\n\r")), 1, 1)
 
 
+def _sealed(doc: Column) -> tuple[Column, Column]:
+    """The parsed array ``[doc, hash of doc]``, and whether the document in it is valid.
+
+    The hash comes second only if exactly one value precedes it.
+    """
+    seal = F.xxhash64(doc)
+    sealed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), seal, F.lit("]")))
+    return sealed, F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)
+
+
 def _parse(doc: Column) -> Column:
     return F.try_parse_json(F.regexp_replace(doc, _NEXT_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"'))
 

@@ -36,12 +36,12 @@ def track_candidates(catalog: Catalog, videos: DataFrame) -> DataFrame:
     tracks = materialize(with_folded_name(valid.groupBy(*NAME).agg(F.min("id").alias("track_id"))))
     videos = with_folded_name(videos.select("video_id", *NAME))
     index = (
-        tracks.select("track_id", F.explode(_track_keys()).alias("key"))
+        _track_keys(tracks)
         .groupBy("key")
         .agg(F.min("track_id").alias("track_id"), F.count("*").alias("sharing"))
     )
     found = (
-        lookup(videos.select("video_id", F.explode(_video_keys()).alias("key")), index, ["key"])
+        lookup(_video_keys(videos), index, ["key"])
         .groupBy("video_id", "track_id")
         .agg(F.min("sharing").alias("sharing"))
     )
@@ -79,7 +79,7 @@ def video_track_matcher(
         known.select("video_id"),
         "labelled",
     )
-    videos = materialize(videos.where(F.col("labelled") | ~F.col("past")))
+    videos = materialize(videos.where(F.col("labelled") | ~F.col("past")).hint("rebalance"))
     past, current = videos.where(F.col("past")), videos.where(~F.col("past"))
     candidates = materialize(flag_matching(track_candidates(catalog, videos), known, "right"))
 
@@ -124,37 +124,41 @@ def _joined(first: Column, second: Column) -> Column:
     return F.concat(first, second)
 
 
-def _track_keys() -> Column:
-    title, artist = squash(F.col("folded_title")), squash(F.col("folded_artist"))
-    title_words = words(F.col("folded_title"))
-    return F.array_distinct(
-        F.concat(
-            F.array(
-                _key("spelling", F.col("title")), _key("title", title), _key("by", artist, title)
-            ),
-            F.transform(title_words, lambda word: _key("by", artist, word)),
-            F.transform(_neighbours(title_words), lambda pair: _key("pair", pair)),
-        )
+def _track_keys(tracks: DataFrame) -> DataFrame:
+    song, artist = F.col("song"), F.col("by")
+    keys = F.concat(
+        F.array(_key("spelling", F.col("title")), _key("title", song), _key("by", artist, song)),
+        F.transform("words", lambda word: _key("by", artist, word)),
+        F.transform(_neighbours(F.col("words")), lambda pair: _key("pair", pair)),
     )
+    return tracks.withColumns(
+        {
+            "song": squash(F.col("folded_title")),
+            "by": squash(F.col("folded_artist")),
+            "words": words(F.col("folded_title")),
+        }
+    ).select("track_id", F.explode(F.array_distinct(keys)).alias("key"))
 
 
-def _video_keys() -> Column:
+def _video_keys(videos: DataFrame) -> DataFrame:
     """Any part of the title may be the song; the artist stands first, last or in its own column."""
-    parts = F.transform(title_parts(F.col("folded_title")), squash)
-    title_words = words(F.col("folded_title"))
-    titles = F.concat(parts, _neighbours(parts))
+    parts = F.col("parts")
     artists = F.array(squash(F.col("folded_artist")), F.get(parts, 0), F.get(F.reverse(parts), 0))
-    songs = F.concat(titles, title_words)
-    by_artist = F.transform(
-        artists, lambda artist: F.transform(songs, lambda song: _key("by", artist, song))
+
+    def by(artist: Column) -> Column:
+        return F.transform(F.concat("songs", "words"), lambda song: _key("by", artist, song))
+
+    keys = F.concat(
+        F.transform(title_parts(F.col("title")), lambda part: _key("spelling", F.trim(part))),
+        F.transform("songs", lambda song: _key("title", song)),
+        F.transform(_neighbours(F.col("words")), lambda pair: _key("pair", pair)),
+        F.flatten(F.transform(F.array_distinct(artists), by)),
     )
-    return F.array_distinct(
-        F.concat(
-            F.transform(title_parts(F.col("title")), lambda part: _key("spelling", F.trim(part))),
-            F.transform(titles, lambda title: _key("title", title)),
-            F.transform(_neighbours(title_words), lambda pair: _key("pair", pair)),
-            F.flatten(by_artist),
-        )
+    return (
+        videos.withColumn("parts", F.transform(title_parts(F.col("folded_title")), squash))
+        .withColumn("songs", F.concat(parts, _neighbours(parts)))
+        .withColumn("words", words(F.col("folded_title")))
+        .select("video_id", F.explode(F.array_distinct(keys)).alias("key"))
     )
 
 

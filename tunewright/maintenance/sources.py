@@ -1,6 +1,7 @@
 """Repairing the source table and the counts that are kept of it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,11 +156,11 @@ def migration_batch_rollback(
 
     removed_links, _ = side_by_side(
         spark,
-        lambda: run.step("removed_links", links_by("left_semi")),
-        lambda: run.step("removed_sources", sources.where(doomed)),
+        partial(run.step, "removed_links", lambda: links_by("left_semi")),
+        partial(run.step, "removed_sources", lambda: sources.where(doomed)),
     )
-    run.step("collection_datasource", links_by("left_anti"))
-    run.step("datasources", sources.where(~doomed))
+    run.step("collection_datasource", lambda: links_by("left_anti"))
+    run.step("datasources", lambda: sources.where(~doomed))
 
     counts = removed_links.groupBy("datasource_id").agg(F.count("*").alias("links_removed"))
     return (

@@ -76,7 +76,7 @@ def fuzzy_release_match(
         lambda: materialize(with_folded_name(valid_tracks).drop(*NAME)),
         lambda: materialize(first_per_key(spellings, FOLDED_NAME, NAME)),
     )
-    unreleased = (
+    unreleased = materialize(
         tracks.where(F.length("folded_title") >= min_length)
         .select(*FOLDED_NAME)
         .distinct()

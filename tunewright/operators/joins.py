@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunewright.session import materialize
+
 TILE_ROWS = 2000
 
 
@@ -13,12 +15,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. A table that was just aggregated by the join key does not, and the hot key would land
-    in one task. Joining on the key's hash as well gives each side a shuffle of its own.
+    in one task. Joining on the key's hash as well gives each side a shuffle of its own. As the
+    leading key, the hash also spares the sort from comparing long texts with a common start.
     """
     route = F.hash(*on)
     return (
         rows.withColumn("_route", route)
-        .join(table.withColumn("_route", route), [*on, "_route"], how)
+        .join(table.withColumn("_route", route), ["_route", *on], how)
         .drop("_route")
     )
 
@@ -46,35 +49,31 @@ def tiled_join(
 ) -> DataFrame:
     """Inner join for keys that may repeat often on both sides.
 
-    Such a key is small going in and huge coming out, which adaptive execution cannot see. Its rows
-    are salted into a grid of tiles with about ``tile_rows`` rows a side, and each tile is joined on
-    its own. Every match is returned exactly once. Both inputs are read twice.
+    Such a key is small going in and huge coming out, which adaptive execution cannot see. So the
+    keys are counted first. The rows of a large one are salted into a grid of tiles with about
+    ``tile_rows`` rows a side, and each tile is joined on its own. Every match is returned once.
     """
-    sides = left.select(*on, F.lit(True).alias("_left")).unionByName(
-        right.select(*on, F.lit(False).alias("_left"))
-    )
-    grids = (
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_height"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_width"),
-        )
-        .where((F.col("_height") > 0) & (F.col("_width") > 0))
-    )
-
-    def one_of(side: DataFrame, extent: str) -> Column:
-        return F.pmod(F.xxhash64(*side.columns), F.col(extent))
-
-    def each_of(extent: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(extent) - 1))
-
-    left_tiles = lookup(left, grids, on).select(
-        *left.columns, one_of(left, "_height").alias("_row"), each_of("_width").alias("_column")
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    sizes = sides.groupBy(*on).agg(
+        F.ceil(F.count_if("_left") / tile_rows).alias("_height"),
+        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_width"),
     )
-    right_tiles = lookup(right, grids, on).select(
-        *right.columns, each_of("_height").alias("_row"), one_of(right, "_width").alias("_column")
-    )
-    # A broadcast would leave all tiles of a key in the task that happens to hold its rows.
-    return left_tiles.join(right_tiles.hint("merge"), [*on, "_row", "_column"]).drop(
-        "_row", "_column"
+    grids, tile = materialize(sizes.where(F.col("_height") * F.col("_width") > 1)), list(on)
+    if not grids.isEmpty():
+        left = _tiles(left, grids, on, own="_height", across="_width")
+        right = _tiles(right, grids, on, own="_width", across="_height")
+        tile += ["_height", "_width"]
+    # Broadcasting a small input, or merging its partitions, would pile the output on few tasks.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = left.repartition(tasks, *tile).join(right.hint("merge"), tile)
+    return joined.drop("_height", "_width")
+
+
+def _tiles(side: DataFrame, grids: DataFrame, on: Sequence[str], own: str, across: str) -> DataFrame:
+    """Give each row one place along its ``own`` edge of the grid, and every place ``across`` it."""
+    return (
+        lookup(side, grids, on, "left")
+        .fillna(1, [own, across])
+        .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
     )

@@ -6,7 +6,7 @@ bands propose pairs among the distinct ones, and every proposed pair is then cou
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunewright.operators.joins import lookup, tiled_join
@@ -32,7 +32,9 @@ def similar_sets(
     the threshold, and equal sets are always paired. Another pair is missed with a probability of
     at most ``miss_rate``, which falls quickly as its similarity rises above the threshold.
     """
-    members = materialize(memberships.toDF("id", "member").distinct())
+    # Each set's rows are brought together, so that it is sketched in one place. Rebalancing still
+    # splits a very large set, and its partial sketches are merged.
+    members = materialize(memberships.toDF("id", "member").distinct().hint("rebalance", "id"))
     sets = materialize(_sketches(members, bands_needed(threshold, miss_rate), min_size))
     originals = materialize(
         sets.groupBy("size", "fingerprint").agg(
@@ -51,7 +53,7 @@ def similar_sets(
 def _sketches(members: DataFrame, bands: int, min_size: int) -> DataFrame:
     """Each set's size, a 128-bit fingerprint of its content, and its band hashes."""
 
-    def hashed(seed: int):
+    def hashed(seed: int) -> Column:
         return F.xxhash64(F.lit(seed), "member")
 
     minima = [F.min(hashed(seed)) for seed in range(bands * HASHES_PER_BAND)]
@@ -66,7 +68,9 @@ def _sketches(members: DataFrame, bands: int, min_size: int) -> DataFrame:
 
 def _proposed_pairs(originals: DataFrame, threshold: float) -> DataFrame:
     """The distinct sets that share a band and are close enough in size."""
-    buckets = originals.select(F.explode("bands"), "original", "size")
+    banded = originals.select(F.explode("bands").alias("band"), "original", "size")
+    shared_bands = banded.groupBy("band").count().where(F.col("count") > 1)
+    buckets = materialize(lookup(banded, shared_bands, ["band"], "left_semi"))
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (
         tiled_join(buckets.toDF("band", "a", "size_a"), buckets.toDF("band", "b", "size_b"), ["band"])

@@ -103,8 +103,11 @@ def daily_curation_run(
 
     def perform(job: CurationJob) -> DataFrame:
         own = catalog.replace(sheet_rows=grid.where(is_kind(job.kind)))
-        rows = job.build(own, job.kind, rules).hint("rebalance", "sheet_date")
-        stored = run.step(job.name, rows, partition_by=["sheet_date"])
+        stored = run.step(
+            job.name,
+            lambda: job.build(own, job.kind, rules).hint("rebalance", "sheet_date"),
+            partition_by=["sheet_date"],
+        )
         if job.kind in WIKI_KINDS:
             _store_wiki_update(run, own, job.kind)
             return stored.where(F.col("outcome") != "unknown_key")
@@ -114,8 +117,8 @@ def daily_curation_run(
     if tasks := [rows for job, rows in zip(chosen, outputs) if job.build is _tasks]:
         queue = catalog["crawl_tasks"]
         added = not_yet_in(shaped_like(union_all(tasks), queue.schema), queue, ["id"])
-        run.step("crawl_tasks", queue.union(added))
-    return run.step("run_record", _run_record(grid, chosen, outputs))
+        run.step("crawl_tasks", lambda: queue.union(added))
+    return run.step("run_record", lambda: _run_record(grid, chosen, outputs))
 
 
 def _chosen_jobs(names: Sequence[str] | None) -> list[CurationJob]:
@@ -128,10 +131,11 @@ def _chosen_jobs(names: Sequence[str] | None) -> list[CurationJob]:
 
 def _store_wiki_update(run: Run, catalog: Catalog, kind: SheetKind) -> None:
     grid = catalog["sheet_rows"]
-    changes = wiki.info_changes(catalog, kind, wiki.wiki_edits(grid))
-    changes = run.step(f"{kind.name}_changes", changes)
-    run.step(kind.table, wiki.with_changes(catalog, kind, changes))
-    run.step(f"{kind.name}_sheets", wiki.annotated_sheets(grid))
+    changes = run.step(
+        f"{kind.name}_changes", lambda: wiki.info_changes(catalog, kind, wiki.wiki_edits(grid))
+    )
+    run.step(kind.table, lambda: wiki.with_changes(catalog, kind, changes))
+    run.step(f"{kind.name}_sheets", lambda: wiki.annotated_sheets(grid))
 
 
 def _run_record(

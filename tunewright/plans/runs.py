@@ -1,7 +1,7 @@
 """Making a sequence of writes restartable."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,11 +27,13 @@ class Run:
         elif (recorded := out.folder.read_text(PARAMETERS_FILE)) != wanted:
             raise ValueError(f"{out.folder.root} belongs to a run with other parameters: {recorded}")
 
-    def step(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """The stored result of a step. ``rows`` are computed only if no earlier start stored it."""
+    def step(
+        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The stored result of a step. ``build`` is called only if no earlier start stored it."""
         if self.out.folder.exists(name):
-            return self.out.read([name], rows.schema)
-        return self.out.write(name, rows, partition_by)
+            return self.out.read([name])
+        return self.out.write(name, build(), partition_by)
 
     def finished_steps(self) -> list[str]:
         """The names of the steps that a restart will skip."""

@@ -8,7 +8,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,15 +34,17 @@ def build_session(
     )
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    # Join by hashing instead of sorting wherever a side's partitions are measured to be this small.
+    _prefer(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"})
+    return spark
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere. Opening a catalog does this for you."""
     # Catalog JSON may repeat a key. The last one counts, as it does in the database.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    for name, value in PREFERRED_SETTINGS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    _prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
@@ -75,3 +76,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings for which the session has no value of its own."""
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))

@@ -20,15 +20,16 @@ ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
 def write_dump(rows: DataFrame, dump_dir: str) -> None:
     """Write a table as a dump, to a folder that does not exist yet."""
     fields = [_escaped(F.col(name).cast("string")).alias(name) for name in rows.columns]
-    rows.select(*fields).write.csv(
-        dump_dir,
+    rows.select(*fields).write.options(
         sep="\t",
         header=True,
         quote="",
+        # The writer quotes a line that opens like a comment. No line opens with this character.
+        comment="\r",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-    )
+    ).csv(dump_dir)
 
 
 def read_dump(spark: SparkSession, dump_dir: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ that can be seen is complete, and a job that stops leaves earlier ones as they w
 overwritten or deleted. One job at a time may write to an output folder.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
@@ -16,6 +17,9 @@ from tunewright.session import shared_folder
 from tunewright.sources.files import Folder
 from tunewright.sources.schemas import PRIMARY_KEYS, SCHEMAS
 
+# A partitioned dataset without rows has no files, so its schema is noted beside them.
+SCHEMA_FILE = "_schema.json"
+
 
 class Output:
     """A job's output folder; without ``root``, a new one inside the cluster's shared folder.
@@ -54,12 +58,20 @@ class Output:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as a new Parquet dataset. An existing one is refused."""
-        self.publish(name, rows.write.partitionBy(*partition_by).parquet)
+
+        def write_files(path: str) -> None:
+            rows.write.parquet(path, partitionBy=list(partition_by))
+            if partition_by:
+                Folder(self.spark, path).write_text(SCHEMA_FILE, rows.schema.json())
+
+        self.publish(name, write_files)
         return self.read([name], rows.schema)
 
     def read(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The rows of one or more Parquet datasets. A ``schema`` saves looking into the files."""
         paths = [self.folder.path(name) for name in names]
+        if schema is None and self.folder.exists(noted := f"{names[0]}/{SCHEMA_FILE}"):
+            schema = StructType.fromJson(json.loads(self.folder.read_text(noted)))
         if schema is None:
             return self.spark.read.parquet(*paths)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
