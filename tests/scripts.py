@@ -12,16 +12,20 @@ def read_literal(literal: str) -> str | None:
     assert VALUE.fullmatch(literal)
     if not literal.startswith("'"):
         return literal
-    return re.sub(r"\\(.)", lambda found: {"n": "\n", "r": "\r"}.get(found[1], found[1]), literal[1:-1])
+    return re.sub(
+        r"\\(.)", lambda found: {"n": "\n", "r": "\r"}.get(found[1], found[1]), literal[1:-1]
+    )
 
 
 def read_insert(statement: str) -> dict[str, str | None]:
     """The values of a plain insert by column, all as text."""
-    columns, values = re.fullmatch(r"INSERT INTO \w+ \((.*?)\) VALUES \((.*)\);", statement).groups()
+    columns, values = re.fullmatch(
+        r"INSERT INTO \w+ \((.*?)\) VALUES \((.*)\);", statement
+    ).groups()
     return dict(zip(columns.split(","), map(read_literal, VALUE.findall(values)), strict=True))
 
 
 def script_lines(out_dir: str, name: str) -> list[str]:
-    """The lines of a dataset's first version, going through its files in the order of their names."""
+    """The lines of a dataset's first version, taking its files in order of name."""
     files = sorted(Path(out_dir, name, "v000001").glob("part-*"))
     return [line for file in files for line in file.read_bytes().decode().split("\n")[:-1]]

@@ -11,7 +11,7 @@ from tunewright.sources.files import Folder
 
 @contextmanager
 def stopped_at(dataset: str):
-    """The block must try to publish the dataset. It dies with the files written but not in place."""
+    """The block must try to publish the dataset. It dies just before that appears."""
     rename = Folder.rename
 
     def rename_or_stop(folder, name, new_name):

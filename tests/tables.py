@@ -67,23 +67,32 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for letter, count in (("a", 5), ("b", 20), ("t", 60), ("s", 160))
     )
     tracks.append("")
-    keys = [f"key{no:08d}" for no in range(24)] + ["___defghijk", "____efghijk", "abc", "", "k'\\\"é"]
+    keys = [f"key{no:08d}" for no in range(24)] + [
+        "___defghijk", "____efghijk", "abc", "", "k'\\\"é"
+    ]
     uris = [URL + key for key in keys] + ["", "short", None]
+    uris += [f"https://v.example/{key}" for key in keys[:8]] + [f"{URL}{keys[9]}&t=3"]
     filenames = [f"uploads/{key}___word" for key in keys]
-    filenames += ["uploads/abcdefghij____t", "uploads/abc___ghijk", "uploads/key00000001", "tiny", None]
+    filenames += [
+        "uploads/abcdefghij____t", "uploads/abc___ghijk", "uploads/key00000001", "tiny", None
+    ]
     not_objects = [None, None, "", "None", '{"cut": "of', "[]", "null", '"text"', "7", "true"]
     infos = not_objects + [
         " { } ",
         '{"plays": 9007199254740993, "gain": 1.0, "tags": [null, {"wiki_url": "nested"}]}',
-        '{"wiki_url": "https://wiki.example/page/Intr\\u00f3", "wiki": {"brief": "b", "lang": "en"}}',
+        '{"wiki_url": "https://wiki.example/\\u00f3", "wiki": {"brief": "b", "lang": "en"}}',
         '{"wiki_url": null, "wiki": "plain"}',
         '{"wiki_url": "", "Wiki": 1}',
         '{"wiki_url": "not ok"}',
     ] * 3
     exts = not_objects + ["{}", '{"Title": null}', '{"title": "é", "cdn": "c", "tmp": {"n": 2.5}}']
     counts = [None, "", "{}", "[3]", '{"all": ']
-    counts += [json.dumps({"all": n}) for n in (0, 3, 3, "3", 12, "012", -4, 2.5, "x", None, 10**18)]
-    images = ["https://Pics.example/a.jpg", "http://b.example:80?q", "no-scheme/x", HOSTILE_TEXT, ""]
+    counts += [
+        json.dumps({"all": n}) for n in (0, 3, 3, "3", 12, "012", -4, 2.5, "x", None, 10**18)
+    ]
+    images = [
+        "https://Pics.example/a.jpg", "http://b.example:80?q", "no-scheme/x", HOSTILE_TEXT, ""
+    ]
     details = [json.dumps({"url": url}) for url in images * 3] + ['{"url": null}', *not_objects[:5]]
     cutoff = MigrationRules.cutoff
     added = [cutoff + timedelta(minutes=m) for m in (-9, 0, 1, 31, 45, 62, 200, 9000, 500_000)]
@@ -113,7 +122,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     grids = []
     for no in range(40):
         kind = [*HEADERS, "other"][no % 5]
-        header = HEADERS.get(kind, ["id", "memo", "Artist_UUID"]) + rng.sample(sorted(cells), no % 4)
+        header = HEADERS.get(
+            kind, ["id", "memo", "Artist_UUID"]
+        ) + rng.sample(sorted(cells), no % 4 * 2)
         rng.shuffle(header)
         lengths = [len(header)] * 8 + [0, 2, len(header) - 1, 12]
         data = [

@@ -19,6 +19,7 @@ from tunewright.steps import sql as steps
 JOB_SQL = {
     "worksheet_import": sources.WORKSHEET_TABLE,
     "worksheet_validation": curation.SHEET_PROBLEMS,
+    "note_column_clashes": curation.NOTE_CLASHES,
     "album_wiki_report": curation.ALBUM_WIKIS,
     "track_wiki_report": curation.TRACK_WIKIS,
     "track_lyrics_report": curation.TRACK_LYRICS,
@@ -34,6 +35,7 @@ JOB_SQL = {
     "wiki_sheet_notes": curation.SHEET_NOTES,
     "wiki_edit_history": curation.EDIT_HISTORY,
     "wiki_coverage_by_artist": curation.WIKI_COVERAGE,
+    "wiki_edit_conflicts": curation.EDIT_CONFLICTS,
     "wiki_update_script": curation.WIKI_STATEMENTS,
     "image_task_script": curation.TASK_STATEMENTS,
     "curation_backlog": curation.BACKLOG,
@@ -53,12 +55,17 @@ JOB_SQL = {
     "playlist_export_pages": migration.PLAYLIST_PAGES,
     "full_playlist_migration": plans.MIGRATED_LINK_TABLE,
     "one_user_migration": plans.BUSIEST_USER_LINKS,
+    "migration_wave_plan": plans.MIGRATION_WAVES,
     "link_upsert": maintenance.MERGED_LINKS,
     "relink_to_best_source": maintenance.LINK_REDIRECTS,
+    "dangling_link_repair": maintenance.DANGLING_LINK_REDIRECTS,
     "playlist_track_dedup": maintenance.REPEATED_TRACKS,
+    "playlist_renumbering": maintenance.RENUMBERED_LINKS,
     "track_count_refresh": maintenance.REFRESHED_COUNTS,
     "duplicate_source_merge": maintenance.MERGED_SOURCES,
     "migration_batch_rollback": maintenance.ROLLED_BACK_SOURCES,
+    "link_url_repair": maintenance.REPAIRED_LINK_URLS,
+    "variant_url_sources": maintenance.VARIANT_SOURCES,
     "video_url_audit": audits.AUDITED_VIDEOS,
     "entry_ext_validation": audits.ENTRY_SETTINGS,
     "json_key_profile": audits.KEY_PROFILE,

@@ -20,7 +20,9 @@ def test_entries_with_invalid_settings_are_set_apart(spark, awkward, out_dir):
 
 def test_dangling_values_are_stored_for_repair(spark, catalog_of, out_dir):
     log = [{"track_id": track_id} for track_id in ("gone", "gone", "", None, "t1")]
-    audit = reference_integrity_audit(spark, catalog_of(track_counts=log, tracks=[{"id": "t1"}]), out_dir)
+    audit = reference_integrity_audit(
+        spark, catalog_of(track_counts=log, tracks=[{"id": "t1"}]), out_dir
+    )
     assert bag(audit.drop("relation")) == bag([(5, 2, 2, 1, 1)] + [(0, 0, 0, 0, 0)] * 6)
     stored = Output(spark, out_dir).latest("dangling_values")
     assert bag(stored) == bag([("track_counts.track_id", "gone", 2)])
@@ -36,9 +38,10 @@ def test_sizes_are_close_for_each_month_and_any_range(spark, request, tables, ou
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.03)
 
     first_year = Output(spark, out_dir).latest("monthly_summaries").where("period < '2020'")
-    query = "SELECT count(DISTINCT youtube_url) FROM eligible WHERE NOT linked AND year(created_at) < 2020"
-    [(urls,)] = sql_rows(data_dir, select(query))
-    assert estimate_size(first_year).where("period = 'all'").first().urls == pytest.approx(urls, rel=0.03)
+    pending = "eligible WHERE NOT linked AND year(created_at) < 2020"
+    [(urls,)] = sql_rows(data_dir, select(f"SELECT count(DISTINCT youtube_url) FROM {pending}"))
+    overall = estimate_size(first_year).where("period = 'all'").first()
+    assert overall.urls == pytest.approx(urls, rel=0.03)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "medium_sample"])
@@ -46,10 +49,13 @@ def test_quantiles_are_values_within_a_point_of_their_rank(spark, request, table
     data_dir, groups = request.getfixturevalue(tables), defaultdict(list)
     for source in read_table(data_dir, "datasources"):
         for measure in ("duration_ms", "integrated_loudness"):
-            if source["valid"] == 1 and source[measure] is not None and math.isfinite(source[measure]):
-                groups[source["is_migrate"] or 0, measure].append(source[measure])
+            value = source[measure]
+            if source["valid"] == 1 and value is not None and math.isfinite(value):
+                groups[source["is_migrate"] or 0, measure].append(value)
     rows = approx_source_quantiles(spark, data_dir).collect()
-    assert bag(row[:3] for row in rows) == bag((*key, p) for key in groups for p in (1, 25, 50, 75, 99))
+    assert bag(row[:3] for row in rows) == bag(
+        (*key, p) for key in groups for p in (1, 25, 50, 75, 99)
+    )
     for batch, measure, pct, count, estimate in rows:
         values = groups[batch, measure]
         assert count == len(values) and estimate in values

@@ -33,7 +33,8 @@ def test_lists_dates_and_databases_are_read(tmp_path):
         return build_parser().parse_args([*line.split(), "--out-dir", "out"])
 
     assert parsed("one_user_migration --data-dir in --user-ids 4 5").user_ids == [4, 5]
-    assert parsed("daily_curation_run --data-dir in --first-date 2020-06-01").first_date == date(2020, 6, 1)
+    daily = parsed("daily_curation_run --data-dir in --first-date 2020-06-01")
+    assert daily.first_date == date(2020, 6, 1)
     # The login is made up for this test.
     login = tmp_path / "database.json"
     login.write_text('{"url": "jdbc:mysql://db.example/catalog", "password": "made-up"}')

@@ -37,7 +37,9 @@ def test_a_report_keeps_values_names_skipped_sheets_and_is_written_once(spark, c
     )
     track_lyrics_report(spark, data_dir, out_dir)
     out = Output(spark, out_dir)
-    assert bag(out.read(["track_lyrics_report"]).select("track_id", "lyrics")) == bag(lyrics.items())
+    assert bag(
+        out.read(["track_lyrics_report"]).select("track_id", "lyrics")
+    ) == bag(lyrics.items())
     skipped = out.latest("track_lyrics_report_skipped_sheets").select("sheet", "missing_headers")
     assert bag(skipped) == bag((f"2020-06-0{day}_single_page", ["TrackId"]) for day in (2, 3))
     with pytest.raises(FileExistsError):
@@ -115,7 +117,9 @@ def replayed(info, memo, url, content):
 
 
 def test_aggregated_edits_equal_replaying_every_short_sequence(spark, catalog_of):
-    starts = [None, "{}", '{"wiki_url": null}', '{"n": 1.0, "wiki": 1, "wiki_url": "v"}', "[]", '{"cut']
+    starts = [
+        None, "{}", '{"wiki_url": null}', '{"n": 1.0, "wiki": 1, "wiki_url": "v"}', "[]", '{"cut'
+    ]
     sequences = [memos for size in range(4) for memos in product(["added", "not ok"], repeat=size)]
     cases = dict(zip(map(str, range(999)), product(starts, sequences)))
     edits = [
@@ -168,7 +172,9 @@ def test_notes_are_written_only_once_the_snapshot_is_stored(spark, catalog_of, o
 def test_a_note_replaces_its_cell_and_no_other(spark, catalog_of):
     noted_before = ["t3", "ok", "", "", "", "", "", "old note"]
     rows = [["t1", "not ok"], ["t2", "added", "", "", "e", "f", "g", "old", "i"], noted_before]
-    notes = sorted(wiki_sheet_notes(spark, catalog_of(sheet_rows=sheet("track_wiki", *rows))).collect())
+    notes = sorted(
+        wiki_sheet_notes(spark, catalog_of(sheet_rows=sheet("track_wiki", *rows))).collect()
+    )
     assert [(row.applied, row.cells) for row in notes[1:]] == [
         (False, ["t1", "not ok", "", "", "", "", "", "remove wiki"]),
         (True, ["t2", "added", "", "", "e", "f", "g", "wiki added", "i"]),
@@ -191,7 +197,9 @@ def test_scripts_hold_one_statement_per_line_in_sheet_order(spark, awkward, out_
 
 def test_import_and_validation_set_doubtful_rows_apart(spark, catalog_of, out_dir):
     clean, overlong = ["t1", "ok"], ["t1", "ok", "", "", "spare"]
-    data_dir = catalog_of(tracks=[{"id": "t1"}], sheet_rows=sheet("track_wiki", clean, overlong, []))
+    data_dir = catalog_of(
+        tracks=[{"id": "t1"}], sheet_rows=sheet("track_wiki", clean, overlong, [])
+    )
     worksheet_import(spark, data_dir, out_dir)
     worksheet_validation(spark, data_dir, out_dir)
     out = Output(spark, out_dir)

@@ -18,7 +18,8 @@ def test_any_text_survives_even_when_files_are_split(spark, catalog_of, tmp_path
     texts += ["".join(rng.choices('\\\\\\Nnt0"\t\r\n\0\x1a\x85\ufeff é', k=6)) for _ in range(300)]
     rows = [(text, other, text) for text, other in zip(texts, reversed(texts))]
     rows += [("", "", ""), (" ", " ", " "), ("uuid", "name", "square_image_url")]
-    table = Catalog(spark, catalog_of(artists=rows_of("uuid name square_image_url", *rows)))["artists"]
+    data_dir = catalog_of(artists=rows_of("uuid name square_image_url", *rows))
+    table = Catalog(spark, data_dir)["artists"]
     write_dump(table.repartition(2), str(tmp_path / "dump"))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
         loaded = load_dump(spark, str(tmp_path / "dump"), table="artists")

@@ -88,7 +88,9 @@ def test_text_at_does_not_look_inside_a_string(spark):
 
 def test_normalizing_sorts_keys_and_keeps_every_value(spark):
     assert list(map(exact, evaluate(spark, VALID, json_docs.normalized))) == list(map(exact, VALID))
-    (text,) = evaluate(spark, ['{"b": [{"z": 1.0, "y": "\\u00e9"}], "a": null}'], json_docs.normalized)
+    (text,) = evaluate(
+        spark, ['{"b": [{"z": 1.0, "y": "\\u00e9"}], "a": null}'], json_docs.normalized
+    )
     assert text == '{"a":null,"b":[{"y":"é","z":1.0}]}'
 
 

@@ -23,7 +23,9 @@ def roc_area(labelled):
     return ((yes[:, None] > no) + (yes[:, None] == no) / 2).mean()
 
 
-@pytest.mark.parametrize(("job", "least_area"), [(image_failure_model, 0.75), (wiki_review_model, 0.7)])
+@pytest.mark.parametrize(
+    ("job", "least_area"), [(image_failure_model, 0.75), (wiki_review_model, 0.7)]
+)
 def test_classifiers_rank_held_out_rows_well(spark, samples, out_dir, job, least_area):
     data_dir = str(samples / "sf0.1")
     scores = job(spark, data_dir, out_dir).collect()
@@ -39,9 +41,13 @@ def test_classifiers_rank_held_out_rows_well(spark, samples, out_dir, job, least
 
 def test_a_task_is_scored_whatever_its_status_even_with_nothing_to_learn_from(spark, catalog_of):
     task = {"action_id": "FETCH_IMAGE", "created_at": datetime(2020, 7, 20), "task_detail": "{"}
-    tasks = [{**task, "id": str(status), "status": status} for status in ("complete", "incomplete", None)]
+    tasks = [
+        {**task, "id": str(status), "status": status} for status in ("complete", "incomplete", None)
+    ]
     scores = image_failure_model(spark, catalog_of(crawl_tasks=tasks))
-    assert bag(scores) == bag([("complete", 0.5, False), ("incomplete", 0.5, True), ("None", 0.5, None)])
+    assert bag(scores) == bag(
+        [("complete", 0.5, False), ("incomplete", 0.5, True), ("None", 0.5, None)]
+    )
 
 
 def test_most_held_out_videos_get_their_track(spark, samples, out_dir):

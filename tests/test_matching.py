@@ -41,7 +41,9 @@ def test_similar_playlists_against_comparing_all_pairs(spark, medium_sample):
 
 def test_artists_are_told_from_namesakes_and_channels(spark, catalog_of):
     data_dir = catalog_of(
-        artists=rows_of("uuid name", ("ana1", "Ana"), ("ana2", "Ana"), ("bo", "Bö Li"), ("x", None)),
+        artists=rows_of(
+            "uuid name", ("ana1", "Ana"), ("ana2", "Ana"), ("bo", "Bö Li"), ("x", None)
+        ),
         tracks=rows_of(
             "id title artist",
             ("t1", "Dawn", "Ana"),
@@ -59,7 +61,12 @@ def test_artists_are_told_from_namesakes_and_channels(spark, catalog_of):
         ),
         releases=rows_of("track_name track_artist", ("DAWN", "Aná"), ("DAWN", "Aná")),
         sheet_rows=sheet(
-            "single_page", ["t1", "ana2"], ["t1", "ana1"], ["t1", "ana2"], ["t4", "x"], ["t2", "gone"]
+            "single_page",
+            ["t1", "ana2"],
+            ["t1", "ana1"],
+            ["t1", "ana2"],
+            ["t4", "x"],
+            ["t2", "gone"],
         ),
     )
     resolved = artist_identity_resolution(spark, data_dir)

@@ -46,7 +46,9 @@ def test_the_cutoff_is_exclusive_and_it_and_the_prefix_are_parameters(spark, cat
 
 def test_candidates_rank_by_count_then_format_then_id(spark, catalog_of):
     ranking = [("z", "10", ""), ("y", '"9"', "FMT_A"), ("b", "5", "FMT_B"), ("c", "5", "FMT_B")]
-    ranking += [("a", "5", "FMT_C"), ("x", "0", None), ("d", "null", "FMT_A"), ("e", "7.0", "other")]
+    ranking += [
+        ("a", "5", "FMT_C"), ("x", "0", None), ("d", "null", "FMT_A"), ("e", "7.0", "other")
+    ]
     data_dir = catalog_of(
         datasources=[
             {"id": key, "source_uri": "u", "track_id": key, "format_id": form, "valid": 1}
@@ -55,7 +57,8 @@ def test_candidates_rank_by_count_then_format_then_id(spark, catalog_of):
         tracks=[{"id": key, "title": "T", "artist": "A", "valid": 1} for key, _, _ in ranking],
         releases=[{"track_name": "T", "track_artist": "A", "valid": 1}] * 2,
         track_counts=[
-            {"track_id": key, "datasource_count": f'{{"all": {count}}}'} for key, count, _ in ranking
+            {"track_id": key, "datasource_count": f'{{"all": {count}}}'}
+            for key, count, _ in ranking
         ],
     )
     ranked = ranked_source_candidates(spark, data_dir).orderBy("position").collect()

@@ -100,7 +100,9 @@ def test_an_update_may_set_null_and_ignores_unknown_keys(spark):
 
 
 def test_inversions_equal_a_count_over_all_pairs(spark, rng):
-    spans = {"ties": (0, 4), "narrow": (-20, 20), "wide": (0, 5000), "extreme": (-(2**31), 2**31 - 1)}
+    spans = {
+        "ties": (0, 4), "narrow": (-20, 20), "wide": (0, 5000), "extreme": (-(2**31), 2**31 - 1)
+    }
     groups = {
         key: [(rng.randint(*span), rng.randint(*span)) for _ in range(150)] + [span, span[::-1]]
         for key, span in spans.items()
@@ -137,8 +139,12 @@ def test_the_edit_distance_join_misses_nothing(spark, rng, max_edits):
         return sorted({(rng.choice("xy"), text) for text in drawn})
 
     left, right = texts(), texts()
-    found = near_texts(frame(spark, "g a", left), frame(spark, "g b", right), "a", "b", ["g"], max_edits)
-    pairs = [(g, a, b, brute_force.edit_distance(a, b)) for g, a in left for h, b in right if g == h]
+    found = near_texts(
+        frame(spark, "g a", left), frame(spark, "g b", right), "a", "b", ["g"], max_edits
+    )
+    pairs = [
+        (g, a, b, brute_force.edit_distance(a, b)) for g, a in left for h, b in right if g == h
+    ]
     assert bag(found) == bag(pair for pair in pairs if pair[3] <= max_edits)
 
 

@@ -32,7 +32,9 @@ def streamed(spark, awkward, tmp_path, out_dir):
         def land(half):
             for table in tables:
                 rows = list(enumerate(read_table(awkward, table)))
-                own = [r for no, r in rows if random.Random(r.get("sheet", no)).randrange(2) == half]
+                own = [
+                    r for no, r in rows if random.Random(r.get("sheet", no)).randrange(2) == half
+                ]
                 write_table(tmp_path / "in" / table / f"{half}.parquet", table, own)
 
         write = Output.write

@@ -10,6 +10,7 @@ from tunewright.functions.text import is_blank
 from tunewright.functions.urls import (
     KEY_DELIMITER,
     KEY_LENGTH,
+    WELL_FORMED_KEY,
     upload_name,
     url_key,
     video_key,
@@ -24,8 +25,6 @@ from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 
-WELL_FORMED_KEY = rf"\A[A-Za-z0-9_-]{{{KEY_LENGTH}}}"
-
 JSON_COLUMNS = (
     "albums.info",
     "tracks.info",
@@ -82,8 +81,8 @@ def video_url_audit(
     sharing = videos.groupBy("youtube_url").agg(F.count("*").alias("videos_with_url"))
     status = (
         F.when(filename.isNull(), "no_filename")
-        .when(video_key(filename).rlike(rf"{WELL_FORMED_KEY}\z"), "ok")
-        .when(upload_name(filename).rlike(rf"{WELL_FORMED_KEY}({KEY_DELIMITER}|\z)"), "truncated")
+        .when(video_key(filename).rlike(rf"^{WELL_FORMED_KEY}\z"), "ok")
+        .when(upload_name(filename).rlike(rf"^{WELL_FORMED_KEY}({KEY_DELIMITER}|\z)"), "truncated")
         .otherwise("malformed")
     )
     whole_key = F.substring(upload_name(filename), 1, KEY_LENGTH)

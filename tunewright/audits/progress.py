@@ -25,7 +25,7 @@ from tunewright.sources.catalog import Catalog
 def migration_funnel(
     spark: SparkSession, data_dir: str, rules: MigrationRules = MigrationRules()
 ) -> DataFrame:
-    """Account, month by month, for every old entry: why it stays behind, or by which route it moves."""
+    """Account for every old entry, by month: why it stays behind, or by which route it moves."""
     catalog = Catalog(spark, data_dir)
     owners = playlists(catalog).select(
         "collection_id",

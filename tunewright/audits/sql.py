@@ -26,7 +26,8 @@ FROM collection_video WHERE ext IS NOT NULL GROUP BY ext
 """
 
 _DOCUMENTS = " UNION ALL ".join(
-    f"SELECT '{name}' AS json_column, {name} AS doc FROM {name.split('.')[0]}" for name in JSON_COLUMNS
+    f"SELECT '{name}' AS json_column, {name} AS doc FROM {name.split('.')[0]}"
+    for name in JSON_COLUMNS
 )
 KEY_PROFILE = f"""
 WITH documents AS (

@@ -19,13 +19,12 @@ from tunewright.session import build_session
 from tunewright.sources.database import Database
 from tunewright.sources.dumps import load_dump
 from tunewright.sources.outputs import Output
+from tunewright.sources.sheet_exports import load_sheet_exports
 from tunewright.sources.snapshot import snapshot_database
 from tunewright.streaming.launch import stream
 
-COMMANDS = {
-    **JOBS,
-    **{job.__name__: job for job in (load_dump, snapshot_database, apply_reviewed_changes, stream)},
-}
+CONNECTORS = (load_sheet_exports, load_dump, snapshot_database, apply_reviewed_changes, stream)
+COMMANDS = JOBS | {connector.__name__: connector for connector in CONNECTORS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

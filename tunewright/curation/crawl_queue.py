@@ -138,7 +138,7 @@ def image_retry_tasks(
 def crawl_outcomes_by_host(
     spark: SparkSession, data_dir: str, rules: CrawlRules = CrawlRules()
 ) -> DataFrame:
-    """Show, week by week, how often image tasks fail on each host, so editors can avoid bad ones."""
+    """Show how often image tasks fail per week and host, so that editors can avoid bad hosts."""
     fetches = image_fetches(Catalog(spark, data_dir)["crawl_tasks"], rules)
     failed_object = F.when(F.col("status") == FAILED, F.col("object_id"))
     return (

@@ -32,7 +32,7 @@ INSERT_TASK = (
 
 
 def wiki_statements(grid: DataFrame) -> DataFrame:
-    """Step 1, clearing the wiki, for every edit; step 2, storing the new one, for ``added`` ones."""
+    """Every edit's step 1, which clears the wiki, and each addition's step 2, which sets it."""
     key_columns = F.create_map(
         *[F.lit(text) for kind in WIKI_KINDS for text in (kind.table, kind.key_column)]
     )

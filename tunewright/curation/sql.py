@@ -22,7 +22,8 @@ tasks AS (
     FROM requests
 ),
 fetches AS (
-    SELECT *, {text_at("task_detail", "url")} AS url FROM crawl_tasks WHERE action_id = 'FETCH_IMAGE'
+    SELECT *, {text_at("task_detail", "url")} AS url
+    FROM crawl_tasks WHERE action_id = 'FETCH_IMAGE'
 ),
 failures AS (
     SELECT DISTINCT r.kind, r.sheet, f.id AS task_id, a.name AS artist_name, a.uuid AS artist_uuid,
@@ -96,11 +97,15 @@ TRACK_LYRICS = _listed(
     "single_page", "TrackId", "tracks", "id", "id AS track_id, title, artist, lyrics"
 )
 
-ALBUM_PAGE_TASKS = select("SELECT * EXCLUDE (kind, sheet_date) FROM tasks WHERE kind = 'album_page'")
+ALBUM_PAGE_TASKS = select(
+    "SELECT * EXCLUDE (kind, sheet_date) FROM tasks WHERE kind = 'album_page'"
+)
 SINGLE_PAGE_TASKS = select(
     "SELECT * EXCLUDE (kind, sheet_date) FROM tasks WHERE kind = 'single_page'"
 )
-ALBUM_PAGE_FAILURES = select("SELECT * EXCLUDE (kind) FROM failure_report WHERE kind = 'album_page'")
+ALBUM_PAGE_FAILURES = select(
+    "SELECT * EXCLUDE (kind) FROM failure_report WHERE kind = 'album_page'"
+)
 SINGLE_PAGE_FAILURES = select(
     "SELECT * EXCLUDE (kind) FROM failure_report WHERE kind = 'single_page'"
 )
@@ -150,7 +155,8 @@ FROM states
 WIKI_COVERAGE = select(f"""
 SELECT target, CASE grouping(artist) WHEN 1 THEN 'total' ELSE 'artist' END AS level, artist,
        count(*) AS item_count,
-       count(*) FILTER ({text_at("stored_info", "wiki_url")} NOT IN ('', 'not ok')) AS covered_before,
+       count(*) FILTER ({text_at("stored_info", "wiki_url")} NOT IN ('', 'not ok'))
+       AS covered_before,
        count(*) FILTER ({WIKI_URL} NOT IN ('', 'not ok')) AS covered_after,
        count(*) FILTER ({WIKI_URL} = 'not ok') AS rejected_after,
        covered_after / item_count AS coverage
@@ -167,12 +173,14 @@ UNION ALL
 SELECT sheet, row_no, 2, target,
        'UPDATE ' || target || ' SET info = JSON_SET(IF(info IS NULL,JSON_OBJECT(),info),''$.wiki'','
        || 'JSON_OBJECT(''brief'',' || {literal("content_to_add")} || '),''$.wiki_url'','
-       || {literal("url_to_add")} || ') WHERE ' || key_header || ' = ' || {literal("item_key")} || ';'
+       || {literal("url_to_add")} || ')
+       WHERE ' || key_header || ' = ' || {literal("item_key")} || ';'
 FROM edits WHERE memo = 'added'
 """)
 
 TASK_STATEMENTS = select(f"""
-SELECT sheet, row_no, {literal("object_id")} AS artist_literal, {literal("image_url")} AS url_literal,
+SELECT sheet, row_no, {literal("object_id")} AS artist_literal, {literal("image_url")}
+       AS url_literal,
        'INSERT INTO crawl_tasks (id,action_id,object_id,task_detail,priority) VALUES (''' || id
        || ''',''FETCH_IMAGE'',' || artist_literal || ',JSON_OBJECT(''url'',' || url_literal
        || ',''object_type'',''artist'',''when_exists'',''replace'',''PIC'',''curator''),99);'
@@ -279,3 +287,19 @@ WITH {LISTENERS}
 SELECT track_id, user_id FROM listeners JOIN tracks ON id = track_id
 WHERE valid = 1 AND coalesce({WIKI_URL}, '') = '' AND user_id IS NOT NULL
 """
+
+EDIT_CONFLICTS = select("""
+SELECT target, item_key, sheet_date, count(*) AS edits, count(DISTINCT url) AS urls,
+       last(sheet ORDER BY version) AS winning_sheet,
+       last(row_no ORDER BY version) AS winning_row_no, last(url ORDER BY version) AS winning_url
+FROM (SELECT *, CASE memo WHEN 'added' THEN url_to_add ELSE 'not ok' END AS url FROM edits)
+WHERE item_key <> '' GROUP BY 1, 2, 3 HAVING urls > 1
+""")
+
+NOTE_CLASHES = select(f"""
+SELECT sheet, header[place] AS header,
+       count(*) FILTER (row_no > 1 AND g.cells[place] <> '') AS cells_lost
+FROM (SELECT *, CASE kind WHEN 'track_wiki' THEN 8 ELSE 10 END AS place FROM grid) g
+JOIN ({SHEET_NOTES}) USING (sheet, row_no)
+WHERE note IS NOT NULL AND g.header[place] NOT IN ('', 'note') GROUP BY 1, 2
+""")

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunewright.curation.images import MISSING
-from tunewright.curation.wiki import ADDED, ITEM, REJECTED, is_reviewed_edit, wiki_items
+from tunewright.curation.wiki import (
+    ADDED,
+    ITEM,
+    NOTE_HEADER,
+    REJECTED,
+    is_reviewed_edit,
+    sheet_note,
+    wiki_items,
+)
 from tunewright.functions.text import is_blank
 from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
@@ -12,6 +20,7 @@ from tunewright.sources.outputs import Output
 from tunewright.sources.worksheets import (
     ALBUM_PAGE,
     ALL_FIELDS,
+    EDIT_FIELDS,
     HEADER_ROW,
     KINDS,
     PAGE_KINDS,
@@ -72,6 +81,26 @@ def worksheet_validation(
     return faulty.select("sheet", "row_no", F.explode("problems").alias("problem"))
 
 
+def note_column_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the wiki sheets whose notes, which go to a fixed column, would overwrite other data.
+
+    Gives the header of the column in the way, and how many filled cells under it would be lost.
+    """
+    grid = Catalog(spark, data_dir)["sheet_rows"].where(is_kind(*WIKI_KINDS))
+    cell = F.get("cells", per_kind({kind: kind.note_position for kind in WIKI_KINDS}) - 1)
+    is_header = F.col("row_no") == HEADER_ROW
+    return (
+        with_fields(grid, EDIT_FIELDS)
+        .where(F.col("usable") & sheet_note().isNotNull() & (cell != ""))
+        .groupBy("sheet")
+        .agg(
+            F.max(F.when(is_header, cell)).alias("header"),
+            F.count_if(~is_header).alias("cells_lost"),
+        )
+        .where(F.col("header") != NOTE_HEADER)
+    )
+
+
 def _header_problems() -> Column:
     required = required_headers()
     occurrences = F.size(F.filter("cells", lambda cell: F.array_contains(required, cell)))

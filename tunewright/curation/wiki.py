@@ -53,7 +53,7 @@ def is_editable(info: Column) -> Column:
 
 
 def is_reviewed_edit() -> Column:
-    """Whether a wiki-sheet row orders a change. Its URL and content may be empty, but not absent."""
+    """Whether a wiki-sheet row orders a change. URL and content may be empty, but not absent."""
     whole = F.col("url_to_add").isNotNull() & F.col("content_to_add").isNotNull()
     return F.col("memo").isin(ADDED, REJECTED).eqNullSafe(True) & whole
 

@@ -1,4 +1,4 @@
-"""Reports on wiki edits: their audit trail, and the coverage they lead to."""
+"""Reports on wiki edits: their audit trail, their conflicts, and the coverage they lead to."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +61,17 @@ def wiki_edit_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def wiki_coverage_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the tracks and albums with a wiki link, per artist and in all, before and after edits."""
+    """Count each artist's tracks and albums with a wiki link, before and after the edits."""
     catalog = Catalog(spark, data_dir)
-    effects = edit_effects(wiki_edits(catalog["sheet_rows"]).withColumn("content_to_add", F.lit("")))
+    # The long summaries play no part here, so they are kept out of the shuffle.
+    edits = wiki_edits(catalog["sheet_rows"]).withColumn("content_to_add", F.lit(""))
     before = F.col("stored_url")
     after = F.when(F.col("edits").isNull(), before).otherwise(
         _url_after(F.col("last"), F.col("any_added"))
     )
     return (
         _stored_links(catalog)
-        .join(effects, ITEM, "left")
+        .join(edit_effects(edits), ITEM, "left")
         .select(
             "target",
             "artist",
@@ -93,6 +94,29 @@ def wiki_coverage_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wiki_edit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the items that editors gave different wiki URLs on one day, where row order decides.
+
+    A rejection counts as the URL ``not ok``. Names the edit that wins among that day's.
+    """
+    edits = wiki_edits(Catalog(spark, data_dir)["sheet_rows"]).where(F.col("item_key") != "")
+    url = F.when(F.col("memo") == ADDED, F.col("url_to_add")).otherwise(REJECTED)
+    per_url = edits.groupBy(*ITEM, "sheet_date", url.alias("url")).agg(
+        F.count("*").alias("edits"), F.max(F.struct("sheet", "row_no")).alias("place")
+    )
+    return (
+        per_url.groupBy(*ITEM, "sheet_date")
+        .agg(
+            F.sum("edits").alias("edits"),
+            F.count("*").alias("urls"),
+            F.max("place")["sheet"].alias("winning_sheet"),
+            F.max("place")["row_no"].alias("winning_row_no"),
+            F.max_by("url", "place").alias("winning_url"),
+        )
+        .where(F.col("urls") > 1)
+    )
+
+
 def _stored_links(catalog: Catalog) -> DataFrame:
     """All tracks and albums, with ``info`` reduced to what decides their wiki URL."""
     info = F.col("info")

@@ -48,6 +48,6 @@ def literal(text: str) -> str:
 
 
 VIDEO_KEY = """array_to_string(
-    string_split(filename[9:], '___')[1:CASE WHEN filename[9:11] = '___' THEN 2 ELSE 1 END], '___')"""
+    string_split(filename[9:], '___')[1:if(filename[9:11] = '___', 2, 1)], '___')"""
 VIDEO_URL = f"'https://video.example/watch?v=' || {VIDEO_KEY}"
 DURATION_MS = "CASE WHEN duration >= 0 THEN TRY_CAST(round(duration * 1000) AS BIGINT) END"

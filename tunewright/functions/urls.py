@@ -1,5 +1,8 @@
 """Video URLs derived from upload filenames, and the parts of image URLs."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 FOLDER_LENGTH = 8
 KEY_LENGTH = 11
 KEY_DELIMITER = "___"
+WELL_FORMED_KEY = f"[A-Za-z0-9_-]{{{KEY_LENGTH}}}"
 
 
 def upload_name(filename: Column) -> Column:
@@ -39,6 +43,13 @@ def url_key(url: Column) -> Column:
     return F.right(url, F.lit(KEY_LENGTH))
 
 
+def canonical_url(url: Column, prefix: str, short_prefixes: Sequence[str]) -> Column:
+    """The plain watch URL behind a short link or one with added parameters; else null."""
+    starts = "|".join(re.escape(start) for start in (prefix, *short_prefixes))
+    key = F.regexp_extract(url, rf"\A(?:{starts})({WELL_FORMED_KEY})(?:[?&#]|\z)", 1)
+    return F.concat(F.lit(prefix), F.nullif(key, F.lit("")))
+
+
 def url_host(url: Column) -> Column:
     """The lower-cased host of an ``http://`` or ``https://`` URL; empty for anything else."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^https?://([^/?#:]*)", 1)), F.lit(""))

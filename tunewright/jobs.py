@@ -14,6 +14,7 @@ from tunewright.curation import scripts as curation_scripts
 from tunewright.learning import image_failures, suggestions, video_tracks, wiki_review
 from tunewright.maintenance import links as link_repairs
 from tunewright.maintenance import sources as source_repairs
+from tunewright.maintenance import url_variants
 from tunewright.matching import artists, duplicates, releases
 from tunewright.migration import entries, export, links, new_sources, sources
 from tunewright.migration import scripts as migration_scripts
@@ -25,6 +26,7 @@ JOBS = {
     for job in (
         worksheets.worksheet_import,
         validation.worksheet_validation,
+        validation.note_column_clashes,
         reports.album_wiki_report,
         reports.track_wiki_report,
         reports.track_lyrics_report,
@@ -40,6 +42,7 @@ JOBS = {
         wiki.wiki_sheet_notes,
         wiki_reports.wiki_edit_history,
         wiki_reports.wiki_coverage_by_artist,
+        wiki_reports.wiki_edit_conflicts,
         curation_scripts.wiki_update_script,
         curation_scripts.image_task_script,
         backlog.curation_backlog,
@@ -61,14 +64,19 @@ JOBS = {
         export.playlist_export_pages,
         playlist_migration.full_playlist_migration,
         playlist_migration.one_user_migration,
+        playlist_migration.migration_wave_plan,
         change_sets.prepare_change_sets,
         link_repairs.link_upsert,
         link_repairs.relink_to_best_source,
+        link_repairs.dangling_link_repair,
         link_repairs.playlist_track_dedup,
+        link_repairs.playlist_renumbering,
         source_repairs.source_json_patch,
         source_repairs.track_count_refresh,
         source_repairs.duplicate_source_merge,
         source_repairs.migration_batch_rollback,
+        url_variants.link_url_repair,
+        url_variants.variant_url_sources,
         data_quality.video_url_audit,
         data_quality.entry_ext_validation,
         data_quality.json_key_profile,

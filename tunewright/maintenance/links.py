@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunewright.functions.text import is_blank
+from tunewright.functions.values import is_set
 from tunewright.migration.links import pending_links
 from tunewright.migration.sources import candidates, track_sources, winners
-from tunewright.operators.changes import not_yet_in
+from tunewright.operators.changes import not_yet_in, updated
 from tunewright.operators.joins import lookup
-from tunewright.operators.ranking import first_per_key
+from tunewright.operators.ranking import first_per_key, numbered_per_key
 from tunewright.rules import MigrationRules
 from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
@@ -75,6 +77,23 @@ def weak_link_redirects(catalog: Catalog, rules: MigrationRules) -> DataFrame:
     return plan_redirects(links, lookup(weak, targets, ["source_uri"]))
 
 
+def dangling_link_redirects(catalog: Catalog) -> DataFrame:
+    """Redirects from sources that do not exist to a valid one with the link's URL.
+
+    A source with a track is preferred, and then the lowest id.
+    """
+    links, sources = catalog["collection_datasource"], catalog["datasources"]
+    known = sources.select(F.col("id").alias("datasource_id"))
+    preference = F.struct(is_blank(F.col("track_id")), "id")
+    targets = (
+        sources.where(is_set("valid"))
+        .groupBy("source_uri")
+        .agg(F.min(preference)["id"].alias("new_datasource_id"))
+    )
+    dangling = links.join(known, "datasource_id", "left_anti")
+    return plan_redirects(links, lookup(dangling, targets, ["source_uri"]))
+
+
 def repeated_tracks(catalog: Catalog) -> DataFrame:
     """The links to a track that their playlist already holds through an earlier link."""
     group = ["collection_id", "track_id"]
@@ -125,16 +144,39 @@ def relink_to_best_source(
 
     Saves the change set ``link_redirects`` and a new snapshot of ``collection_datasource``.
     """
-    catalog, out = Catalog(spark, data_dir), Output(spark, out_dir)
-    redirects = out.save("link_redirects", weak_link_redirects(catalog, rules))
-    out.save("collection_datasource", redirected(catalog["collection_datasource"], redirects))
-    return redirects.select(
-        "collection_id",
-        F.col("datasource_id").alias("old_datasource_id"),
-        "new_datasource_id",
-        "priority",
-        "action",
+    catalog = Catalog(spark, data_dir)
+    return _store_redirects(catalog, weak_link_redirects(catalog, rules), Output(spark, out_dir))
+
+
+def dangling_link_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Make links to a missing source, such as ``nan``, play again through any source of their URL.
+
+    They are left by migrations that stored links before the sources. Saves the change set
+    ``link_redirects`` and a new snapshot of ``collection_datasource``.
+    """
+    catalog = Catalog(spark, data_dir)
+    return _store_redirects(catalog, dangling_link_redirects(catalog), Output(spark, out_dir))
+
+
+def playlist_renumbering(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Number each playlist's links 1, 2, 3, ... in their order, closing gaps and settling ties.
+
+    Migrated links keep their old ranks, which collide with those of links made directly. Saves the
+    changed links as ``link_priorities``, and a new snapshot of ``collection_datasource``.
+    """
+    links, out = Catalog(spark, data_dir)["collection_datasource"], Output(spark, out_dir)
+    old = links.select(*LINK_KEY, F.col("priority").alias("old_priority"))
+    placed = numbered_per_key(old, ["collection_id"], ["old_priority", "datasource_id"], "priority")
+    moved = placed.where(~F.col("old_priority").eqNullSafe(F.col("priority")))
+    changes = out.save(
+        "link_priorities", moved.withColumn("priority", F.col("priority").cast("int"))
     )
+    out.save("collection_datasource", updated(links, changes.drop("old_priority"), LINK_KEY))
+    return changes
 
 
 def playlist_track_dedup(
@@ -145,3 +187,15 @@ def playlist_track_dedup(
     Saves the change set ``link_removals``.
     """
     return Output(spark, out_dir).save("link_removals", repeated_tracks(Catalog(spark, data_dir)))
+
+
+def _store_redirects(catalog: Catalog, redirects: DataFrame, out: Output) -> DataFrame:
+    redirects = out.save("link_redirects", redirects)
+    out.save("collection_datasource", redirected(catalog["collection_datasource"], redirects))
+    return redirects.select(
+        "collection_id",
+        F.col("datasource_id").alias("old_datasource_id"),
+        "new_datasource_id",
+        "priority",
+        "action",
+    )

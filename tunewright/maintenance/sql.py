@@ -1,6 +1,6 @@
 """The maintenance jobs' results restated in DuckDB SQL, for the tests."""
 
-from tunewright.migration.sql import select
+from tunewright.migration.sql import CANDIDATE_ORDER, select
 
 MERGED_LINKS = select(""",
 incoming AS (
@@ -17,22 +17,29 @@ SELECT *, 'kept', NULL
 FROM collection_datasource ANTI JOIN incoming USING (collection_id, datasource_id)
 """)
 
-LINK_REDIRECTS = select("""
-SELECT l.collection_id, l.datasource_id AS old_datasource_id, r.datasource_id AS new_datasource_id,
+_REDIRECTS = """
+SELECT l.collection_id, l.datasource_id AS old_datasource_id, t.datasource_id AS new_datasource_id,
        l.priority,
-       CASE WHEN EXISTS (SELECT 1 FROM collection_datasource s
-                         WHERE s.collection_id = l.collection_id AND s.datasource_id = r.datasource_id)
-              OR row_number() OVER (PARTITION BY l.collection_id, r.datasource_id
-                                    ORDER BY l.priority NULLS FIRST, l.datasource_id) > 1
-            THEN 'drop' ELSE 'repoint' END AS action
-FROM collection_datasource l JOIN ranked r ON r.source_uri = l.source_uri AND r.position = 1
+       CASE WHEN s.collection_id IS NULL
+             AND row_number() OVER (PARTITION BY l.collection_id, t.datasource_id
+                                    ORDER BY l.priority NULLS FIRST, l.datasource_id) = 1
+            THEN 'repoint' ELSE 'drop' END AS action
+FROM collection_datasource l JOIN targets t ON t.source_uri = l.source_uri
+LEFT JOIN collection_datasource s
+  ON s.collection_id = l.collection_id AND s.datasource_id = t.datasource_id
+"""
+
+LINK_REDIRECTS = select(f""",
+targets AS (SELECT * FROM ranked WHERE position = 1)
+{_REDIRECTS}
 WHERE l.datasource_id NOT IN (SELECT id FROM datasources WHERE valid = 1 AND track_id <> '')
 """)
 
 REPEATED_TRACKS = """
 SELECT collection_id, datasource_id, priority, track_id,
        first(datasource_id) OVER (PARTITION BY collection_id, track_id
-                                  ORDER BY priority NULLS FIRST, datasource_id) AS kept_datasource_id
+                                  ORDER BY priority NULLS FIRST, datasource_id)
+                                  AS kept_datasource_id
 FROM collection_datasource JOIN datasources ON id = datasource_id
 WHERE valid = 1 AND track_id <> ''
 QUALIFY datasource_id <> kept_datasource_id
@@ -54,7 +61,8 @@ MERGED_SOURCES = """
 WITH members AS (
     SELECT id AS datasource_id, source_uri,
            first(id) OVER (PARTITION BY source_uri
-                           ORDER BY valid IS DISTINCT FROM 1, created_at NULLS LAST, id) AS survivor_id
+                           ORDER BY valid IS DISTINCT
+                           FROM 1, created_at NULLS LAST, id) AS survivor_id
     FROM datasources
     WHERE old_video_id IS NOT NULL AND coalesce(track_id, '') = '' AND source_uri IS NOT NULL
 ),
@@ -77,3 +85,40 @@ SELECT id AS datasource_id, old_video_id, is_migrate AS batch,
         WHERE l.datasource_id = id AND coalesce(track_id, '') = '') AS links_removed
 FROM datasources WHERE is_migrate = (SELECT max(is_migrate) FROM datasources WHERE is_migrate > 0)
 """
+
+DANGLING_LINK_REDIRECTS = f"""
+WITH targets AS (
+    SELECT source_uri, first(id ORDER BY coalesce(track_id, '') = '', id) AS datasource_id
+    FROM datasources WHERE valid = 1 GROUP BY source_uri
+)
+{_REDIRECTS} WHERE l.datasource_id NOT IN (SELECT id FROM datasources)
+"""
+
+RENUMBERED_LINKS = """
+SELECT collection_id, datasource_id, l.priority AS old_priority,
+       (row_number() OVER places)::INTEGER AS priority
+FROM collection_datasource l
+WINDOW places AS (PARTITION BY collection_id ORDER BY l.priority NULLS FIRST, datasource_id)
+QUALIFY row_number() OVER places IS DISTINCT FROM l.priority
+"""
+
+
+def _canonical(url: str) -> str:
+    spellings = r"^https://(?:video\.example/watch\?v=|v\.example/)([\w-]{11})(?:[?&#]|$)"
+    return f"'https://video.example/watch?v=' || nullif(regexp_extract({url}, '{spellings}', 1), '')"
+
+
+REPAIRED_LINK_URLS = f"""
+SELECT * FROM (
+    SELECT collection_id, datasource_id, l.source_uri AS old_uri,
+           {_canonical("coalesce(l.source_uri, d.source_uri)")} AS source_uri
+    FROM collection_datasource l LEFT JOIN datasources d ON d.id = datasource_id
+) WHERE source_uri IS NOT NULL AND source_uri IS DISTINCT FROM old_uri
+"""
+
+VARIANT_SOURCES = select(f"""
+SELECT youtube_url, datasource_id, source_uri,
+       (SELECT count(*) FROM pending p WHERE p.youtube_url = u.youtube_url) AS pending_entries
+FROM unmatched u JOIN ranked ON youtube_url = {_canonical("source_uri")}
+QUALIFY row_number() OVER (PARTITION BY youtube_url ORDER BY {CANDIDATE_ORDER}) = 1
+""")

@@ -58,7 +58,9 @@ def similar_playlists(
     videos = live_videos(catalog, rules)
     # A URL is stood in for by its lowest video, which is as exact and much shorter.
     urls = videos.groupBy("youtube_url").agg(F.min("video_id").alias("url_id"))
-    entries = catalog["collection_video"].join(live_playlists(catalog), "collection_id", "left_semi")
+    entries = catalog["collection_video"].join(
+        live_playlists(catalog), "collection_id", "left_semi"
+    )
     held = lookup(entries, lookup(videos, urls, ["youtube_url"]), ["video_id"])
     pairs = similar_sets(held.select("collection_id", "url_id"), threshold, min_urls)
     return pairs.toDF("collection_a", "collection_b", "shared_urls", "similarity")

@@ -16,7 +16,7 @@ FOLDED_NAME = ["folded_title", "folded_artist"]
 
 
 def with_folded_name(rows: DataFrame) -> DataFrame:
-    """The rows with their ``title`` and ``artist`` also as ``folded_title`` and ``folded_artist``."""
+    """Add ``title`` and ``artist`` once more, as ``folded_title`` and ``folded_artist``."""
     return rows.withColumns({folded: fold(F.col(name)) for name, folded in zip(NAME, FOLDED_NAME)})
 
 

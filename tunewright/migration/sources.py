@@ -58,7 +58,9 @@ def counted_tracks(catalog: Catalog, tracks: DataFrame | None = None) -> DataFra
     return tracks.join(logged_counts(catalog).drop("log_rows"), "track_id", "left")
 
 
-def candidates(catalog: Catalog, rules: MigrationRules, tracks: DataFrame | None = None) -> DataFrame:
+def candidates(
+    catalog: Catalog, rules: MigrationRules, tracks: DataFrame | None = None
+) -> DataFrame:
     """The sources of ``counted_tracks`` that have a URL, with all that ranks them."""
     tracks = counted_tracks(catalog) if tracks is None else tracks
     sources = track_sources(catalog).where(F.col("source_uri").isNotNull())

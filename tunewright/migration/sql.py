@@ -67,7 +67,8 @@ kept AS (
                                ORDER BY rank NULLS FIRST, video_id, ext NULLS FIRST) = 1
 ),
 links AS (
-    SELECT collection_uuid AS collection_id, datasource_id, rank AS priority, {parsed("ext")} AS ext,
+    SELECT collection_uuid AS collection_id, datasource_id, rank AS priority, {parsed("ext")}
+           AS ext,
            youtube_url AS source_uri,
            datasource_id IS NOT NULL AND youtube_url IS NOT NULL AS resolved, video_id, matched
     FROM kept

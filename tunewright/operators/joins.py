@@ -69,7 +69,9 @@ def tiled_join(
     return joined.drop("_height", "_width")
 
 
-def _tiles(side: DataFrame, grids: DataFrame, on: Sequence[str], own: str, across: str) -> DataFrame:
+def _tiles(
+    side: DataFrame, grids: DataFrame, on: Sequence[str], own: str, across: str
+) -> DataFrame:
     """Give each row one place along its ``own`` edge of the grid, and every place ``across`` it."""
     return (
         lookup(side, grids, on, "left")

@@ -72,8 +72,9 @@ def _proposed_pairs(originals: DataFrame, threshold: float) -> DataFrame:
     shared_bands = banded.groupBy("band").count().where(F.col("count") > 1)
     buckets = materialize(lookup(banded, shared_bands, ["band"], "left_semi"))
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    left, right = (buckets.toDF("band", side, f"size_{side}") for side in "ab")
     return (
-        tiled_join(buckets.toDF("band", "a", "size_a"), buckets.toDF("band", "b", "size_b"), ["band"])
+        tiled_join(left, right, ["band"])
         .where((F.col("a") < F.col("b")) & (size_ratio >= threshold))
         .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .distinct()
@@ -83,14 +84,9 @@ def _proposed_pairs(originals: DataFrame, threshold: float) -> DataFrame:
 def _measured(pairs: DataFrame, members: DataFrame) -> DataFrame:
     in_a = lookup(members.toDF("a", "member"), pairs, ["a"])
     in_both = lookup(in_a, members.toDF("b", "member"), ["b", "member"], "left_semi")
-    shared = F.col("count")
-    return (
-        in_both.groupBy("a", "b", "sizes")
-        .count()
-        .select(
-            "a", "b", shared.alias("shared"), (shared / (F.col("sizes") - shared)).alias("similarity")
-        )
-    )
+    counted = in_both.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    return counted.select("a", "b", "shared", similarity.alias("similarity"))
 
 
 def _between_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ class Run:
                 raise FileExistsError(f"{out.folder.root} holds the output of another job")
             out.publish_text(PARAMETERS_FILE, wanted)
         elif (recorded := out.folder.read_text(PARAMETERS_FILE)) != wanted:
-            raise ValueError(f"{out.folder.root} belongs to a run with other parameters: {recorded}")
+            raise ValueError(
+                f"{out.folder.root} belongs to a run with other parameters: {recorded}"
+            )
 
     def step(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()

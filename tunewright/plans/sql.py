@@ -7,7 +7,8 @@ ADDED_LINKS = f"""{ENTRIES_AND_SOURCES},
 planned AS (
     SELECT l.collection_id, coalesce('video:' || n.old_video_id, l.datasource_id) AS source_ref,
            coalesce(n.id, l.datasource_id) AS datasource_id, l.priority, l.ext, l.source_uri,
-           CASE WHEN matched THEN 'best' WHEN n.id IS NULL THEN 'migrated' ELSE 'created' END AS origin
+           CASE WHEN matched THEN 'best' WHEN n.id IS NULL THEN 'migrated' ELSE 'created' END
+           AS origin
     FROM links l LEFT JOIN new_sources n ON n.old_video_id = l.video_id
 ),
 added AS (
@@ -33,6 +34,14 @@ WHERE user_id = (SELECT user_id FROM eligible WHERE NOT linked AND user_id IS NO
                  GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
 """
 
+MIGRATION_WAVES = f"""
+WITH {ENTRIES_AND_SOURCES}
+SELECT (generate_series(1, 10) || generate_series(10, 1, -1))[
+           (row_number() OVER (ORDER BY count(*) DESC, user_id) - 1) % 20 + 1]::INTEGER AS wave,
+       user_id, count(*) AS pending_entries
+FROM eligible WHERE NOT linked AND user_id IS NOT NULL GROUP BY user_id
+"""
+
 CURATION_RUN_RECORD = curation.select(f""",
 jobs (job, kind, needed) AS (VALUES
     ('album_wiki_report', 'album_page', ['albumuuid']),

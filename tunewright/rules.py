@@ -11,6 +11,7 @@ class MigrationRules:
     Attributes:
         cutoff: Only entries created strictly after this moment are migrated.
         url_prefix: What precedes a video's key in its watch URL.
+        short_prefixes: What precedes the key in other spellings of a watch URL.
         preferred_formats: Format ids, best first. They break ties between sources.
         batch: The number stored in ``is_migrate`` of every source that a run creates.
         source_name: The ``source_name`` of created sources.
@@ -20,6 +21,7 @@ class MigrationRules:
 
     cutoff: datetime = datetime(2019, 6, 28)
     url_prefix: str = "https://video.example/watch?v="
+    short_prefixes: tuple[str, ...] = ("https://v.example/",)
     preferred_formats: tuple[str, ...] = ("FMT_A", "FMT_B", "FMT_C")
     batch: int = 200805
     source_name: str = "youtube"

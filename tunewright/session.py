@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 PREFERRED_SETTINGS = {
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so a partition is skewed long before it looks large.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # ICU's case tables take seconds to build in each executor, and the JVM's own suffice.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

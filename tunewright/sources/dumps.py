@@ -33,7 +33,7 @@ def write_dump(rows: DataFrame, dump_dir: str) -> None:
 
 
 def read_dump(spark: SparkSession, dump_dir: str, schema: StructType) -> DataFrame:
-    """Every record of a dump under ``schema``. Raises ``ValueError`` for a file with another header.
+    """Every record of a dump under ``schema``. A file with another header is refused.
 
     A record that cannot be read whole has a ``reason``, its line in ``record``, and null in place
     of the unreadable values.
@@ -77,7 +77,9 @@ def load_dump(
 def _record_lines(spark: SparkSession, dump_dir: str, header: str) -> DataFrame:
     """All lines but each file's first. Spark's CSV reader would lose those of only white space."""
     lines, is_header = spark.read.text(dump_dir, lineSep="\n"), F.col("value") == header
-    opening_line_no = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    opening_line_no = F.when(
+        F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()
+    )
     files = materialize(
         lines.select("_metadata.file_path", "value", opening_line_no.alias("no"))
         .groupBy("file_path")

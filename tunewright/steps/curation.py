@@ -80,7 +80,9 @@ def reviewed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note that each wiki-sheet row's memo leads to."""
-    rows = data_rows(Catalog(spark, data_dir)["sheet_rows"].where(is_kind(*WIKI_KINDS)), EDIT_FIELDS)
+    rows = data_rows(
+        Catalog(spark, data_dir)["sheet_rows"].where(is_kind(*WIKI_KINDS)), EDIT_FIELDS
+    )
     return rows.select("sheet", "row_no", "memo", wiki.sheet_note().alias("note"))
 
 

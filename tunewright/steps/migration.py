@@ -99,7 +99,9 @@ def url_tracks(spark: SparkSession, data_dir: str, rules: MigrationRules = RULES
     return ranked.select("source_uri", "track_id", "source_count", "format_score").distinct()
 
 
-def candidate_places(spark: SparkSession, data_dir: str, rules: MigrationRules = RULES) -> DataFrame:
+def candidate_places(
+    spark: SparkSession, data_dir: str, rules: MigrationRules = RULES
+) -> DataFrame:
     """The position of each candidate among those of its URL."""
     ranked = sources.ranked_source_candidates(spark, data_dir, rules)
     return ranked.select("source_uri", "position", "datasource_id")

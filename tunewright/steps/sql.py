@@ -20,7 +20,8 @@ WHERE kind IN ('album_page', 'single_page')
 """)
 SOURCE_TABLE = "SELECT * FROM datasources"
 STORED_LYRICS_REPORT = f"""
-SELECT sheet_date, r.* FROM ({curation.TRACK_LYRICS}) r JOIN sheet_rows USING (sheet) WHERE row_no = 1
+SELECT sheet_date, r.* FROM ({curation.TRACK_LYRICS}) r JOIN sheet_rows USING (sheet)
+WHERE row_no = 1
 """
 STORED_WIKI_SHEETS = f"""
 SELECT {_PLACE}, coalesce(n.cells, s.cells) AS cells
@@ -61,9 +62,9 @@ ALL_FAILED_IMAGES = curation.select("SELECT * EXCLUDE (kind) FROM failure_report
 SUCCESS_MESSAGES = curation.select(
     "SELECT sheet, artist_name AS message FROM failure_report WHERE task_id IS NULL"
 )
-REVIEWED_EDITS = curation.select(
-    "SELECT sheet, sheet_date, row_no, item_key, memo, url_to_add, content_to_add, target FROM edits"
-)
+REVIEWED_EDITS = curation.select("""
+SELECT sheet, sheet_date, row_no, item_key, memo, url_to_add, content_to_add, target FROM edits
+""")
 ROW_NOTES = curation.select("""
 SELECT sheet, row_no, memo,
        CASE WHEN memo = 'not ok' THEN 'remove wiki'
@@ -123,7 +124,8 @@ FROM collection_datasource GROUP BY collection_id, source_uri
 UNION ALL SELECT collection_id, datasource_id, source_uri, true FROM links WHERE resolved
 """)
 STORED_LINK_STATEMENTS = f"""
-SELECT collection_id, datasource_id, {migration.LINK_STATEMENT} AS statement FROM collection_datasource
+SELECT collection_id, datasource_id, {migration.LINK_STATEMENT} AS statement
+FROM collection_datasource
 """
 
 

@@ -28,7 +28,9 @@ def source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Catalog(spark, data_dir)["datasources"]
 
 
-def stored_lyrics_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stored_lyrics_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The lyrics report with its dates, written as a new dataset that cannot be overwritten."""
     return Output(spark, out_dir).write("dated_lyrics", track_lyrics(Catalog(spark, data_dir)))
 
@@ -43,10 +45,14 @@ def stored_wiki_script(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The lines of one text script holding the wiki edits of both tracks and albums."""
     statements = wiki_statements(Catalog(spark, data_dir)["sheet_rows"])
     lines = statements.orderBy("sheet", "row_no", "step").select("statement")
-    return spark.read.text(Output(spark, out_dir).save_lines("wiki_script", lines)).toDF("statement")
+    return spark.read.text(
+        Output(spark, out_dir).save_lines("wiki_script", lines)
+    ).toDF("statement")
 
 
-def queue_with_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def queue_with_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The crawl queue after the tasks of all page worksheets are appended to it."""
     catalog = Catalog(spark, data_dir)
     tasks = requested_tasks(catalog["sheet_rows"])

@@ -32,7 +32,9 @@ def source_ids(spark: SparkSession, data_dir: str, rules: MigrationRules = RULES
     return _source_preview(spark, data_dir, rules, "id")
 
 
-def source_addresses(spark: SparkSession, data_dir: str, rules: MigrationRules = RULES) -> DataFrame:
+def source_addresses(
+    spark: SparkSession, data_dir: str, rules: MigrationRules = RULES
+) -> DataFrame:
     """The watch URL and media file name of each video's source."""
     return _source_preview(spark, data_dir, rules, "source_uri", "file_name")
 
@@ -42,7 +44,9 @@ def source_url_keys(spark: SparkSession, data_dir: str, rules: MigrationRules =
     return _source_preview(spark, data_dir, rules, "youtube_id")
 
 
-def source_durations(spark: SparkSession, data_dir: str, rules: MigrationRules = RULES) -> DataFrame:
+def source_durations(
+    spark: SparkSession, data_dir: str, rules: MigrationRules = RULES
+) -> DataFrame:
     """The length of each video's source in whole milliseconds."""
     return _source_preview(spark, data_dir, rules, "duration_ms")
 
@@ -50,7 +54,9 @@ def source_durations(spark: SparkSession, data_dir: str, rules: MigrationRules =
 def source_basics(spark: SparkSession, data_dir: str, rules: MigrationRules = RULES) -> DataFrame:
     """What each video's source copies from it or gets as a constant."""
     copied = ("artist_name", "created_at", "width", "height")
-    return _source_preview(spark, data_dir, rules, *copied, "track_id", "valid", "cdn", "is_migrate")
+    return _source_preview(
+        spark, data_dir, rules, *copied, "track_id", "valid", "cdn", "is_migrate"
+    )
 
 
 def source_infos(spark: SparkSession, data_dir: str, rules: MigrationRules = RULES) -> DataFrame:

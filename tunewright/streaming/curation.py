@@ -92,7 +92,7 @@ def failed_image_stream(
     out: Output,
     rules: CrawlRules = CrawlRules(),
 ) -> Stream:
-    """Append an alert to ``image_alerts`` when a sheet and a failed task of its artist have both come.
+    """Append to ``image_alerts`` once a sheet and a failed task of its artist have both come.
 
     Either may be first, by any length of time. Each batch joins its new sheets to all failures so
     far, and its new failures to the earlier sheets, so every pair meets exactly once.

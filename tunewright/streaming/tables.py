@@ -73,7 +73,12 @@ class UpdatedTable(AppendedTable):
     """
 
     def __init__(
-        self, out: Output, name: str, schema: StructType, key: Sequence[str], rewrite_every: int = 32
+        self,
+        out: Output,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        rewrite_every: int = 32,
     ):
         super().__init__(out, name, schema)
         self.key, self.rewrite_every = key, rewrite_every
@@ -84,7 +89,8 @@ class UpdatedTable(AppendedTable):
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return what was written for it."""
-        rows, folder = rows.withColumn("_batch", F.lit(batch_id).cast("long")), _folder_name(batch_id)
+        rows = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        folder = _folder_name(batch_id)
         if (batch_id + 1) % self.rewrite_every == 0:
             rows, folder = self._newest(rows.unionByName(self._history(batch_id))), folder + WHOLE
         return self._store(rows, folder).drop("_batch")
@@ -92,7 +98,8 @@ class UpdatedTable(AppendedTable):
     def _history(self, before: int | None) -> DataFrame:
         folders = self._folders(before)
         start = max((at for at, name in enumerate(folders) if name.endswith(WHOLE)), default=0)
-        return self._rows(folders[start:], StructType([*self.schema, StructField("_batch", LongType())]))
+        stamped = StructType([*self.schema, StructField("_batch", LongType())])
+        return self._rows(folders[start:], stamped)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
@@ -114,7 +121,7 @@ class Stream:
         return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def run(self, **trigger: object) -> DataFrame:
-        """Start, wait until the queries end, and return the table. If one fails, all are stopped."""
+        """Start, wait until the queries end, and return the table. One failure stops them all."""
         queries = self.start(**trigger)
         try:
             while not all([query.awaitTermination(POLL_SECONDS) for query in queries]):
