@@ -3,18 +3,14 @@ from pathlib import Path
 
 import pytest
 
+from tests.settings import SMALL_JOBS
 from tests.tables import awkward_tables, write_tables
 from tunewright.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.driver.memory": "4g",
-        "spark.log.level": "OFF",
-    }
-    return build_session("tests", "local[*]", settings)
+    return build_session("tests", "local[*]", SMALL_JOBS)
 
 
 @pytest.fixture(scope="session")

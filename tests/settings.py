@@ -1,7 +1,18 @@
-"""Session settings that make small tables behave like large ones."""
+"""Session settings: for running many small jobs, and for making them behave like large ones."""
 
 from contextlib import contextmanager
 
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.log.level": "OFF",
+    "spark.driver.memory": "4g",
+    # Nothing runs long enough to repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -112,7 +112,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "Artist_UUID": artists + ["", "Artist_UUID", "gone"],
         "A12": ["missing"] * 4 + [" Missing", "ok", ""],
         "s12": ["missing"] * 4 + ["MISSING", "ok", ""],
-        "image_url": images + ["https://new.example/never-queued"],
+        "image_url": images + [f"https://new.example/never-queued/{no}" for no in range(3)],
         "memo": ["added", "not ok"] * 3 + ["ok", "Added ", ""],
         "url_to_add": ["https://wiki.example/new", "", "not ok", HOSTILE_TEXT],
         "content_to_add": ["summary 1.50", "", HOSTILE_TEXT],
@@ -129,7 +129,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         lengths = [len(header)] * 8 + [0, 2, len(header) - 1, 12]
         data = [
             ([rng.choice(cells[name]) for name in header] + ["spare"] * 12)[: rng.choice(lengths)]
-            for _ in range(rng.choice([0, 3, 16, 25]))
+            for _ in range(rng.choice([0, 6, 30, 50]))
         ]
         rows = sheet(kind, *data, day=rng.choice([1, 2, 3]), header=header[no % 7 == 0 :])
         grids += [{**row, "sheet": f"{row['sheet']}_{no}"} for row in rows[no % 13 == 1 :]]

@@ -5,7 +5,8 @@ from inspect import getmembers, isfunction
 
 import pytest
 
-from tests.compare import assert_matches_sql, sql_rows
+from tests.ahead import started_ahead
+from tests.compare import assert_matches_sql, open_duckdb
 from tunewright.audits import sql as audits
 from tunewright.curation import sql as curation
 from tunewright.jobs import JOBS
@@ -98,20 +99,28 @@ STEPS = {
     if step.__module__.startswith("tunewright.steps") and not name.startswith("_")
 }
 
+CASES = [f"{name}-{tables}" for name in JOB_SQL for tables in ("awkward", "sample")]
+CASES += [f"{name}-awkward" for name in STEPS]
 
-@pytest.mark.parametrize("tables", ["awkward", "small_sample"])
-@pytest.mark.parametrize("name", JOB_SQL)
-def test_job_agrees_with_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, JOB_SQL[name], FREE_LAYOUT.get(name, ()))
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward, small_sample):
+    def compare(case):
+        name, tables = case.split("-")
+        data_dir = {"awkward": awkward, "sample": small_sample}[tables]
+        sql = JOB_SQL.get(name) or getattr(steps, name.upper())
+        result = (JOBS | STEPS)[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, sql, FREE_LAYOUT.get(name, ()))
 
-@pytest.mark.parametrize("name", STEPS)
-def test_step_agrees_with_sql(spark, awkward, name):
-    sql = getattr(steps, name.upper())
-    assert_matches_sql(STEPS[name](spark, awkward), awkward, sql, FREE_LAYOUT.get(name, ()))
+    with started_ahead(request, compare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_agrees_with_sql(comparisons, case):
+    comparisons[case].result()
 
 
 def test_the_awkward_catalog_gives_every_job_something_to_return(awkward):
-    assert [name for name, sql in JOB_SQL.items() if not sql_rows(awkward, sql)] == []
+    with open_duckdb(awkward) as tables:
+        assert [name for name, sql in JOB_SQL.items() if not tables.execute(sql).fetchall()] == []

@@ -52,7 +52,8 @@ def test_a_task_is_scored_whatever_its_status_even_with_nothing_to_learn_from(sp
 
 def test_most_held_out_videos_get_their_track(spark, samples, out_dir):
     data_dir = str(samples / "sf0.1")
-    names = {t["id"]: (t["title"], t["artist"]) for t in read_table(data_dir, "tracks") if t["valid"] == 1}
+    tracks = [track for track in read_table(data_dir, "tracks") if track["valid"] == 1]
+    names = {track["id"]: (track["title"], track["artist"]) for track in tracks}
     sources, known = read_table(data_dir, "datasources"), defaultdict(set)
     for source in sources:
         if source["track_id"] in names:

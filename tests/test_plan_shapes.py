@@ -1,16 +1,22 @@
 """Every job copes with empty tables, and plans nothing that would fail on large ones."""
 
 import re
-from contextlib import contextmanager
+from collections import defaultdict
 from unittest.mock import patch
 
 import pytest
 
+from tests.ahead import started_ahead
+from tests.compare import bag, sql_rows
 from tests.settings import NO_BROADCASTS, configured
 from tests.tables import write_tables
 from tunewright.jobs import JOBS
+from tunewright.operators import joins
+from tunewright.plans.sql import BUSIEST_USER_LINKS
 
-DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastExchange|EvalPython|InPandas|Coalesce 1")
+DOES_NOT_SCALE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Coalesce 1")
+# Only this job asks for a broadcast, and it measures the rows first.
+MEASURED_BROADCASTS = {"one_user_migration"}
 # These gather only partial totals, or a histogram of fixed size, in one task.
 GLOBAL_TOTALS = {
     "approx_hot_urls",
@@ -22,41 +28,57 @@ GLOBAL_TOTALS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def stored_plans(spark):
-    """Collects the plan of everything that is written or checkpointed."""
-    plans, frame_type = [], type(spark.range(0))
+@pytest.fixture(scope="module")
+def run_with_plans(spark):
+    """Runs a job in a session of its own that never broadcasts by itself.
+
+    Gives its result, and the plans of that and of everything it wrote or checkpointed.
+    """
+    plans, frame_type = defaultdict(list), type(spark.range(0))
     write, checkpoint = frame_type.write.fget, frame_type.checkpoint
 
     def noted(rows):
-        plans.append(plan_of(rows))
+        plans[rows.sparkSession].append(plan_of(rows))
         return rows
 
+    def run(name, data_dir):
+        session = spark.newSession()
+        with configured(session, NO_BROADCASTS):
+            rows = noted(JOBS[name](session, data_dir)).collect()
+        return rows, "\n".join(plans.pop(session))
+
     with (
         patch.object(frame_type, "write", property(lambda rows: write(noted(rows)))),
         patch.object(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows))),
     ):
-        yield plans
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables_without_broadcasts(spark, empty, name):
-    with configured(spark, NO_BROADCASTS), stored_plans(spark) as plans:
-        result = JOBS[name](spark, empty)
-        planned = "\n".join([*plans, plan_of(result)])
-        rows = result.collect()
-    assert len(rows) == {"reference_integrity_audit": 7, "prepare_change_sets": 5}.get(name, 0)
-    assert DOES_NOT_SCALE.findall(planned) == []
-    assert name in GLOBAL_TOTALS or "Exchange SinglePartition" not in planned
+        yield run
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, run_with_plans, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    with started_ahead(request, lambda name: run_with_plans(name, empty)) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("case", JOBS)
+def test_job_on_empty_tables(empty_runs, case):
+    rows, plans = empty_runs[case].result()
+    assert len(rows) == {"reference_integrity_audit": 7, "prepare_change_sets": 5}.get(case, 0)
+    assert DOES_NOT_SCALE.findall(plans) == []
+    assert case in MEASURED_BROADCASTS or "BroadcastExchange" not in plans
+    assert case in GLOBAL_TOTALS or "Exchange SinglePartition" not in plans
+
+
+def test_playlists_that_are_too_many_to_broadcast_are_shuffled(run_with_plans, awkward):
+    with patch.object(joins, "BROADCAST_BYTES", 10):
+        links, plans = run_with_plans("one_user_migration", awkward)
+    assert "BroadcastExchange" not in plans
+    assert bag(links) == bag(sql_rows(awkward, BUSIEST_USER_LINKS))
 
 
 def test_filters_and_column_choices_reach_the_files(spark, small_sample):

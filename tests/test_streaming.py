@@ -14,7 +14,6 @@ from tunewright.curation import sql as curation
 from tunewright.migration import sql as migration
 from tunewright.sources.outputs import Output
 from tunewright.steps.sql import URL_WINNERS
-from tunewright.streaming.curation import edit_summary
 from tunewright.streaming.launch import stream
 from tunewright.streaming.sessions import edit_session_stream
 from tunewright.streaming.tables import UpdatedTable, arrivals
@@ -71,14 +70,16 @@ def test_best_sources(streamed, awkward):
 
 
 def test_wiki_edits(streamed, awkward):
-    items = edit_summary(streamed("wiki_edits", "edited_items", "sheet_rows"))
+    items = streamed("wiki_edits", "edited_items", "sheet_rows")
     assert_matches_sql(items, awkward, curation.EDITED_ITEMS, ["info"])
 
 
 def test_image_requests(streamed, awkward):
     tasks = streamed("image_requests", "image_tasks", "sheet_rows").collect()
-    unqueued = "SELECT artist_uuid, image_url FROM requests EXCEPT SELECT object_id, url FROM fetches"
-    assert bag(task[:2] for task in tasks) == bag(sql_rows(awkward, curation.select(unqueued)))
+    unqueued = curation.select(
+        "SELECT artist_uuid, image_url FROM requests EXCEPT SELECT object_id, url FROM fetches"
+    )
+    assert bag(task[:2] for task in tasks) == bag(sql_rows(awkward, unqueued))
     assert len({task.id for task in tasks}) == len(tasks) > 0
 
 
@@ -137,7 +138,7 @@ def test_a_late_entry_joins_two_sessions_while_the_stream_runs(spark, tmp_path,
     (query,) = sessions.start(processingTime="1 second")
     query.processAllAvailable()
     query.stop()
-    assert [row.entries for row in sessions.table.read().collect()] == [3]
+    assert [row.entries for row in sessions.current().collect()] == [3]
 
 
 def test_an_updated_table_reads_only_from_its_last_whole_copy(spark, out_dir):

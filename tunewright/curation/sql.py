@@ -7,7 +7,8 @@ from tunewright.sources.sql import SHEET_CELLS
 WIKI_URL = text_at("info", "wiki_url")
 WIKI_COLUMNS = f"{WIKI_URL} AS wiki_url, {text_at('info', 'wiki.brief')} AS wiki_content"
 TASK_DETAIL = """json_object(
-    'url', image_url, 'object_type', 'artist', 'when_exists', 'replace', 'PIC', 'curator')::VARCHAR"""
+    'url', image_url, 'object_type', 'artist', 'when_exists', 'replace', 'PIC', 'curator'
+)::VARCHAR"""
 
 REQUESTS_AND_EDITS = f"""{SHEET_CELLS},
 requests AS (
@@ -113,9 +114,9 @@ SINGLE_PAGE_FAILURES = select(
 UPDATED_TRACKS = select(
     f"SELECT item_key AS id, info, edits, {WIKI_COLUMNS} FROM updated_items WHERE target = 'tracks'"
 )
-UPDATED_ALBUMS = select(
-    f"SELECT item_key AS uuid, info, edits, {WIKI_COLUMNS} FROM updated_items WHERE target = 'albums'"
-)
+UPDATED_ALBUMS = select(f"""
+SELECT item_key AS uuid, info, edits, {WIKI_COLUMNS} FROM updated_items WHERE target = 'albums'
+""")
 
 EDITED_ITEMS = select(f"""
 SELECT target, item_key, info, edits, {WIKI_COLUMNS},
@@ -173,14 +174,14 @@ UNION ALL
 SELECT sheet, row_no, 2, target,
        'UPDATE ' || target || ' SET info = JSON_SET(IF(info IS NULL,JSON_OBJECT(),info),''$.wiki'','
        || 'JSON_OBJECT(''brief'',' || {literal("content_to_add")} || '),''$.wiki_url'','
-       || {literal("url_to_add")} || ')
-       WHERE ' || key_header || ' = ' || {literal("item_key")} || ';'
+       || {literal("url_to_add")}
+       || ') WHERE ' || key_header || ' = ' || {literal("item_key")} || ';'
 FROM edits WHERE memo = 'added'
 """)
 
 TASK_STATEMENTS = select(f"""
-SELECT sheet, row_no, {literal("object_id")} AS artist_literal, {literal("image_url")}
-       AS url_literal,
+SELECT sheet, row_no, {literal("object_id")} AS artist_literal,
+       {literal("image_url")} AS url_literal,
        'INSERT INTO crawl_tasks (id,action_id,object_id,task_detail,priority) VALUES (''' || id
        || ''',''FETCH_IMAGE'',' || artist_literal || ',JSON_OBJECT(''url'',' || url_literal
        || ',''object_type'',''artist'',''when_exists'',''replace'',''PIC'',''curator''),99);'

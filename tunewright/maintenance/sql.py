@@ -61,8 +61,8 @@ MERGED_SOURCES = """
 WITH members AS (
     SELECT id AS datasource_id, source_uri,
            first(id) OVER (PARTITION BY source_uri
-                           ORDER BY valid IS DISTINCT
-                           FROM 1, created_at NULLS LAST, id) AS survivor_id
+                           ORDER BY valid IS DISTINCT FROM 1, created_at NULLS LAST, id)
+           AS survivor_id
     FROM datasources
     WHERE old_video_id IS NOT NULL AND coalesce(track_id, '') = '' AND source_uri IS NOT NULL
 ),
@@ -105,7 +105,8 @@ QUALIFY row_number() OVER places IS DISTINCT FROM l.priority
 
 def _canonical(url: str) -> str:
     spellings = r"^https://(?:video\.example/watch\?v=|v\.example/)([\w-]{11})(?:[?&#]|$)"
-    return f"'https://video.example/watch?v=' || nullif(regexp_extract({url}, '{spellings}', 1), '')"
+    key = f"regexp_extract({url}, '{spellings}', 1)"
+    return f"'https://video.example/watch?v=' || nullif({key}, '')"
 
 
 REPAIRED_LINK_URLS = f"""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tunewright.functions.urls import video_url
 from tunewright.functions.values import is_set, moment
-from tunewright.operators.joins import drop_matching, lookup
+from tunewright.operators.joins import drop_matching, fits_broadcast, lookup
 from tunewright.rules import MigrationRules
+from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
 
 # A playlist holds a URL once in the new model, however many entries led to it in the old one.
@@ -27,6 +28,20 @@ def live_playlists(catalog: Catalog) -> DataFrame:
     return live.select("collection_id", "collection_uuid", "user_id")
 
 
+def only_playlists(catalog: Catalog, collections: DataFrame) -> Catalog:
+    """The catalog with just these rows of ``collections``.
+
+    If they prove to be few, all other playlists' entries and links are dropped where they are read,
+    so the two largest tables are scanned but not shuffled.
+    """
+    collections = materialize(collections)
+    if not fits_broadcast(collections):
+        return catalog.replace(collections=collections)
+    uuids = F.broadcast(collections.select(F.col("uuid").alias("collection_id")))
+    links = catalog["collection_datasource"].join(uuids, "collection_id", "left_semi")
+    return catalog.replace(collections=F.broadcast(collections), collection_datasource=links)
+
+
 def video_urls(catalog: Catalog, rules: MigrationRules) -> DataFrame:
     """Every video's URL and ``valid`` flag."""
     return catalog["videos"].select(

@@ -54,7 +54,7 @@ def routed_videos(
 
 
 def first_entries(entries: DataFrame) -> DataFrame:
-    """One entry of a routed video per playlist and URL, null being one URL. Works on a stream."""
+    """One entry of a routed video per playlist and URL, null being one URL."""
     return first_per_key(
         entries.select(*ENTRY_COLUMNS, "datasource_id", "matched"), ITEM, ENTRY_ORDER
     )

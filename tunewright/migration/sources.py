@@ -80,9 +80,14 @@ def candidate_rank() -> Column:
 
 
 def winners(ranked: DataFrame) -> DataFrame:
-    """The best of each URL's ``candidates``, and how many there are. Also works on a stream."""
-    best = ranked.groupBy("source_uri").agg(
-        F.min(candidate_rank()).alias("best"), F.count("*").alias("candidates")
+    """The best of each URL's ``candidates``, and how many there are."""
+    return combine_winners(ranked.withColumn("candidates", F.lit(1)))
+
+
+def combine_winners(partial: DataFrame) -> DataFrame:
+    """The overall ``winners``, from those of separate sets of candidates."""
+    best = partial.groupBy("source_uri").agg(
+        F.min(candidate_rank()).alias("best"), F.sum("candidates").alias("candidates")
     )
     return best.select(
         "source_uri", "best.datasource_id", "best.source_count", "best.format_score", "candidates"

@@ -27,7 +27,8 @@ ENTRIES_AND_SOURCES = f"""
 urls AS (SELECT *, {VIDEO_URL} AS youtube_url FROM videos),
 live AS (SELECT * FROM collections WHERE valid = 1 AND user_valid = 1),
 eligible AS (
-    SELECT c.uuid AS collection_uuid, youtube_url, e.video_id, e.rank, e.ext, e.created_at, c.user_id,
+    SELECT c.uuid AS collection_uuid, youtube_url, e.video_id, e.rank, e.ext,
+           e.created_at, c.user_id,
            EXISTS (SELECT 1 FROM collection_datasource l
                    WHERE l.collection_id = c.uuid AND l.source_uri = youtube_url) AS linked
     FROM collection_video e JOIN live c ON c.id = e.collection_id
@@ -67,9 +68,8 @@ kept AS (
                                ORDER BY rank NULLS FIRST, video_id, ext NULLS FIRST) = 1
 ),
 links AS (
-    SELECT collection_uuid AS collection_id, datasource_id, rank AS priority, {parsed("ext")}
-           AS ext,
-           youtube_url AS source_uri,
+    SELECT collection_uuid AS collection_id, datasource_id, rank AS priority,
+           {parsed("ext")} AS ext, youtube_url AS source_uri,
            datasource_id IS NOT NULL AND youtube_url IS NOT NULL AS resolved, video_id, matched
     FROM kept
 ),

@@ -1,4 +1,4 @@
-"""Equi-joins that survive a hot key. Null keys match nothing, and Spark decides on broadcasts."""
+"""Equi-joins that survive a hot key. Null keys match nothing."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunewright.session import materialize
 
 TILE_ROWS = 2000
+BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,6 +45,15 @@ def flag_matching(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     )
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as JSON text, are few enough to send to every executor.
+
+    Spark cannot tell beforehand that a filter leaves few rows, and would shuffle the other side.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -28,7 +28,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

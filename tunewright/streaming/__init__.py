@@ -1,5 +1,7 @@
 """The jobs as streams that keep a stored table current while entries, sheets and tasks arrive.
 
-No row is ever dropped as late, so there are no watermarks: a stream's state is as large as its
-result. On a cluster, use Spark's RocksDB state store.
+No row is ever dropped as late, so there are no watermarks, and a stream's state is as large as its
+result. The stored table therefore is the state. That also keeps the queries stateless to Spark,
+which only then splits a micro-batch's hot join keys. Just the small hourly monitor, which joins
+nothing, uses Spark's state store.
 """

@@ -1,7 +1,7 @@
 """Curation as worksheets are handed in and crawl tasks finish.
 
 A sheet's rows mean nothing without its header, so each sheet must arrive whole. Sheets may come in
-any order. They are read batch by batch, and the stored tables are these streams' only state.
+any order.
 """
 
 from pyspark.sql import DataFrame
@@ -44,7 +44,7 @@ def wiki_edit_stream(sheets: DataFrame, catalog: Catalog, out: Output) -> Stream
         old = table.read(before=batch_id).select(*new.columns).join(new, wiki.ITEM, "left_semi")
         table.commit(edited_items(wiki.combine_effects(new.unionByName(old))), batch_id)
 
-    return Stream(table, [writer_to(table, sheets, apply_sheets)])
+    return Stream(table, [writer_to(table, sheets, apply_sheets)], edit_summary)
 
 
 def edit_summary(edited_items: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
 """Keeping the new playlist model in step while the old one is still in use.
 
-Only the arriving table is a stream. The others are read when a stream is set up, and what is needed
-of them is stored once so that no batch has to work it out again.
+Only the arriving table is a stream. The choice of sources is worked out once, when a stream is set
+up, and stored for all its batches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tunewright.migration.entries import pending_entries
-from tunewright.migration.links import as_links, first_entries, routed_videos
+from tunewright.migration.entries import only_playlists, pending_entries
+from tunewright.migration.links import as_links, first_entries, kept_entries, routed_videos
 from tunewright.migration.new_sources import needs_source, sources_for
-from tunewright.migration.sources import candidates, counted_tracks, winners
+from tunewright.migration.sources import candidates, combine_winners, counted_tracks, winners
+from tunewright.operators.joins import keep_matching
 from tunewright.rules import MigrationRules
-from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
-from tunewright.streaming.tables import AppendedTable, Stream, UpdatedTable, writer_to
+from tunewright.streaming.tables import AppendedTable, MergedTable, Stream, writer_to
 
 
 def playlist_link_stream(
@@ -26,10 +27,16 @@ def playlist_link_stream(
     A better entry for a playlist and URL replaces the link, whenever it arrives.
     """
     videos = out.save("routed_videos", routed_videos(catalog, rules))
-    pending = pending_entries(catalog.replace(collection_video=entries), rules, videos)
-    links = as_links(first_entries(pending)).drop("invalid_ext")
-    table = UpdatedTable(out, "playlist_links", links.schema, ["collection_id", "source_uri"])
-    return Stream(table, [writer_to(table, links, mode="update")])
+    schema = kept_entries(catalog.replace(collection_video=entries), videos, rules).schema
+    table = MergedTable(out, "playlist_links", schema, first_entries)
+
+    def link_entries(arrived: DataFrame, batch_id: int) -> None:
+        table.commit(kept_entries(_with_entries(catalog, arrived), videos, rules), batch_id)
+
+    def links(kept: DataFrame) -> DataFrame:
+        return as_links(kept).drop("invalid_ext")
+
+    return Stream(table, [writer_to(table, entries, link_entries)], links)
 
 
 def new_source_stream(
@@ -37,13 +44,15 @@ def new_source_stream(
 ) -> Stream:
     """Append a source to ``new_sources`` when the first pending entry that needs it arrives."""
     videos = out.save("sourceless_videos", routed_videos(catalog, rules).where(needs_source()))
-    pending = pending_entries(catalog.replace(collection_video=entries), rules, videos)
     table = AppendedTable(out, "new_sources", SCHEMAS["datasources"])
 
-    def create_sources(first_seen: DataFrame, batch_id: int) -> None:
-        table.commit(sources_for(catalog, materialize(first_seen), rules), batch_id)
+    def create_sources(arrived: DataFrame, batch_id: int) -> None:
+        served = table.read(before=batch_id).select(F.col("old_video_id").alias("video_id"))
+        waiting = videos.join(served, "video_id", "left_anti")
+        pending = pending_entries(_with_entries(catalog, arrived), rules, waiting)
+        table.commit(sources_for(catalog, pending.select("video_id").distinct(), rules), batch_id)
 
-    return Stream(table, [writer_to(table, pending.select("video_id").distinct(), create_sources)])
+    return Stream(table, [writer_to(table, entries, create_sources)])
 
 
 def best_source_stream(
@@ -51,6 +60,20 @@ def best_source_stream(
 ) -> Stream:
     """Keep each URL's winner, and its number of candidates, current in ``best_sources``."""
     tracks = out.save("counted_tracks", counted_tracks(catalog))
-    best = winners(candidates(catalog.replace(datasources=sources), rules, tracks))
-    table = UpdatedTable(out, "best_sources", best.schema, ["source_uri"])
-    return Stream(table, [writer_to(table, best, mode="update")])
+
+    def winners_among(rows: DataFrame) -> DataFrame:
+        return winners(candidates(catalog.replace(datasources=rows), rules, tracks))
+
+    table = MergedTable(out, "best_sources", winners_among(sources).schema, combine_winners)
+
+    def rank_sources(arrived: DataFrame, batch_id: int) -> None:
+        table.commit(winners_among(arrived), batch_id)
+
+    return Stream(table, [writer_to(table, sources, rank_sources)])
+
+
+def _with_entries(catalog: Catalog, arrived: DataFrame) -> Catalog:
+    """The catalog with one batch's entries, and only the playlists that they are in."""
+    ids = arrived.select(F.col("collection_id").alias("id"))
+    touched = only_playlists(catalog, keep_matching(catalog["collections"], ids))
+    return touched.replace(collection_video=arrived)

@@ -14,6 +14,7 @@ from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
 
 WHOLE = "_whole"
+REWRITE_EVERY = 32
 POLL_SECONDS = 5
 
 
@@ -65,11 +66,12 @@ class AppendedTable:
         return self._rows([folder], rows.schema)
 
 
-class UpdatedTable(AppendedTable):
-    """A table in which a micro-batch's rows replace all earlier rows with the same ``key``.
+class MergedTable(AppendedTable):
+    """A table whose content is what ``merge`` makes of the rows of all micro-batches.
 
-    A batch writes only the keys it changed, and ``read`` resolves them. Every ``rewrite_every``
-    batches the whole table is written instead, after which older folders are no longer read.
+    A batch writes only its own rows and reads nothing, and readers do the merging. Every
+    ``rewrite_every`` batches the merged table is written whole, and older folders are then no
+    longer read. So merging in stages must give the same as merging at once.
     """
 
     def __init__(
@@ -77,29 +79,48 @@ class UpdatedTable(AppendedTable):
         out: Output,
         name: str,
         schema: StructType,
-        key: Sequence[str],
-        rewrite_every: int = 32,
+        merge: Callable[[DataFrame], DataFrame],
+        rewrite_every: int = REWRITE_EVERY,
     ):
         super().__init__(out, name, schema)
-        self.key, self.rewrite_every = key, rewrite_every
+        self.merge, self.rewrite_every = merge, rewrite_every
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
-        return self._newest(self._history(before)).drop("_batch")
+        return self.merge(self._history(before))
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return what was written for it."""
-        rows = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-        folder = _folder_name(batch_id)
-        if (batch_id + 1) % self.rewrite_every == 0:
-            rows, folder = self._newest(rows.unionByName(self._history(batch_id))), folder + WHOLE
-        return self._store(rows, folder).drop("_batch")
+        if (batch_id + 1) % self.rewrite_every:
+            return super().commit(rows, batch_id)
+        whole = self.merge(rows.unionByName(self._history(batch_id)))
+        return self._store(whole, _folder_name(batch_id) + WHOLE)
 
     def _history(self, before: int | None) -> DataFrame:
         folders = self._folders(before)
         start = max((at for at, name in enumerate(folders) if name.endswith(WHOLE)), default=0)
-        stamped = StructType([*self.schema, StructField("_batch", LongType())])
-        return self._rows(folders[start:], stamped)
+        return self._rows(folders[start:], self.schema)
+
+
+class UpdatedTable(MergedTable):
+    """A table in which a micro-batch's rows replace all earlier rows with the same ``key``."""
+
+    def __init__(
+        self,
+        out: Output,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        rewrite_every: int = REWRITE_EVERY,
+    ):
+        stamped = StructType([*schema, StructField("_batch", LongType())])
+        super().__init__(out, name, stamped, self._newest, rewrite_every)
+        self.key = key
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).drop("_batch")
+
+    def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+        return super().commit(stamped, batch_id).drop("_batch")
 
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
@@ -111,17 +132,24 @@ class Stream:
     """Streaming queries that are ready to start, and the table that they keep.
 
     Their progress is saved in the output folder, so every start resumes where the last one ended.
+    ``view`` hides the columns that the table holds only for the sake of later batches.
     """
 
     table: AppendedTable
     writers: Sequence[DataStreamWriter]
+    view: Callable[[DataFrame], DataFrame] | None = None
+
+    def current(self) -> DataFrame:
+        """The result of all finished batches. It can be read while the stream runs."""
+        rows = self.table.read()
+        return self.view(rows) if self.view else rows
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start with a Spark trigger, such as ``processingTime="1 minute"``."""
         return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def run(self, **trigger: object) -> DataFrame:
-        """Start, wait until the queries end, and return the table. One failure stops them all."""
+        """Start, wait until the queries end, and return the result. One failure stops them all."""
         queries = self.start(**trigger)
         try:
             while not all([query.awaitTermination(POLL_SECONDS) for query in queries]):
@@ -129,10 +157,10 @@ class Stream:
         finally:
             for query in queries:
                 query.stop()
-        return self.table.read()
+        return self.current()
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
+        """Process everything that has arrived, stop, and return the result."""
         return self.run(availableNow=True)
 
 
