@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 @contextmanager
 def started_ahead(request, work):
-    """Yields a future of ``work(case)`` for each selected test of the module that has a ``case``."""
+    """Yields a future of ``work(case)`` for each of the module's selected tests with a ``case``."""
     cases = [
         item.callspec.params["case"]
         for item in request.session.items

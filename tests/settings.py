@@ -5,8 +5,6 @@ from contextlib import contextmanager
 SMALL_JOBS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.default.parallelism": "3",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.log.level": "OFF",
     "spark.driver.memory": "4g",

@@ -144,7 +144,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         source_uri=uris,
     )
     playlists = keyed("id", range(15), user_id=[1, 2, 3, None], valid=flags, user_valid=flags)
-    return {
+    tables = {
         "sheet_rows": rng.sample(grids, len(grids)),
         "artists": keyed("uuid", artists, name=names, square_image_url=images + [None]),
         "albums": keyed("uuid", albums, title=titles, artist=names, info=infos),
@@ -212,3 +212,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {(link["collection_id"], link["datasource_id"]): link for link in links}.values()
         ),
     }
+
+    # Cases that are too rare to leave to chance: a sound sheet on a known day, and typos in titles.
+    tables["sheet_rows"] += sheet("single_page", ["t1"], ["t2"], day=2)
+    typos = ["Nigth Drive", "NIGHT DRÍVEN", "ight Driv", "Night🎵Drive", "Nite Drv", "Dawn", "Dawns"]
+    tables["tracks"] += [{"id": typo, "title": typo, "artist": "Cý", "valid": 1} for typo in typos]
+    tables["releases"] += [
+        {"track_name": title, "track_artist": "cy", "valid": 1}
+        for title in ("Night Drive", "Night Drives", "Daw")
+    ]
+    return tables

@@ -58,6 +58,8 @@ def test_artists_are_told_from_namesakes_and_channels(spark, catalog_of):
             (1, "Noon | Bo Li HD", "fan channel"),
             (2, "Noon", "fan channel"),
             (3, None, "Ana"),
+            (4, "Holiday film", "fan channel"),
+            (5, "Noon", "Cover Band"),
         ),
         releases=rows_of("track_name track_artist", ("DAWN", "Aná"), ("DAWN", "Aná")),
         sheet_rows=sheet(
@@ -80,8 +82,10 @@ def test_artists_are_told_from_namesakes_and_channels(spark, catalog_of):
             ("b1", "x", "name", 1),
             ("b2", None, "unknown", 0),
             ("1", "bo", "video_title", 0),
-            ("2", None, "channel", 0),
+            ("2", "bo", "track_title", 0),
             ("3", None, "ambiguous", 2),
+            ("4", None, "channel", 0),
+            ("5", None, "unknown", 0),
             ("DAWN", "ana2", "same_title", 2),
         ]
     )

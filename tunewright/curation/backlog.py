@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from tunewright.migration.sources import track_sources
 from tunewright.operators.cover import greedy_cover
 from tunewright.operators.joins import lookup
 from tunewright.operators.ranking import top_per_key
+from tunewright.session import summary_table
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 from tunewright.sources.worksheets import HEADER_ROW, SINGLE_PAGE
@@ -98,11 +98,9 @@ def curation_cover_plan(spark: SparkSession, data_dir: str, picks: int = 20) ->
     plan, total = [], 0
     for number, (track_id, gain) in enumerate(greedy_cover(reach, "track_id", "user_id", picks), 1):
         total += gain
-        plan.append({"pick": number, "track_id": track_id, "new_users": gain, "total_users": total})
-    schema = pa.schema(
-        {"pick": "int32", "track_id": "string", "new_users": "int64", "total_users": "int64"}
-    )
-    return spark.createDataFrame(pa.Table.from_pylist(plan, schema))
+        plan.append((number, track_id, gain, total))
+    columns = "pick int, track_id string, new_users bigint, total_users bigint"
+    return summary_table(spark, plan, columns)
 
 
 def _valid_tracks(catalog: Catalog) -> DataFrame:

@@ -1,5 +1,6 @@
 """Identifiers, flags, times and numbers as the catalog stores them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -19,6 +20,13 @@ def stable_id(namespace: str, *parts: Column) -> Column:
     return F.upper(F.md5(F.concat_ws(":", *pieces)))
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any value in these columns, but not with the rows' order."""
+    # Hashing skips nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+    return F.sum(row_hash.cast("decimal(38,0)")).cast("string")
+
+
 def is_set(flag: str) -> Column:
     """Whether a 0/1 flag column such as ``valid`` holds 1. Never null."""
     return F.col(flag).eqNullSafe(1)

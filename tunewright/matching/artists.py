@@ -8,6 +8,7 @@ first of these that holds:
 * ``same_title``: several do, and editors settled a work of the same title and name;
 * ``ambiguous``: several do, and nothing tells them apart;
 * ``video_title``: a video's artist is none that is known, but its title names one;
+* ``track_title``: a channel's or nameless video is titled like a track of just one artist;
 * ``channel``: the name is that of an uploader's channel;
 * ``unknown`` or ``no_name``.
 """
@@ -82,19 +83,21 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     evidence = lookup(mentions, names, ["name_key"], "left")
     evidence = lookup(evidence, works, ["name_key", "title"], "left")
-    evidence = lookup(evidence, _artists_in_titles(mentions, names), MENTION, "left")
+    evidence = lookup(evidence, _video_title_clues(mentions, names), MENTION, "left")
     is_channel = (F.col("source_table") == "videos") & F.col("name_key").rlike(CHANNEL_ENDING)
+    by_track = F.when(is_channel | (F.col("name_key") == ""), F.col("by_track"))
     resolution = (
         F.when(F.col("by_editor").isNotNull(), "editor")
         .when(F.col("by_name").isNotNull(), "name")
         .when(F.col("by_work").isNotNull(), "same_title")
         .when(F.col("namesakes").isNotNull(), "ambiguous")
         .when(F.col("by_title").isNotNull(), "video_title")
+        .when(by_track.isNotNull(), "track_title")
         .when(is_channel, "channel")
         .when(F.col("name_key") != "", "unknown")
         .otherwise("no_name")
     )
-    by_title = F.when(F.col("namesakes").isNull(), F.col("by_title"))
+    by_title = F.when(F.col("namesakes").isNull(), F.coalesce("by_title", by_track))
     return evidence.select(
         *MENTION,
         "artist_name",
@@ -104,15 +107,24 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _artists_in_titles(mentions: DataFrame, names: DataFrame) -> DataFrame:
-    """The one artist, if any, whose name makes up a whole part of a video's title."""
+def _video_title_clues(mentions: DataFrame, names: DataFrame) -> DataFrame:
+    """The one artist, if any, whose name or track makes up a whole part of a video's title."""
+    tracks = lookup(mentions.where(F.col("source_table") == "tracks"), names, ["name_key"], "left")
+    # A track whose own artist is unresolved stands for somebody else.
+    performers = (
+        tracks.withColumn("performer", F.coalesce("by_editor", "by_name", F.lit("")))
+        .groupBy(squash(F.col("title")).alias("name_key"))
+        .agg(F.nullif(_sole("performer"), F.lit("")).alias("performer"))
+    )
     parts = (
         mentions.where(F.col("source_table") == "videos")
         .select(*MENTION, F.explode(title_parts(F.col("title"))).alias("part"))
         .select(*MENTION, squash(F.regexp_replace("part", QUALITY_ENDING, "")).alias("name_key"))
     )
-    named = lookup(parts, names, ["name_key"])
-    return named.groupBy(*MENTION).agg(_sole("by_name").alias("by_title"))
+    clues = lookup(parts, names.unionByName(performers, allowMissingColumns=True), ["name_key"])
+    return clues.groupBy(*MENTION).agg(
+        _sole("by_name").alias("by_title"), _sole("performer").alias("by_track")
+    )
 
 
 def _sole(column: str) -> Column:

@@ -82,7 +82,9 @@ def daily_curation_run(
 
     Each job writes to a folder of its name, divided by ``sheet_date``. The run also stores the
     updated ``tracks``, ``albums`` and ``crawl_tasks``, and after them the annotated wiki sheets.
-    Reports show the catalog as it was before. Start it again with the same ``out_dir`` to resume.
+    Reports show the catalog as it was before, and ``job_sheets`` the headers that each job missed.
+    Start it again with the same ``out_dir`` to resume.
+
     Returns the stored ``run_record``: sheets, skipped sheets and rows per date and job.
     """
     chosen = _chosen_jobs(jobs)
@@ -113,12 +115,16 @@ def daily_curation_run(
             return stored.where(F.col("outcome") != "unknown_key")
         return stored
 
-    outputs = side_by_side(spark, *[partial(perform, job) for job in chosen])
+    sheets, *outputs = side_by_side(
+        spark,
+        partial(run.step, "job_sheets", lambda: _job_sheets(grid, chosen)),
+        *[partial(perform, job) for job in chosen],
+    )
     if tasks := [rows for job, rows in zip(chosen, outputs) if job.build is _tasks]:
         queue = catalog["crawl_tasks"]
         added = not_yet_in(shaped_like(union_all(tasks), queue.schema), queue, ["id"])
         run.step("crawl_tasks", lambda: queue.union(added))
-    return run.step("run_record", lambda: _run_record(grid, chosen, outputs))
+    return run.step("run_record", lambda: _run_record(sheets, chosen, outputs))
 
 
 def _chosen_jobs(names: Sequence[str] | None) -> list[CurationJob]:
@@ -138,27 +144,35 @@ def _store_wiki_update(run: Run, catalog: Catalog, kind: SheetKind) -> None:
     run.step(f"{kind.name}_sheets", lambda: wiki.annotated_sheets(grid))
 
 
-def _run_record(
-    grid: DataFrame, jobs: Sequence[CurationJob], outputs: Sequence[DataFrame]
-) -> DataFrame:
-    verdicts = [
+def _job_sheets(grid: DataFrame, jobs: Sequence[CurationJob]) -> DataFrame:
+    """One row per job and sheet of its kind, with the ``missing_headers`` that the job needs."""
+    needs = [
         F.struct(
-            F.when(is_kind(job.kind), job.name).alias("job"),
-            F.arrays_overlap(
-                "missing_headers", F.lit([job.kind.header(field) for field in job.fields])
-            ).alias("skipped"),
+            F.lit(job.name).alias("job"),
+            F.lit(job.kind.name).alias("job_kind"),
+            F.lit([job.kind.header(field) for field in job.fields]).alias("headers"),
         )
         for job in jobs
     ]
-    sheets = (
+    missing = F.array_intersect("missing_headers", "headers")
+    return (
         sheet_headers(grid, ALL_FIELDS)
-        .select("sheet_date", F.inline(F.array(*verdicts)))
-        .where(F.col("job").isNotNull())
-        .groupBy("sheet_date", "job")
-        .agg(F.count("*").alias("sheets"), F.count_if("skipped").alias("skipped_sheets"))
+        .select("*", F.inline(F.array(*needs)))
+        .where(F.col("kind") == F.col("job_kind"))
+        .select("sheet_date", "job", "sheet", missing.alias("missing_headers"))
+    )
+
+
+def _run_record(
+    job_sheets: DataFrame, jobs: Sequence[CurationJob], outputs: Sequence[DataFrame]
+) -> DataFrame:
+    key = ["sheet_date", "job"]
+    sheets = job_sheets.groupBy(*key).agg(
+        F.count("*").alias("sheets"),
+        F.count_if(F.size("missing_headers") > 0).alias("skipped_sheets"),
     )
     produced = union_all(
         rows.select("sheet_date", F.lit(job.name).alias("job")) for job, rows in zip(jobs, outputs)
     )
-    counts = produced.groupBy("sheet_date", "job").agg(F.count("*").alias("rows_out"))
-    return sheets.join(counts, ["sheet_date", "job"], "left").fillna({"rows_out": 0})
+    counts = produced.groupBy(*key).agg(F.count("*").alias("rows_out"))
+    return sheets.join(counts, key, "left").fillna({"rows_out": 0})

@@ -1,12 +1,14 @@
 """What the jobs need from a Spark session: a few settings and a folder that all executors share."""
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PREFERRED_SETTINGS = {
     # Splitting a hot join key is worth an extra shuffle.
@@ -28,6 +30,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -70,6 +73,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def summary_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows that sum a job up, as a DataFrame. Going through Arrow starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [row[at] for row in rows] for at, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

@@ -37,6 +37,10 @@ class Output:
         self.spark = spark
         self.folder = Folder(spark, root or f"{shared_folder(spark)}/tunewright-{uuid4().hex}")
 
+    def inside(self, name: str) -> "Output":
+        """A subfolder, as an output folder of its own."""
+        return Output(self.spark, self.folder.path(name))
+
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, which then appears as ``name``. Returns its path."""
         self.require_free(name)

@@ -30,13 +30,15 @@ def stream(
     out_dir: str,
     every: str | None = None,
     max_batch_bytes: int | None = None,
+    save_as: str | None = None,
     migration_rules: MigrationRules = MigrationRules(),
     crawl_rules: CrawlRules = CrawlRules(),
 ) -> DataFrame:
     """Keep a table current from the files that land in ``<arrivals_dir>/<table>``.
 
     With ``every``, such as ``1 minute``, the stream runs until it is stopped. Without, it processes
-    what has arrived and returns its table. Either way the next start resumes from there.
+    what has arrived and returns its result, of which ``save_as`` stores a plain copy. Either way
+    the next start resumes from there.
     """
     catalog, out = Catalog(spark, data_dir), Output(spark, out_dir)
     limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
@@ -65,4 +67,5 @@ def stream(
             chosen = sessions.edit_session_stream(landing("collection_video"), out)
         case _:
             raise ValueError(f"There is no stream named {name!r}")
-    return chosen.run(processingTime=every) if every else chosen.catch_up()
+    result = chosen.run(processingTime=every) if every else chosen.catch_up()
+    return chosen.save_current(save_as) if save_as else result

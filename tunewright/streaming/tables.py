@@ -144,6 +144,10 @@ class Stream:
         rows = self.table.read()
         return self.view(rows) if self.view else rows
 
+    def save_current(self, name: str) -> DataFrame:
+        """Store the result as a version of a plain dataset, which needs no merging to be read."""
+        return self.table.out.save(name, self.current())
+
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start with a Spark trigger, such as ``processingTime="1 minute"``."""
         return [writer.trigger(**trigger).start() for writer in self.writers]
