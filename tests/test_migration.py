@@ -97,6 +97,10 @@ def test_the_link_script_is_in_line_order_across_files(spark, awkward, out_dir):
     assert script_lines(out_dir, "link_script") == [row.statement for row in script]
 
 
+def as_text(value):
+    return None if value is None or isinstance(value, float) and math.isnan(value) else str(value)
+
+
 def test_the_source_script_inserts_exactly_the_new_sources(spark, awkward, out_dir):
     script = source_insert_script(spark, awkward, out_dir)
     assert_matches_sql(script.drop("statement"), awkward, sql.SOURCE_SCRIPT_LITERALS)
@@ -112,10 +116,8 @@ def test_the_source_script_inserts_exactly_the_new_sources(spark, awkward, out_d
             inserts.append(read_insert(row.statement))
     sources = missing_sources(Catalog(spark, awkward), MigrationRules()).orderBy("old_video_id")
     assert inserts and inserts == [
-        {name: None if str(value) in ("None", "nan") else str(value) for name, value in values}
-        | {"ext": source.ext}
+        {name: as_text(value) for name, value in source.asDict().items()}
         for source in sources.collect()
-        for values in [source.asDict().items()]
     ]
 
 

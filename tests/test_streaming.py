@@ -4,6 +4,7 @@ import random
 import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -151,3 +152,10 @@ def test_an_updated_table_reads_only_from_its_last_whole_copy(spark, out_dir):
     assert bag(table.read()) == bag([("a", 2), ("b", 1), (None, 3), ("z", 9)])
     assert bag(table.read(before=1)) == bag([*batches[0], ("z", 9)])
     assert not any("batch0000000001" in file for file in table.read().inputFiles())
+
+
+def test_a_table_is_not_resumed_without_its_saved_progress(spark, tmp_path, out_dir):
+    (tmp_path / "in" / "crawl_tasks").mkdir(parents=True)
+    Path(out_dir, "crawl_hours", "batch0000000000").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="_progress"):
+        stream(spark, "crawl_hourly", "unused", str(tmp_path / "in"), out_dir)

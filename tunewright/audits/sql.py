@@ -62,7 +62,7 @@ LEFT JOIN {relation.parent} p ON p.{relation.parent_key} = pointer
 )
 
 ENTRY_FUNNEL = select(""",
-judged AS (
+classified AS (
     SELECT e.collection_id, e.video_id, date_trunc('month', e.created_at)::DATE AS month, CASE
         WHEN c.id IS NULL THEN 'no_collection'
         WHEN c.valid IS DISTINCT FROM 1 THEN 'collection_invalid'
@@ -82,7 +82,7 @@ judged AS (
 )
 SELECT month, outcome, count(*) AS entries, count(DISTINCT collection_id) AS playlists,
        count(DISTINCT video_id) AS videos
-FROM judged GROUP BY month, outcome
+FROM classified GROUP BY month, outcome
 """)
 
 USER_PROGRESS = select("""

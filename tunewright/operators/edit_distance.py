@@ -8,7 +8,8 @@ remain, and only texts that agree on it are compared.
 
 import json
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import accumulate, combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,16 @@ from pyspark.sql import functions as F
 from tunewright.operators.joins import tiled_join
 
 
+class Alignment(NamedTuple):
+    """Two intact segments, how far each has moved in the left text, and its gain in length."""
+
+    first: int
+    second: int
+    first_shift: int = 0
+    second_shift: int = 0
+    gained: int = 0
+
+
 def near_texts(
     left: DataFrame,
     right: DataFrame,
@@ -28,9 +39,8 @@ def near_texts(
 
     Edits are insertions, deletions and substitutions of one code point. Adds ``distance``.
     """
-    alignments = _alignments(max_edits)
-    in_place = [shape for shape in alignments if not any(shape[2:])]
-    probes = _with_remains(left, left_text, alignments, max_edits)
+    in_place = [Alignment(*intact) for intact in combinations(range(max_edits + 2), 2)]
+    probes = _with_remains(left, left_text, _alignments(max_edits), max_edits)
     index = _with_remains(right, right_text, in_place, max_edits)
     return (
         tiled_join(probes, index, ["_remains", *on])
@@ -41,38 +51,41 @@ def near_texts(
     )
 
 
-def _alignments(max_edits: int) -> list[tuple[int, int, int, int, int]]:
-    """Each (intact segment, other intact segment, their two shifts, total change in length)."""
+def _alignments(max_edits: int) -> list[Alignment]:
+    """Every way in which the edits can leave two segments intact."""
     last = max_edits + 1
-    changes = range(-max_edits, max_edits + 1)
     found = []
-    for (first, second), gained in product(
-        combinations(range(last + 1), 2), product(changes, repeat=3)
-    ):
-        damaged = (first, second - first - 1, last - second)
-        possible = all(room or not change for room, change in zip(damaged, gained))
-        if possible and sum(map(abs, gained)) <= max_edits:
-            found.append((first, second, gained[0], gained[0] + gained[1], sum(gained)))
+    for first, second in combinations(range(last + 1), 2):
+        # Text can be gained or lost before, between and after them, wherever a segment lies.
+        gaps = (first, second - first - 1, last - second)
+        changes = [range(-max_edits, max_edits + 1) if segments else [0] for segments in gaps]
+        found += [
+            Alignment(first, second, *accumulate(gained))
+            for gained in product(*changes)
+            if sum(map(abs, gained)) <= max_edits
+        ]
     return found
 
 
 def _with_remains(
-    rows: DataFrame, text: str, alignments: Sequence[tuple], max_edits: int
+    rows: DataFrame, text: str, alignments: Sequence[Alignment], max_edits: int
 ) -> DataFrame:
     """One row per alignment, with a hash of the two segments that it takes to be intact."""
-    shapes = F.from_json(F.lit(json.dumps(alignments)), "array<array<int>>")
-    first, second, first_shift, second_shift, gained = (F.col("_shape")[at] for at in range(5))
-    length = F.length(text) - gained
+    listed = F.from_json(F.lit(json.dumps(alignments)), "array<array<int>>")
+    first, second, first_shift, second_shift, gained = (
+        F.col("_alignment")[at] for at in range(len(Alignment._fields))
+    )
+    right_length = F.length(text) - gained
 
-    def start(number):
-        return F.floor(length * number / (max_edits + 2)).cast("int")
+    def start(number: Column) -> Column:
+        return F.floor(right_length * number / (max_edits + 2)).cast("int")
 
-    def segment(number, shift):
+    def segment(number: Column, shift: Column) -> Column:
         return F.substr(F.col(text), start(number) + shift + 1, start(number + 1) - start(number))
 
     remains = F.xxhash64(
-        length, first, second, segment(first, first_shift), segment(second, second_shift)
+        right_length, first, second, segment(first, first_shift), segment(second, second_shift)
     )
-    return rows.withColumn("_shape", F.explode(shapes)).select(
+    return rows.withColumn("_alignment", F.explode(listed)).select(
         *rows.columns, remains.alias("_remains")
     )

@@ -14,6 +14,8 @@ from tunewright.session import materialize
 
 # Wide bands keep sets that share only a very popular member out of each other's buckets.
 HASHES_PER_BAND = 6
+BANDS_PER_PART = 4
+CONTENT = ["fingerprint_1", "fingerprint_2", "size"]
 
 
 def bands_needed(threshold: float, miss_rate: float) -> int:
@@ -24,7 +26,7 @@ def bands_needed(threshold: float, miss_rate: float) -> int:
 
 
 def similar_sets(
-    memberships: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.011
+    memberships: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.01
 ) -> DataFrame:
     """``set_a`` below ``set_b``, their exact ``shared`` members and their ``similarity``.
 
@@ -35,35 +37,50 @@ def similar_sets(
     # Each set's rows are brought together, so that it is sketched in one place. Rebalancing still
     # splits a very large set, and its partial sketches are merged.
     members = materialize(memberships.toDF("id", "member").distinct().hint("rebalance", "id"))
-    sets = materialize(_sketches(members, bands_needed(threshold, miss_rate), min_size))
+    sketches = materialize(_sketches(members, bands_needed(threshold, miss_rate), min_size))
     originals = materialize(
-        sets.groupBy("size", "fingerprint").agg(
+        sketches.groupBy(*CONTENT, "part").agg(
             F.min("id").alias("original"),
             F.first("bands").alias("bands"),
             F.count("*").alias("copies"),
         )
     )
     near = _measured(_proposed_pairs(originals, threshold), members)
-    equal = originals.where(F.col("copies") > 1).select("original", "original", "size", F.lit(1.0))
+
+    sets, contents = (rows.where(F.col("part") == 0) for rows in (sketches, originals))
+    equal = contents.where(F.col("copies") > 1).select("original", "original", "size", F.lit(1.0))
     pairs = materialize(near.where(F.col("similarity") >= threshold).union(equal))
-    copies = lookup(sets.drop("bands"), originals, ["size", "fingerprint"])
-    return _between_copies(pairs, materialize(copies.select("original", "id")))
+    copies = lookup(sets.select("id", *CONTENT), contents, CONTENT).select("original", "id")
+    return _between_copies(pairs, materialize(copies))
 
 
 def _sketches(members: DataFrame, bands: int, min_size: int) -> DataFrame:
-    """Each set's size, a 128-bit fingerprint of its content, and its band hashes."""
+    """Each set's size, a 128-bit fingerprint of its content, and its band hashes.
+
+    The bands are spread over several rows, each one ``part``. Spark's generated code for a single
+    aggregate of all the hashes is too long for the JVM to compile, and runs many times slower.
+    """
+    parts = F.lit(list(range(math.ceil(bands / BANDS_PER_PART))))
 
-    def hashed(seed: int) -> Column:
-        return F.xxhash64(F.lit(seed), "member")
+    def band_hash(band: int) -> Column:
+        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+        return F.xxhash64(*[F.min(F.xxhash64("salted", F.lit(seed))) for seed in seeds])
 
-    minima = [F.min(hashed(seed)) for seed in range(bands * HASHES_PER_BAND)]
-    band_hashes = [F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands)]
-    sketches = members.groupBy("id").agg(
-        F.count("*").alias("size"),
-        F.struct(F.bit_xor(hashed(-1)), F.bit_xor(hashed(-2))).alias("fingerprint"),
-        F.array(*band_hashes).alias("bands"),
+    def fingerprint(half: int) -> Column:
+        return F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(f"fingerprint_{half}")
+
+    return (
+        members.withColumn("part", F.explode(parts))
+        .withColumn("salted", F.xxhash64("member", "part"))
+        .groupBy("id", "part")
+        .agg(
+            F.count("*").alias("size"),
+            fingerprint(1),
+            fingerprint(2),
+            F.array(*map(band_hash, range(BANDS_PER_PART))).alias("bands"),
+        )
+        .where(F.col("size") >= min_size)
     )
-    return sketches.where(F.col("size") >= min_size)
 
 
 def _proposed_pairs(originals: DataFrame, threshold: float) -> DataFrame:

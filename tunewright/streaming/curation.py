@@ -16,7 +16,7 @@ from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 from tunewright.sources.worksheets import WIKI_KINDS
-from tunewright.streaming.tables import AppendedTable, Stream, UpdatedTable, writer_to
+from tunewright.streaming.tables import BatchTable, Stream, UpdatedTable, writer_to
 
 ALERT_COLUMNS = ["sheet", "task_id", "artist_uuid", "artist_name", "old_image_url", "failed_at"]
 
@@ -77,7 +77,7 @@ def image_request_stream(
             .select(*pair, "id", "action_id", "task_detail", "priority")
         )
 
-    table = AppendedTable(out, "image_tasks", tasks_for(sheets).schema)
+    table = BatchTable(out, "image_tasks", tasks_for(sheets).schema)
 
     def queue_tasks(grid: DataFrame, batch_id: int) -> None:
         table.commit_unseen(tasks_for(grid), batch_id, ["id"])
@@ -103,9 +103,9 @@ def failed_image_stream(
 
     request_rows, failure_rows = images.requested_artists(sheets), failures_in(tasks)
     alert_rows = request_rows.join(failure_rows, images.ARTIST_DAY).select(*ALERT_COLUMNS)
-    requests = AppendedTable(out, "requested_artists", request_rows.schema)
-    failures = AppendedTable(out, "failed_fetches", failure_rows.schema)
-    alerts = AppendedTable(out, "image_alerts", alert_rows.schema)
+    requests = BatchTable(out, "requested_artists", request_rows.schema)
+    failures = BatchTable(out, "failed_fetches", failure_rows.schema)
+    alerts = BatchTable(out, "image_alerts", alert_rows.schema)
 
     def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
         new_requests, new_failures = side_by_side(
@@ -139,7 +139,7 @@ def crawl_hour_stream(tasks: DataFrame, out: Output) -> Stream:
         .withColumn("hour_start", F.col("hour_start.start"))
     )
     table = UpdatedTable(out, "crawl_hours", hours.schema, ["hour_start", "action_id"])
-    undated = AppendedTable(out, "undated_tasks", tasks.schema)
+    undated = BatchTable(out, "undated_tasks", tasks.schema)
     writers = [
         writer_to(table, hours, mode="update"),
         writer_to(undated, tasks.where(F.col("created_at").isNull())),

@@ -41,9 +41,11 @@ def stream(
     the next start resumes from there.
     """
     catalog, out = Catalog(spark, data_dir), Output(spark, out_dir)
-    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
 
     def landing(table: str) -> DataFrame:
+        # A limit could part a worksheet's rows from its header.
+        is_limited = max_batch_bytes and table != "sheet_rows"
+        limit = {"maxBytesPerTrigger": max_batch_bytes} if is_limited else {}
         return arrivals(spark, f"{arrivals_dir}/{table}", table, **limit)
 
     migrating, crawling = (catalog, out, migration_rules), (catalog, out, crawl_rules)

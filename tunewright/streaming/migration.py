@@ -16,7 +16,7 @@ from tunewright.rules import MigrationRules
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
-from tunewright.streaming.tables import AppendedTable, MergedTable, Stream, writer_to
+from tunewright.streaming.tables import BatchTable, Stream, writer_to
 
 
 def playlist_link_stream(
@@ -28,7 +28,7 @@ def playlist_link_stream(
     """
     videos = out.save("routed_videos", routed_videos(catalog, rules))
     schema = kept_entries(catalog.replace(collection_video=entries), videos, rules).schema
-    table = MergedTable(out, "playlist_links", schema, first_entries)
+    table = BatchTable(out, "playlist_links", schema, first_entries)
 
     def link_entries(arrived: DataFrame, batch_id: int) -> None:
         table.commit(kept_entries(_with_entries(catalog, arrived), videos, rules), batch_id)
@@ -44,7 +44,7 @@ def new_source_stream(
 ) -> Stream:
     """Append a source to ``new_sources`` when the first pending entry that needs it arrives."""
     videos = out.save("sourceless_videos", routed_videos(catalog, rules).where(needs_source()))
-    table = AppendedTable(out, "new_sources", SCHEMAS["datasources"])
+    table = BatchTable(out, "new_sources", SCHEMAS["datasources"])
 
     def create_sources(arrived: DataFrame, batch_id: int) -> None:
         served = table.read(before=batch_id).select(F.col("old_video_id").alias("video_id"))
@@ -64,7 +64,7 @@ def best_source_stream(
     def winners_among(rows: DataFrame) -> DataFrame:
         return winners(candidates(catalog.replace(datasources=rows), rules, tracks))
 
-    table = MergedTable(out, "best_sources", winners_among(sources).schema, combine_winners)
+    table = BatchTable(out, "best_sources", winners_among(sources).schema, combine_winners)
 
     def rank_sources(arrived: DataFrame, batch_id: int) -> None:
         table.commit(winners_among(arrived), batch_id)

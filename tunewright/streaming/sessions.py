@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunewright.operators.joins import keep_matching, lookup
 from tunewright.sources.outputs import Output
-from tunewright.streaming.tables import AppendedTable, Stream, UpdatedTable, writer_to
+from tunewright.streaming.tables import BatchTable, Stream, UpdatedTable, writer_to
 
 SLOT = ["collection_id", "slot"]
 
@@ -62,7 +62,7 @@ def edit_session_stream(
     that it touches. None that was superseded is left in the table.
     """
     activity_rows = slot_activity(entries, gap)
-    activity = AppendedTable(out, "edit_activity", activity_rows.schema)
+    activity = BatchTable(out, "edit_activity", activity_rows.schema)
     schema = sessions_of(activity_rows, gap).schema
     sessions = UpdatedTable(out, "edit_sessions", schema, ["collection_id"])
 

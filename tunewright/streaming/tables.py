@@ -14,7 +14,7 @@ from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
 
 WHOLE = "_whole"
-REWRITE_EVERY = 32
+REWRITE_EVERY = 100
 POLL_SECONDS = 5
 
 
@@ -28,49 +28,12 @@ def arrivals(spark: SparkSession, folder: str, table: str, **options: object) ->
     return reader.options(recursiveFileLookup=True, **options).parquet(folder)
 
 
-class AppendedTable:
+class BatchTable:
     """A table to which each micro-batch adds one folder of rows.
 
     The folder is named after the batch, so a batch that Spark repeats after a stop is stored once.
-    """
-
-    def __init__(self, out: Output, name: str, schema: StructType):
-        self.out, self.name, self.schema = out, name, schema
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
-        return self._rows(self._folders(before), self.schema)
-
-    def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        return self._store(rows, _folder_name(batch_id))
-
-    def commit_unseen(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-        """Like ``commit``, without the rows whose ``key`` an earlier batch stored."""
-        return self.commit(not_yet_in(rows, self.read(before=batch_id), key), batch_id)
-
-    def _folders(self, before: int | None) -> list[str]:
-        folders = self.out.folder.children(self.name)
-        return [name for name in folders if before is None or name < _folder_name(before)]
-
-    def _rows(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return shaped_like(self.out.spark.range(0).select(), schema).limit(0)
-        return self.out.read([f"{self.name}/{folder}" for folder in folders], schema)
-
-    def _store(self, rows: DataFrame, folder: str) -> DataFrame:
-        if not self.out.folder.exists(f"{self.name}/{folder}"):
-            return self.out.write(f"{self.name}/{folder}", rows)
-        # A stream's state only advances when its batch is computed.
-        rows.write.format("noop").mode("append").save()
-        return self._rows([folder], rows.schema)
-
-
-class MergedTable(AppendedTable):
-    """A table whose content is what ``merge`` makes of the rows of all micro-batches.
-
-    A batch writes only its own rows and reads nothing, and readers do the merging. Every
-    ``rewrite_every`` batches the merged table is written whole, and older folders are then no
+    The table's content is what ``merge`` makes of all batches' rows; by default they are appended.
+    Every ``rewrite_every`` batches that content is written whole, and older folders are then no
     longer read. So merging in stages must give the same as merging at once.
     """
 
@@ -79,28 +42,47 @@ class MergedTable(AppendedTable):
         out: Output,
         name: str,
         schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         rewrite_every: int = REWRITE_EVERY,
     ):
-        super().__init__(out, name, schema)
+        self.out, self.name, self.schema = out, name, schema
         self.merge, self.rewrite_every = merge, rewrite_every
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.merge(self._history(before))
+        """The table as it stands, or as it stood ``before`` a batch."""
+        return self._merged(before)
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if (batch_id + 1) % self.rewrite_every:
-            return super().commit(rows, batch_id)
-        whole = self.merge(rows.unionByName(self._history(batch_id)))
-        return self._store(whole, _folder_name(batch_id) + WHOLE)
+        """Store a batch's rows, and return them as stored."""
+        folder = self._folder(batch_id)
+        if self.out.folder.exists(folder):
+            # Spark's state store only advances when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+            stored = self.out.read([folder], rows.schema)
+        else:
+            stored = self.out.write(folder, rows)
+        if (batch_id + 1) % self.rewrite_every == 0 and not self.out.folder.exists(folder + WHOLE):
+            self.out.write(folder + WHOLE, self._merged(before=batch_id + 1))
+        return stored
 
-    def _history(self, before: int | None) -> DataFrame:
-        folders = self._folders(before)
+    def commit_unseen(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
+        """Like ``commit``, without the rows whose ``key`` an earlier batch stored."""
+        return self.commit(not_yet_in(rows, self.read(before=batch_id), key), batch_id)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.name}/batch{batch_id:010d}"
+
+    def _merged(self, before: int | None) -> DataFrame:
+        folders = [f"{self.name}/{child}" for child in self.out.folder.children(self.name)]
+        if before is not None:
+            folders = [folder for folder in folders if folder < self._folder(before)]
+        if not folders:
+            return shaped_like(self.out.spark.range(0).select(), self.schema).limit(0)
         start = max((at for at, name in enumerate(folders) if name.endswith(WHOLE)), default=0)
-        return self._rows(folders[start:], self.schema)
+        return self.merge(self.out.read(folders[start:], self.schema))
 
 
-class UpdatedTable(MergedTable):
+class UpdatedTable(BatchTable):
     """A table in which a micro-batch's rows replace all earlier rows with the same ``key``."""
 
     def __init__(
@@ -135,7 +117,7 @@ class Stream:
     ``view`` hides the columns that the table holds only for the sake of later batches.
     """
 
-    table: AppendedTable
+    table: BatchTable
     writers: Sequence[DataStreamWriter]
     view: Callable[[DataFrame], DataFrame] | None = None
 
@@ -169,16 +151,15 @@ class Stream:
 
 
 def writer_to(
-    table: AppendedTable,
+    table: BatchTable,
     rows: DataFrame,
     handle: Callable[[DataFrame, int], object] | None = None,
     mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that passes each micro-batch to ``handle``, by default the table's ``commit``."""
-    progress = table.out.folder.path(f"_progress/{table.name}")
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", progress)
+    folder, progress = table.out.folder, f"_progress/{table.name}"
+    if folder.exists(table.name) and not folder.exists(progress):
+        # Batches would be numbered from 0 again, and new rows taken for ones already stored.
+        raise FileNotFoundError(f"{folder.path(table.name)} cannot be resumed without {progress}")
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", folder.path(progress))
     return writer.foreachBatch(handle or table.commit)
-
-
-def _folder_name(batch_id: int) -> str:
-    return f"batch{batch_id:010d}"
