@@ -17,6 +17,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path of an entry, with the scheme of its file system."""
+        return self._files.makeQualified(self._entry(name)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the entry is there."""
         return self._files.exists(self._entry(name))
@@ -35,8 +39,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file. An existing one is refused."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. An existing one is refused."""
         with closing(self._files.create(self._entry(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free, in one step."""
