@@ -1,5 +1,6 @@
 """Many short arrays kept in one, so that NumPy can treat a whole slice of documents at once."""
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,12 +33,6 @@ class Ragged(NamedTuple):
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
         return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
-    def sums(self) -> np.ndarray:
-        """The sum of each row, which does not depend on the rows around it."""
-        sums, filled = np.zeros(len(self.bounds) - 1), self.lengths > 0
-        sums[filled] = np.add.reduceat(self.values, self.bounds[:-1][filled], dtype=np.float64)
-        return sums
-
 
 class Units(NamedTuple):
     """Texts cut into short units, so that work on a unit is done once however often it occurs."""
@@ -84,6 +79,7 @@ def scrambled(counters: np.ndarray) -> np.ndarray:
     return bits
 
 
+@cache
 def fixed_randoms(count: int) -> np.ndarray:
     """Random 64-bit numbers that are the same on every machine and in every release."""
     return scrambled(np.arange(1, count + 1, dtype=np.uint64))
