@@ -1,22 +1,31 @@
 """The operators with their production parameters, as jobs of a session and a corpus folder."""
 
+import math
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunewright.llm.corpus import read_documents, read_labels
+from tunewright.llm.corpus import in_fold, read_documents, read_labels
 from tunewright.llm.packing import pack_documents
+from tunewright.llm.passages import remove_repeated_passages
+from tunewright.llm.ppm import PpmModel, count_contexts
 from tunewright.llm.quality import QualityScreen
+from tunewright.llm.scoring import score_texts
+from tunewright.llm.segmentation import sample_segmentations
 from tunewright.llm.simhash import near_duplicate_groups
 from tunewright.llm.token_counts import SENTENCE_END, count_section_tokens, sections_ending_with
 from tunewright.llm.token_matrices import MatrixLayout, write_token_matrices
+from tunewright.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from tunewright.llm.unigram import UnigramModel
 
 # The tokenizer files, and the ids that end a document.
 WORD_BPE, WORD_BPE_END = "word_bpe_49k.json", 1
 BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.json", 50256
 SENTENCEPIECE = "piece_bpe_32k.model"
+# The documents that each model does not learn from, as arguments of ``in_fold``.
+TOXICITY_HOLDOUT, LANGUAGE_HOLDOUT = (4, 2), (10, 0)
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
@@ -78,3 +87,51 @@ def token_matrices(
         MatrixLayout(end_id=BYTE_BPE_END, pad_id=BYTE_BPE_END),
         out_dir,
     )
+
+
+def sampled_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Four distinct SentencePiece segmentations of each document, each decoded again as a check."""
+    model = tokenizer_file(SENTENCEPIECE, tokenizer_dir)
+    return sample_segmentations(read_documents(spark, data_dir), model)
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages of 50 words or more that an earlier document has."""
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model that the corpus folder's labels outside the holdout give for these documents."""
+    labels = read_labels(docs.sparkSession, data_dir, "toxic")
+    return fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from learning."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    scored = toxicity_model(docs, data_dir).score(docs)
+    return scored.select(
+        "doc_id",
+        in_fold(*TOXICITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability under PPM and under word unigrams, learned from nine tenths."""
+    docs = read_documents(spark, data_dir)
+    training = docs.where(~in_fold(*LANGUAGE_HOLDOUT))
+    words = UnigramModel(training)
+    return score_texts(docs, words=words, ppm=PpmModel(count_contexts(training))).select(
+        "doc_id",
+        in_fold(*LANGUAGE_HOLDOUT).alias("held_out"),
+        F.col("words.n_keys").alias("n_tokens"),
+        "words.n_known",
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        F.col("words.log_prob").alias("base_score"),
+        F.col("ppm.log_prob").alias("score"),
+        (-F.col("ppm.log_prob") / math.log10(2) / F.col("ppm.n_keys")).alias("bits_per_byte"),
+    )
