@@ -54,9 +54,9 @@ class PassageRules:
 
     min_words: int = 50
     identity: float = 0.8
-    seed_words: int = 8
+    seed_words: int = 6
     window: int = 16
-    gap_cost: float = 0.1
+    gap_cost: float = 0.04
 
     def __post_init__(self) -> None:
         if not 0 < self.seed_words <= self.seed_words + self.window - 1 <= self.min_words:
@@ -136,8 +136,8 @@ def _chains(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFram
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
         )
-        chained = with_computed(anchors, partial(_chain, rules), _CHAINS, "anchors").drop("anchors")
-        return scratch.store(chained.where(F.size("chains") + F.size("matched") > 0))
+        chained = with_computed(anchors, partial(_chain, rules), _CHAINS, "doc", "anchors")
+        return scratch.store(chained.drop("anchors").where("size(chains) + size(matched) > 0"))
 
 
 def _aligned(texts: DataFrame, chains: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
@@ -183,11 +183,13 @@ def _seeds(rules: PassageRules, text: bytes) -> tuple:
     return hashes[places], places
 
 
-def _chain(rules: PassageRules, anchors: list[dict]) -> tuple:
+def _chain(rules: PassageRules, doc: dict, anchors: list[dict]) -> tuple:
     matched = list(_matched_stretches(sorted(anchor["place"] for anchor in anchors), rules))
     in_stretch = {place for stretch in matched for place in stretch}
-    chains = []
-    for source, group in groupby(anchors, itemgetter("doc_id", "text_hash")):
+    chains, key_of = [], itemgetter("doc_id", "text_hash")
+    for source, group in groupby(anchors, key_of):
+        if source == key_of(doc):
+            continue
         matches = [Anchor(anchor["place"], anchor["source_place"]) for anchor in group]
         for chain in collinear_chains(matches, rules.seed_words, rules.gap_cost):
             places = [anchor.place for anchor in chain]
