@@ -103,12 +103,11 @@ class QualityScreen:
             }
         )
         with Scratch(docs.sparkSession) as scratch:
-            examples = scratch.store(_examples(self._counts, labels))
-            proposing = F.pmod("text_hash", F.lit(4)) == 0
-            self._proposal = _propose(examples.where(proposing), policy.rules)
-            holdout = examples.where(~proposing & F.col("good"))
+            examples = _examples(self._counts, labels, policy.min_holdout, scratch)
+            self._proposal = _propose(examples.where("proposes"), policy.rules)
+            holdout = examples.where("good AND NOT proposes")
             excesses = holdout.select("stratum", _excess(self._proposal).alias("slack"))
-            self._certified = stored(_certify(excesses, policy, scratch))
+            self._certified = stored(_certify(excesses, policy))
 
     def cutoffs(self) -> DataFrame:
         """Per stratum: ``holdout`` size, ``false_rejections``, ``p_value`` and ``cutoffs`` by rule.
@@ -150,30 +149,44 @@ class QualityScreen:
         )
 
 
-def _examples(counts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct labelled texts that pass the base rules. One good label makes a text good."""
-    return (
+def _examples(counts: DataFrame, labels: DataFrame, min_holdout: int, scratch: Scratch) -> DataFrame:
+    """The distinct labelled texts that pass the base rules, with small strata pooled.
+
+    One good label makes a text good.
+    """
+    examples = scratch.store(
         lookup(counts.where(~F.col("base_failed")), agreed_labels(labels), ["doc_id"])
         .groupBy("stratum", F.col("doc.text_hash").alias("text_hash"), "levels")
         .agg((F.max("label") == 1).alias("good"))
+        .withColumn("proposes", F.pmod("text_hash", F.lit(4)) == 0)
     )
+    sizes = examples.where("good AND NOT proposes").groupBy("stratum").count()
+    own_or_pool = F.when(F.col("count") >= min_holdout, F.col("stratum")).otherwise(POOLED)
+    sized = lookup(examples, sizes, ["stratum"], "left")
+    return scratch.store(sized.select(own_or_pool.alias("stratum"), "levels", "good", "proposes"))
 
 
 def _propose(examples: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
     """Grid levels by rule, each chosen to gain most on the texts that earlier rules let through.
 
-    Among equally good cutoffs the middle one leaves the widest margin. Only histograms over the
-    grid leave the executors.
+    A stratum in which a cutoff would lose counts as gaining nothing, since the cutoff will be
+    loosened there. Among equally good cutoffs the middle one leaves the widest margin. Only
+    histograms over the grid leave the executors.
     """
     proposal: dict[str, int] = {}
     gain = F.when(F.col("good"), -FALSE_REJECTION_COST).otherwise(1).alias("gain")
+    from_the_top = F.sum("gain").over(Window.partitionBy("stratum", "rule").orderBy(F.desc("level")))
+    added = F.greatest(from_the_top, F.lit(0)) - F.greatest(from_the_top - F.col("gain"), F.lit(0))
     while unused := [rule.name for rule in rules if rule.name not in proposal]:
         histogram = (
             examples.where(_excess(proposal) == 0)
-            .select(gain, "levels.*")
-            .unpivot("gain", unused, "rule", "level")
+            .select("stratum", gain, "levels.*")
+            .unpivot(["stratum", "gain"], unused, "rule", "level")
+            .groupBy("stratum", "rule", "level")
+            .agg(F.sum("gain").alias("gain"))
+            .withColumn("added", added)
             .groupBy("rule", "level")
-            .sum("gain")
+            .sum("added")
         )
         gains = {name: [0] * GRID_STEPS for name in unused}
         for name, level, total in histogram.collect():
@@ -193,19 +206,11 @@ def _excess(proposal: Mapping[str, int]) -> Column:
     return F.array_max(F.array(F.lit(0).cast("long"), *over))
 
 
-def _certify(excesses: DataFrame, policy: QualityPolicy, scratch: Scratch) -> DataFrame:
+def _certify(excesses: DataFrame, policy: QualityPolicy) -> DataFrame:
     """Each stratum's least slack that the holdout proves safe. A window spans at most the grid."""
-    stratum = Window.partitionBy("stratum")
+    level = (1 - policy.confidence) / max(excesses.select("stratum").distinct().count(), 1)
+    histogram, stratum = excesses.groupBy("stratum", "slack").count(), Window.partitionBy("stratum")
     holdout = F.sum("count").over(stratum)
-    own_or_pool = F.when(holdout >= policy.min_holdout, F.col("stratum")).otherwise(POOLED)
-    histogram = scratch.store(
-        excesses.groupBy("stratum", "slack")
-        .count()
-        .withColumn("stratum", own_or_pool)
-        .groupBy("stratum", "slack")
-        .agg(F.sum("count").alias("count"))
-    )
-    level = (1 - policy.confidence) / max(histogram.select("stratum").distinct().count(), 1)
     passing = F.sum("count").over(stratum.orderBy("slack"))
     p_value = lower_tail(F.col("false_rejections"), F.col("holdout"), policy.max_false_rejection)
     safe = F.when(F.col("p_value") <= level, F.struct("slack", "false_rejections", "p_value"))
