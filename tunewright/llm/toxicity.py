@@ -41,7 +41,7 @@ SOME_EVIDENCE, STRONG_EVIDENCE = 4.0, 10.0
 # Prior logits: of a hit in a plain context, and what quoting, reporting and addressing add to it.
 PLAIN_CONTEXT = 3.0
 CONTEXT_PRIOR = (-4.5, -4.0, 1.5)
-SEED_PRECISION, EDIT_DISCOUNT = 0.9, 0.65
+SEED_PRECISION, EDIT_DISCOUNT = 0.9, 0.75
 # Standard deviations of the priors of all logits, and of the log of the sharpness.
 LOGIT_SPREAD, SHARPNESS_SPREAD = 2.0, 0.5
 
