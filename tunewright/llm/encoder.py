@@ -13,14 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tunewright.llm.ragged import Ragged, Units, bounds_of, ranges
 
 ID = np.dtype("<u4")
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
-MEMORY_BYTES = 100 * 2**20
-_ENTRY_BYTES = 120
+MEMORY_BYTES = 80 * 2**20
 _UNITS_PER_CALL = 4096
 _PROBE = "It's 12,5 km.  He said: no...\n\n Élan, e.g.x\t  á ΟΔΟΣ. 東京!? <|x|> end; "
 
@@ -49,7 +49,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._known: dict[np.dtype, pa.RecordBatch] = {}
         self.by_units = True
         probe, whole = pa.array([_PROBE]), self._tokenizer.encode(_PROBE, add_special_tokens=False)
         self.by_units = (
@@ -88,17 +88,23 @@ class Encoder:
         return Units.cut(texts, before)
 
     def _tokens(self, units: Units, kind: np.dtype) -> Ragged:
-        if self._held > MEMORY_BYTES:
-            self._forget()
-        known, distinct = self._known[kind], units.distinct.to_numpy(zero_copy_only=False)
-        new = [unit for unit in distinct if unit not in known]
-        for at in range(0, len(new), _UNITS_PER_CALL):
-            self._learn(new[at : at + _UNITS_PER_CALL], kind)
-        encoded = pa.array([known[unit] for unit in distinct], pa.large_binary())
-        return Ragged.from_binary(encoded.take(units.codes), kind)
-
-    def _learn(self, units: list[bytes], kind: np.dtype) -> None:
-        texts = [unit.decode() for unit in units]
+        known = self._known.get(kind) or self._encoded(units.distinct[:0], kind)
+        if known.nbytes > MEMORY_BYTES:
+            # The units that were seen first are, by and large, the most common.
+            known = known.slice(0, known.num_rows // 2)
+        # Probing the slice's few units with the many known ones keeps the hash table small.
+        codes = pc.index_in(known["unit"], units.distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(units.distinct), -1)
+        rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new = units.distinct.filter(rows < 0)
+        rows[rows < 0] = known.num_rows + np.arange(len(new))
+        calls = (new.slice(at, _UNITS_PER_CALL) for at in range(0, len(new), _UNITS_PER_CALL))
+        known = pa.concat_batches([known, *(self._encoded(call, kind) for call in calls)])
+        self._known[kind] = known
+        return Ragged.from_binary(known["tokens"].take(rows).take(units.codes), kind)
+
+    def _encoded(self, units: pa.Array, kind: np.dtype) -> pa.RecordBatch:
+        texts = units.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         if kind == ID:
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             tokens = [encoding.ids for encoding in encodings]
@@ -107,12 +113,7 @@ class Encoder:
             tokens = [encoding.offsets for encoding in encodings]
         values = np.fromiter(chain.from_iterable(tokens), kind)
         cells = Ragged(values, bounds_of(list(map(len, tokens)))).binary()
-        self._known[kind].update(zip(units, cells.to_numpy(zero_copy_only=False)))
-        self._held += _ENTRY_BYTES * len(units) + sum(map(len, units)) + values.nbytes
-
-    def _forget(self) -> None:
-        self._known: dict[np.dtype, dict[bytes, bytes]] = {ID: {}, SPAN: {}}
-        self._held = 0
+        return pa.record_batch({"unit": units, "tokens": cells})
 
 
 @lru_cache(maxsize=1)
