@@ -19,6 +19,9 @@ VALID = [
     '{"\\u0061": "escaped key", "a.b": 1, "": 0}',
     '{"a": "' + "long \\\\ \\\" 7 " * 20_000 + '"}',
     '{"a": [' + '1, "x", ' * 20_000 + "2]}",
+    '{"a": "x\ufdd01\ufdd1", "b": "\ufdd012\ufdd1", "\ufdd2": ["\ufdd2d83d"]}',
+    r'{"a": ["\ufdd01\uFDD1", "\\ufdd0", "\\\ufdd2"], "b": "\ufdd03\ufdd1", "c": 4}',
+    r'{"b": "\ud83d", "c": "\udfb5\ud83c", "d": "\ud83c\ud83c\udfb5", "\uDC00": 1}',
     "{}",
     '[{"a": 1}]',
     '"text"',
@@ -123,6 +126,20 @@ def test_edits_apply_in_order_and_only_where_their_condition_holds(spark):
     assert list(map(json.loads, results)) == [{"b": None}, {"b": None, "c": True}]
 
 
+def test_inserted_keys_and_values_may_hold_noncharacters(spark):
+    odd = "\ufdd012\ufdd1\ufdd2"
+    nested = F.to_variant_object(F.struct(F.lit(odd).alias("brief")))
+    edits = [Edit("set", "a", odd[:4]), Edit("set", "b", nested), Edit("replace", odd, 2.0)]
+    document = json.dumps({odd: 1}, ensure_ascii=False)
+    (result,) = evaluate(spark, [document], lambda doc: patch(doc, edits))
+    assert exact(result) == {"a": odd[:4], "b": {"brief": odd}, odd: Number("2.0")}
+
+    def first_key(doc):
+        return json_docs.key_text(F.map_keys(json_docs.members(doc))[0])
+
+    assert evaluate(spark, [document], first_key) == [odd]
+
+
 def test_an_unknown_edit_is_refused(spark):
     with pytest.raises(ValueError, match="rename"):
         patch(F.lit("{}"), [Edit("rename", "a")])

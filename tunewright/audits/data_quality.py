@@ -5,7 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunewright.functions.json_docs import is_valid, members, normalized, render, value_kind
+from tunewright.functions.json_docs import (
+    is_valid,
+    key_text,
+    members,
+    normalized,
+    render,
+    value_kind,
+)
 from tunewright.functions.text import is_blank
 from tunewright.functions.urls import (
     KEY_DELIMITER,
@@ -152,8 +159,8 @@ def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("members", members(doc))
         .select("json_column", "count", "members", keyless.alias("keyless"))
         .select("json_column", "count", "keyless", F.explode_outer("members"))
-        .withColumn("value", render(F.col("value")))
-        .groupBy("json_column", F.col("key").alias("json_key"), value_type.alias("value_type"))
+        .withColumns({"json_key": key_text(F.col("key")), "value": render(F.col("value"))})
+        .groupBy("json_column", "json_key", value_type.alias("value_type"))
         .agg(F.sum("count").alias("documents"))
     )
 

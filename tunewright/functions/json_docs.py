@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # While a document is parsed, each number travels as a string between these two noncharacters,
@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 _OPEN, _CLOSE = chr(0xFDD0), chr(0xFDD1)
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-+.\deE]++)'
 _BOXED_NUMBER = rf'"?{_OPEN}([-+.\deE]+){_CLOSE}"?'
+# What parsing would damage or mistake travels as this third one and its four hex digits: the three
+# marks themselves, should a document hold them, and half of a surrogate pair.
+_HELD = chr(0xFDD2)
+_MARKS = (_OPEN, _CLOSE, _HELD)
+_FRAGILE = r"u(?:fdd[0-2]|d[89a-f])"
+_SURROGATE_PAIR = r"\\ud[89ab]..\\ud[c-f].."
+_NEXT_FRAGILE = rf"(?i)\G((?:[^\\]++|{_SURROGATE_PAIR}|\\(?!{_FRAGILE}).)*+)\\u(....)"
 _PLAIN_TYPES = ["STRING", "BIGINT", "VOID"]
 
 
 def is_valid(doc: Column) -> Column:
     """Whether the whole text is exactly one JSON value. Never null."""
-    return _sealed(doc)[1]
+    return _is_intact(doc, _sealed(doc))
 
 
 def is_object(doc: Column) -> Column:
@@ -53,22 +60,26 @@ def text_at(doc: Column, *path: str) -> Column:
 
     Null if a key is absent or holds JSON null, or if the document is not a valid object.
     """
-    steps = "".join(f'["{key}"]' for key in path)
-    sealed, valid = _sealed(doc)
-    value = F.try_variant_get(sealed, f"$[0]{steps}", "variant")
-    # Only the rare value whose numbers could be respelt needs a second, slower parse.
-    return (
-        F.when(value.isNull() | ~valid, None)
-        .when(F.schema_of_variant(value).isin(_PLAIN_TYPES), value.cast("string"))
-        .otherwise(_unbox(F.try_variant_get(_parse(doc), f"${steps}", "string")))
-    )
+    return _text_in(doc, _sealed(doc), path)
+
+
+def with_texts(rows: DataFrame, doc: Column, **paths: Sequence[str]) -> DataFrame:
+    """The rows with a column for the ``text_at`` each path, all from one parse."""
+    texts = {name: _text_in(doc, F.col("_sealed"), path) for name, path in paths.items()}
+    return rows.withColumn("_sealed", _sealed(doc)).withColumns(texts).drop("_sealed")
 
 
 def members(doc: Column) -> Column:
-    """An object's top-level keys, mapped to values for ``render``. Null for any other text."""
+    """An object's keys, for ``key_text``, mapped to values for ``render``. Null for other text."""
     return F.when(is_valid(doc), F.try_variant_get(_parse(doc), "$", "map<string,variant>"))
 
 
+def key_text(key: Column) -> Column:
+    """The text of a key of a ``members`` map."""
+    spelled = F.parse_json(render(key.cast("variant"))).cast("string")
+    return F.when(key.contains(_HELD), spelled).otherwise(key)
+
+
 def render(parsed: Column) -> Column:
     """Compact JSON text of a ``members`` map, or of one of its values."""
     return _unbox(F.to_json(parsed))
@@ -101,7 +112,7 @@ class Edit:
 
     def applied_to(self, old: Column) -> Column:
         """The key's value after this edit. SQL null stands for an absent key."""
-        new = F.coalesce(F.lit(self.value).cast("variant"), F.parse_json(F.lit("null")))
+        new = _parse(F.coalesce(F.to_json(F.lit(self.value).cast("variant")), F.lit("null")))
         match self.action:
             case "set":
                 edited = new
@@ -124,7 +135,8 @@ def patch(doc: Column, edits: Sequence[Edit]) -> Column:
     def edited(before: Column) -> Column:
         touched: dict[str, Column] = {}
         for edit in edits:
-            touched[edit.key] = edit.applied_to(touched.get(edit.key, before[edit.key]))
+            key = edit.key.translate({ord(mark): f"{_HELD}{ord(mark):x}" for mark in _MARKS})
+            touched[key] = edit.applied_to(touched.get(key, before[key]))
         after = F.map_from_arrays(F.lit(list(touched)), F.array(*touched.values()))
         return F.map_concat(
             F.map_filter(before, lambda key, _: ~key.isin(*touched)),
@@ -139,19 +151,33 @@ def _first_character(doc: Column) -> Column:
     return F.substring(F.ltrim(doc, F.lit(" \t\n\r")), 1, 1)
 
 
-def _sealed(doc: Column) -> tuple[Column, Column]:
-    """The parsed array ``[doc, hash of doc]``, and whether the document in it is valid.
+def _sealed(doc: Column) -> Column:
+    """The parsed array ``[doc, hash of doc]``."""
+    return F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), F.xxhash64(doc), F.lit("]")))
 
-    The hash comes second only if exactly one value precedes it.
-    """
-    seal = F.xxhash64(doc)
-    sealed = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), seal, F.lit("]")))
-    return sealed, F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal)
+
+def _is_intact(doc: Column, sealed: Column) -> Column:
+    """The hash comes second only if exactly one value precedes it."""
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(doc))
+
+
+def _text_in(doc: Column, sealed: Column, path: Sequence[str]) -> Column:
+    steps = "".join(f'["{key}"]' for key in path)
+    value = F.try_variant_get(sealed, f"$[0]{steps}", "variant")
+    # Only the rare value whose numbers could be respelt needs a second, slower parse.
+    return (
+        F.when(value.isNull() | ~_is_intact(doc, sealed), None)
+        .when(F.schema_of_variant(value).isin(_PLAIN_TYPES), value.cast("string"))
+        .otherwise(_unbox(F.try_variant_get(_parse(doc), f"${steps}", "string")))
+    )
 
 
 def _parse(doc: Column) -> Column:
-    return F.try_parse_json(F.regexp_replace(doc, _NEXT_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"'))
+    for mark in _MARKS:
+        doc = F.replace(doc, F.lit(mark), F.lit(rf"\u{ord(mark):x}"))
+    held = F.regexp_replace(doc, _NEXT_FRAGILE, f"$1{_HELD}$2")
+    return F.try_parse_json(F.regexp_replace(held, _NEXT_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"'))
 
 
 def _unbox(text: Column) -> Column:
-    return F.regexp_replace(text, _BOXED_NUMBER, "$1")
+    return F.regexp_replace(F.regexp_replace(text, _BOXED_NUMBER, "$1"), _HELD, r"\\u")
