@@ -8,13 +8,14 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from tests.compare import bag
+from tests.compare import bag, sql_rows
 from tests.tables import read_table, rows_of
 from tunewright.learning import classifier, suggestions
 from tunewright.learning.image_failures import image_failure_model
 from tunewright.learning.suggestions import playlist_video_suggestions
-from tunewright.learning.video_tracks import video_track_matcher
+from tunewright.learning.video_tracks import track_candidates, video_track_matcher
 from tunewright.learning.wiki_review import wiki_review_model
+from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 
 
@@ -86,6 +87,20 @@ def test_the_matcher_copes_with_awkward_titles(spark, awkward):
     assert len(scores) == len({row.video_id for row in scores}) > 0
 
 
+def test_every_track_that_shares_a_title_can_be_found(spark, catalog_of):
+    artists = {"t1": "Ana", "t2": "Bo Li", "t3": "Cy"}
+    titles = ["Ana Hello World", "Bo Li Hello World", "Cy Hello World", "Hello World"]
+    tracks = [(track, "Hello World", artist, 1) for track, artist in artists.items()]
+    tables = {
+        "tracks": rows_of("id title artist valid", *tracks),
+        "videos": rows_of("id title", *enumerate(titles)),
+    }
+    catalog = Catalog(spark, catalog_of(**tables))
+    found = track_candidates(catalog, catalog["videos"].withColumnRenamed("id", "video_id"))
+    wanted = [*enumerate(artists), *[(3, track) for track in artists]]
+    assert bag(found.select("video_id", "track_id")) == bag(wanted)
+
+
 def playlists_with(past, later=()):
     """Tables in which each playlist holds the ``past`` videos and adds the ``later`` ones."""
     entries = [
@@ -122,11 +137,41 @@ def test_suggestions_follow_tastes_and_beat_the_most_popular_videos(spark, catal
     assert hits > 3 * baseline > 0
     assert tuple(Output(spark, out_dir).latest("quality").first()) == (400, hits)
 
-    with patch.object(suggestions, "companions", side_effect=AssertionError):
+    with patch.object(suggestions, "learn_tastes", side_effect=AssertionError):
         again = playlist_video_suggestions(spark, data_dir, model_dir=f"{out_dir}/model/v000001")
     assert bag(again) == bag(rows)
 
 
+def test_a_playlists_least_popular_videos_decide_its_suggestions(spark, catalog_of):
+    hits, rng = list(range(8)), random.Random(3)
+    niches = [range(100, 130), range(200, 230)]
+    past = [hits + rng.sample(niches[no % 2], 5) for no in range(80)]
+    rows = playlist_video_suggestions(spark, catalog_of(**playlists_with(past)), size=1).collect()
+    assert np.mean([row.video_id in niches[row.collection_id % 2] for row in rows]) >= 0.95
+
+
+def test_suggestions_beat_the_most_popular_videos_on_the_sample(spark, samples):
+    data_dir, held, later, offered = str(samples / "sf0.1"), *(defaultdict(set) for _ in range(3))
+    entries = """
+        SELECT collection_id, video_id, e.created_at < '2020-05-01' FROM collection_video e
+        JOIN collections c ON c.id = collection_id AND c.valid = 1 AND user_valid = 1
+        JOIN videos v ON v.id = video_id AND v.valid = 1 WHERE e.created_at IS NOT NULL"""
+    for playlist, video, is_past in sql_rows(data_dir, entries):
+        (held if is_past else later)[playlist].add(video)
+    for row in playlist_video_suggestions(spark, data_dir).collect():
+        offered[row.collection_id].add(row.video_id)
+
+    counts = Counter(video for videos in held.values() for video in videos)
+    popular = sorted(counts, key=lambda video: (-counts[video], video))
+    hits = baseline = 0
+    for playlist, own in held.items():
+        assert len(offered[playlist] - own) == 10
+        hits += not later[playlist].isdisjoint(offered[playlist])
+        plain = [video for video in popular[: len(own) + 10] if video not in own][:10]
+        baseline += not later[playlist].isdisjoint(plain)
+    assert offered.keys() == held.keys() and hits >= 1.2 * baseline > 0
+
+
 def test_a_playlist_gets_fewer_suggestions_only_if_fewer_videos_exist(spark, catalog_of):
     past = [range(37), [0], range(40), [39]]
     with patch.object(suggestions, "RANKS_PER_TASK", 7):

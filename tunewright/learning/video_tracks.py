@@ -1,9 +1,9 @@
 """Learning from editors' assignments which track a video plays.
 
 Tracks are indexed under keys of several strengths, from title and artist together down to two
-neighbouring title words. Each key stands for one track and knows how many others share it. A video
-looks up the keys that its own text spells, so its work grows with its title and not with the
-catalog. A classifier then weighs the tracks that it found.
+neighbouring title words. A video looks up the keys that its own text spells. Where several tracks
+share a key, it takes those whose artist it also names, and all of them only if it finds no track by
+an artist that it names. A classifier then weighs the tracks that it found.
 """
 
 from datetime import datetime
@@ -15,7 +15,7 @@ from tunewright.functions.text import is_blank, share_found, squash, title_parts
 from tunewright.functions.values import is_set, moment
 from tunewright.learning.classifier import quarter, stored_model, tokens, with_probability
 from tunewright.matching.releases import NAME, with_folded_name
-from tunewright.operators.joins import flag_matching, keep_matching, lookup
+from tunewright.operators.joins import flag_matching, keep_matching, lookup, tiled_join
 from tunewright.operators.ranking import first_per_key
 from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
@@ -35,13 +35,8 @@ def track_candidates(catalog: Catalog, videos: DataFrame) -> DataFrame:
     valid = catalog["tracks"].where(is_set("valid"))
     tracks = materialize(with_folded_name(valid.groupBy(*NAME).agg(F.min("id").alias("track_id"))))
     videos = with_folded_name(videos.select("video_id", *NAME))
-    index = (
-        _track_keys(tracks)
-        .groupBy("key")
-        .agg(F.min("track_id").alias("track_id"), F.count("*").alias("sharing"))
-    )
     found = (
-        lookup(_video_keys(videos), index, ["key"])
+        _tracks_found(_track_keys(tracks), _video_keys(videos))
         .groupBy("video_id", "track_id")
         .agg(F.min("sharing").alias("sharing"))
     )
@@ -111,6 +106,28 @@ def video_track_matcher(
     return scores.drop("right")
 
 
+def _tracks_found(postings: DataFrame, spelled: DataFrame) -> DataFrame:
+    """Videos joined to tracks by key, with the number of tracks ``sharing`` that key."""
+    postings = materialize(postings)
+    sizes = postings.groupBy("key").agg(F.count("*").alias("sharing"))
+    known = materialize(lookup(spelled, sizes, ["key"]))
+
+    def by_word(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("word", F.explode("names")).drop("names")
+
+    pair = ["video_id", "track_id", "sharing"]
+    named = tiled_join(by_word(known), by_word(postings), ["key", "word"])
+    named = materialize(named.select(*pair))
+    flagged = flag_matching(known.drop("names"), named.select("video_id"), "served")
+    still_open = materialize(flagged.where((F.col("sharing") == 1) | ~F.col("served")))
+    return named.union(tiled_join(still_open, postings.drop("names"), ["key"]).select(*pair))
+
+
+def _names(*spellings: Column) -> Column:
+    """The distinct words and whole spellings by which an artist may be recognised."""
+    return F.array_remove(F.array_compact(F.array_distinct(F.concat(*spellings))), "").alias("names")
+
+
 def _key(kind: str, *texts: Column) -> Column:
     return F.xxhash64(F.lit(kind), *texts)
 
@@ -131,13 +148,14 @@ def _track_keys(tracks: DataFrame) -> DataFrame:
         F.transform("words", lambda word: _key("by", artist, word)),
         F.transform(_neighbours(F.col("words")), lambda pair: _key("pair", pair)),
     )
+    names = _names(words(F.col("folded_artist")), F.array(artist))
     return tracks.withColumns(
         {
             "song": squash(F.col("folded_title")),
             "by": squash(F.col("folded_artist")),
             "words": words(F.col("folded_title")),
         }
-    ).select("track_id", F.explode(F.array_distinct(keys)).alias("key"))
+    ).select("track_id", names, F.explode(F.array_distinct(keys)).alias("key"))
 
 
 def _video_keys(videos: DataFrame) -> DataFrame:
@@ -154,11 +172,12 @@ def _video_keys(videos: DataFrame) -> DataFrame:
         F.transform(_neighbours(F.col("words")), lambda pair: _key("pair", pair)),
         F.flatten(F.transform(F.array_distinct(artists), by)),
     )
+    names = _names(F.col("words"), words(F.col("folded_artist")), artists)
     return (
         videos.withColumn("parts", F.transform(title_parts(F.col("folded_title")), squash))
         .withColumn("songs", F.concat(parts, _neighbours(parts)))
         .withColumn("words", words(F.col("folded_title")))
-        .select("video_id", F.explode(F.array_distinct(keys)).alias("key"))
+        .select("video_id", names, F.explode(F.array_distinct(keys)).alias("key"))
     )
 
 
