@@ -86,6 +86,29 @@ def test_artists_are_told_from_namesakes_and_channels(spark, catalog_of):
             ("3", None, "ambiguous", 2),
             ("4", None, "channel", 0),
             ("5", None, "unknown", 0),
-            ("DAWN", "ana2", "same_title", 2),
+            ('["DAWN","Aná"]', "ana2", "same_title", 2),
+        ]
+    )
+
+
+def test_own_names_beat_aliases_channels_lose_their_ending_and_keys_are_unique(spark, catalog_of):
+    data_dir = catalog_of(
+        artists=rows_of("uuid name", ("ana", "Ana"), ("bo", "Bo"), ("band", "Ana Official")),
+        tracks=rows_of("id title artist", ("t1", "Dawn", "Ana"), ("t2", "Dusk", "Ana")),
+        videos=rows_of("id artist", (1, "BoVEVO"), (2, "Bo - Topic"), (3, "Ana Official")),
+        releases=rows_of("track_name track_artist", ("Noon", "Ana"), ("Noon", "Bo"), ("Noon", None)),
+        sheet_rows=sheet("single_page", ["t1", "bo"]),
+    )
+    resolved = artist_identity_resolution(spark, data_dir)
+    assert bag(resolved.select("item_key", "artist_uuid", "resolution")) == bag(
+        [
+            ("t1", "bo", "editor"),
+            ("t2", "ana", "name"),
+            ("1", "bo", "name"),
+            ("2", "bo", "name"),
+            ("3", "band", "name"),
+            ('["Noon","Ana"]', "ana", "name"),
+            ('["Noon","Bo"]', "bo", "name"),
+            ('["Noon",null]', None, "no_name"),
         ]
     )

@@ -1,7 +1,8 @@
 """Resolving the free-text artist names of tracks, albums, videos and releases to artist records.
 
-Names are compared without case, accents, spaces or punctuation. A mention's ``resolution`` is the
-first of these that holds:
+Names are compared without case, accents, spaces or punctuation. An artist goes by the name on their
+record, and by any name that is on no record but that editors listed under them. A channel such as
+"BoVEVO" counts as the name before its ending. A mention's ``resolution`` is the first that holds:
 
 * ``editor``: page worksheets list this very track or album under an artist;
 * ``name``: exactly one artist goes by the name;
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tunewright.functions.text import fold, squash, title_parts
 from tunewright.operators.changes import union_all
-from tunewright.operators.joins import lookup
+from tunewright.operators.joins import drop_matching, flag_matching, lookup
 from tunewright.operators.ranking import first_per_key
 from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
@@ -26,18 +27,18 @@ from tunewright.sources.worksheets import PAGE_KINDS, data_rows, is_kind, per_ki
 
 MENTION = ["source_table", "item_key"]
 # How the names of uploaders' channels end, and the picture quality that ends some video titles.
-CHANNEL_ENDING = "(channel|vevo|topic|official)$"
+CHANNEL_ENDING = "(channel|vevo|topic|official)+$"
 QUALITY_ENDING = r"\s(hd|hq|4k)\s*$"
 
 
 def artist_mentions(catalog: Catalog) -> DataFrame:
-    """One row per track, album, video and distinct release; a release's key is its title."""
+    """One row per track, album, video and distinct release; a release's key is its name as JSON."""
     releases = catalog["releases"].select("track_name", "track_artist").distinct()
     tables = {
         "tracks": catalog["tracks"].select("id", "title", "artist"),
         "albums": catalog["albums"].select("uuid", "title", "artist"),
         "videos": catalog["videos"].select(F.col("id").cast("string"), "title", "artist"),
-        "releases": releases.select("track_name", "track_name", "track_artist"),
+        "releases": releases.select(F.to_json(F.array(*releases.columns)), "*"),
     }
     mentions = union_all(
         rows.toDF("item_key", "title", "artist_name").withColumn("source_table", F.lit(name))
@@ -65,7 +66,7 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every artist name in the catalog to an artist, telling namesakes and channels apart.
 
     ``artist_uuid`` is null where the evidence is not enough; ``namesakes`` counts the artists that
-    go by the name, which includes those that editors listed its works under.
+    go by the name.
     """
     catalog = Catalog(spark, data_dir)
     mentions = materialize(
@@ -73,18 +74,19 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     settled = mentions.where(F.col("by_editor").isNotNull() & (F.col("name_key") != ""))
     own_names = catalog["artists"].select(squash(fold(F.col("name"))).alias("name_key"), "uuid")
+    aliases = drop_matching(settled.select("name_key", "by_editor"), own_names.select("name_key"))
     names = materialize(
-        own_names.union(settled.select("name_key", "by_editor"))
+        own_names.union(aliases)
         .where(F.col("name_key") != "")
         .groupBy("name_key")
         .agg(F.count_distinct("uuid").alias("namesakes"), _sole("uuid").alias("by_name"))
     )
     works = settled.groupBy("name_key", "title").agg(_sole("by_editor").alias("by_work"))
 
-    evidence = lookup(mentions, names, ["name_key"], "left")
+    evidence = lookup(_without_channel_endings(mentions, names), names, ["name_key"], "left")
     evidence = lookup(evidence, works, ["name_key", "title"], "left")
     evidence = lookup(evidence, _video_title_clues(mentions, names), MENTION, "left")
-    is_channel = (F.col("source_table") == "videos") & F.col("name_key").rlike(CHANNEL_ENDING)
+    is_channel = F.col("is_channel")
     by_track = F.when(is_channel | (F.col("name_key") == ""), F.col("by_track"))
     resolution = (
         F.when(F.col("by_editor").isNotNull(), "editor")
@@ -107,6 +109,15 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _without_channel_endings(mentions: DataFrame, names: DataFrame) -> DataFrame:
+    """Mark a video's artist ``is_channel`` and cut its ending, unless an artist has that very name."""
+    name, is_video = F.col("name_key"), F.col("source_table") == "videos"
+    is_channel = is_video & ~F.col("known") & name.rlike(CHANNEL_ENDING)
+    plain = F.when(is_channel, F.regexp_replace(name, CHANNEL_ENDING, "")).otherwise(name)
+    flagged = flag_matching(mentions, names.select("name_key"), "known")
+    return flagged.withColumns({"is_channel": is_channel, "name_key": plain}).drop("known")
+
+
 def _video_title_clues(mentions: DataFrame, names: DataFrame) -> DataFrame:
     """The one artist, if any, whose name or track makes up a whole part of a video's title."""
     tracks = lookup(mentions.where(F.col("source_table") == "tracks"), names, ["name_key"], "left")

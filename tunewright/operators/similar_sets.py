@@ -99,7 +99,7 @@ def _proposed_pairs(originals: DataFrame, threshold: float) -> DataFrame:
 
 
 def _measured(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    in_a = lookup(members.toDF("a", "member"), pairs, ["a"])
+    in_a = tiled_join(members.toDF("a", "member"), materialize(pairs), ["a"])
     in_both = lookup(in_a, members.toDF("b", "member"), ["b", "member"], "left_semi")
     counted = in_both.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
