@@ -78,6 +78,10 @@ JOB_SQL = {
     "approx_hot_urls": audits.HOT_URLS,
     "track_release_match": matching.RELEASE_MATCHES,
     "duplicate_track_clusters": matching.TRACK_CLUSTERS,
+    "artist_image_update": curation.ARTIST_IMAGES,
+    "curation_day_by_day": curation.WIKIS_DAY_BY_DAY,
+    "editor_workbook_export": curation.WORKBOOK_CELLS,
+    "old_model_retirement": migration.VIDEO_FATES,
 }
 
 # The JSON columns whose key order and spacing may differ from the SQL's.

@@ -54,7 +54,7 @@ def test_a_repeated_request_gives_two_tasks_but_a_rerun_gives_none(spark, catalo
     rules = CrawlRules(action_id="GET", priority=5, requested_by="desk")
     first, second = (album_page_image_tasks(spark, data_dir, out_dir, rules) for _ in range(2))
     assert bag(first) == bag(second)
-    queue = Output(spark, out_dir).working_copy("crawl_tasks").collect()
+    queue = Catalog(spark, out_dir)["crawl_tasks"].collect()
     assert len(queue) == len({task.id for task in queue}) == 3
     task = first.first()
     assert (task.action_id, task.priority) == ("GET", 5)
@@ -97,7 +97,7 @@ def test_retries_are_queued_once_and_hopeless_images_are_reported(spark, catalog
     for _ in range(2):
         image_retry_tasks(spark, data_dir, out_dir)
     out = Output(spark, out_dir)
-    added = out.working_copy("crawl_tasks").where("status IS NULL").drop("id")
+    added = Catalog(spark, out_dir)["crawl_tasks"].where("status IS NULL").drop("id")
     assert bag(added) == bag([("FETCH_IMAGE", "a1", '{"url": "u"}', 99, None, None)])
     assert bag(out.latest("abandoned_images")) == bag([("a2", None, "u", 3, "task4")])
 

@@ -72,9 +72,9 @@ def test_new_sources_are_per_video_skip_migrated_ones_and_append_once(spark, cat
         collection_video=entries(1, 2, 2, 3, 4),
         datasources=rows_of("id old_video_id valid", ("retired", 3, 0)),
     )
-    for _ in range(2):
-        new_sources_from_videos(spark, data_dir, out_dir)
-    stored = Output(spark, out_dir).working_copy("datasources").select("old_video_id", "source_uri")
+    for batch in (200805, 200805, 200806):
+        new_sources_from_videos(spark, data_dir, out_dir, MigrationRules(batch=batch))
+    stored = Catalog(spark, out_dir)["datasources"].select("old_video_id", "source_uri")
     assert bag(stored) == bag([(1, URL + "shared"), (2, URL + "shared"), (3, None)])
 
 

@@ -38,12 +38,33 @@ def test_a_stopped_write_leaves_the_previous_version_current(spark, out_dir):
 
 
 def test_appending_skips_stored_keys_and_fills_missing_columns(spark, catalog_of, out_dir):
-    original = Catalog(spark, catalog_of(artists=rows_of("uuid name", ("a", "old"))))["artists"]
+    catalog = Catalog(spark, catalog_of(artists=rows_of("uuid name", ("a", "old"))))
     out = Output(spark, out_dir)
-    out.append("artists", frame(spark, "uuid name", [("a", "new"), ("b", "new")]), original)
-    copy = out.append("artists", frame(spark, "uuid extra", [("b", 1), ("c", 1)]), original)
+    catalog.append(out, "artists", frame(spark, "uuid name", [("a", "new"), ("b", "new")]))
+    copy = catalog.append(out, "artists", frame(spark, "uuid extra", [("b", 1), ("c", 1)]))
     assert bag(copy) == bag([("a", "old", None), ("b", "new", None), ("c", None, None)])
-    assert out.read(["artists/part000002"]).count() == 1
+    assert [out.read([part]).count() for part in out.parts("artists")] == [1, 1]
+
+
+def test_output_folders_lie_over_the_catalog_that_their_job_read(spark, catalog_of, tmp_path):
+    def names(folder):
+        return sorted(row.uuid for row in Catalog(spark, folder)["artists"].collect())
+
+    def add(data_dir, out_dir, name):
+        Catalog(spark, data_dir).append(Output(spark, out_dir), "artists", frame(spark, "uuid", [name]))
+
+    base = catalog_of(artists=rows_of("uuid", "a", "x"), albums=rows_of("uuid", "b"))
+    first, second, third, aside = (str(tmp_path / name) for name in "1234")
+    add(base, first, "b")
+    without_x = Catalog(spark, first)["artists"].where("uuid <> 'x'")
+    Catalog(spark, first).output(second).save("artists", without_x)
+    add(second, third, "c")
+    add(third, third, "d")
+    add(base, aside, "e")
+    assert [names(folder) for folder in (base, first, third)] == [[*"ax"], [*"abx"], [*"abcd"]]
+    assert names(f"{first},{aside}") == [*"abex"] and Catalog(spark, third)["albums"].count() == 1
+    with pytest.raises(FileNotFoundError, match="artists"):
+        names(str(tmp_path / "nothing"))
 
 
 def test_without_a_folder_each_output_gets_a_new_one_in_the_shared_folder(spark):

@@ -13,10 +13,11 @@ from tests.tables import write_tables
 from tunewright.jobs import JOBS
 from tunewright.operators import joins
 from tunewright.plans.sql import BUSIEST_USER_LINKS
+from tunewright.steps.curation import tasks_of_day
 
 DOES_NOT_SCALE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Coalesce 1")
-# Only this job asks for a broadcast, and it measures the rows first.
-MEASURED_BROADCASTS = {"one_user_migration"}
+# Only these jobs ask for a broadcast, and they measure the rows first.
+MEASURED_BROADCASTS = {"one_user_migration", "staged_playlist_migration"}
 # These gather only partial totals, or a histogram of fixed size, in one task.
 GLOBAL_TOTALS = {
     "approx_hot_urls",
@@ -59,19 +60,25 @@ def run_with_plans(spark):
 
 
 @pytest.fixture(scope="module")
-def empty_runs(request, run_with_plans, tmp_path_factory):
-    empty = write_tables(tmp_path_factory.mktemp("empty"))
-    with started_ahead(request, lambda name: run_with_plans(name, empty)) as futures:
+def runs(request, run_with_plans, tmp_path_factory, awkward):
+    folders = {"empty": write_tables(tmp_path_factory.mktemp("empty")), "awkward": awkward}
+
+    def run(case):
+        name, tables = case.split("-")
+        return run_with_plans(name, folders[tables])
+
+    with started_ahead(request, run) as futures:
         yield futures
 
 
-@pytest.mark.parametrize("case", JOBS)
-def test_job_on_empty_tables(empty_runs, case):
-    rows, plans = empty_runs[case].result()
-    assert len(rows) == {"reference_integrity_audit": 7, "prepare_change_sets": 5}.get(case, 0)
+@pytest.mark.parametrize("case", [f"{name}-{on}" for name in JOBS for on in ("empty", "awkward")])
+def test_job_plans(runs, case):
+    (rows, plans), (name, tables) = runs[case].result(), case.split("-")
+    if tables == "empty":
+        assert len(rows) == {"reference_integrity_audit": 7, "prepare_change_sets": 5}.get(name, 0)
     assert DOES_NOT_SCALE.findall(plans) == []
-    assert case in MEASURED_BROADCASTS or "BroadcastExchange" not in plans
-    assert case in GLOBAL_TOTALS or "Exchange SinglePartition" not in plans
+    assert name in MEASURED_BROADCASTS or "BroadcastExchange" not in plans
+    assert name in GLOBAL_TOTALS or "Exchange SinglePartition" not in plans
 
 
 def test_playlists_that_are_too_many_to_broadcast_are_shuffled(run_with_plans, awkward):
@@ -89,3 +96,9 @@ def test_filters_and_column_choices_reach_the_files(spark, small_sample):
     assert "GreaterThan(created_at,2019-06-28T00:00)" in scans["collection_video"]
     assert "ext:string" not in scans["collection_video"]
     assert "EqualNullSafe(valid,1)" in scans["tracks"] and "lyrics" not in scans["tracks"]
+
+
+def test_a_days_tasks_are_found_by_a_range_that_reaches_the_files(spark, awkward):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(tasks_of_day(spark, awkward))
+    assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(created_at,2020-06-09T00:00)" in plan

@@ -2,18 +2,26 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from tests.compare import assert_matches_sql, bag, sql_rows
+from tests.compare import assert_matches_sql, bag, json_value, sql_rows
 from tests.stops import datasets, file_states, stopped_at
+from tests.tables import read_table
+from tunewright.cli import main
+from tunewright.curation.sql import UPDATED_TRACKS, WIKIS_DAY_BY_DAY
+from tunewright.migration import sources as source_choice
+from tunewright.migration.sql import ENTRIES_AND_SOURCES
+from tunewright.operators import joins
 from tunewright.plans import sql
-from tunewright.plans.daily_curation import daily_curation_run
+from tunewright.plans.daily_curation import curation_day_by_day, daily_curation_run
 from tunewright.plans.playlist_migration import (
     PlaylistMigration,
     full_playlist_migration,
     one_user_migration,
 )
+from tunewright.plans.staged_migration import staged_playlist_migration
 from tunewright.rules import MigrationRules
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
@@ -62,6 +70,85 @@ def test_some_users_get_the_links_that_a_full_migration_gives_them(spark, awkwar
     assert bag(one_user_migration(spark, awkward, user_ids=user_ids)) == bag(wanted)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10, 2**20])
+def test_migrating_one_user_keeps_all_stored_links_and_ranks_only_that_users_urls(
+    spark, awkward, out_dir, broadcast_bytes
+):
+    user = spark.range(1, 2).toDF("user_id")
+    with (
+        patch.object(joins, "BROADCAST_BYTES", broadcast_bytes),
+        patch.object(source_choice, "winners", wraps=source_choice.winners) as ranking,
+    ):
+        migration = PlaylistMigration(Catalog(spark, awkward), Output(spark, out_dir), users=user)
+        links = migration.store_links()
+    stored = [link.values() for link in read_table(awkward, "collection_datasource")]
+    added = [(r[1], *r[3:7]) for r in sql_rows(awkward, sql.ADDED_LINKS_BY_USER) if r[0] == 1]
+    assert bag(links) == bag(Catalog(spark, out_dir)["collection_datasource"]) == bag(stored + added)
+
+    pending = f"WITH {ENTRIES_AND_SOURCES} SELECT youtube_url FROM eligible WHERE NOT linked"
+    ranked = set(ranking.call_args.args[0].select("source_uri").collect())
+    assert ranked and ranked <= set(sql_rows(awkward, f"{pending} AND user_id = 1"))
+
+
+def comparable_links(catalog):
+    """The link table, with created sources named by their video so that batches do not matter."""
+    created = catalog["datasources"].where("is_migrate >= 200805")
+    videos = dict(created.select("id", "old_video_id").collect())
+    assert len(set(videos.values())) == len(videos) > 0
+    links = catalog["collection_datasource"].collect()
+    return bag((playlist, videos.get(source, source), *rest) for playlist, source, *rest in links)
+
+
+def test_a_repair_and_waves_follow_each_other_from_the_command_line(spark, awkward, tmp_path):
+    def run(command, data_dir, name, *options):
+        main([command, "--data-dir", data_dir, "--out-dir", str(tmp_path / name), *options])
+        return str(tmp_path / name)
+
+    folder = repaired = run("link_url_repair", awkward, "repaired")
+    plan = run("migration_wave_plan", repaired, "plan", "--waves", "2") + "/migration_wave_plan/v000001"
+    for wave in (1, 2):
+        options = ["--plan-dir", plan, "--wave", str(wave), "--batch", str(200804 + wave)]
+        folder = run("migrate_wave", folder, f"wave{wave}", *options)
+
+    everyone = [str(row.user_id) for row in spark.read.parquet(plan).collect()]
+    at_once = run("one_user_migration", repaired, "at_once", "--user-ids", *everyone)
+    assert comparable_links(Catalog(spark, folder)) == comparable_links(Catalog(spark, at_once))
+
+
+def test_stages_add_what_one_migration_after_the_repairs_would(spark, small_sample, out_dir):
+    result = staged_playlist_migration(spark, small_sample, out_dir).collect()
+    final, at_once = Catalog(spark, out_dir), Output(spark).folder.root
+    full_playlist_migration(spark, f"{out_dir}/dangling", at_once)
+    assert comparable_links(final) == comparable_links(Catalog(spark, at_once))
+    assert bag((row[0], *row[2:6]) for row in result) == bag(final["collection_datasource"])
+
+    owners = {playlist["uuid"]: playlist["user_id"] for playlist in read_table(small_sample, "collections")}
+    sources = {source.id: source for source in final["datasources"].collect()}
+    old_ids = {source["id"] for source in read_table(small_sample, "datasources")}
+    for row in result:
+        source, owner = sources.get(row.datasource_id), owners.get(row.collection_id)
+        is_created = source is not None and source.id not in old_ids
+        assert row.source_ref == (f"video:{source.old_video_id}" if is_created else row.datasource_id)
+        assert row.source_batch == (source and source.is_migrate)
+        assert row.wave in (0, 1 if owner and list(owners.values()).count(owner) <= 2 else 2)
+    assert {row.wave for row in result} == {0, 1, 2}
+
+    finished = file_states(out_dir)
+    assert bag(staged_playlist_migration(spark, small_sample, out_dir)) == bag(result)
+    assert file_states(out_dir) == finished
+
+
+def test_curating_day_by_day_does_not_depend_on_where_runs_begin(spark, awkward, out_dir):
+    reports = curation_day_by_day(spark, awkward, out_dir, new_runs_on=[date(2020, 6, 2)])
+    assert_matches_sql(reports, awkward, WIKIS_DAY_BY_DAY)
+    assert not reports.where("edits_seen > 0").isEmpty()
+    final = Catalog(spark, out_dir)
+    assert_matches_sql(final["crawl_tasks"], awkward, QUEUE_WITH_REQUESTS)
+    assert {row.id: json_value(row.info) for row in final["tracks"].collect()} == {
+        row[0]: json_value(row[1]) for row in sql_rows(awkward, UPDATED_TRACKS)
+    }
+
+
 def test_a_daily_run_resumes_without_doubling_and_writes_notes_last(spark, awkward, out_dir):
     jobs = ["album_page_image_tasks", "single_page_image_tasks", "track_wiki_update"]
     with stopped_at("tracks"):

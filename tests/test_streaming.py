@@ -10,14 +10,15 @@ from unittest.mock import patch
 import pytest
 
 from tests.compare import assert_matches_sql, bag, sql_rows
-from tests.tables import frame, read_table, write_table
+from tests.settings import NO_BROADCASTS, configured
+from tests.tables import frame, read_table, rows_of, sheet, write_table
 from tunewright.curation import sql as curation
 from tunewright.migration import sql as migration
 from tunewright.sources.outputs import Output
 from tunewright.steps.sql import URL_WINNERS
 from tunewright.streaming.launch import stream
 from tunewright.streaming.sessions import edit_session_stream
-from tunewright.streaming.tables import UpdatedTable, arrivals
+from tunewright.streaming.tables import BatchTable, UpdatedTable, arrivals
 
 
 @pytest.fixture
@@ -154,6 +155,53 @@ def test_an_updated_table_reads_only_from_its_last_whole_copy(spark, out_dir):
     assert not any("batch0000000001" in file for file in table.read().inputFiles())
 
 
+def test_a_lookup_reads_only_its_buckets_and_shuffles_nothing(spark, out_dir):
+    history = [spark.range(start, 300, 3) for start in range(3)]
+    with configured(spark, {"spark.sql.shuffle.partitions": "10", **NO_BROADCASTS}):
+        table = BatchTable(Output(spark, out_dir), "t", history[0].schema, divided_by=["id"])
+        for batch_id, rows in enumerate(history):
+            table.commit(rows, batch_id)
+        found = table.read(keys=spark.range(7, 8))
+        assert bag(found) == bag([(7,)])
+        assert "ShuffleQueryStage" not in found._jdf.queryExecution().executedPlan().toString()
+    assert len(found.inputFiles()) == 3 and len(table.read().inputFiles()) == 30
+
+    reopened = BatchTable(table.out, "t", table.schema, rewrite_every=4, divided_by=["id"])
+    assert reopened.commit_unseen(spark.range(299, 301), 3, ["id"]).count() == 1
+    assert len(reopened.read(keys=spark.range(7, 8)).inputFiles()) == 1
+    assert reopened.read().count() == 301 and reopened.read(keys=spark.range(0)).isEmpty()
+
+
+def test_a_small_batch_after_a_long_history_reads_only_its_own_day(
+    spark, catalog_of, tmp_path, out_dir
+):
+    def land(table, rows):
+        write_table(tmp_path / "in" / table / f"{time.time_ns()}.parquet", table, rows)
+
+    def failure(name, day):
+        task = (name, "FETCH_IMAGE", "a1", "incomplete", datetime(2020, 6, day))
+        return rows_of("id action_id object_id status created_at", task)
+
+    def noted(out, *args):
+        rows = read(out, *args)
+        files.update(rows.inputFiles())
+        return rows
+
+    data_dir, days, files, read = catalog_of(artists=[{"uuid": "a1"}]), range(1, 21), set(), Output.read
+    request = ["b1", "a1", "missing", "url"]
+    land("sheet_rows", [row for day in days for row in sheet("album_page", request, day=day)])
+    land("crawl_tasks", [row for day in days for row in failure(f"old{day}", day)])
+    with configured(spark, {"spark.sql.shuffle.partitions": "40"}):
+        stream(spark, "failed_images", data_dir, str(tmp_path / "in"), out_dir)
+    land("crawl_tasks", failure("new", 5))
+    with patch.object(Output, "read", noted):
+        alerts = stream(spark, "failed_images", data_dir, str(tmp_path / "in"), out_dir)
+    assert alerts.count() == 21
+    for state in ("requested_artists/batch0000000000", "failed_fetches/batch0000000000"):
+        assert sum(state in file for file in files) == 1
+        assert len(list(Path(out_dir, state).rglob("*.parquet"))) > 10
+
+
 def test_a_table_is_not_resumed_without_its_saved_progress(spark, tmp_path, out_dir):
     (tmp_path / "in" / "crawl_tasks").mkdir(parents=True)
     Path(out_dir, "crawl_hours", "batch0000000000").mkdir(parents=True)

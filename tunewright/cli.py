@@ -12,9 +12,11 @@ from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import functions as F
 
+from tunewright.curation.workbook import export_workbook
 from tunewright.functions.json_docs import Edit
 from tunewright.jobs import JOBS
 from tunewright.plans.change_sets import apply_reviewed_changes
+from tunewright.plans.playlist_migration import migrate_wave
 from tunewright.session import build_session
 from tunewright.sources.database import Database
 from tunewright.sources.dumps import load_dump
@@ -24,7 +26,8 @@ from tunewright.sources.snapshot import snapshot_database
 from tunewright.streaming.launch import stream
 
 CONNECTORS = (load_sheet_exports, load_dump, snapshot_database, apply_reviewed_changes, stream)
-COMMANDS = JOBS | {connector.__name__: connector for connector in CONNECTORS}
+ON_REQUEST = (export_workbook, migrate_wave)
+COMMANDS = JOBS | {command.__name__: command for command in (*ON_REQUEST, *CONNECTORS)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

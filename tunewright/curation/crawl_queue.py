@@ -129,7 +129,7 @@ def image_retry_tasks(
     )
     side_by_side(
         spark,
-        lambda: out.append("crawl_tasks", retries, catalog["crawl_tasks"]),
+        lambda: catalog.append(out, "crawl_tasks", retries),
         lambda: out.save("abandoned_images", abandoned),
     )
     return decisions.drop("task_detail")

@@ -1,5 +1,7 @@
 """Missing artist images: from a worksheet row to a crawl task, and back to a failure report."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,16 +109,25 @@ def with_success_rows(report: DataFrame, clear_sheets: DataFrame, message: str)
     return report.unionByName(rows, allowMissingColumns=True)
 
 
-def failed_images(catalog: Catalog, kind: SheetKind, rules: CrawlRules = CrawlRules()) -> DataFrame:
-    """For each usable sheet, the failed image tasks of its artists on its day, or a success row."""
-    grid = catalog["sheet_rows"].where(is_kind(kind))
+def failed_images(
+    catalog: Catalog,
+    kind: SheetKind,
+    rules: CrawlRules = CrawlRules(),
+    report_day: date | Column | None = None,
+) -> DataFrame:
+    """For each usable sheet, its artists' failed image tasks of one day, or a success row.
+
+    That is the sheet's own day, unless a date or an expression of ``sheet_date`` gives another.
+    """
+    grid, own_day = catalog["sheet_rows"].where(is_kind(kind)), F.col("sheet_date")
+    days = {"own_day": own_day, "sheet_date": own_day if report_day is None else F.lit(report_day)}
     requested, failed = side_by_side(
         catalog.spark,
-        lambda: materialize(requested_artists(grid)),
+        lambda: materialize(requested_artists(grid).withColumns(days)),
         lambda: materialize(failed_fetches(catalog, rules)),
     )
     report = tiled_join(requested, failed, ARTIST_DAY).select(
-        "sheet_date",
+        F.col("own_day").alias("sheet_date"),
         "sheet",
         "task_id",
         "artist_name",
@@ -145,19 +156,34 @@ def single_page_image_tasks(
 
 
 def album_page_failed_images(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CrawlRules = CrawlRules()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: CrawlRules = CrawlRules(),
+    report_day: date | None = None,
 ) -> DataFrame:
-    """Tell each album page's editors which of their artists' images failed to load that day."""
+    """Tell each album page's editors which of their artists' images failed to load.
+
+    The report covers the tasks of ``report_day``, by default of each sheet's own day.
+    """
     catalog = Catalog(spark, data_dir)
-    return ALBUM_PAGE_FAILURES.publish(failed_images(catalog, ALBUM_PAGE, rules), catalog, out_dir)
+    report = failed_images(catalog, ALBUM_PAGE, rules, report_day)
+    return ALBUM_PAGE_FAILURES.publish(report, catalog, out_dir)
 
 
 def single_page_failed_images(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: CrawlRules = CrawlRules()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: CrawlRules = CrawlRules(),
+    report_day: date | None = None,
 ) -> DataFrame:
-    """Tell each single page's editors which of their artists' images failed to load that day."""
+    """Tell each single page's editors which of their artists' images failed to load.
+
+    The report covers the tasks of ``report_day``, by default of each sheet's own day.
+    """
     catalog = Catalog(spark, data_dir)
-    report = failed_images(catalog, SINGLE_PAGE, rules)
+    report = failed_images(catalog, SINGLE_PAGE, rules, report_day)
     return SINGLE_PAGE_FAILURES.publish(report, catalog, out_dir)
 
 
@@ -169,5 +195,5 @@ def _queue_requests(catalog: Catalog, kind: SheetKind, out: Output, rules: Crawl
         lambda: out.save(name, requested_tasks(grid, rules).drop("kind", "sheet_date")),
         lambda: out.save(f"{name}_skipped_sheets", skipped_sheets(grid, IMAGE_FIELDS)),
     )
-    out.append("crawl_tasks", tasks, catalog["crawl_tasks"])
+    catalog.append(out, "crawl_tasks", tasks)
     return tasks

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunewright.curation.wiki import wiki_columns
+from tunewright.curation.wiki import WIKI_COLUMNS, edit_effects, edited_info, with_wiki
 from tunewright.operators.joins import lookup
-from tunewright.session import side_by_side
+from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 from tunewright.sources.worksheets import (
@@ -46,6 +46,8 @@ class Report:
 ALBUM_WIKI_REPORT = Report("album_wiki_report", ALBUM_PAGE, KEY_FIELDS)
 TRACK_WIKI_REPORT = Report("track_wiki_report", SINGLE_PAGE, KEY_FIELDS)
 TRACK_LYRICS_REPORT = Report("track_lyrics_report", SINGLE_PAGE, KEY_FIELDS)
+# What the reports call the key of each kind's items.
+KEY_NAMES = {ALBUM_PAGE: "uuid", SINGLE_PAGE: "track_id"}
 
 
 def keyed_rows(grid: DataFrame, kind: SheetKind) -> DataFrame:
@@ -56,17 +58,43 @@ def keyed_rows(grid: DataFrame, kind: SheetKind) -> DataFrame:
 
 def album_wikis(catalog: Catalog) -> DataFrame:
     """The wiki URL and summary of each album on each album page."""
-    return _listed_items(catalog, ALBUM_PAGE, "uuid", wiki_columns())
+    return with_wiki(_listed_items(catalog, ALBUM_PAGE, "info")).drop("info")
 
 
 def track_wikis(catalog: Catalog) -> DataFrame:
     """The wiki URL and summary of each track, valid or not, on each single page."""
-    return _listed_items(catalog, SINGLE_PAGE, "track_id", wiki_columns())
+    return with_wiki(_listed_items(catalog, SINGLE_PAGE, "info")).drop("info")
 
 
 def track_lyrics(catalog: Catalog) -> DataFrame:
     """The whole lyrics of each track, valid or not, on each single page."""
-    return _listed_items(catalog, SINGLE_PAGE, "track_id", [F.col("lyrics")])
+    return _listed_items(catalog, SINGLE_PAGE, "lyrics")
+
+
+def wikis_day_by_day(catalog: Catalog, kind: SheetKind, edits: DataFrame) -> DataFrame:
+    """A wiki report in which each sheet sees the ``edits`` of all days before its own.
+
+    ``edits_seen`` counts those. The ones marked ``stored`` are in the catalog already. Edits are
+    reduced to one effect per item and day, so an item's window has at most two rows a day.
+    """
+    key, day = KEY_NAMES[kind], "sheet_date"
+    listed = materialize(_listed_items(catalog, kind, "info"))
+    own = edits.where(F.col("target") == kind.table)
+    effects = edit_effects(own, [day, "stored"]).withColumnRenamed("item_key", key)
+    days = listed.select(key, day).distinct().unionByName(effects, allowMissingColumns=True)
+    is_report, is_new = F.col("edits").isNull(), ~F.col("stored")
+    so_far = Window.partitionBy(key).orderBy(day, is_report.desc())
+    states = days.withColumn("is_report", is_report).select(
+        key,
+        day,
+        "is_report",
+        F.zeroifnull(F.sum("edits").over(so_far)).alias("edits_seen"),
+        F.bool_or(is_new & F.col("any_added")).over(so_far).alias("any_added"),
+        F.last(F.when(is_new, F.col("last")), ignorenulls=True).over(so_far).alias("last"),
+    )
+    info = F.when(F.col("last").isNull(), F.col("info")).otherwise(edited_info())
+    seen = lookup(listed, states.where("is_report"), [key, day], "left").withColumn("info", info)
+    return with_wiki(seen).select(*listed.drop("info").columns, *WIKI_COLUMNS, "edits_seen")
 
 
 def album_wiki_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,14 +117,11 @@ def track_lyrics_report(
     return TRACK_LYRICS_REPORT.publish(track_lyrics(catalog), catalog, out_dir)
 
 
-def _listed_items(
-    catalog: Catalog, kind: SheetKind, key_name: str, details: Sequence[Column]
-) -> DataFrame:
+def _listed_items(catalog: Catalog, kind: SheetKind, detail: str) -> DataFrame:
     """One row per sheet and existing item. Keys match exactly, and repeating one adds nothing."""
+    key = KEY_NAMES[kind]
     keys = keyed_rows(catalog["sheet_rows"], kind).select(
-        "sheet_date", "sheet", F.col("item_key").alias(key_name)
-    )
-    items = catalog[kind.table].withColumnRenamed(kind.key_column, key_name)
-    return lookup(keys.distinct(), items, [key_name]).select(
-        *keys.columns, "title", "artist", *details
+        "sheet_date", "sheet", F.col("item_key").alias(key)
     )
+    items = catalog[kind.table].withColumnRenamed(kind.key_column, key)
+    return lookup(keys.distinct(), items, [key]).select(*keys.columns, "title", "artist", detail)

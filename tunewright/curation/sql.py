@@ -298,9 +298,79 @@ WHERE item_key <> '' GROUP BY 1, 2, 3 HAVING urls > 1
 """)
 
 NOTE_CLASHES = select(f"""
-SELECT sheet, header[place] AS header,
+SELECT sheet, nullif(header[place], '') AS header,
        count(*) FILTER (row_no > 1 AND g.cells[place] <> '') AS cells_lost
 FROM (SELECT *, CASE kind WHEN 'track_wiki' THEN 8 ELSE 10 END AS place FROM grid) g
 JOIN ({SHEET_NOTES}) USING (sheet, row_no)
-WHERE note IS NOT NULL AND g.header[place] NOT IN ('', 'note') GROUP BY 1, 2
+WHERE note IS NOT NULL AND g.header[place] IS DISTINCT FROM 'note'
+GROUP BY 1, 2 HAVING bool_or(g.cells[place] <> '')
+""")
+
+ARTIST_IMAGES = select(f""",
+completed AS (
+    SELECT object_id AS uuid, id, url, {text_at("task_detail", "when_exists")} AS when_exists,
+           row_number() OVER (PARTITION BY object_id ORDER BY created_at NULLS FIRST, id) AS turn
+    FROM fetches
+    WHERE status = 'complete' AND url <> '' AND {text_at("task_detail", "object_type")} = 'artist'
+)
+SELECT a.uuid AS artist_uuid, square_image_url AS old_image_url,
+       coalesce(max_by(url, turn), square_image_url) AS image_url, max_by(id, turn) AS task_id,
+       coalesce(image_url, '') = '' AS still_missing
+FROM artists a LEFT JOIN completed c
+  ON c.uuid = a.uuid AND (when_exists = 'replace' OR turn = 1 AND coalesce(square_image_url, '') = '')
+GROUP BY a.uuid, square_image_url
+""")
+
+WIKIS_DAY_BY_DAY = select(f""",
+listed AS (
+    SELECT sheet, uuid AS item_key, 'albums' AS target FROM ({ALBUM_WIKIS})
+    UNION ALL SELECT sheet, track_id, 'tracks' FROM ({TRACK_WIKIS})
+),
+seen AS (
+    SELECT l.*, d.sheet_date, coalesce(version, 0) AS edits_seen,
+           CASE WHEN version IS NULL THEN i.info ELSE s.info END AS info
+    FROM listed l JOIN (SELECT DISTINCT sheet, sheet_date FROM sheet_rows) d USING (sheet)
+    JOIN items i USING (target, item_key)
+    LEFT JOIN states s ON (s.target, s.item_key) = (l.target, l.item_key)
+     AND s.sheet_date < d.sheet_date AND coalesce(s.next_date >= d.sheet_date, true)
+)
+SELECT sheet, item_key, sheet_date, target, {WIKI_COLUMNS}, edits_seen FROM seen
+""")
+
+WORKBOOK_CELLS = select(f""",
+next_day AS (
+    SELECT DISTINCT r.sheet, f.id, [a.name, a.uuid, f.url, f.status, a.square_image_url] AS cells
+    FROM requests r
+    JOIN fetches f ON f.object_id = r.artist_uuid AND f.created_at::DATE = r.sheet_date + 1
+    JOIN artists a ON a.uuid = f.object_id
+    WHERE f.status = 'incomplete'
+),
+pages AS (SELECT * FROM grid WHERE row_no = 1 AND kind IN ('album_page', 'single_page')),
+headers AS (
+    SELECT sheet, 'wiki' AS tab, [if(kind = 'album_page', 'uuid', 'trackid'),
+                                  'title', 'artist', 'wiki_url', 'wiki_content'] AS cells
+    FROM pages WHERE list_contains(header, key_header)
+    UNION ALL
+    SELECT sheet, 'lyrics', ['trackid', 'title', 'artist', 'lyrics']
+    FROM pages WHERE kind = 'single_page' AND list_contains(header, key_header)
+    UNION ALL
+    SELECT sheet, 'failed_images',
+           ['Artistname', 'ArtistUUID', 'Old_imageurl', 'Crawlingtask_status', 'artists.Imageurl']
+    FROM pages WHERE list_has_all(header, [flag_header, 'Artist_UUID', 'image_url'])
+),
+bodies (sheet, tab, sort_key, cells) AS (
+    SELECT sheet, 'wiki', uuid, [uuid, title, artist, wiki_url, wiki_content]
+    FROM (FROM ({ALBUM_WIKIS}) UNION ALL FROM ({TRACK_WIKIS}))
+    UNION ALL SELECT sheet, 'lyrics', track_id, [track_id, title, artist, lyrics] FROM ({TRACK_LYRICS})
+    UNION ALL SELECT sheet, 'failed_images', id, cells FROM next_day
+    UNION ALL SELECT sheet, tab, NULL, ['{CrawlRules.success_message}']
+    FROM headers ANTI JOIN next_day USING (sheet) WHERE tab = 'failed_images'
+)
+SELECT sheet, tab, 1 AS row_no, 'A1' AS start_cell, cells FROM headers
+UNION ALL
+SELECT sheet, tab, 1 + row_number() OVER (PARTITION BY sheet, tab ORDER BY sort_key), 'A1', cells
+FROM bodies
+UNION ALL
+SELECT sheet, 'notes', row_no, if(kind = 'track_wiki', 'H1', 'J1'), [note]
+FROM ({SHEET_NOTES}) JOIN sheet_rows USING (sheet, row_no)
 """)

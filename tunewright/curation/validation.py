@@ -84,7 +84,8 @@ def worksheet_validation(
 def note_column_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the wiki sheets whose notes, which go to a fixed column, would overwrite other data.
 
-    Gives the header of the column in the way, and how many filled cells under it would be lost.
+    Gives the header of the column in the way, null if it has none or a blank one, and how many
+    filled cells under it would be lost.
     """
     grid = Catalog(spark, data_dir)["sheet_rows"].where(is_kind(*WIKI_KINDS))
     cell = F.get("cells", per_kind({kind: kind.note_position for kind in WIKI_KINDS}) - 1)
@@ -97,7 +98,7 @@ def note_column_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.when(is_header, cell)).alias("header"),
             F.count_if(~is_header).alias("cells_lost"),
         )
-        .where(F.col("header") != NOTE_HEADER)
+        .where(~F.col("header").eqNullSafe(NOTE_HEADER))
     )
 
 

@@ -6,10 +6,12 @@ their joint effect follows from two facts, the last edit and whether any was ``a
 are aggregated and never replayed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunewright.functions.json_docs import Edit, is_object, patch, text_at
+from tunewright.functions.json_docs import Edit, is_object, patch, text_at, with_texts
 from tunewright.operators.changes import union_all, updated
 from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
@@ -34,6 +36,7 @@ ADDED, REJECTED, ACCEPTED = "added", "not ok", "ok"
 NOTE_HEADER, ADDED_NOTE, REMOVED_NOTE = "note", "wiki added", "remove wiki"
 
 ITEM = ["target", "item_key"]
+WIKI_COLUMNS = ["wiki_url", "wiki_content"]
 
 
 def wiki_url(info: Column) -> Column:
@@ -41,10 +44,9 @@ def wiki_url(info: Column) -> Column:
     return text_at(info, "wiki_url")
 
 
-def wiki_columns() -> list[Column]:
-    """``wiki_url`` and ``wiki_content``, read from the column ``info``."""
-    info = F.col("info")
-    return [wiki_url(info).alias("wiki_url"), text_at(info, "wiki", "brief").alias("wiki_content")]
+def with_wiki(items: DataFrame) -> DataFrame:
+    """Add the ``WIKI_COLUMNS``, read from the column ``info``."""
+    return with_texts(items, F.col("info"), wiki_url=["wiki_url"], wiki_content=["wiki", "brief"])
 
 
 def is_editable(info: Column) -> Column:
@@ -81,21 +83,24 @@ def wiki_items(catalog: Catalog, *kinds: SheetKind) -> DataFrame:
     )
 
 
-def edit_effects(edits: DataFrame) -> DataFrame:
-    """One row per edited item: its number of ``edits``, ``any_added`` and the ``last`` edit."""
-    return combine_effects(
-        edits.select(
-            *ITEM,
-            F.lit(1).alias("edits"),
-            (F.col("memo") == ADDED).alias("any_added"),
-            F.struct("sheet", "row_no", "memo", "url_to_add", "content_to_add").alias("last"),
-        )
+def edit_effects(edits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per edited item: its number of ``edits``, ``any_added`` and the ``last`` edit.
+
+    ``per`` names further columns whose values are to be kept apart.
+    """
+    single = edits.withColumns(
+        {
+            "edits": F.lit(1),
+            "any_added": F.col("memo") == ADDED,
+            "last": F.struct("sheet", "row_no", "memo", "url_to_add", "content_to_add"),
+        }
     )
+    return combine_effects(single, per)
 
 
-def combine_effects(effects: DataFrame) -> DataFrame:
+def combine_effects(effects: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Merge the effects of separate sets of edits. The order of merging does not matter."""
-    return effects.groupBy(*ITEM).agg(
+    return effects.groupBy(*ITEM, *per).agg(
         F.sum("edits").alias("edits"),
         F.bool_or("any_added").alias("any_added"),
         F.max("last").alias("last"),
@@ -138,15 +143,15 @@ def with_changes(catalog: Catalog, kind: SheetKind, changes: DataFrame) -> DataF
     return updated(catalog[kind.table], changes.select(*key, "info"), key)
 
 
-def edit_outcomes(catalog: Catalog, kind: SheetKind, edits: DataFrame) -> DataFrame:
-    """What each edit met: ``applied``, ``unknown_key`` or ``unusable_info``."""
-    items = wiki_items(catalog, kind).select(*ITEM, is_editable(F.col("info")).alias("editable"))
+def edit_outcomes(edits: DataFrame, items: DataFrame) -> DataFrame:
+    """What each edit met among one table's items: ``applied``, ``unknown_key``, ``unusable_info``."""
+    items = items.select("item_key", is_editable(F.col("info")).alias("editable"))
     outcome = (
         F.when(F.col("editable"), "applied")
         .when(~F.col("editable"), "unusable_info")
         .otherwise("unknown_key")
     )
-    return edits.join(items, ITEM, "left").select(
+    return edits.join(items, "item_key", "left").select(
         "sheet_date", "sheet", "row_no", "item_key", "memo", outcome.alias("outcome")
     )
 
@@ -188,12 +193,12 @@ def annotated_sheets(grid: DataFrame) -> DataFrame:
 
 def track_wiki_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the reviewed wiki edits to tracks, and return every track's resulting wiki data."""
-    return _update(Catalog(spark, data_dir), TRACK_WIKI, Output(spark, out_dir))
+    return _update(Catalog(spark, data_dir), TRACK_WIKI, out_dir)
 
 
 def album_wiki_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the reviewed wiki edits to albums, and return every album's resulting wiki data."""
-    return _update(Catalog(spark, data_dir), ALBUM_WIKI, Output(spark, out_dir))
+    return _update(Catalog(spark, data_dir), ALBUM_WIKI, out_dir)
 
 
 def wiki_sheet_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -211,19 +216,21 @@ def wiki_sheet_notes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stored.where("usable").select("sheet", "row_no", "note", "applied", "cells")
 
 
-def _update(catalog: Catalog, kind: SheetKind, out: Output) -> DataFrame:
+def _update(catalog: Catalog, kind: SheetKind, out_dir: str | None) -> DataFrame:
     """Save the change set, then the new snapshot, and only then the sheets that say it is done."""
-    grid = catalog["sheet_rows"].where(is_kind(kind))
-    edits = materialize(wiki_edits(grid))
-    failed = edit_outcomes(catalog, kind, edits).where(F.col("outcome") != "applied")
-    changes, _, _ = side_by_side(
+    grid, out = catalog["sheet_rows"].where(is_kind(kind)), catalog.output(out_dir)
+    edits, key = materialize(wiki_edits(grid)), kind.key_column
+    changes, _ = side_by_side(
         catalog.spark,
         lambda: out.save(f"{kind.name}_changes", info_changes(catalog, kind, edits)),
-        lambda: out.save(f"{kind.name}_failed_edits", failed),
         lambda: out.save(f"{kind.name}_skipped_sheets", skipped_sheets(grid, EDIT_FIELDS)),
     )
-    snapshot = out.save(kind.table, with_changes(catalog, kind, changes))
-    out.save(f"{kind.name}_sheets", annotated_sheets(grid))
-    return snapshot.join(changes.select(kind.key_column, "edits"), kind.key_column, "left").select(
-        kind.key_column, "info", F.coalesce("edits", F.lit(0)).alias("edits"), *wiki_columns()
+    outcomes = edit_outcomes(edits, changes.select(key, "old_info").toDF("item_key", "info"))
+    snapshot, _ = side_by_side(
+        catalog.spark,
+        lambda: out.save(kind.table, with_changes(catalog, kind, changes)),
+        lambda: out.save(f"{kind.name}_failed_edits", outcomes.where("outcome <> 'applied'")),
     )
+    out.save(f"{kind.name}_sheets", annotated_sheets(grid))
+    counted = snapshot.join(changes.select(key, "edits"), key, "left").fillna({"edits": 0})
+    return with_wiki(counted.select(key, "info", "edits"))

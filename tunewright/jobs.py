@@ -2,6 +2,7 @@
 
 from tunewright.audits import data_quality, progress, sizing
 from tunewright.curation import (
+    artist_images,
     backlog,
     crawl_queue,
     images,
@@ -9,6 +10,7 @@ from tunewright.curation import (
     validation,
     wiki,
     wiki_reports,
+    workbook,
 )
 from tunewright.curation import scripts as curation_scripts
 from tunewright.learning import image_failures, suggestions, video_tracks, wiki_review
@@ -16,9 +18,9 @@ from tunewright.maintenance import links as link_repairs
 from tunewright.maintenance import sources as source_repairs
 from tunewright.maintenance import url_variants
 from tunewright.matching import artists, duplicates, releases
-from tunewright.migration import entries, export, links, new_sources, sources
+from tunewright.migration import entries, export, links, new_sources, retirement, sources
 from tunewright.migration import scripts as migration_scripts
-from tunewright.plans import change_sets, daily_curation, playlist_migration
+from tunewright.plans import change_sets, daily_curation, playlist_migration, staged_migration
 from tunewright.sources import worksheets
 
 JOBS = {
@@ -37,6 +39,7 @@ JOBS = {
         crawl_queue.image_request_followup,
         crawl_queue.image_retry_tasks,
         crawl_queue.crawl_outcomes_by_host,
+        artist_images.artist_image_update,
         wiki.track_wiki_update,
         wiki.album_wiki_update,
         wiki.wiki_sheet_notes,
@@ -48,6 +51,8 @@ JOBS = {
         backlog.curation_backlog,
         backlog.curation_cover_plan,
         daily_curation.daily_curation_run,
+        daily_curation.curation_day_by_day,
+        workbook.editor_workbook_export,
         entries.pending_playlist_entries,
         sources.best_source_per_url,
         sources.unmatched_urls,
@@ -65,6 +70,8 @@ JOBS = {
         playlist_migration.full_playlist_migration,
         playlist_migration.one_user_migration,
         playlist_migration.migration_wave_plan,
+        staged_migration.staged_playlist_migration,
+        retirement.old_model_retirement,
         change_sets.prepare_change_sets,
         link_repairs.link_upsert,
         link_repairs.relink_to_best_source,

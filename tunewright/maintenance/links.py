@@ -130,7 +130,7 @@ def link_upsert(
     catalog = Catalog(spark, data_dir)
     incoming = pending_links(catalog, rules).where("resolved")
     merged = materialize(merge_links(catalog["collection_datasource"], incoming))
-    Output(spark, out_dir).save("collection_datasource", merged.select(*LINK_COLUMNS))
+    catalog.output(out_dir).save("collection_datasource", merged.select(*LINK_COLUMNS))
     return merged
 
 
@@ -145,7 +145,7 @@ def relink_to_best_source(
     Saves the change set ``link_redirects`` and a new snapshot of ``collection_datasource``.
     """
     catalog = Catalog(spark, data_dir)
-    return _store_redirects(catalog, weak_link_redirects(catalog, rules), Output(spark, out_dir))
+    return _store_redirects(catalog, weak_link_redirects(catalog, rules), catalog.output(out_dir))
 
 
 def dangling_link_repair(
@@ -157,7 +157,7 @@ def dangling_link_repair(
     ``link_redirects`` and a new snapshot of ``collection_datasource``.
     """
     catalog = Catalog(spark, data_dir)
-    return _store_redirects(catalog, dangling_link_redirects(catalog), Output(spark, out_dir))
+    return _store_redirects(catalog, dangling_link_redirects(catalog), catalog.output(out_dir))
 
 
 def playlist_renumbering(
@@ -168,7 +168,8 @@ def playlist_renumbering(
     Migrated links keep their old ranks, which collide with those of links made directly. Saves the
     changed links as ``link_priorities``, and a new snapshot of ``collection_datasource``.
     """
-    links, out = Catalog(spark, data_dir)["collection_datasource"], Output(spark, out_dir)
+    catalog = Catalog(spark, data_dir)
+    links, out = catalog["collection_datasource"], catalog.output(out_dir)
     old = links.select(*LINK_KEY, F.col("priority").alias("old_priority"))
     placed = numbered_per_key(old, ["collection_id"], ["old_priority", "datasource_id"], "priority")
     moved = placed.where(~F.col("old_priority").eqNullSafe(F.col("priority")))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunewright.functions.json_docs import Edit, json_object, members, patch, text_at
+from tunewright.functions.json_docs import Edit, json_object, key_text, members, patch, text_at
 from tunewright.functions.text import is_blank
 from tunewright.functions.values import is_set
 from tunewright.maintenance.links import plan_redirects, redirected
@@ -16,7 +16,6 @@ from tunewright.operators.joins import lookup
 from tunewright.plans.runs import Run
 from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
-from tunewright.sources.outputs import Output
 
 
 def ext_upgrade() -> list[Edit]:
@@ -60,17 +59,17 @@ def source_json_patch(
 
     Saves a new snapshot of ``datasources``, and returns each ``ext`` with its keys, CDN and origin.
     """
-    ext = F.col("ext")
-    patched = Catalog(spark, data_dir)["datasources"].withColumn(
+    catalog, ext = Catalog(spark, data_dir), F.col("ext")
+    patched = catalog["datasources"].withColumn(
         "ext", patch(ext, ext_upgrade() if edits is None else edits)
     )
     return (
-        Output(spark, out_dir)
+        catalog.output(out_dir)
         .save("datasources", patched)
         .select(
             "id",
             "ext",
-            F.sort_array(F.map_keys(members(ext))).alias("ext_keys"),
+            F.sort_array(F.transform(F.map_keys(members(ext)), key_text)).alias("ext_keys"),
             text_at(ext, "cdn").alias("ext_cdn"),
             text_at(ext, "origin").alias("ext_origin"),
         )
@@ -103,7 +102,7 @@ def track_count_refresh(
     log = counts.select(
         "track_id", json_object(all=F.col("source_count")).alias("datasource_count")
     )
-    Output(spark, out_dir).save("track_counts", log)
+    catalog.output(out_dir).save("track_counts", log)
     return counts
 
 
@@ -115,7 +114,8 @@ def duplicate_source_merge(
     Saves new snapshots of ``collection_datasource``, with links led to the survivors, and then of
     ``datasources``, with the merged sources no longer valid. Returns those with their links' fates.
     """
-    catalog, out = Catalog(spark, data_dir), Output(spark, out_dir)
+    catalog = Catalog(spark, data_dir)
+    out = catalog.output(out_dir)
     links, surplus = catalog["collection_datasource"], materialize(surplus_sources(catalog))
     targets = surplus.select("datasource_id", F.col("survivor_id").alias("new_datasource_id"))
     redirects = out.save(
@@ -145,7 +145,7 @@ def migration_batch_rollback(
         batch = sources.agg(F.max("is_migrate")).first()[0]
     elif batch <= 0:
         raise ValueError("Migration batches have positive numbers")
-    run = Run(Output(spark, out_dir), job="rollback", input=data_dir, batch=batch)
+    run = Run.over(catalog, out_dir, job="rollback", batch=batch)
 
     in_batch = ((F.col("is_migrate") > 0) & (F.col("is_migrate") == F.lit(batch))).eqNullSafe(True)
     doomed = in_batch & is_blank(F.col("track_id"))

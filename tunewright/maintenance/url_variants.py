@@ -13,7 +13,6 @@ from tunewright.migration.sources import candidate_rank, candidates
 from tunewright.operators.changes import updated
 from tunewright.rules import MigrationRules
 from tunewright.sources.catalog import Catalog
-from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import LINK_KEY
 
 
@@ -41,7 +40,8 @@ def link_url_repair(
 
     Saves the change set ``link_urls`` and a new snapshot of ``collection_datasource``.
     """
-    catalog, out = Catalog(spark, data_dir), Output(spark, out_dir)
+    catalog = Catalog(spark, data_dir)
+    out = catalog.output(out_dir)
     repairs = out.save("link_urls", url_repairs(catalog, rules))
     links = updated(catalog["collection_datasource"], repairs.drop("old_uri"), LINK_KEY)
     out.save("collection_datasource", links)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tunewright.functions.urls import video_url
 from tunewright.functions.values import is_set, moment
-from tunewright.operators.joins import drop_matching, fits_broadcast, lookup
+from tunewright.operators.joins import drop_matching, lookup, measured
 from tunewright.rules import MigrationRules
-from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
 
 # A playlist holds a URL once in the new model, however many entries led to it in the old one.
@@ -28,18 +27,25 @@ def live_playlists(catalog: Catalog) -> DataFrame:
     return live.select("collection_id", "collection_uuid", "user_id")
 
 
-def only_playlists(catalog: Catalog, collections: DataFrame) -> Catalog:
-    """The catalog with just these rows of ``collections``.
+def owned_by(catalog: Catalog, users: DataFrame) -> Catalog:
+    """A view of the catalog with only the playlists, entries and links of these ``user_id`` values.
 
-    If they prove to be few, all other playlists' entries and links are dropped where they are read,
-    so the two largest tables are scanned but not shuffled.
+    A null among them stands for the playlists without an owner. The view is for finding work, not
+    for storing results. If its playlists prove few, the large tables are scanned but not shuffled.
     """
-    collections = materialize(collections)
-    if not fits_broadcast(collections):
-        return catalog.replace(collections=collections)
-    uuids = F.broadcast(collections.select(F.col("uuid").alias("collection_id")))
-    links = catalog["collection_datasource"].join(uuids, "collection_id", "left_semi")
-    return catalog.replace(collections=F.broadcast(collections), collection_datasource=links)
+    owners = measured(users.select(F.col("user_id").alias("owner")).distinct())
+    is_owned = F.col("user_id").eqNullSafe(F.col("owner"))
+    owned = measured(catalog["collections"].join(owners, is_owned, "left_semi"))
+
+    def within(table: str, key: str) -> DataFrame:
+        keys = owned.select(F.col(key).alias("collection_id"))
+        return catalog[table].join(keys, "collection_id", "left_semi")
+
+    return catalog.replace(
+        collections=owned,
+        collection_video=within("collection_video", "id"),
+        collection_datasource=within("collection_datasource", "uuid"),
+    )
 
 
 def video_urls(catalog: Catalog, rules: MigrationRules) -> DataFrame:

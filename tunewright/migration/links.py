@@ -15,7 +15,7 @@ from tunewright.migration.sources import best_sources
 from tunewright.operators.joins import lookup
 from tunewright.operators.ranking import first_per_key
 from tunewright.rules import MigrationRules
-from tunewright.session import materialize, side_by_side
+from tunewright.session import side_by_side
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 
@@ -125,8 +125,10 @@ def playlist_links(
     Saves the resolved links as the change set ``new_links``, in playlist order, and the others as
     ``unresolved_links``. ``invalid_link_ext`` reports the settings that had to be left behind.
     """
-    links = materialize(pending_links(Catalog(spark, data_dir), rules))
-    result, out = links.drop("invalid_ext"), Output(spark, out_dir)
+    out = Output(spark, out_dir)
+    # Stored in columns and divided like this, each reader below skips what it does not need.
+    links = out.save("all_links", pending_links(Catalog(spark, data_dir), rules), ["resolved"])
+    result = links.drop("invalid_ext")
     resolved = result.where("resolved").drop("resolved").orderBy(*LINK_ORDER)
     side_by_side(
         spark,

@@ -11,7 +11,6 @@ from tunewright.migration.links import routed_videos
 from tunewright.operators.changes import shaped_like
 from tunewright.rules import MigrationRules
 from tunewright.sources.catalog import Catalog
-from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
 
 
@@ -76,9 +75,11 @@ def new_sources_from_videos(
 ) -> DataFrame:
     """Create a source for each pending video that has no usable one and was never migrated.
 
-    Saves the change set ``new_sources`` and appends it to the working copy of ``datasources``.
+    Saves the change set ``new_sources`` and appends it to the working copy of ``datasources``,
+    except for videos that a run with any batch number has given a source there.
     """
-    catalog, out = Catalog(spark, data_dir), Output(spark, out_dir)
+    catalog = Catalog(spark, data_dir)
+    out = catalog.output(out_dir)
     sources = out.save("new_sources", missing_sources(catalog, rules))
-    out.append("datasources", sources, catalog["datasources"])
+    catalog.append(out, "datasources", sources, unique=["old_video_id"])
     return sources

@@ -13,9 +13,10 @@ from tunewright.functions.json_docs import text_at
 from tunewright.functions.values import is_set, whole_number
 from tunewright.matching.releases import release_matches, released_tracks
 from tunewright.migration.entries import pending_entries, pending_urls
-from tunewright.operators.joins import lookup
+from tunewright.operators.joins import lookup, narrowed
 from tunewright.operators.ranking import numbered_per_key
 from tunewright.rules import MigrationRules
+from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
 
 # Scores of a missing format and of one that is not preferred. Preferred ones count up from there.
@@ -100,6 +101,31 @@ def best_sources(catalog: Catalog, rules: MigrationRules) -> DataFrame:
     return best.select(F.col("source_uri").alias("youtube_url"), "datasource_id")
 
 
+def supply_for(catalog: Catalog, videos: DataFrame) -> Catalog:
+    """A view of the catalog with only what bears on the choice of sources for these videos.
+
+    It follows their ``youtube_url`` and ``video_id`` to sources, and on to tracks, releases and
+    counts, so that a few videos do not cost the ranking of the whole catalog.
+    """
+    everything = catalog["datasources"].select(
+        "id", "source_uri", "old_video_id", "track_id", "format_id", "valid"
+    )
+    by_url = narrowed(everything, videos.select(F.col("youtube_url").alias("source_uri")))
+    origins = everything.select("id", "old_video_id")
+    by_video = narrowed(origins, videos.select(F.col("video_id").alias("old_video_id")))
+    sources = materialize(by_url.unionByName(by_video, allowMissingColumns=True))
+    track_ids = sources.select("track_id")
+    tracks = catalog["tracks"].select("id", "title", "artist", "valid")
+    tracks = materialize(narrowed(tracks, track_ids.toDF("id")))
+    names = tracks.select("title", "artist").toDF("track_name", "track_artist")
+    return catalog.replace(
+        datasources=sources,
+        tracks=tracks,
+        releases=narrowed(catalog["releases"], names),
+        track_counts=narrowed(catalog["track_counts"], track_ids),
+    )
+
+
 def best_source_per_url(
     spark: SparkSession, data_dir: str, rules: MigrationRules = MigrationRules()
 ) -> DataFrame:

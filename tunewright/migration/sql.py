@@ -175,3 +175,21 @@ SELECT collection_uuid, user_id, (place + 99) // 100 AS page, list(id ORDER BY p
        coalesce(sum(duration_ms), 0)::BIGINT AS total_duration_ms
 FROM placed GROUP BY 1, 2, 3
 """)
+
+VIDEO_FATES = f"""
+WITH fates AS (
+    SELECT video_id, EXISTS (
+        SELECT 1 FROM collection_datasource l
+        JOIN collections c ON c.uuid = l.collection_id
+        JOIN datasources s ON s.id = l.datasource_id AND s.valid = 1
+        JOIN videos v ON {VIDEO_URL} = l.source_uri
+        WHERE c.id = e.collection_id AND v.id = e.video_id) AS replaced
+    FROM collection_video e
+)
+SELECT id AS video_id, count(*) FILTER (replaced) AS entries_archived,
+       count(*) FILTER (NOT replaced) AS entries_kept,
+       CASE WHEN entries_kept > 0 THEN 'keep'
+            WHEN id IN (SELECT old_video_id FROM datasources) THEN 'keep_file'
+            ELSE 'retire' END AS action
+FROM videos LEFT JOIN fates ON fates.video_id = id GROUP BY id
+"""

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,11 @@ def shaped_like(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*columns).toDF(*schema.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
+    return shaped_like(spark.range(0).select(), schema).limit(0)
+
+
 def not_yet_in(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose primary ``key`` the table does not hold."""
     return rows.join(table.select(*key), list(key), "left_anti").select(*rows.columns)

@@ -45,13 +45,19 @@ def flag_matching(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured as JSON text, are few enough to send to every executor.
+def measured(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and marked for broadcast if their JSON text proves small.
 
     Spark cannot tell beforehand that a filter leaves few rows, and would shuffle the other side.
     """
+    rows = materialize(rows)
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keep_matching`` for keys that may well be few, in which case ``rows`` are not shuffled."""
+    return lookup(rows, measured(keys.distinct()), keys.columns, "left_semi").select(*rows.columns)
 
 
 def tiled_join(

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from itertools import pairwise
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from tunewright.sources.outputs import Output
 from tunewright.sources.worksheets import (
     ALBUM_PAGE,
     ALBUM_WIKI,
-    ALL_FIELDS,
     EDIT_FIELDS,
     IMAGE_FIELDS,
     KEY_FIELDS,
@@ -26,11 +27,21 @@ from tunewright.sources.worksheets import (
     TRACK_WIKI,
     WIKI_KINDS,
     SheetKind,
+    chosen_sheets,
     is_kind,
-    sheet_headers,
+    sheets_for,
 )
 
 
+@dataclass(frozen=True)
+class Options:
+    """What a run asks of its jobs. With ``edits``, wiki reports follow them day by day."""
+
+    rules: CrawlRules
+    report_day: date | None
+    edits: DataFrame | None
+
+
 @dataclass(frozen=True)
 class CurationJob:
     """A job over one kind of sheet, which needs the headers of ``fields``.
@@ -41,29 +52,39 @@ class CurationJob:
     name: str
     kind: SheetKind
     fields: Sequence[str]
-    build: Callable[[Catalog, SheetKind, CrawlRules], DataFrame]
+    build: Callable[[Catalog, SheetKind, Options], DataFrame]
+
+
+def _wikis(catalog: Catalog, kind: SheetKind, options: Options) -> DataFrame:
+    if options.edits is not None:
+        return reports.wikis_day_by_day(catalog, kind, options.edits)
+    return reports.album_wikis(catalog) if kind is ALBUM_PAGE else reports.track_wikis(catalog)
 
 
-def _lookup(report: Callable[[Catalog], DataFrame]) -> Callable[..., DataFrame]:
-    return lambda catalog, kind, rules: report(catalog)
+def _lyrics(catalog: Catalog, kind: SheetKind, options: Options) -> DataFrame:
+    return reports.track_lyrics(catalog)
 
 
-def _tasks(catalog: Catalog, kind: SheetKind, rules: CrawlRules) -> DataFrame:
-    return images.requested_tasks(catalog["sheet_rows"], rules).drop("kind")
+def _tasks(catalog: Catalog, kind: SheetKind, options: Options) -> DataFrame:
+    return images.requested_tasks(catalog["sheet_rows"], options.rules).drop("kind")
 
 
-def _edits(catalog: Catalog, kind: SheetKind, rules: CrawlRules) -> DataFrame:
-    return wiki.edit_outcomes(catalog, kind, wiki.wiki_edits(catalog["sheet_rows"]))
+def _failures(catalog: Catalog, kind: SheetKind, options: Options) -> DataFrame:
+    return images.failed_images(catalog, kind, options.rules, options.report_day)
+
+
+def _edits(catalog: Catalog, kind: SheetKind, options: Options) -> DataFrame:
+    return wiki.edit_outcomes(wiki.wiki_edits(catalog["sheet_rows"]), wiki.wiki_items(catalog, kind))
 
 
 CURATION_JOBS = (
-    CurationJob("album_wiki_report", ALBUM_PAGE, KEY_FIELDS, _lookup(reports.album_wikis)),
+    CurationJob("album_wiki_report", ALBUM_PAGE, KEY_FIELDS, _wikis),
     CurationJob("album_page_image_tasks", ALBUM_PAGE, IMAGE_FIELDS, _tasks),
-    CurationJob("album_page_failed_images", ALBUM_PAGE, IMAGE_FIELDS, images.failed_images),
-    CurationJob("track_wiki_report", SINGLE_PAGE, KEY_FIELDS, _lookup(reports.track_wikis)),
-    CurationJob("track_lyrics_report", SINGLE_PAGE, KEY_FIELDS, _lookup(reports.track_lyrics)),
+    CurationJob("album_page_failed_images", ALBUM_PAGE, IMAGE_FIELDS, _failures),
+    CurationJob("track_wiki_report", SINGLE_PAGE, KEY_FIELDS, _wikis),
+    CurationJob("track_lyrics_report", SINGLE_PAGE, KEY_FIELDS, _lyrics),
     CurationJob("single_page_image_tasks", SINGLE_PAGE, IMAGE_FIELDS, _tasks),
-    CurationJob("single_page_failed_images", SINGLE_PAGE, IMAGE_FIELDS, images.failed_images),
+    CurationJob("single_page_failed_images", SINGLE_PAGE, IMAGE_FIELDS, _failures),
     CurationJob("track_wiki_update", TRACK_WIKI, EDIT_FIELDS, _edits),
     CurationJob("album_wiki_update", ALBUM_WIKI, EDIT_FIELDS, _edits),
 )
@@ -77,37 +98,47 @@ def daily_curation_run(
     first_date: date | None = None,
     last_date: date | None = None,
     rules: CrawlRules = CrawlRules(),
+    sheets: Sequence[str] | None = None,
+    report_day: date | None = None,
+    wikis_as_of: Literal["start", "own_day"] = "start",
 ) -> DataFrame:
     """Run the curation jobs, by default all nine, on each day's sheets and record what they gave.
 
     Each job writes to a folder of its name, divided by ``sheet_date``. The run also stores the
-    updated ``tracks``, ``albums`` and ``crawl_tasks``, and after them the annotated wiki sheets.
-    Reports show the catalog as it was before, and ``job_sheets`` the headers that each job missed.
+    updated ``tracks``, ``albums`` and ``crawl_tasks``, and after them the annotated wiki sheets, so
+    ``out_dir`` is the catalog for the next run. ``job_sheets`` has the headers that each job missed.
     Start it again with the same ``out_dir`` to resume.
 
+    ``sheets`` narrows the run to named worksheets, and ``report_day`` chooses another day's failed
+    images. Wiki reports show the catalog at the ``start`` of the run, or on each sheet's ``own_day``
+    as all earlier days left it.
+
     Returns the stored ``run_record``: sheets, skipped sheets and rows per date and job.
     """
     chosen = _chosen_jobs(jobs)
     catalog = Catalog(spark, data_dir)
-    run = Run(
-        Output(spark, out_dir),
+    run = Run.over(
+        catalog,
+        out_dir,
         job="daily curation",
-        input=data_dir,
         jobs=[job.name for job in chosen],
         dates=[first_date, last_date],
+        sheets=sheets and sorted(sheets),
+        reports=[report_day, wikis_as_of],
         **asdict(rules),
     )
-    grid = catalog["sheet_rows"]
-    if first_date:
-        grid = grid.where(F.col("sheet_date") >= first_date)
+    so_far, day = chosen_sheets(catalog["sheet_rows"], sheets), F.col("sheet_date")
     if last_date:
-        grid = grid.where(F.col("sheet_date") <= last_date)
+        so_far = so_far.where(day <= last_date)
+    is_past = day < first_date if first_date else F.lit(False)
+    grid, edits = so_far.where(~is_past), wiki.wiki_edits(so_far).withColumn("stored", is_past)
+    options = Options(rules, report_day, edits if wikis_as_of == "own_day" else None)
 
     def perform(job: CurationJob) -> DataFrame:
         own = catalog.replace(sheet_rows=grid.where(is_kind(job.kind)))
         stored = run.step(
             job.name,
-            lambda: job.build(own, job.kind, rules).hint("rebalance", "sheet_date"),
+            lambda: job.build(own, job.kind, options).hint("rebalance", "sheet_date"),
             partition_by=["sheet_date"],
         )
         if job.kind in WIKI_KINDS:
@@ -115,16 +146,51 @@ def daily_curation_run(
             return stored.where(F.col("outcome") != "unknown_key")
         return stored
 
-    sheets, *outputs = side_by_side(
+    job_sheets, *outputs = side_by_side(
         spark,
-        partial(run.step, "job_sheets", lambda: _job_sheets(grid, chosen)),
+        partial(run.step, "job_sheets", lambda: sheets_for(grid, chosen, "job")),
         *[partial(perform, job) for job in chosen],
     )
     if tasks := [rows for job, rows in zip(chosen, outputs) if job.build is _tasks]:
         queue = catalog["crawl_tasks"]
         added = not_yet_in(shaped_like(union_all(tasks), queue.schema), queue, ["id"])
         run.step("crawl_tasks", lambda: queue.union(added))
-    return run.step("run_record", lambda: _run_record(sheets, chosen, outputs))
+    return run.step("run_record", lambda: _run_record(job_sheets, chosen, outputs))
+
+
+def curation_day_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    new_runs_on: Sequence[date] = (date(2020, 7, 15),),
+    rules: CrawlRules = CrawlRules(),
+) -> DataFrame:
+    """Curate all days in order, so that every report shows the edits of all earlier days.
+
+    A new run begins on each of the given dates, with the stored output of the run before as its
+    catalog. Returns the stored wiki reports of all runs, and ``edits_seen`` by each of their rows.
+    """
+    out, folder, stored = Output(spark, out_dir), data_dir, []
+    for first, following in pairwise([None, *sorted(set(new_runs_on)), None]):
+        own, last = out.inside(f"from_{first or 'start'}"), following and following - timedelta(1)
+        daily_curation_run(
+            spark, folder, own.folder.root, None, first, last, rules, wikis_as_of="own_day"
+        )
+        folder = own.folder.root
+        stored += [
+            own.read([job.name]).select(
+                "sheet",
+                F.col(reports.KEY_NAMES[job.kind]).alias("item_key"),
+                "sheet_date",
+                F.lit(job.kind.table).alias("target"),
+                *wiki.WIKI_COLUMNS,
+                "edits_seen",
+            )
+            for job in CURATION_JOBS
+            if job.build is _wikis
+        ]
+    Catalog(spark, folder).output(out.folder.root)
+    return union_all(stored)
 
 
 def _chosen_jobs(names: Sequence[str] | None) -> list[CurationJob]:
@@ -144,25 +210,6 @@ def _store_wiki_update(run: Run, catalog: Catalog, kind: SheetKind) -> None:
     run.step(f"{kind.name}_sheets", lambda: wiki.annotated_sheets(grid))
 
 
-def _job_sheets(grid: DataFrame, jobs: Sequence[CurationJob]) -> DataFrame:
-    """One row per job and sheet of its kind, with the ``missing_headers`` that the job needs."""
-    needs = [
-        F.struct(
-            F.lit(job.name).alias("job"),
-            F.lit(job.kind.name).alias("job_kind"),
-            F.lit([job.kind.header(field) for field in job.fields]).alias("headers"),
-        )
-        for job in jobs
-    ]
-    missing = F.array_intersect("missing_headers", "headers")
-    return (
-        sheet_headers(grid, ALL_FIELDS)
-        .select("*", F.inline(F.array(*needs)))
-        .where(F.col("kind") == F.col("job_kind"))
-        .select("sheet_date", "job", "sheet", missing.alias("missing_headers"))
-    )
-
-
 def _run_record(
     job_sheets: DataFrame, jobs: Sequence[CurationJob], outputs: Sequence[DataFrame]
 ) -> DataFrame:

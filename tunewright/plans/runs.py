@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 
 PARAMETERS_FILE = "_parameters.json"
@@ -29,6 +30,13 @@ class Run:
                 f"{out.folder.root} belongs to a run with other parameters: {recorded}"
             )
 
+    @classmethod
+    def over(cls, catalog: Catalog, out_dir: str | None, **parameters: object) -> "Run":
+        """A run that reads ``catalog``, and whose folder lies over it as the next job's catalog."""
+        run = cls(Output(catalog.spark, out_dir), input=catalog.folder, **parameters)
+        catalog.output(run.out.folder.root)
+        return run
+
     def step(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:

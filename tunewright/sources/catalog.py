@@ -1,17 +1,29 @@
 """The catalog: twelve tables that jobs take as one argument."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunewright.operators.changes import not_yet_in, shaped_like
 from tunewright.session import configure
-from tunewright.sources.schemas import SCHEMAS
+from tunewright.sources.outputs import Output
+from tunewright.sources.schemas import PRIMARY_KEYS, SCHEMAS
+
+# Where an output folder notes the folders that it lies over.
+BASE = "_base"
 
 
 class Catalog:
     """The tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files.
 
     ``catalog["tracks"]`` opens a table under its declared schema, on first use.
+
+    The output folder of a job that changes tables is a catalog too. It lies over the catalog that
+    the job read: its snapshots take the place of tables there, its appended parts add to them, and
+    all other tables show through. So jobs follow each other without any copying. ``folder`` may
+    also list several folders with commas between them, of which the last lies on top.
     """
 
     def __init__(
@@ -23,8 +35,7 @@ class Catalog:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._tables[name] = reader.parquet(f"{self.folder}/{name}.parquet")
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "Catalog":
@@ -32,3 +43,49 @@ class Catalog:
         if unknown := tables.keys() - SCHEMAS.keys():
             raise KeyError(f"Not catalog tables: {sorted(unknown)}")
         return Catalog(self.spark, self.folder, {**self._tables, **tables})
+
+    def output(self, out_dir: str | None) -> Output:
+        """An output folder that lies over this catalog's folders."""
+        out = Output(self.spark, out_dir)
+        below = [uri for uri in self._layers if uri != out.folder.uri("")]
+        if below != _folders_below(out):
+            out.publish_text(out.next_version(BASE), json.dumps(below))
+        return out
+
+    def append(
+        self, out: Output, table: str, rows: DataFrame, unique: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Add rows to the table's working copy in ``out``, and return that whole copy.
+
+        Only the added rows are written. A row is skipped if the copy already has its values in the
+        columns ``unique``, by default the primary key.
+        """
+        root = self.output(out.folder.root).folder.root
+        stored = Catalog(self.spark, root)[table]
+        fresh = not_yet_in(shaped_like(rows, SCHEMAS[table]), stored, unique or PRIMARY_KEYS[table])
+        out.write(out.next_part(table), fresh)
+        return Catalog(self.spark, root)[table]
+
+    @cached_property
+    def _layers(self) -> dict[str, Output]:
+        """All folders by URI, from the bottom up."""
+        named = [Output(self.spark, folder) for folder in str(self.folder).split(",")]
+        uris = [uri for out in named for uri in (*_folders_below(out), out.folder.uri(""))]
+        return {uri: Output(self.spark, uri) for uri in uris}
+
+    def _paths(self, table: str) -> list[str]:
+        """The topmost whole copy of a table, and the parts appended above it."""
+        parts: list[str] = []
+        for layer in reversed(self._layers.values()):
+            if layer.folder.exists(plain := f"{table}.parquet"):
+                return [layer.folder.path(plain), *parts]
+            if added := layer.parts(table):
+                parts += map(layer.folder.path, added)
+            elif layer.folder.children(table):
+                return [layer.folder.path([table, *layer.versions(table)][-1]), *parts]
+        raise FileNotFoundError(f"{self.folder} has no table {table}")
+
+
+def _folders_below(out: Output) -> list[str]:
+    notes = out.versions(BASE)
+    return json.loads(out.folder.read_text(notes[-1])) if notes else []

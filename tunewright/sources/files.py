@@ -25,6 +25,10 @@ class Folder:
         """Whether the entry is there."""
         return self._files.exists(self._entry(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry fits a glob pattern."""
+        return bool(self._files.globStatus(self._entry(pattern)))
+
     def children(self, name: str) -> list[str]:
         """The sorted names inside an entry; none if it is not there."""
         if not self.exists(name):

@@ -6,16 +6,16 @@ overwritten or deleted. One job at a time may write to an output folder.
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tunewright.operators.changes import not_yet_in, shaped_like
 from tunewright.session import shared_folder
 from tunewright.sources.files import Folder
-from tunewright.sources.schemas import PRIMARY_KEYS, SCHEMAS
+from tunewright.sources.schemas import SCHEMAS
 
 # A partitioned dataset without rows has no files, so its schema is noted beside them.
 SCHEMA_FILE = "_schema.json"
@@ -28,7 +28,7 @@ class Output:
 
     * ``<name>``: a report, which is written once (``write``);
     * ``<name>/v000001``, ...: versions, of which the last is current (``save``, ``latest``);
-    * ``<table>/part000001``, ...: a working copy that grows (``append``, ``working_copy``).
+    * ``<name>/part000001``, ...: additions, all of which count (``next_part``, ``parts``).
 
     Methods that write rows return them as stored, so later steps do not compute them again.
     """
@@ -84,12 +84,24 @@ class Output:
         """The name under which the dataset's next version is to be published."""
         return self._next_child(name, "v")
 
+    def next_part(self, name: str) -> str:
+        """The name under which the dataset's next addition is to be published."""
+        return self._next_child(name, "part")
+
+    def versions(self, name: str) -> list[str]:
+        """The names of the dataset's versions, oldest first."""
+        return self._numbered_children(name, "v")
+
+    def parts(self, name: str) -> list[str]:
+        """The names of the dataset's additions, oldest first."""
+        return self._numbered_children(name, "part")
+
     def latest_version(self, name: str) -> str:
         """The name of the dataset's current version."""
-        versions = self.folder.children(name)
+        versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(self.folder.path(name))
-        return f"{name}/{versions[-1]}"
+        return versions[-1]
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store rows as the next version of a dataset."""
@@ -103,24 +115,9 @@ class Output:
         """The current version of a dataset."""
         return self.read([self.latest_version(name)], SCHEMAS.get(name))
 
-    def append(self, table: str, rows: DataFrame, original: DataFrame) -> DataFrame:
-        """Add rows to the working copy of a catalog table, skipping primary keys that it holds.
-
-        The first call starts the copy from ``original``; later ones write only what they add.
-        Returns the whole working copy.
-        """
-        started = bool(self.folder.children(table))
-        stored = self.working_copy(table) if started else original
-        fresh = not_yet_in(shaped_like(rows, SCHEMAS[table]), stored, PRIMARY_KEYS[table])
-        self.write(self._next_child(table, "part"), fresh if started else stored.unionByName(fresh))
-        return self.working_copy(table)
-
-    def working_copy(self, table: str) -> DataFrame:
-        """A catalog table with everything that was appended to it here."""
-        parts = self.folder.children(table)
-        if not parts:
-            raise FileNotFoundError(self.folder.path(table))
-        return self.read([f"{table}/{part}" for part in parts], SCHEMAS[table])
+    def _numbered_children(self, name: str, prefix: str) -> list[str]:
+        children = self.folder.children(name)
+        return [f"{name}/{child}" for child in children if re.fullmatch(rf"{prefix}\d+", child)]
 
     def _next_child(self, name: str, prefix: str) -> str:
         taken = self.folder.children(name)

@@ -6,6 +6,7 @@ back to the data rows. Any number of sheets, of any size, are read in one pass.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,14 @@ class SheetKind:
         return {**COMMON_HEADERS, **self.headers}.get(field, field)
 
 
+class SheetReader(Protocol):
+    """Whatever reads one ``kind`` of sheet under some ``name``, and needs the headers of ``fields``."""
+
+    name: str
+    kind: SheetKind
+    fields: Sequence[str]
+
+
 # The header texts and note columns of the editors' templates.
 COMMON_HEADERS = {"artist_uuid": "Artist_UUID"}
 ALBUM_PAGE = SheetKind(
@@ -81,6 +90,11 @@ def is_kind(*kinds: SheetKind) -> Column:
     return F.col("kind").isin(*[kind.name for kind in kinds])
 
 
+def chosen_sheets(grid: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """The rows of the named sheets, or of all."""
+    return grid if names is None else grid.where(F.col("sheet").isin(list(names)))
+
+
 def per_kind(values: Mapping[SheetKind, str | int]) -> Column:
     """The value given for a row's kind of sheet; null for other kinds."""
     return F.expr(_per_kind(values))
@@ -139,6 +153,25 @@ def skipped_sheets(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
     return sheet_headers(grid, fields).where(F.size("missing_headers") > 0)
 
 
+def sheets_for(grid: DataFrame, readers: Sequence[SheetReader], label: str) -> DataFrame:
+    """One row per reader, named under ``label``, and sheet of its kind, with ``missing_headers``."""
+    needs = [
+        F.struct(
+            F.lit(reader.name).alias(label),
+            F.lit(reader.kind.name).alias("read_kind"),
+            F.lit([reader.kind.header(field) for field in reader.fields]).alias("headers"),
+        )
+        for reader in readers
+    ]
+    missing = F.array_intersect("missing_headers", "headers")
+    return (
+        sheet_headers(grid, ALL_FIELDS)
+        .select("*", F.inline(F.array(*needs)))
+        .where(F.col("kind") == F.col("read_kind"))
+        .select("sheet_date", label, "sheet", "kind", missing.alias("missing_headers"))
+    )
+
+
 def usable_sheets(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The sheets that have the headers of all ``fields``."""
     has_all = " AND ".join(f"{_position(field)} > 0" for field in fields)

@@ -1,6 +1,6 @@
 """The filters, joins and expressions of the curation jobs."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunewright.curation import images, wiki
 from tunewright.curation.reports import keyed_rows
 from tunewright.functions.sql_text import text_literal
+from tunewright.functions.values import moment
 from tunewright.operators.changes import union_all
 from tunewright.operators.joins import keep_matching
 from tunewright.sources.catalog import Catalog
@@ -52,8 +53,13 @@ def task_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tasks_of_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The crawl tasks queued on one day, by default the queue's latest."""
-    tasks, created_on = Catalog(spark, data_dir)["crawl_tasks"], F.to_date("created_at")
-    return tasks.where(created_on == (day or tasks.agg(F.max(created_on)).scalar()))
+    tasks, created_at = Catalog(spark, data_dir)["crawl_tasks"], F.col("created_at")
+    day = day or tasks.agg(F.to_date(F.max(created_at))).first()[0]
+    if day is None:
+        return tasks.limit(0)
+    # A range between two literals reaches the files, which a function of the column does not.
+    first, last = (moment(datetime.combine(day, edge)) for edge in (time.min, time.max))
+    return tasks.where(created_at.between(first, last))
 
 
 def artist_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +103,5 @@ def edited_wikis(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     effects = wiki.edit_effects(wiki.wiki_edits(catalog["sheet_rows"]))
     items = wiki.wiki_items(catalog, *WIKI_KINDS).join(effects, wiki.ITEM)
-    return items.withColumn("info", wiki.edited_info()).select(
-        *wiki.ITEM, "edits", *wiki.wiki_columns()
-    )
+    edited = items.withColumn("info", wiki.edited_info())
+    return wiki.with_wiki(edited).select(*wiki.ITEM, "edits", *wiki.WIKI_COLUMNS)

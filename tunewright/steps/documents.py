@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunewright.curation.wiki import ITEM, REJECTED, wiki_columns, wiki_items
+from tunewright.curation.wiki import ITEM, REJECTED, WIKI_COLUMNS, wiki_items, with_wiki
 from tunewright.functions.json_docs import Edit, patch
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.worksheets import WIKI_KINDS
@@ -11,7 +11,7 @@ from tunewright.sources.worksheets import WIKI_KINDS
 
 def stored_wikis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wiki URL and summary as they stand."""
-    return wiki_items(Catalog(spark, data_dir), *WIKI_KINDS).select(*ITEM, *wiki_columns())
+    return with_wiki(wiki_items(Catalog(spark, data_dir), *WIKI_KINDS)).select(*ITEM, *WIKI_COLUMNS)
 
 
 def starting_infos(spark: SparkSession, data_dir: str) -> DataFrame:

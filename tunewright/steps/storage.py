@@ -6,11 +6,12 @@ from tunewright.curation.images import requested_tasks
 from tunewright.curation.reports import track_lyrics
 from tunewright.curation.scripts import wiki_statements
 from tunewright.curation.wiki import (
+    WIKI_COLUMNS,
     annotated_sheets,
     info_changes,
-    wiki_columns,
     wiki_edits,
     with_changes,
+    with_wiki,
 )
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
@@ -56,12 +57,12 @@ def queue_with_requests(
     """The crawl queue after the tasks of all page worksheets are appended to it."""
     catalog = Catalog(spark, data_dir)
     tasks = requested_tasks(catalog["sheet_rows"])
-    return Output(spark, out_dir).append("crawl_tasks", tasks, catalog["crawl_tasks"])
+    return catalog.append(Output(spark, out_dir), "crawl_tasks", tasks)
 
 
 def albums_after_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every album, with its wiki data, in a snapshot that has the edits applied by key."""
     catalog = Catalog(spark, data_dir)
     changes = info_changes(catalog, ALBUM_WIKI, wiki_edits(catalog["sheet_rows"]))
-    snapshot = Output(spark, out_dir).save("albums", with_changes(catalog, ALBUM_WIKI, changes))
-    return snapshot.select("uuid", "title", "artist", *wiki_columns())
+    snapshot = catalog.output(out_dir).save("albums", with_changes(catalog, ALBUM_WIKI, changes))
+    return with_wiki(snapshot).select("uuid", "title", "artist", *WIKI_COLUMNS)

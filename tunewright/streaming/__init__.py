@@ -4,4 +4,7 @@ No row is ever dropped as late, so there are no watermarks, and a stream's state
 result. The stored table therefore is the state. That also keeps the queries stateless to Spark,
 which only then splits a micro-batch's hot join keys. Just the small hourly monitor, which joins
 nothing, uses Spark's state store.
+
+Whatever a batch looks into, state or catalog, is stored in buckets by the key of that lookup. A
+batch reads only the buckets of its own keys, so its work does not grow with the stream's history.
 """

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tunewright.curation import images, wiki
 from tunewright.curation.crawl_queue import outcome_counts
 from tunewright.functions.values import stable_id
+from tunewright.operators.changes import union_all
 from tunewright.operators.joins import tiled_join
 from tunewright.rules import CrawlRules
 from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 from tunewright.sources.worksheets import WIKI_KINDS
+from tunewright.streaming.buckets import LookupTable
 from tunewright.streaming.tables import BatchTable, Stream, UpdatedTable, writer_to
 
 ALERT_COLUMNS = ["sheet", "task_id", "artist_uuid", "artist_name", "old_image_url", "failed_at"]
@@ -27,22 +29,24 @@ def wiki_edit_stream(sheets: DataFrame, catalog: Catalog, out: Output) -> Stream
     The table also holds the joint effect of each item's edits so far. A late sheet is merged into
     that, so the outcome is always that of sheet order and never of arrival order.
     """
+    all_items = wiki.wiki_items(catalog, *WIKI_KINDS).drop("artist")
+    items = LookupTable(out, "wiki_items", all_items, wiki.ITEM)
 
-    def edited_items(effects: DataFrame) -> DataFrame:
-        items = effects.join(wiki.wiki_items(catalog, *WIKI_KINDS), wiki.ITEM)
-        return items.withColumn("info", wiki.edited_info()).select(
-            *effects.columns, "info", *wiki.wiki_columns()
-        )
+    def edited_items(effects: DataFrame, originals: DataFrame) -> DataFrame:
+        edited = effects.join(originals, wiki.ITEM).withColumn("info", wiki.edited_info())
+        return wiki.with_wiki(edited)
 
     def effects_of(grid: DataFrame) -> DataFrame:
         return wiki.edit_effects(wiki.wiki_edits(grid))
 
-    table = UpdatedTable(out, "edited_items", edited_items(effects_of(sheets)).schema, wiki.ITEM)
+    schema = edited_items(effects_of(sheets), all_items).schema
+    table = UpdatedTable(out, "edited_items", schema, wiki.ITEM, divided_by=wiki.ITEM)
 
     def apply_sheets(grid: DataFrame, batch_id: int) -> None:
         new = materialize(effects_of(grid))
-        old = table.read(before=batch_id).select(*new.columns).join(new, wiki.ITEM, "left_semi")
-        table.commit(edited_items(wiki.combine_effects(new.unionByName(old))), batch_id)
+        old = table.read(batch_id, new.select(*wiki.ITEM)).select(*new.columns)
+        effects = wiki.combine_effects(new.unionByName(old))
+        table.commit(edited_items(effects, items.matching(new)), batch_id)
 
     return Stream(table, [writer_to(table, sheets, apply_sheets)], edit_summary)
 
@@ -66,21 +70,19 @@ def image_request_stream(
     """Append a task to ``image_tasks`` for each artist and image that was never queued before."""
     pair = ["object_id", "image_url"]
     fetches = images.image_fetches(catalog["crawl_tasks"], rules)
-    queued = out.save("queued_images", fetches.select(*pair).distinct())
+    queued = LookupTable(out, "queued_images", fetches.select(*pair).distinct(), pair)
 
     def tasks_for(grid: DataFrame) -> DataFrame:
         requests = images.image_requests(grid).select("artist_uuid", "image_url").distinct()
         task_id = stable_id("image-pair", F.col("artist_uuid"), F.col("image_url"))
-        return (
-            requests.withColumns({"id": task_id, **images.task_columns(rules)})
-            .join(queued, pair, "left_anti")
-            .select(*pair, "id", "action_id", "task_detail", "priority")
-        )
+        tasks = requests.withColumns({"id": task_id, **images.task_columns(rules)})
+        return tasks.select(*pair, "id", "action_id", "task_detail", "priority")
 
-    table = BatchTable(out, "image_tasks", tasks_for(sheets).schema)
+    table = BatchTable(out, "image_tasks", tasks_for(sheets).schema, divided_by=pair)
 
     def queue_tasks(grid: DataFrame, batch_id: int) -> None:
-        table.commit_unseen(tasks_for(grid), batch_id, ["id"])
+        tasks = materialize(tasks_for(grid))
+        table.commit_unseen(tasks.join(queued.matching(tasks), pair, "left_anti"), batch_id, pair)
 
     return Stream(table, [writer_to(table, sheets, queue_tasks)])
 
@@ -94,33 +96,45 @@ def failed_image_stream(
 ) -> Stream:
     """Append to ``image_alerts`` once a sheet and a failed task of its artist have both come.
 
-    Either may be first, by any length of time. Each batch joins its new sheets to all failures so
-    far, and its new failures to the earlier sheets, so every pair meets exactly once.
+    Either may be first, by any length of time. Each batch joins its new sheets to their artists'
+    failures so far, and its new failures to the earlier sheets, so every pair meets exactly once.
+    Both are stored by day, and a batch reads only its own days.
     """
+    artists = LookupTable(out, "artists", catalog["artists"], ["uuid"])
+
+    def failures_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+        own = catalog.replace(crawl_tasks=rows, artists=known)
+        return images.failed_fetches(own, rules).distinct()
+
+    key, day = images.ARTIST_DAY, ["sheet_date"]
+    request_rows = images.requested_artists(sheets)
+    failure_rows = failures_in(tasks, catalog["artists"])
+    alert_rows = request_rows.join(failure_rows, key).select(*ALERT_COLUMNS)
+    requests = BatchTable(out, "requested_artists", request_rows.schema, divided_by=day)
+    failures = BatchTable(out, "failed_fetches", failure_rows.schema, divided_by=day)
+    alerts = BatchTable(out, "image_alerts", alert_rows.schema)
 
-    def failures_in(rows: DataFrame) -> DataFrame:
-        return images.failed_fetches(catalog.replace(crawl_tasks=rows), rules).distinct()
+    def store_requests(arrived: DataFrame, batch_id: int) -> DataFrame:
+        rows = images.requested_artists(arrived.select(*sheets.columns))
+        return requests.commit_unseen(rows, batch_id, ["sheet", *key])
 
-    request_rows, failure_rows = images.requested_artists(sheets), failures_in(tasks)
-    alert_rows = request_rows.join(failure_rows, images.ARTIST_DAY).select(*ALERT_COLUMNS)
-    requests = BatchTable(out, "requested_artists", request_rows.schema)
-    failures = BatchTable(out, "failed_fetches", failure_rows.schema)
-    alerts = BatchTable(out, "image_alerts", alert_rows.schema)
+    def store_failures(arrived: DataFrame, batch_id: int) -> DataFrame:
+        known = artists.matching(arrived.select(F.col("object_id").alias("uuid")))
+        rows = failures_in(arrived.select(*tasks.columns), known)
+        return failures.commit_unseen(rows, batch_id, ["task_id", *day])
 
     def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
-        new_requests, new_failures = side_by_side(
+        asked, failed = side_by_side(
             out.spark,
-            lambda: requests.commit_unseen(
-                images.requested_artists(arrived.select(*sheets.columns)),
-                batch_id,
-                ["sheet", "artist_uuid"],
-            ),
-            lambda: failures.commit_unseen(
-                failures_in(arrived.select(*tasks.columns)), batch_id, ["task_id"]
-            ),
+            lambda: store_requests(arrived, batch_id),
+            lambda: store_failures(arrived, batch_id),
         )
-        met = tiled_join(new_requests, failures.read(before=batch_id + 1), images.ARTIST_DAY).union(
-            tiled_join(requests.read(before=batch_id), new_failures, images.ARTIST_DAY)
+        met = union_all(
+            side_by_side(
+                out.spark,
+                lambda: tiled_join(asked, failures.read(batch_id + 1, asked.select(*key)), key),
+                lambda: tiled_join(requests.read(batch_id, failed.select(*key)), failed, key),
+            )
         )
         alerts.commit(met.select(*ALERT_COLUMNS), batch_id)
 

@@ -1,24 +1,46 @@
 """Keeping the new playlist model in step while the old one is still in use.
 
-Only the arriving table is a stream. The choice of sources is worked out once, when a stream is set
-up, and stored for all its batches.
+Only the arriving table is a stream. The choice of sources, and all else that batches look up, is
+worked out once when a stream is set up, and stored in buckets.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunewright.migration.entries import only_playlists, pending_entries
+from tunewright.migration.entries import ITEM, is_after_cutoff, linked_items, live_playlists
 from tunewright.migration.links import as_links, first_entries, kept_entries, routed_videos
 from tunewright.migration.new_sources import needs_source, sources_for
 from tunewright.migration.sources import candidates, combine_winners, counted_tracks, winners
-from tunewright.operators.joins import keep_matching
+from tunewright.operators.joins import drop_matching, lookup
 from tunewright.rules import MigrationRules
+from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
+from tunewright.streaming.buckets import LookupTable
 from tunewright.streaming.tables import BatchTable, Stream, writer_to
 
 
+class _EntryLookups:
+    """What it takes to tell which entries of a batch are pending, for some routed ``videos``."""
+
+    def __init__(self, catalog: Catalog, videos: DataFrame, out: Output, rules: MigrationRules):
+        self._rules = rules
+        self._videos = LookupTable(out, "routed_videos", videos, ["video_id"])
+        self._playlists = LookupTable(out, "playlists", live_playlists(catalog), ["collection_id"])
+        self._linked = LookupTable(out, "linked_items", linked_items(catalog), ITEM)
+
+    def pending(self, arrived: DataFrame) -> DataFrame:
+        recent = arrived.where(is_after_cutoff(self._rules))
+        playlists, videos = side_by_side(
+            arrived.sparkSession,
+            lambda: self._playlists.matching(recent),
+            lambda: self._videos.matching(recent),
+        )
+        eligible = materialize(lookup(recent.join(playlists, "collection_id"), videos, ["video_id"]))
+        return drop_matching(eligible, self._linked.matching(eligible))
+
+
 def playlist_link_stream(
     entries: DataFrame, catalog: Catalog, out: Output, rules: MigrationRules = MigrationRules()
 ) -> Stream:
@@ -26,12 +48,13 @@ def playlist_link_stream(
 
     A better entry for a playlist and URL replaces the link, whenever it arrives.
     """
-    videos = out.save("routed_videos", routed_videos(catalog, rules))
+    videos = routed_videos(catalog, rules)
+    lookups = _EntryLookups(catalog, videos, out, rules)
     schema = kept_entries(catalog.replace(collection_video=entries), videos, rules).schema
     table = BatchTable(out, "playlist_links", schema, first_entries)
 
     def link_entries(arrived: DataFrame, batch_id: int) -> None:
-        table.commit(kept_entries(_with_entries(catalog, arrived), videos, rules), batch_id)
+        table.commit(first_entries(lookups.pending(arrived)), batch_id)
 
     def links(kept: DataFrame) -> DataFrame:
         return as_links(kept).drop("invalid_ext")
@@ -43,14 +66,14 @@ def new_source_stream(
     entries: DataFrame, catalog: Catalog, out: Output, rules: MigrationRules = MigrationRules()
 ) -> Stream:
     """Append a source to ``new_sources`` when the first pending entry that needs it arrives."""
-    videos = out.save("sourceless_videos", routed_videos(catalog, rules).where(needs_source()))
-    table = BatchTable(out, "new_sources", SCHEMAS["datasources"])
+    key, videos = ["old_video_id"], materialize(routed_videos(catalog, rules).where(needs_source()))
+    lookups = _EntryLookups(catalog, videos, out, rules)
+    possible = LookupTable(out, "possible_sources", sources_for(catalog, videos, rules), key)
+    table = BatchTable(out, "new_sources", SCHEMAS["datasources"], divided_by=key)
 
     def create_sources(arrived: DataFrame, batch_id: int) -> None:
-        served = table.read(before=batch_id).select(F.col("old_video_id").alias("video_id"))
-        waiting = videos.join(served, "video_id", "left_anti")
-        pending = pending_entries(_with_entries(catalog, arrived), rules, waiting)
-        table.commit(sources_for(catalog, pending.select("video_id").distinct(), rules), batch_id)
+        wanted = lookups.pending(arrived).select(F.col("video_id").alias("old_video_id"))
+        table.commit_unseen(possible.matching(wanted), batch_id, key)
 
     return Stream(table, [writer_to(table, entries, create_sources)])
 
@@ -59,21 +82,16 @@ def best_source_stream(
     sources: DataFrame, catalog: Catalog, out: Output, rules: MigrationRules = MigrationRules()
 ) -> Stream:
     """Keep each URL's winner, and its number of candidates, current in ``best_sources``."""
-    tracks = out.save("counted_tracks", counted_tracks(catalog))
+    all_tracks = counted_tracks(catalog)
+    tracks = LookupTable(out, "counted_tracks", all_tracks, ["track_id"])
 
-    def winners_among(rows: DataFrame) -> DataFrame:
-        return winners(candidates(catalog.replace(datasources=rows), rules, tracks))
+    def winners_among(rows: DataFrame, their_tracks: DataFrame) -> DataFrame:
+        return winners(candidates(catalog.replace(datasources=rows), rules, their_tracks))
 
-    table = BatchTable(out, "best_sources", winners_among(sources).schema, combine_winners)
+    schema = winners_among(sources, all_tracks).schema
+    table = BatchTable(out, "best_sources", schema, combine_winners)
 
     def rank_sources(arrived: DataFrame, batch_id: int) -> None:
-        table.commit(winners_among(arrived), batch_id)
+        table.commit(winners_among(arrived, tracks.matching(arrived)), batch_id)
 
     return Stream(table, [writer_to(table, sources, rank_sources)])
-
-
-def _with_entries(catalog: Catalog, arrived: DataFrame) -> Catalog:
-    """The catalog with one batch's entries, and only the playlists that they are in."""
-    ids = arrived.select(F.col("collection_id").alias("id"))
-    touched = only_playlists(catalog, keep_matching(catalog["collections"], ids))
-    return touched.replace(collection_video=arrived)

@@ -10,11 +10,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunewright.operators.joins import keep_matching, lookup
+from tunewright.operators.joins import lookup
+from tunewright.session import materialize
 from tunewright.sources.outputs import Output
 from tunewright.streaming.tables import BatchTable, Stream, UpdatedTable, writer_to
 
 SLOT = ["collection_id", "slot"]
+SESSION = ["collection_id", "session_start"]
+PLAYLIST = ["collection_id"]
 
 
 def slot_activity(entries: DataFrame, gap: timedelta) -> DataFrame:
@@ -44,7 +47,7 @@ def sessions_of(activity: DataFrame, gap: timedelta) -> DataFrame:
     )
     return (
         lookup(activity, slots, SLOT)
-        .groupBy("collection_id", "session_start")
+        .groupBy(*SESSION)
         .agg(
             F.max("last_at").alias("session_end"),
             F.sum("entries").alias("entries"),
@@ -58,17 +61,37 @@ def edit_session_stream(
 ) -> Stream:
     """Keep every playlist's sessions current in ``edit_sessions``.
 
-    A late entry may extend a session or join two, so a batch replaces all sessions of the playlists
-    that it touches. None that was superseded is left in the table.
+    A late entry may extend a session or join two. So a batch rebuilds, for each playlist, the
+    sessions within reach of the time that its entries span. One that is swallowed by another is
+    replaced by a row without entries, which readers do not see.
     """
     activity_rows = slot_activity(entries, gap)
-    activity = BatchTable(out, "edit_activity", activity_rows.schema)
+    activity = BatchTable(out, "edit_activity", activity_rows.schema, divided_by=PLAYLIST)
     schema = sessions_of(activity_rows, gap).schema
-    sessions = UpdatedTable(out, "edit_sessions", schema, ["collection_id"])
+    sessions = UpdatedTable(out, "edit_sessions", schema, SESSION, divided_by=PLAYLIST)
 
     def update_sessions(arrived: DataFrame, batch_id: int) -> None:
         new = activity.commit(slot_activity(arrived, gap), batch_id)
-        touched = keep_matching(activity.read(before=batch_id + 1), new.select("collection_id"))
-        sessions.commit(sessions_of(touched, gap), batch_id)
+        spans, playlists = new.select(*PLAYLIST, "first_at", "last_at"), new.select(*PLAYLIST)
+        old = _standing(sessions.read(batch_id, playlists))
+        old = materialize(_near(old, "session_start", "session_end", spans, gap))
+        spans = spans.union(old.select(*SESSION, "session_end"))
+        involved = _near(activity.read(batch_id + 1, playlists), "first_at", "last_at", spans)
+        sessions.commit(sessions_of(involved, gap).join(old[SESSION], SESSION, "full"), batch_id)
 
-    return Stream(sessions, [writer_to(sessions, entries, update_sessions)])
+    return Stream(sessions, [writer_to(sessions, entries, update_sessions)], _standing)
+
+
+def _standing(sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.col("entries").isNotNull())
+
+
+def _near(
+    rows: DataFrame, start: str, end: str, spans: DataFrame, reach: timedelta = timedelta()
+) -> DataFrame:
+    """The rows that come within ``reach`` of the time from their playlist's first span to its last."""
+    extents = spans.groupBy(*PLAYLIST).agg(
+        (F.min("first_at") - reach).alias("earliest"), (F.max("last_at") + reach).alias("latest")
+    )
+    overlaps = (F.col(end) >= F.col("earliest")) & (F.col(start) <= F.col("latest"))
+    return lookup(rows, extents, PLAYLIST).where(overlaps).select(*rows.columns)

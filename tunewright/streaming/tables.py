@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tunewright.operators.changes import not_yet_in, shaped_like
-from tunewright.session import configure
+from tunewright.operators.changes import no_rows, not_yet_in
+from tunewright.session import configure, materialize
 from tunewright.sources.outputs import Output
 from tunewright.sources.schemas import SCHEMAS
+from tunewright.streaming.buckets import Buckets
 
 WHOLE = "_whole"
 REWRITE_EVERY = 100
@@ -35,6 +36,8 @@ class BatchTable:
     The table's content is what ``merge`` makes of all batches' rows; by default they are appended.
     Every ``rewrite_every`` batches that content is written whole, and older folders are then no
     longer read. So merging in stages must give the same as merging at once.
+
+    A table that later batches look into is ``divided_by`` the columns by which they do.
     """
 
     def __init__(
@@ -44,13 +47,18 @@ class BatchTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         rewrite_every: int = REWRITE_EVERY,
+        divided_by: Sequence[str] = (),
     ):
         self.out, self.name, self.schema = out, name, schema
         self.merge, self.rewrite_every = merge, rewrite_every
+        self._store = Buckets(out, divided_by) if divided_by else out
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a batch.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
-        return self._merged(before)
+        With ``keys``, a divided table gives only the matching rows, and reads only their buckets.
+        """
+        return self._merged(before, keys)
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
@@ -58,28 +66,31 @@ class BatchTable:
         if self.out.folder.exists(folder):
             # Spark's state store only advances when the batch is computed.
             rows.write.format("noop").mode("append").save()
-            stored = self.out.read([folder], rows.schema)
+            stored = self._store.read([folder], rows.schema)
         else:
-            stored = self.out.write(folder, rows)
+            stored = self._store.write(folder, rows)
         if (batch_id + 1) % self.rewrite_every == 0 and not self.out.folder.exists(folder + WHOLE):
-            self.out.write(folder + WHOLE, self._merged(before=batch_id + 1))
+            self._store.write(folder + WHOLE, self._merged(before=batch_id + 1))
         return stored
 
     def commit_unseen(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-        """Like ``commit``, without the rows whose ``key`` an earlier batch stored."""
-        return self.commit(not_yet_in(rows, self.read(before=batch_id), key), batch_id)
+        """Like ``commit`` on a divided table, without rows whose ``key`` an earlier batch stored."""
+        rows = materialize(rows)
+        return self.commit(not_yet_in(rows, self.read(batch_id, rows.select(*key)), key), batch_id)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.name}/batch{batch_id:010d}"
 
-    def _merged(self, before: int | None) -> DataFrame:
+    def _merged(self, before: int | None, keys: DataFrame | None = None) -> DataFrame:
         folders = [f"{self.name}/{child}" for child in self.out.folder.children(self.name)]
         if before is not None:
             folders = [folder for folder in folders if folder < self._folder(before)]
         if not folders:
-            return shaped_like(self.out.spark.range(0).select(), self.schema).limit(0)
+            return no_rows(self.out.spark, self.schema)
         start = max((at for at, name in enumerate(folders) if name.endswith(WHOLE)), default=0)
-        return self.merge(self.out.read(folders[start:], self.schema))
+        if keys is None:
+            return self.merge(self._store.read(folders[start:], self.schema))
+        return self.merge(self._store.read(folders[start:], self.schema, keys))
 
 
 class UpdatedTable(BatchTable):
@@ -92,13 +103,14 @@ class UpdatedTable(BatchTable):
         schema: StructType,
         key: Sequence[str],
         rewrite_every: int = REWRITE_EVERY,
+        divided_by: Sequence[str] = (),
     ):
         stamped = StructType([*schema, StructField("_batch", LongType())])
-        super().__init__(out, name, stamped, self._newest, rewrite_every)
+        super().__init__(out, name, stamped, self._newest, rewrite_every, divided_by)
         self.key = key
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return super().read(before).drop("_batch")
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        return super().read(before, keys).drop("_batch")
 
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
