@@ -37,11 +37,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, recount ``n_chars``, and drop what that empties."""
-    others = [name for name in docs.columns if name != "text"]
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    """Cut passages that an earlier document has, recount ``n_chars``, and drop emptied texts."""
+    others = F.struct("*").dropFields("text").alias("others")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others))
     changed = F.col("removed_words") > 0
-    columns = {name: F.col("others")[name] for name in others} | {"text": F.col("text")}
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"])
     remaining = cut.where(~changed | (F.col("text") != ""))
@@ -68,8 +68,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents and return the packed pieces.
 
-    Each stage is written as Parquet to ``<out_dir>/<stage>`` and read again by the next. Run with the
-    same ``out_dir`` again, the pipeline resumes after the last stage that was finished.
+    Each stage is written as Parquet to ``<out_dir>/<stage>`` and read again by the next. Run with
+    the same ``out_dir`` again, the pipeline resumes after the last stage that was finished.
     """
     steps = Run(Output(spark, out_dir), job="corpus", input=sf_dir)
     docs = read_documents(spark, sf_dir)
