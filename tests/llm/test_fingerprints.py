@@ -39,7 +39,8 @@ def plain_containment(part, whole):
 def test_boundaries_are_those_of_the_rolling_hash(sizes):
     texts = [(text or "").encode() for _, text in ODD_ROWS] + [random.Random(1).randbytes(9000)]
     for data in texts:
-        assert [data[a:b] for a, b in pairwise(chunk_edges(data, sizes))] == plain_chunks(data, sizes)
+        chunks = [data[start:end] for start, end in pairwise(chunk_edges(data, sizes))]
+        assert chunks == plain_chunks(data, sizes)
 
 
 def test_containment_survives_shifts_and_weighs_by_length(spark):

@@ -38,7 +38,7 @@ def test_the_first_chain_has_the_best_score(seed):
 
     best = []
     for anchor in anchors:
-        before = [(a, score) for a, score in zip(anchors, best) if a.source_place < anchor.source_place]
+        before = [pair for pair in zip(anchors, best) if pair[0].source_place < anchor.source_place]
         best.append(max([8, *(score + step(earlier, anchor) for earlier, score in before)]))
 
     chains = collinear_chains(anchors, 8, 0.1)

@@ -16,7 +16,7 @@ from tunewright.llm.queries import WORD_BPE, tokenizer_file
 def write_corpus(spark, folder: Path, rows, toxic=(), junk=()) -> str:
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
     ids = labels(spark, [(doc_id, None) for doc_id, _ in rows])
-    marks = {"quality": ~F.col("doc_id").isin(list(junk)), "toxic": F.col("doc_id").isin(list(toxic))}
+    marks = {"quality": ~ids.doc_id.isin(list(junk)), "toxic": ids.doc_id.isin(list(toxic))}
     marked = ids.withColumns({name: mark.cast("int") for name, mark in marks.items()})
     marked.drop("label").write.parquet(str(folder / "labels.parquet"))
     return str(folder)

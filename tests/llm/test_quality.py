@@ -26,7 +26,8 @@ def plain_counts(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
     seen = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({start + at for start in starts for at in range(3)})
     symbols = sum(letter in "#*$%&|<>" for letter in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     chars, duplicates = sum(map(len, words)), len(lines) - len(set(lines))

@@ -44,7 +44,7 @@ def all_segmentations(processor, text, alpha):
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
-def test_the_sample_corpus_decodes_from_distinct_samples(spark, small_sample, sample_rows, processor):
+def test_the_sample_corpus(spark, small_sample, sample_rows, processor):
     drawn = defaultdict(set)
     for row in sampled_segmentations(spark, small_sample).collect():
         assert row.round_trips and row.n_tokens == len(ids_of(row))
@@ -59,7 +59,8 @@ def test_asking_for_more_than_exist_gives_every_segmentation_once(spark, model_f
     texts = ["there", "a  in", "é東"]
     rows = sample_segmentations(documents(spark, list(enumerate(texts))), model_file, 60).collect()
     for doc_id, text in enumerate(texts):
-        own, wanted = [r for r in rows if r.doc_id == doc_id], all_segmentations(processor, text, 0.5)
+        own = [row for row in rows if row.doc_id == doc_id]
+        wanted = all_segmentations(processor, text, 0.5)
         assert sorted(row.sample for row in own) == list(range(len(wanted)))
         assert {ids_of(r): math.exp(r.log_prob) for r in own} == pytest.approx(wanted, rel=1e-5)
         assert {row.log_inclusion for row in own} == {0}
@@ -74,7 +75,7 @@ def test_draws_follow_sampling_without_replacement(spark, model_file, processor)
         drawn[row.sample, ids_of(row)] += 1 / count
         estimates[ids_of(row)] += math.exp(row.log_prob - row.log_inclusion) / count
     for ids, chance in chances.items():
-        second = sum(first * chance / (1 - first) for other, first in chances.items() if other != ids)
+        second = sum(p * chance / (1 - p) for other, p in chances.items() if other != ids)
         assert drawn[0, ids] == pytest.approx(chance, abs=0.012)
         assert drawn[1, ids] == pytest.approx(second, abs=0.012)
         assert estimates[ids] == pytest.approx(chance, abs=0.012)
@@ -86,7 +87,8 @@ def test_odd_rows_depend_only_on_their_key_and_decode_again(odd_docs, model_file
     assert bag(sample_segmentations(odd_docs.repartition(5), model_file, samples=2)) == drawn
     assert bag(sample_segmentations(odd_docs, model_file, samples=2, seed=1)) != drawn
     decoded = decode_segmentations(samples, model_file).select("doc_id", "text")
-    assert bag(decoded) == bag((i, text or "") for i, text in ODD_ROWS for _ in range(1 + bool(text)))
+    wanted = [(doc_id, text or "") for doc_id, text in ODD_ROWS for _ in range(2 if text else 1)]
+    assert bag(decoded) == bag(wanted)
 
 
 def test_no_documents_only_empty_ones_and_null_ids(spark, no_docs, model_file):

@@ -25,7 +25,8 @@ def plain_counts(tokenizer, doc_id, text, lengths, rule):
         winner = {"majority": max(touched, key=overlaps.get), "first": touched[0]}
         for at in touched:
             share = overlaps[at] / (end - start)
-            counts[at][0] += share if rule == "proportional" else at == winner.get(rule, touched[-1])
+            wins = at == winner.get(rule, touched[-1])
+            counts[at][0] += share if rule == "proportional" else wins
             counts[at][1 if len(touched) == 1 else 2] += 1
     return [(doc_id, at, *sections[at], *counts[at], len(spans)) for at in range(len(sections))]
 
@@ -44,7 +45,8 @@ def test_the_sentences_of_the_sample_corpus(spark, small_sample, sample_rows):
 def test_odd_rows_with_sections_that_cut_through_words(odd_docs, rule, name):
     lengths = [1, 1, 0, None, 2, -4, 5, 100, 31]
     sections = F.array(*[F.struct(F.lit("part"), F.lit(n).cast("int")) for n in lengths])
-    tokenizer, usable = Tokenizer.from_file(str(tokenizer_file(name))), [1, 1, 0, 0, 2, 0, 5, 100, 31]
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    usable = [max(length or 0, 0) for length in lengths]
     wanted = [plain_counts(tokenizer, i, text or "", usable, rule) for i, text in ODD_ROWS]
     counts = count_section_tokens(odd_docs, sections, tokenizer_file(name), rule)
     assert bag(counts.drop("name")) == bag(sum(wanted, []))
@@ -60,5 +62,6 @@ def test_fields_share_a_token_that_separate_encoding_would_split(spark):
 
 def test_no_sections_and_no_documents(odd_docs, no_docs):
     counts = count_section_tokens(odd_docs, F.lit(None), tokenizer_file(BYTE_BPE)).collect()
-    assert [(row.name, row.tokens - row.doc_tokens) for row in counts] == [(None, 0)] * len(ODD_ROWS)
+    assert len(counts) == len(ODD_ROWS)
+    assert all(row.name is None and row.tokens == row.doc_tokens for row in counts)
     assert count_section_tokens(no_docs, F.lit(None), tokenizer_file(BYTE_BPE)).isEmpty()

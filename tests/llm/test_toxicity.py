@@ -46,7 +46,8 @@ def test_the_automaton_finds_the_nearest_term():
     def nearest(candidate):
         for number, term in enumerate(terms):
             is_stem = term.endswith("-")
-            edits = edit_distance(term.strip("-"), candidate[: len(term) - 1] if is_stem else candidate)
+            compared = candidate[: len(term) - 1] if is_stem else candidate
+            edits = edit_distance(term.strip("-"), compared)
             if edits <= allowed_edits(term):
                 yield edits, number
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 # An alignment ends where this many edits in a row fail to bring the texts back into agreement.
@@ -85,12 +86,12 @@ def aligned_blocks(
     What the text inserts between two blocks is not part of either.
     """
     blocks: dict[Block, None] = {}
-    settled = 0
+    extend, settled = partial(_extension, words, source, identity=identity), 0
     for place, source_place in chain:
         if place < settled:
             continue
-        back, source_back, edits = _extension(words, source, place - 1, source_place - 1, -1, identity)
-        on, source_on, more = _extension(words, source, place, source_place, 1, identity)
+        back, source_back, edits = extend(place - 1, source_place - 1, step=-1)
+        on, source_on, more = extend(place, source_place, step=1)
         if back + on:
             source_range = (source_place - source_back, source_place + source_on)
             blocks[Block(place - back, place + on, *source_range, edits + more)] = None

@@ -1,9 +1,9 @@
 """Document fingerprints from content-defined chunks, and how much of one text another contains.
 
 Chunks end where a rolling gear hash of the last 16 bytes is small, so an edit moves only the
-boundaries next to it. As in FastCDC (Xia and others, 2016) their sizes are normalised: a boundary is
-harder to meet before the normal size, and easier after it. A fingerprint is the set of the chunks'
-digests, each of which carries its chunk's length as a weight.
+boundaries next to it. As in FastCDC (Xia and others, 2016) their sizes are normalised: a boundary
+is harder to meet before the normal size, and easier after it. A fingerprint is the set of the
+chunks' digests, each of which carries its chunk's length as a weight.
 """
 
 from collections.abc import Mapping

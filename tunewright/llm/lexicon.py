@@ -105,7 +105,8 @@ class Lexicon:
 
         def nearness(at: int, cues: frozenset[str]) -> float:
             window = range(max(at - CONTEXT_WORDS, 0), min(at + CONTEXT_WORDS + 1, len(tokens)))
-            gaps = [abs(cue - at) - 1 for cue in window if cue != at and tokens[cue][0].lower() in cues]
+            others = (place for place in window if place != at)
+            gaps = [abs(place - at) - 1 for place in others if tokens[place][0].lower() in cues]
             return 1 - min(gaps, default=CONTEXT_WORDS) / CONTEXT_WORDS
 
         return [
@@ -153,7 +154,8 @@ class Lexicon:
             node, edits = steps.pop()
             if edits < reach.get(node, node.budget + 1):
                 reach[node] = edits
-                steps += [(child, edits + (not child.open_ended)) for child in node.children.values()]
+                for child in node.children.values():
+                    steps.append((child, edits + (not child.open_ended)))
         accepted = [
             (node.term, edits)
             for node, edits in reach.items()

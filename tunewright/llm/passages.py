@@ -66,9 +66,10 @@ class PassageRules:
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """The rows with ``repeated_passages`` cut from their ``text``; the earliest holder keeps each.
 
-    ``removed_words`` counts what went, and ``removed`` lists each cut's ``start`` and ``end`` in code
-    points of the old text, with the ``source_id`` of an earlier holder. Columns of those two names
-    are replaced, and all others kept. A text without a cut, a null one too, comes back untouched.
+    ``removed_words`` counts what went, and ``removed`` lists each cut's ``start`` and ``end`` in
+    code points of the old text, with the ``source_id`` of an earlier holder. Columns of those two
+    names are replaced, and all others kept. A text without a cut, a null one too, comes back
+    untouched.
 
     Documents are ordered by id, nulls first, and a hash of the text breaks ties. Rows equal in id
     and text are one document, and all get its result. Repeats within a document are left alone.
@@ -140,7 +141,9 @@ def _chains(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFram
         return scratch.store(chained.drop("anchors").where("size(chains) + size(matched) > 0"))
 
 
-def _aligned(texts: DataFrame, chains: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+def _aligned(
+    texts: DataFrame, chains: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
     """Per document, its aligned ``blocks``, and seeds for the matched passages that they leave."""
     wanted = chains.select("doc").union(chains.select(F.explode("chains.source")))
     involved = keep_matching(texts, wanted).dropDuplicates(["doc"])
@@ -207,7 +210,7 @@ def _vouched(places: list[int], rules: PassageRules) -> range:
 
 
 def _matched_stretches(places: list[int], rules: PassageRules) -> Iterator[list[int]]:
-    """Series of matched seeds so dense and long that they may lie in an exactly repeated passage."""
+    """Series of matched seeds dense and long enough to lie in an exactly repeated passage."""
     gaps = [at for at in range(1, len(places)) if places[at] - places[at - 1] > rules.window]
     for start, end in zip([0, *gaps], [*gaps, len(places)]):
         if len(_vouched(places[start:end], rules)) >= rules.min_words:

@@ -23,7 +23,7 @@ class Pieces:
     def __init__(self, model: bytes):
         self._model = processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
         ordinary = [at for at in ids if not any(is_kind(at) for is_kind in special)]
         spellings = [self._spelling(at) for at in ids]
         self._spellings = pa.array(spellings, pa.large_binary())

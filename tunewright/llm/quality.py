@@ -149,7 +149,9 @@ class QualityScreen:
         )
 
 
-def _examples(counts: DataFrame, labels: DataFrame, min_holdout: int, scratch: Scratch) -> DataFrame:
+def _examples(
+    counts: DataFrame, labels: DataFrame, min_holdout: int, scratch: Scratch
+) -> DataFrame:
     """The distinct labelled texts that pass the base rules, with small strata pooled.
 
     One good label makes a text good.
@@ -175,7 +177,8 @@ def _propose(examples: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
     """
     proposal: dict[str, int] = {}
     gain = F.when(F.col("good"), -FALSE_REJECTION_COST).otherwise(1).alias("gain")
-    from_the_top = F.sum("gain").over(Window.partitionBy("stratum", "rule").orderBy(F.desc("level")))
+    downwards = Window.partitionBy("stratum", "rule").orderBy(F.desc("level"))
+    from_the_top = F.sum("gain").over(downwards)
     added = F.greatest(from_the_top, F.lit(0)) - F.greatest(from_the_top - F.col("gain"), F.lit(0))
     while unused := [rule.name for rule in rules if rule.name not in proposal]:
         histogram = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunewright.llm.corpus import in_fold, read_documents, read_labels
+from tunewright.llm.fingerprints import with_fingerprints
 from tunewright.llm.packing import pack_documents
 from tunewright.llm.passages import remove_repeated_passages
 from tunewright.llm.ppm import PpmModel, count_contexts
@@ -102,6 +103,12 @@ def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def chunk_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of chunk digests, from which ``containment`` is measured."""
+    prints = with_fingerprints(read_documents(spark, data_dir), {"fingerprint": "text"})
+    return prints.select("doc_id", "fingerprint")
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The model that the corpus folder's labels outside the holdout give for these documents."""
     labels = read_labels(docs.sparkSession, data_dir, "toxic")

@@ -4,9 +4,9 @@ A pivot table holds each fingerprint's Hamming distances to a fixed set of refer
 By the triangle inequality, two fingerprints are at least as far apart as their largest difference
 in any coordinate. Pairs are discarded by that bound, and the survivors are verified.
 
-One table over a whole corpus would still take quadratic time, so the distinct fingerprints are first
-dealt into cells of bounded size. If the bits that vary in a cell are divided into ``radius + 1``
-parts, a close pair agrees on one part and meets again in that part's cell. No link is lost.
+One table over a whole corpus would still take quadratic time, so the distinct fingerprints are
+first dealt into cells of bounded size. If the bits that vary in a cell are divided into ``radius +
+1`` parts, a close pair agrees on one part and meets again in that part's cell. No link is lost.
 """
 
 from functools import partial, reduce

@@ -1,9 +1,9 @@
 """Toxicity from a learned lexicon that tolerates misspellings and tells quotation from abuse.
 
 The chance that a hit is abuse is the product of two factors: one for its term and number of edits,
-and one for its context. A text's score is the chance that any of its hits is, sharpened if the labels
-show that hits count for more together than alone. All weights start from prior values, which stand
-wherever the labels say nothing.
+and one for its context. A text's score is the chance that any of its hits is, sharpened if the
+labels show that hits count for more together than alone. All weights start from prior values, which
+stand wherever the labels say nothing.
 """
 
 import math
