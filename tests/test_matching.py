@@ -96,7 +96,7 @@ def test_own_names_beat_aliases_channels_lose_their_ending_and_keys_are_unique(s
         artists=rows_of("uuid name", ("ana", "Ana"), ("bo", "Bo"), ("band", "Ana Official")),
         tracks=rows_of("id title artist", ("t1", "Dawn", "Ana"), ("t2", "Dusk", "Ana")),
         videos=rows_of("id artist", (1, "BoVEVO"), (2, "Bo - Topic"), (3, "Ana Official")),
-        releases=rows_of("track_name track_artist", ("Noon", "Ana"), ("Noon", "Bo"), ("Noon", None)),
+        releases=rows_of("track_name track_artist", *[("Noon", by) for by in ("Ana", "Bo", None)]),
         sheet_rows=sheet("single_page", ["t1", "bo"]),
     )
     resolved = artist_identity_resolution(spark, data_dir)

@@ -51,7 +51,8 @@ def test_output_folders_lie_over_the_catalog_that_their_job_read(spark, catalog_
         return sorted(row.uuid for row in Catalog(spark, folder)["artists"].collect())
 
     def add(data_dir, out_dir, name):
-        Catalog(spark, data_dir).append(Output(spark, out_dir), "artists", frame(spark, "uuid", [name]))
+        artist = frame(spark, "uuid", [name])
+        Catalog(spark, data_dir).append(Output(spark, out_dir), "artists", artist)
 
     base = catalog_of(artists=rows_of("uuid", "a", "x"), albums=rows_of("uuid", "b"))
     first, second, third, aside = (str(tmp_path / name) for name in "1234")

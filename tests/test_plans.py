@@ -83,7 +83,8 @@ def test_migrating_one_user_keeps_all_stored_links_and_ranks_only_that_users_url
         links = migration.store_links()
     stored = [link.values() for link in read_table(awkward, "collection_datasource")]
     added = [(r[1], *r[3:7]) for r in sql_rows(awkward, sql.ADDED_LINKS_BY_USER) if r[0] == 1]
-    assert bag(links) == bag(Catalog(spark, out_dir)["collection_datasource"]) == bag(stored + added)
+    assert bag(links) == bag(stored + added)
+    assert bag(links) == bag(Catalog(spark, out_dir)["collection_datasource"])
 
     pending = f"WITH {ENTRIES_AND_SOURCES} SELECT youtube_url FROM eligible WHERE NOT linked"
     ranked = set(ranking.call_args.args[0].select("source_uri").collect())
@@ -105,7 +106,8 @@ def test_a_repair_and_waves_follow_each_other_from_the_command_line(spark, awkwa
         return str(tmp_path / name)
 
     folder = repaired = run("link_url_repair", awkward, "repaired")
-    plan = run("migration_wave_plan", repaired, "plan", "--waves", "2") + "/migration_wave_plan/v000001"
+    plan = run("migration_wave_plan", repaired, "plan", "--waves", "2")
+    plan += "/migration_wave_plan/v000001"
     for wave in (1, 2):
         options = ["--plan-dir", plan, "--wave", str(wave), "--batch", str(200804 + wave)]
         folder = run("migrate_wave", folder, f"wave{wave}", *options)
@@ -122,13 +124,14 @@ def test_stages_add_what_one_migration_after_the_repairs_would(spark, small_samp
     assert comparable_links(final) == comparable_links(Catalog(spark, at_once))
     assert bag((row[0], *row[2:6]) for row in result) == bag(final["collection_datasource"])
 
-    owners = {playlist["uuid"]: playlist["user_id"] for playlist in read_table(small_sample, "collections")}
+    owners = {row["uuid"]: row["user_id"] for row in read_table(small_sample, "collections")}
     sources = {source.id: source for source in final["datasources"].collect()}
     old_ids = {source["id"] for source in read_table(small_sample, "datasources")}
     for row in result:
         source, owner = sources.get(row.datasource_id), owners.get(row.collection_id)
         is_created = source is not None and source.id not in old_ids
-        assert row.source_ref == (f"video:{source.old_video_id}" if is_created else row.datasource_id)
+        name = f"video:{source.old_video_id}" if is_created else row.datasource_id
+        assert row.source_ref == name
         assert row.source_batch == (source and source.is_migrate)
         assert row.wave in (0, 1 if owner and list(owners.values()).count(owner) <= 2 else 2)
     assert {row.wave for row in result} == {0, 1, 2}

@@ -187,7 +187,8 @@ def test_a_small_batch_after_a_long_history_reads_only_its_own_day(
         files.update(rows.inputFiles())
         return rows
 
-    data_dir, days, files, read = catalog_of(artists=[{"uuid": "a1"}]), range(1, 21), set(), Output.read
+    data_dir, days = catalog_of(artists=[{"uuid": "a1"}]), range(1, 21)
+    files, read = set(), Output.read
     request = ["b1", "a1", "missing", "url"]
     land("sheet_rows", [row for day in days for row in sheet("album_page", request, day=day)])
     land("crawl_tasks", [row for day in days for row in failure(f"old{day}", day)])

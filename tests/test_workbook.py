@@ -39,7 +39,7 @@ def test_one_sheets_report_survives_a_round_trip_cell_by_cell(spark, data_dir, o
     wanted = list(enumerate([["trackid", "title", "artist", "lyrics"], *map(list, TRACKS)], 1))
     assert bag(cells) == bag((FIRST, "lyrics", row_no, "A1", row) for row_no, row in wanted)
     loaded = load_sheet_exports(spark, f"{out_dir}/ranges/part000001")
-    assert bag(loaded.select("sheet", "row_no", "cells")) == bag((f"{FIRST} lyrics", *r) for r in wanted)
+    assert bag(loaded.drop("kind", "sheet_date")) == bag((f"{FIRST} lyrics", *r) for r in wanted)
 
 
 def test_a_written_report_is_refused_but_other_requests_are_served(spark, data_dir, out_dir):

@@ -22,7 +22,9 @@ from tunewright.steps.migration import sorted_entries
 LINK = "collection_id datasource_id priority source_uri"
 KEYS = [f"video{no:06d}" for no in range(4)]
 VIDEOS = [{"id": no, "filename": f"uploads/{key}", "valid": 1} for no, key in enumerate(KEYS)]
-PLAYLISTS = rows_of("id uuid user_id valid user_valid", *[(no, f"c{no}", no, 1, 1) for no in range(6)])
+PLAYLISTS = [
+    {"id": no, "uuid": f"c{no}", "user_id": no, "valid": 1, "user_valid": 1} for no in range(6)
+]
 
 
 def entries(*pairs):
@@ -34,9 +36,10 @@ def stored_links(spark, out_dir):
     return lambda: bag(Catalog(spark, out_dir)["collection_datasource"].select(*LINK.split()))
 
 
-def test_dangling_links_move_to_a_source_with_a_track_or_go(spark, catalog_of, out_dir, stored_links):
+def test_dangling_links_prefer_a_source_with_a_track(spark, catalog_of, out_dir, stored_links):
     sources = [("a", "u", "", 1), ("b", "u", "t", 0), ("c", "u", "t", 1)]
-    links = [("c1", "nan", 1, "u"), ("c2", "nan", 1, "u"), ("c2", "c", 2, "u"), ("c3", "nan", 1, "v")]
+    links = [("c1", "nan", 1, "u"), ("c2", "nan", 1, "u")]
+    links += [("c2", "c", 2, "u"), ("c3", "nan", 1, "v")]
     data_dir = catalog_of(
         datasources=rows_of("id source_uri track_id valid", *sources),
         collection_datasource=rows_of(LINK, *links),
@@ -51,7 +54,7 @@ def test_renumbering_closes_gaps_and_settles_ties(spark, catalog_of, out_dir, st
     places = [("c1", "z", None, 1), ("c1", "a", 2, 2), ("c1", "b", 2, 3), ("c2", "a", 9, 1)]
     data_dir = catalog_of(collection_datasource=rows_of(LINK, *[(*p[:3], "u") for p in places]))
     assert bag(playlist_renumbering(spark, data_dir, out_dir)) == bag([places[0], *places[2:]])
-    assert stored_links() == bag((playlist, source, new, "u") for playlist, source, _, new in places)
+    assert stored_links() == bag((*key, new, "u") for *key, _, new in places)
 
 
 def test_link_urls_get_their_plain_spelling(spark, catalog_of, out_dir, stored_links):
@@ -67,7 +70,8 @@ def test_link_urls_get_their_plain_spelling(spark, catalog_of, out_dir, stored_l
 
 
 def test_a_variant_source_is_offered_only_where_the_plain_url_has_none(spark, catalog_of):
-    uris = [f"{URL}{KEYS[0]}&t=3", f"https://v.example/{KEYS[0]}", f"{URL}{KEYS[1]}#x", URL + KEYS[1]]
+    uris = [f"{URL}{KEYS[0]}&t=3", f"https://v.example/{KEYS[0]}"]
+    uris += [f"{URL}{KEYS[1]}#x", URL + KEYS[1]]
     formats = ["FMT_C", "FMT_A", "FMT_A", "FMT_C"]
     sources = [(f"s{no}", uris[no], formats[no], "t", 1) for no in range(4)]
     data_dir = catalog_of(
@@ -141,7 +145,7 @@ def test_fetches_fill_missing_images_and_replace_only_when_asked(spark, catalog_
             "status": "complete",
             "object_id": artist,
             "created_at": day and datetime(2020, 6, day),
-            "task_detail": json.dumps({"url": f"u{no}", "object_type": "artist", "when_exists": how}),
+            "task_detail": json.dumps(dict(url=f"u{no}", object_type="artist", when_exists=how)),
         }
         for no, (artist, day, how) in enumerate(fetches)
     ]
@@ -167,7 +171,9 @@ def test_replaced_entries_are_archived_before_they_go(spark, catalog_of, out_dir
         collections=PLAYLISTS,
         videos=VIDEOS,
         collection_video=entries(*replaced, *staying),
-        datasources=rows_of("id valid old_video_id", ("good", 1, None), ("dead", 0, 1), ("made", 1, 2)),
+        datasources=rows_of(
+            "id valid old_video_id", ("good", 1, None), ("dead", 0, 1), ("made", 1, 2)
+        ),
         collection_datasource=rows_of(LINK, *links),
     )
     with stopped_at("entry_archive"):

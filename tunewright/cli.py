@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
 from pathlib import Path
@@ -30,24 +30,24 @@ ON_REQUEST = (export_workbook, migrate_wave)
 COMMANDS = JOBS | {command.__name__: command for command in (*ON_REQUEST, *CONNECTORS)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run one command, and show the start of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name = options["command"]
     spark = build_session(f"tunewright {name}")
-    arguments = _arguments(COMMANDS[name], options)
-    result = COMMANDS[name](spark, **arguments)
+    arguments = _arguments(jobs[name], options)
+    result = jobs[name](spark, **arguments)
     if "out_dir" not in arguments:
         result = Output(spark, options["out_dir"]).save(name, result)
     if options["show"]:
         result.show(options["show"], truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tunewright")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--out-dir", required=True, help="where the results are stored")

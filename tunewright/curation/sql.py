@@ -317,7 +317,8 @@ SELECT a.uuid AS artist_uuid, square_image_url AS old_image_url,
        coalesce(max_by(url, turn), square_image_url) AS image_url, max_by(id, turn) AS task_id,
        coalesce(image_url, '') = '' AS still_missing
 FROM artists a LEFT JOIN completed c
-  ON c.uuid = a.uuid AND (when_exists = 'replace' OR turn = 1 AND coalesce(square_image_url, '') = '')
+  ON c.uuid = a.uuid
+  AND (when_exists = 'replace' OR turn = 1 AND coalesce(square_image_url, '') = '')
 GROUP BY a.uuid, square_image_url
 """)
 
@@ -361,7 +362,8 @@ headers AS (
 bodies (sheet, tab, sort_key, cells) AS (
     SELECT sheet, 'wiki', uuid, [uuid, title, artist, wiki_url, wiki_content]
     FROM (FROM ({ALBUM_WIKIS}) UNION ALL FROM ({TRACK_WIKIS}))
-    UNION ALL SELECT sheet, 'lyrics', track_id, [track_id, title, artist, lyrics] FROM ({TRACK_LYRICS})
+    UNION ALL SELECT sheet, 'lyrics', track_id, [track_id, title, artist, lyrics]
+    FROM ({TRACK_LYRICS})
     UNION ALL SELECT sheet, 'failed_images', id, cells FROM next_day
     UNION ALL SELECT sheet, tab, NULL, ['{CrawlRules.success_message}']
     FROM headers ANTI JOIN next_day USING (sheet) WHERE tab = 'failed_images'

@@ -144,7 +144,7 @@ def with_changes(catalog: Catalog, kind: SheetKind, changes: DataFrame) -> DataF
 
 
 def edit_outcomes(edits: DataFrame, items: DataFrame) -> DataFrame:
-    """What each edit met among one table's items: ``applied``, ``unknown_key``, ``unusable_info``."""
+    """What each edit met among the items: ``applied``, ``unknown_key`` or ``unusable_info``."""
     items = items.select("item_key", is_editable(F.col("info")).alias("editable"))
     outcome = (
         F.when(F.col("editable"), "applied")

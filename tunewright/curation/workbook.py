@@ -1,8 +1,9 @@
 """Reports and notes as JSON cell ranges, which a spreadsheet service takes as they are.
 
 Each line of a workbook is one range, such as ``{"range": "'2020-08-03_album_page_1 wiki'!A1",
-"values": [["uuid", "title"], ...], ...}``. A report goes to a new tab named after its worksheet, and
-notes go to a column of the worksheet itself. Values are text or null, never formulas or numbers.
+"values": [["uuid", "title"], ...], ...}``. A report goes to a new tab named after its worksheet,
+and notes go to a column of the worksheet itself. Values are text or null, never formulas or
+numbers.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -69,6 +70,7 @@ def _lookup_tab(name: str, kind: SheetKind, report: Callable, *headers: str) ->
 
 # The headers that editors know their reports by.
 WIKI_HEADERS = ("title", "artist", "wiki_url", "wiki_content")
+LYRICS_HEADERS = ("title", "artist", "lyrics")
 FAILURE_COLUMNS = {
     "Artistname": "artist_name",
     "ArtistUUID": "artist_uuid",
@@ -79,7 +81,7 @@ FAILURE_COLUMNS = {
 TABS = (
     _lookup_tab("wiki", ALBUM_PAGE, reports.album_wikis, "uuid", *WIKI_HEADERS),
     _lookup_tab("wiki", SINGLE_PAGE, reports.track_wikis, "trackid", *WIKI_HEADERS),
-    _lookup_tab("lyrics", SINGLE_PAGE, reports.track_lyrics, "trackid", "title", "artist", "lyrics"),
+    _lookup_tab("lyrics", SINGLE_PAGE, reports.track_lyrics, "trackid", *LYRICS_HEADERS),
     *[
         Tab("failed_images", kind, IMAGE_FIELDS, images.failed_images, "task_id", FAILURE_COLUMNS)
         for kind in PAGE_KINDS
@@ -100,9 +102,10 @@ def export_workbook(
 ) -> DataFrame:
     """Write the named tabs of the named worksheets, by default all, and return their cells.
 
-    Failed images are those of ``report_day``, by default ``days_later`` than each sheet's date. Each
-    request adds a part to ``ranges``, and is refused if an earlier one wrote any of its report tabs.
-    Sheets that are unknown or lack a header that a tab needs are saved as ``unserved_sheets``.
+    Failed images are those of ``report_day``, by default ``days_later`` than each sheet's date.
+    Each request adds a part to ``ranges``, and is refused if an earlier one wrote any of its report
+    tabs. Sheets that are unknown or lack a header that a tab needs are saved as
+    ``unserved_sheets``.
     """
     chosen, out, catalog = _chosen_tabs(tabs), Output(spark, out_dir), Catalog(spark, data_dir)
     grid = chosen_sheets(catalog["sheet_rows"], sheets)
@@ -180,7 +183,8 @@ def _unserved(offers: DataFrame, grid: DataFrame, names: Sequence[str]) -> DataF
 def _note_cells(grid: DataFrame) -> DataFrame:
     column = per_kind({kind: ascii_uppercase[kind.note_position - 1] for kind in WIKI_KINDS})
     cells = {"tab": F.lit(NOTES), "column": column, "cells": F.array("note")}
-    return annotated_sheets(grid).where("usable").withColumns(cells).select("sheet", "row_no", *cells)
+    noted = annotated_sheets(grid).where("usable")
+    return noted.withColumns(cells).select("sheet", "row_no", *cells)
 
 
 def _report_cells(

@@ -125,7 +125,8 @@ def _tracks_found(postings: DataFrame, spelled: DataFrame) -> DataFrame:
 
 def _names(*spellings: Column) -> Column:
     """The distinct words and whole spellings by which an artist may be recognised."""
-    return F.array_remove(F.array_compact(F.array_distinct(F.concat(*spellings))), "").alias("names")
+    distinct = F.array_distinct(F.concat(*spellings))
+    return F.array_remove(F.array_compact(distinct), "").alias("names")
 
 
 def _key(kind: str, *texts: Column) -> Column:

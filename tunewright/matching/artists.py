@@ -110,7 +110,7 @@ def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _without_channel_endings(mentions: DataFrame, names: DataFrame) -> DataFrame:
-    """Mark a video's artist ``is_channel`` and cut its ending, unless an artist has that very name."""
+    """Mark a video's artist ``is_channel`` and cut its ending, unless that is an artist's name."""
     name, is_video = F.col("name_key"), F.col("source_table") == "videos"
     is_channel = is_video & ~F.col("known") & name.rlike(CHANNEL_ENDING)
     plain = F.when(is_channel, F.regexp_replace(name, CHANNEL_ENDING, "")).otherwise(name)

@@ -33,9 +33,9 @@ def old_model_retirement(
 ) -> DataFrame:
     """Archive the playlist entries that the new model has replaced, and say which videos can go.
 
-    Stores ``entry_archive``, and only then a ``collection_video`` of the entries that stay. A video's
-    ``action`` is ``keep`` while any entry of it stays, ``keep_file`` if a source plays its file, and
-    otherwise ``retire``. Start it again with the same ``out_dir`` to resume.
+    Stores ``entry_archive``, and only then a ``collection_video`` of the entries that stay. A
+    video's ``action`` is ``keep`` while any entry of it stays, ``keep_file`` if a source plays its
+    file, and otherwise ``retire``. Start it again with the same ``out_dir`` to resume.
     """
     catalog = Catalog(spark, data_dir)
     run = Run.over(catalog, out_dir, job="retirement", url_prefix=rules.url_prefix)

@@ -74,7 +74,8 @@ def _failures(catalog: Catalog, kind: SheetKind, options: Options) -> DataFrame:
 
 
 def _edits(catalog: Catalog, kind: SheetKind, options: Options) -> DataFrame:
-    return wiki.edit_outcomes(wiki.wiki_edits(catalog["sheet_rows"]), wiki.wiki_items(catalog, kind))
+    edits = wiki.wiki_edits(catalog["sheet_rows"])
+    return wiki.edit_outcomes(edits, wiki.wiki_items(catalog, kind))
 
 
 CURATION_JOBS = (
@@ -106,12 +107,12 @@ def daily_curation_run(
 
     Each job writes to a folder of its name, divided by ``sheet_date``. The run also stores the
     updated ``tracks``, ``albums`` and ``crawl_tasks``, and after them the annotated wiki sheets, so
-    ``out_dir`` is the catalog for the next run. ``job_sheets`` has the headers that each job missed.
-    Start it again with the same ``out_dir`` to resume.
+    ``out_dir`` is the catalog for the next run. ``job_sheets`` has the headers that each job
+    missed. Start it again with the same ``out_dir`` to resume.
 
     ``sheets`` narrows the run to named worksheets, and ``report_day`` chooses another day's failed
-    images. Wiki reports show the catalog at the ``start`` of the run, or on each sheet's ``own_day``
-    as all earlier days left it.
+    images. Wiki reports show the catalog at the ``start`` of the run, or on each sheet's
+    ``own_day`` as all earlier days left it.
 
     Returns the stored ``run_record``: sheets, skipped sheets and rows per date and job.
     """

@@ -22,7 +22,7 @@ WAVES = (1, 2)
 
 
 def light_users_first(catalog: Catalog, most_playlists: int) -> DataFrame:
-    """Each ``user_id``'s ``wave``: 1 for owners of few playlists, 2 for the rest and the ownerless."""
+    """Each ``user_id``'s ``wave``: 1 for owners of few playlists, 2 for the rest and for null."""
     is_light = F.col("user_id").isNotNull() & (F.count("*") <= most_playlists)
     wave = F.when(is_light, WAVES[0]).otherwise(WAVES[1])
     return catalog["collections"].groupBy("user_id").agg(wave.alias("wave"))

@@ -54,7 +54,7 @@ class SheetKind:
 
 
 class SheetReader(Protocol):
-    """Whatever reads one ``kind`` of sheet under some ``name``, and needs the headers of ``fields``."""
+    """Whatever reads one ``kind`` of sheet, and needs the headers of ``fields``."""
 
     name: str
     kind: SheetKind
@@ -154,7 +154,7 @@ def skipped_sheets(grid: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def sheets_for(grid: DataFrame, readers: Sequence[SheetReader], label: str) -> DataFrame:
-    """One row per reader, named under ``label``, and sheet of its kind, with ``missing_headers``."""
+    """One row per reader, named in ``label``, and sheet of its kind, with ``missing_headers``."""
     needs = [
         F.struct(
             F.lit(reader.name).alias(label),

@@ -37,7 +37,8 @@ class _EntryLookups:
             lambda: self._playlists.matching(recent),
             lambda: self._videos.matching(recent),
         )
-        eligible = materialize(lookup(recent.join(playlists, "collection_id"), videos, ["video_id"]))
+        in_playlists = recent.join(playlists, "collection_id")
+        eligible = materialize(lookup(in_playlists, videos, ["video_id"]))
         return drop_matching(eligible, self._linked.matching(eligible))
 
 

@@ -89,7 +89,7 @@ def _standing(sessions: DataFrame) -> DataFrame:
 def _near(
     rows: DataFrame, start: str, end: str, spans: DataFrame, reach: timedelta = timedelta()
 ) -> DataFrame:
-    """The rows that come within ``reach`` of the time from their playlist's first span to its last."""
+    """The rows within ``reach`` of the time from their playlist's first span to its last."""
     extents = spans.groupBy(*PLAYLIST).agg(
         (F.min("first_at") - reach).alias("earliest"), (F.max("last_at") + reach).alias("latest")
     )

@@ -74,7 +74,7 @@ class BatchTable:
         return stored
 
     def commit_unseen(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> DataFrame:
-        """Like ``commit`` on a divided table, without rows whose ``key`` an earlier batch stored."""
+        """``commit`` to a divided table, without the rows whose ``key`` an earlier batch stored."""
         rows = materialize(rows)
         return self.commit(not_yet_in(rows, self.read(batch_id, rows.select(*key)), key), batch_id)
 
