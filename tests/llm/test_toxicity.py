@@ -86,7 +86,8 @@ def test_quotation_is_told_from_abuse(spark, model):
         "the paper said “a zwoxhead” there",
         "> he is a zwoxhead\nThat is unkind.",
     )
-    assert abuse > plain > THRESHOLD > quoted > reported and cited == quoted
+    assert abuse > plain > THRESHOLD > quoted > reported
+    assert cited == pytest.approx(quoted, rel=1e-3)
 
 
 def test_odd_rows(model, odd_docs, no_docs):

@@ -1,9 +1,9 @@
 """Toxicity from a learned lexicon that tolerates misspellings and tells quotation from abuse.
 
 The chance that a hit is abuse is the product of two factors: one for its term and number of edits,
-and one for its context. A text's score is the chance that any of its hits is, sharpened if the
-labels show that hits count for more together than alone. All weights start from prior values, which
-stand wherever the labels say nothing.
+and one for its context. A text's score is the chance that any of its hits is, adjusted if the
+labels show that hits count for more together than alone, or for less in a long text. All weights
+start from prior values, which stand wherever the labels say nothing.
 """
 
 import math
@@ -42,8 +42,9 @@ SOME_EVIDENCE, STRONG_EVIDENCE = 4.0, 10.0
 PLAIN_CONTEXT = 3.0
 CONTEXT_PRIOR = (-4.5, -4.0, 1.5)
 SEED_PRECISION, EDIT_DISCOUNT = 0.9, 0.75
-# Standard deviations of the priors of all logits, and of the log of the sharpness.
-LOGIT_SPREAD, SHARPNESS_SPREAD = 2.0, 0.5
+# Standard deviations of the priors of all logits, and of the two exponents.
+LOGIT_SPREAD, EXPONENT_SPREAD = 2.0, 0.5
+TYPICAL_CHARS = 2000
 
 _CONTEXT = ["quoted", "reported", "addressed"]
 _FEATURES = "edits:int,quoted:double,reported:double,addressed:double"
@@ -53,8 +54,9 @@ _FEATURES = "edits:int,quoted:double,reported:double,addressed:double"
 class ToxicityModel:
     """A lexicon and its weights: one logit per term and number of edits, and three for context.
 
-    The hits' summed hazard is raised to the power ``sharpness``. ``background`` is the chance that
-    a text without any hit is toxic.
+    The hits' summed hazard is raised to the power ``sharpness``. In a long text it falls with the
+    length to the power ``dilution``. ``background`` is the chance that a text without hits is
+    toxic.
     """
 
     terms: tuple[str, ...]
@@ -62,6 +64,7 @@ class ToxicityModel:
     term_logits: np.ndarray
     context_logits: np.ndarray
     sharpness: float
+    dilution: float
     background: float
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -91,8 +94,9 @@ class ToxicityModel:
         abuse = _sigmoid(self.term_logits[terms, edits])
         abuse *= _sigmoid(PLAIN_CONTEXT + self.context_logits @ context)
         found = [(self.terms[hit.term], *hit[1:], chance) for hit, chance in zip(hits, abuse)]
-        hazard = -np.log1p(-abuse).sum()
-        return 1 - (1 - self.background) * math.exp(-(hazard**self.sharpness)), found
+        hazard = (-np.log1p(-abuse).sum()) ** self.sharpness
+        hazard /= (1 + len(text) / TYPICAL_CHARS) ** self.dilution
+        return 1 - (1 - self.background) * math.exp(-hazard), found
 
 
 def fit_toxicity(
@@ -120,7 +124,8 @@ def fit_toxicity(
             f"hits array<struct<term:int,{_FEATURES}>>",
             "text",
         )
-        hits = closest.select("example", "toxic", F.inline("hits")).toArrow().to_pandas()
+        columns = ["example", "toxic", F.length("text").alias("chars"), F.inline("hits")]
+        hits = closest.select(*columns).toArrow().to_pandas()
     weights = _fit_weights(hits.sort_values(list(hits)), list(precisions.values()), total, toxic)
     return ToxicityModel(terms, ordinary, *weights)
 
@@ -232,40 +237,43 @@ def _closest_hits(terms: tuple[str, ...], ordinary: frozenset[str], text: str) -
 
 def _fit_weights(
     hits: pd.DataFrame, precisions: list[float], total: int, toxic: int
-) -> tuple[np.ndarray, np.ndarray, float, float]:
+) -> tuple[np.ndarray, np.ndarray, float, float, float]:
     """The model's most probable weights under normal priors."""
     text, _ = pd.factorize(hits["example"])
     is_toxic = np.bincount(text, hits["toxic"]) > 0
+    log_length = np.bincount(text, np.log1p(hits["chars"] / TYPICAL_CHARS)) / np.bincount(text)
     background = float(toxic - is_toxic.sum() + 0.1) / (total - len(is_toxic) + 10)
     exact = np.array(precisions).reshape(-1, 1)
     chances = exact * (exact * EDIT_DISCOUNT) ** np.arange(MAX_EDITS + 1)
     slots = (hits["term"] * (MAX_EDITS + 1) + hits["edits"]).to_numpy(np.int64)
     context = hits[_CONTEXT].to_numpy(np.float64)
 
-    def parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        return weights[: chances.size], weights[chances.size : -1], math.exp(weights[-1])
+    def parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
+        *logits, (log_sharpness, dilution) = np.split(weights, [chances.size, -2])
+        return *logits, math.exp(log_sharpness), float(dilution)
 
     def likelihood_slope(weights: np.ndarray) -> np.ndarray:
-        term_logits, context_logits, sharpness = parts(weights)
+        term_logits, context_logits, sharpness, dilution = parts(weights)
         by_term = _sigmoid(term_logits[slots])
         by_context = _sigmoid(PLAIN_CONTEXT + context @ context_logits)
         abuse = by_term * by_context
         hazard = np.bincount(text, -np.log1p(-abuse))
-        sharpened = hazard**sharpness
-        spared = (1 - background) * np.exp(-sharpened)
-        by_log_hazard = np.where(is_toxic, spared / (1 - spared), -1) * sharpness * sharpened
-        pull = (by_log_hazard / hazard)[text] * abuse / (1 - abuse)
+        adjusted = hazard**sharpness * np.exp(-dilution * log_length)
+        spared = (1 - background) * np.exp(-adjusted)
+        by_log_adjusted = np.where(is_toxic, spared / (1 - spared), -1) * adjusted
+        pull = (by_log_adjusted * sharpness / hazard)[text] * abuse / (1 - abuse)
         return np.r_[
             np.bincount(slots, pull * (1 - by_term), chances.size),
             pull * (1 - by_context) @ context,
-            by_log_hazard @ np.log(hazard),
+            by_log_adjusted @ np.log(hazard) * sharpness,
+            by_log_adjusted @ -log_length,
         ]
 
-    prior = np.r_[np.log(chances / (1 - chances)).ravel(), CONTEXT_PRIOR, 0.0]
-    variances = np.r_[np.full(len(prior) - 1, LOGIT_SPREAD), SHARPNESS_SPREAD] ** 2
+    prior = np.r_[np.log(chances / (1 - chances)).ravel(), CONTEXT_PRIOR, 0.0, 0.0]
+    variances = np.r_[np.full(len(prior) - 2, LOGIT_SPREAD), EXPONENT_SPREAD, EXPONENT_SPREAD] ** 2
     best = _climb(prior, lambda weights: likelihood_slope(weights) + (prior - weights) / variances)
-    term_logits, context_logits, sharpness = parts(best)
-    return term_logits.reshape(chances.shape), context_logits, sharpness, background
+    term_logits, *others = parts(best)
+    return term_logits.reshape(chances.shape), *others, background
 
 
 def _climb(weights: np.ndarray, slope: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
