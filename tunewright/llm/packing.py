@@ -24,6 +24,7 @@ from tunewright.operators.ranking import numbered
 from tunewright.session import summary_table
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_MIN_BANDS = 8192
 
 
 class Pattern(NamedTuple):
@@ -126,7 +127,7 @@ def _places(ranked: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     join is an equi-join on equally large bands of ranks, so a common length makes no hot key.
     """
     slots = _slots(patterns)
-    band_ranks = slots[-1][1] // len(slots) if slots else 1
+    band_ranks = 1 + (slots[-1][1] // max(len(slots), _MIN_BANDS) if slots else 0)
 
     def band(rank: str) -> Column:
         return F.expr(f"{rank} div {band_ranks}")
