@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
+from itertools import islice
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -63,14 +64,15 @@ def with_computed(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` computes from one row's ``inputs``.
 
-    Only the inputs travel to Python. Columns that already have one of the new names are replaced.
+    Only the inputs travel to Python, where structs are tuples. Columns that already have one of the
+    new names are replaced.
     """
     layout = pa.struct(_prepare(rows.sparkSession, schema))
 
     def compute(*arrays: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(arrays), names=[str(at) for at in range(len(arrays))])
         return pa.concat_arrays(
-            pa.array(list(map(function, *part.to_pydict().values())), layout)
+            pa.array(list(map(function, *map(_python_values, part.columns))), layout)
             for part in slices(batch)
         )
 
@@ -84,6 +86,20 @@ def with_computed(
     )
 
 
+def _python_values(array: pa.Array) -> list:
+    """Like ``to_pylist``, but converting nested values a column at a time, which is far faster."""
+    if pa.types.is_struct(array.type):
+        values = list(zip(*map(_python_values, array.flatten())))
+    elif pa.types.is_list(array.type):
+        items = iter(_python_values(array.flatten()))
+        values = [list(islice(items, length or 0)) for length in array.value_lengths().to_pylist()]
+    else:
+        return array.to_pylist() if array.null_count else array.to_numpy(False).tolist()
+    if array.null_count:
+        return [value if valid else None for value, valid in zip(values, array.is_valid().tolist())]
+    return values
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -6,12 +6,12 @@
 3. A text's matches with each source are chained in order, with gap costs.
 4. The source's words around each chain are fetched, and the chain is aligned against them.
 5. The first holders of a passage's seeds may each have only a part of it. So where all seeds were
-   matched but words survive, the same join is repeated with whole passages as seeds.
+   matched but words survive, and around the sources of such seeds, the same join is repeated with
+   whole passages as seeds.
 
 The last step makes the result exact: no run of ``min_words`` words survives in two documents.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tunewright.llm.batches import with_computed
 from tunewright.llm.chaining import Anchor, aligned_blocks, collinear_chains
-from tunewright.llm.corpus import DOCUMENT_KEY, WORD, document_key, keyed_rows, text_bytes
+from tunewright.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows, text_bytes
 from tunewright.llm.ragged import fixed_randoms, scrambled
 from tunewright.llm.scratch import Scratch, stored
 from tunewright.operators.joins import keep_matching, lookup
@@ -35,7 +35,7 @@ _WORD_HASH = np.dtype("<u4")
 _SEEDS = "seeds array<long>, places array<int>"
 _CHAINS = (
     f"chains array<struct<source:{DOCUMENT_KEY},first:int,length:int,anchors:binary>>, "
-    "matched array<struct<start:int,end:int>>"
+    f"doubts array<struct<doc:{DOCUMENT_KEY},start:int,end:int>>"
 )
 _BLOCKS = (
     f"blocks array<struct<source:{DOCUMENT_KEY},"
@@ -128,7 +128,7 @@ def _later_occurrences(seeded: DataFrame) -> DataFrame:
 
 
 def _chains(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """Per document, its ``chains`` worth aligning and the stretches where all seeds ``matched``."""
+    """Per document, its ``chains`` worth aligning, and ``doubts`` for the exact step to settle."""
     with Scratch(texts.sparkSession) as brief:
         seeded = with_computed(texts, partial(_seeds, rules), _SEEDS, "text").drop("text")
         anchor = F.struct("source.doc_id", "source.text_hash", "place", "source_place")
@@ -138,29 +138,30 @@ def _chains(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFram
             .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
         )
         chained = with_computed(anchors, partial(_chain, rules), _CHAINS, "doc", "anchors")
-        return scratch.store(chained.drop("anchors").where("size(chains) + size(matched) > 0"))
+        return scratch.store(chained.drop("anchors").where("size(chains) + size(doubts) > 0"))
 
 
 def _aligned(
     texts: DataFrame, chains: DataFrame, rules: PassageRules, scratch: Scratch
 ) -> DataFrame:
-    """Per document, its aligned ``blocks``, and seeds for the matched passages that they leave."""
-    wanted = chains.select("doc").union(chains.select(F.explode("chains.source")))
+    """Per document, its aligned ``blocks``, and seeds for the doubtful passages that they leave."""
+    requests, doubts = chains.select("doc", F.inline("chains")), chains.select(F.inline("doubts"))
+    wanted = doubts.select("doc").union(requests.select(F.explode(F.array("doc", "source"))))
     involved = keep_matching(texts, wanted).dropDuplicates(["doc"])
     hashed = with_computed(involved, lambda text: (_words(text).tobytes(),), "words binary", "text")
     words = scratch.store(hashed.drop("text"))
 
     size = _WORD_HASH.itemsize
     excerpt = F.substring("words", F.col("first") * size + 1, F.col("length") * size)
-    requests = chains.select("doc", F.inline("chains"))
     fetched = (
         lookup(requests, words.toDF("source", "words"), ["source"])
         .withColumn("words", excerpt)
         .groupBy("doc")
         .agg(F.collect_list(F.struct("source", "first", "anchors", "words")).alias("chains"))
     )
-    targets = words.join(chains.drop("chains"), "doc").join(fetched, "doc", "left")
-    inputs = ("words", "chains", "matched")
+    ranges = doubts.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("doubts"))
+    targets = words.join(fetched.join(ranges, "doc", "full"), "doc")
+    inputs = ("words", "chains", "doubts")
     aligned = with_computed(targets, partial(_align, rules), f"{_BLOCKS}, {_SEEDS}", *inputs)
     return aligned.drop(*inputs)
 
@@ -186,22 +187,25 @@ def _seeds(rules: PassageRules, text: bytes) -> tuple:
     return hashes[places], places
 
 
-def _chain(rules: PassageRules, doc: dict, anchors: list[dict]) -> tuple:
-    matched = list(_matched_stretches(sorted(anchor["place"] for anchor in anchors), rules))
+def _chain(rules: PassageRules, doc: tuple, anchors: list[tuple]) -> tuple:
+    """The chains that may be passages, and the ranges of words that may hold one all the same."""
+    matched = list(_matched_stretches(sorted(map(itemgetter(2), anchors)), rules))
     in_stretch = {place for stretch in matched for place in stretch}
-    chains, key_of = [], itemgetter("doc_id", "text_hash")
-    for source, group in groupby(anchors, key_of):
-        if source == key_of(doc):
+    chains, doubts = [], [(doc, _vouched(stretch, rules)) for stretch in matched]
+    for source, group in groupby(anchors, itemgetter(0, 1)):
+        if source == doc:
             continue
-        matches = [Anchor(anchor["place"], anchor["source_place"]) for anchor in group]
+        matches, unaligned = [Anchor(*anchor[2:]) for anchor in group], set()
         for chain in collinear_chains(matches, rules.seed_words, rules.gap_cost):
-            places = [anchor.place for anchor in chain]
-            if len(_vouched(places, rules)) >= rules.min_words or in_stretch.intersection(places):
-                first = max(chain[0].source_place - rules.min_words, 0)
-                length = chain[-1].source_place + rules.seed_words + rules.min_words - first
-                chains.append((source, first, length, np.array(chain, "<i4").tobytes()))
-    extents = [_vouched(stretch, rules) for stretch in matched]
-    return chains, [(max(extent.start, 0), extent.stop) for extent in extents]
+            if len(_vouched([chain[0].place, chain[-1].place], rules)) < rules.min_words:
+                unaligned.update(at for place, at in chain if place in in_stretch)
+                continue
+            first = max(chain[0].source_place - rules.min_words, 0)
+            length = chain[-1].source_place + rules.seed_words + rules.min_words - first
+            chains.append((source, first, length, np.array(chain, "<i4").tobytes()))
+        reach = rules.min_words - rules.seed_words
+        doubts += [(source, range(at - reach, at + rules.min_words)) for at in unaligned]
+    return chains, [(holder, max(words.start, 0), words.stop) for holder, words in doubts]
 
 
 def _vouched(places: list[int], rules: PassageRules) -> range:
@@ -217,18 +221,17 @@ def _matched_stretches(places: list[int], rules: PassageRules) -> Iterator[list[
             yield places[start:end]
 
 
-def _align(rules: PassageRules, hashed: bytes, chains: list[dict] | None, matched: list) -> tuple:
+def _align(rules: PassageRules, hashed: bytes, chains: list | None, doubts: list | None) -> tuple:
     words = np.frombuffer(hashed, _WORD_HASH)
     listed, blocks, open_words = words.tolist(), [], np.zeros(len(words), np.int8)
-    for stretch in matched:
-        open_words[stretch["start"] : stretch["end"]] = 1
-    for chain in chains or []:
-        first, source = chain["first"], np.frombuffer(chain["words"], _WORD_HASH).tolist()
-        anchors = (np.frombuffer(chain["anchors"], "<i4").reshape(-1, 2) - (0, first)).tolist()
-        for start, end, low, high, edits in aligned_blocks(
-            listed, source, anchors, rules.identity, rules.min_words
-        ):
-            blocks.append((chain["source"], start, end, first + low, first + high, edits))
+    for start, end in doubts or []:
+        open_words[start:end] = 1
+    for source, first, packed, excerpt in chains or []:
+        theirs = np.frombuffer(excerpt, _WORD_HASH).tolist()
+        chain = (np.frombuffer(packed, "<i4").reshape(-1, 2) - (0, first)).tolist()
+        aligned = aligned_blocks(listed, theirs, chain, rules.identity, rules.min_words)
+        for start, end, low, high, edits in aligned:
+            blocks.append((source, start, end, first + low, first + high, edits))
             open_words[start:end] = 0
 
     seeds, places = [], []
@@ -239,23 +242,33 @@ def _align(rules: PassageRules, hashed: bytes, chains: list[dict] | None, matche
     return blocks, seeds, places
 
 
-def _cut(text: str | None, cuts: list[dict] | None) -> tuple:
+def _cut(text: str | None, cuts: list[tuple] | None) -> tuple:
     """Take the words out. Of the white space on both sides, that with more line breaks stays."""
     if not cuts:
         return None, 0, []
-    merged = [cuts[0]]
-    for cut in cuts:
-        if cut["start"] > merged[-1]["end"]:
-            merged.append(cut)
-        merged[-1]["end"] = max(merged[-1]["end"], cut["end"])
-
-    # Word i is parts[2 * i + 1], between the white space before and after it.
-    parts = re.split(f"({WORD})", text)
-    offsets, removed = np.cumsum(list(map(len, parts))), []
-    for cut in merged:
-        before, after = 2 * cut["start"], 2 * cut["end"]
-        removed.append((offsets[before], offsets[after - 1], cut["doc_id"]))
-        joint = max(parts[before], parts[after], key=lambda space: space.count("\n"))
-        inside = before > 0 and after < len(parts) - 1
-        parts[before : after + 1] = [joint if inside else ""] + [""] * (after - before)
-    return "".join(parts), sum(cut["end"] - cut["start"] for cut in merged), removed
+    merged = [list(cuts[0])]
+    for start, end, source_id in cuts:
+        if start > merged[-1][1]:
+            merged.append([start, end, source_id])
+        merged[-1][1] = max(merged[-1][1], end)
+
+    starts, ends = _word_spans(text)
+    parts, position = [], 0
+    for first, after, _ in merged:
+        low = ends[first - 1] if first else 0
+        high = starts[after] if after < len(starts) else len(text)
+        parts.append(text[position:low])
+        if first and after < len(starts):
+            spaces = text[low : starts[first]], text[ends[after - 1] : high]
+            parts.append(max(spaces, key=lambda space: space.count("\n")))
+        position = high
+    removed = [(starts[first], ends[after - 1], source_id) for first, after, source_id in merged]
+    count = sum(after - first for first, after, _ in merged)
+    return "".join(parts) + text[position:], count, removed
+
+
+def _word_spans(text: str) -> np.ndarray:
+    """The code points at which the words start, and those at which they end."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    in_word = (points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r")))
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
