@@ -77,12 +77,12 @@ class Catalog:
         """The topmost whole copy of a table, and the parts appended above it."""
         parts: list[str] = []
         for layer in reversed(self._layers.values()):
-            if layer.folder.exists(plain := f"{table}.parquet"):
-                return [layer.folder.path(plain), *parts]
             if added := layer.parts(table):
                 parts += map(layer.folder.path, added)
-            elif layer.folder.children(table):
+            elif layer.folder.exists(table):
                 return [layer.folder.path([table, *layer.versions(table)][-1]), *parts]
+            if layer.folder.exists(plain := f"{table}.parquet"):
+                return [layer.folder.path(plain), *parts]
         raise FileNotFoundError(f"{self.folder} has no table {table}")
 
 
