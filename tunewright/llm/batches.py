@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
+from functools import cache, lru_cache
 from itertools import islice
 from pathlib import Path
 from typing import Any
@@ -23,6 +23,15 @@ SLICE_BYTES = 3 * 2**20
 Columns = Mapping[str, Any]
 
 
+@lru_cache(maxsize=1)
+def resident(factory: Callable, *arguments: object) -> Any:
+    """A tokenizer, automaton or the like that a worker keeps from task to task.
+
+    A worker keeps only one, so what one operator built does not burden the next.
+    """
+    return factory(*arguments)
+
+
 def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in order, in parts of at most ``limit`` bytes or of a single row."""
     if batch.num_rows > 1 and batch.nbytes > limit:
@@ -43,7 +52,7 @@ def map_partitions(
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(part for batch in batches for part in slices(batch, slice_bytes)):
+        for columns in function(_slices_of(batches, slice_bytes)):
             yield pa.RecordBatch.from_pydict(columns, layout)
 
     return rows.mapInArrow(run, schema)
@@ -73,7 +82,7 @@ def with_computed(
         batch = pa.record_batch(list(arrays), names=[str(at) for at in range(len(arrays))])
         return pa.concat_arrays(
             pa.array(list(map(function, *map(_python_values, part.columns))), layout)
-            for part in slices(batch)
+            for part in _slices_of([batch], SLICE_BYTES)
         )
 
     # The mark keeps Spark from copying the call into each filter and column that reads its result.
@@ -86,6 +95,14 @@ def with_computed(
     )
 
 
+def _slices_of(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """All slices. After each batch, memory that the allocators would hoard goes back."""
+    for batch in batches:
+        yield from slices(batch, limit)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def _python_values(array: pa.Array) -> list:
     """Like ``to_pylist``, but converting nested values a column at a time, which is far faster."""
     if pa.types.is_struct(array.type):

@@ -7,7 +7,6 @@ there, and each worker remembers the tokens of the units it has seen, which give
 
 import os
 import string
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -116,12 +115,6 @@ class Encoder:
         return pa.record_batch({"unit": units, "tokens": cells})
 
 
-@lru_cache(maxsize=1)
-def encoder_for(vocabulary: bytes) -> Encoder:
-    """The worker's encoder, which lives on from task to task."""
-    return Encoder(vocabulary)
-
-
 def cut_pieces(tokens: Ragged, capacity: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """Cut each row every ``capacity`` tokens: the pieces, their rows and their starts in them."""
     counts = -(-tokens.lengths // capacity)

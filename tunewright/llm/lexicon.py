@@ -163,9 +163,3 @@ class Lexicon:
         ]
         match = min(accepted, key=lambda found: found[::-1], default=None)
         return self._states.setdefault(frozenset(reach.items()), _State(reach, match))
-
-
-@lru_cache(maxsize=1)
-def lexicon_of(terms: tuple[str, ...], ordinary: frozenset[str] = frozenset()) -> Lexicon:
-    """The worker's automaton, which lives on from task to task."""
-    return Lexicon(terms, ordinary)

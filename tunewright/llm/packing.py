@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunewright.llm.batches import Columns, map_slices
+from tunewright.llm.batches import Columns, map_slices, resident
 from tunewright.llm.corpus import doc_id, whole_text
-from tunewright.llm.encoder import ID, cut_pieces, encoder_for, read_vocabulary
+from tunewright.llm.encoder import ID, Encoder, cut_pieces, read_vocabulary
 from tunewright.llm.scratch import stored
 from tunewright.operators.ranking import numbered
 from tunewright.session import summary_table
@@ -109,7 +109,7 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
 
 
 def _pieces(vocabulary: bytes, end_id: int, capacity: int, docs: pa.RecordBatch) -> Columns:
-    tokens = encoder_for(vocabulary).ids(docs["text"], end_id)
+    tokens = resident(Encoder, vocabulary).ids(docs["text"], end_id)
     pieces, rows, starts = cut_pieces(tokens, capacity)
     return {
         "doc_id": docs["doc_id"].take(rows),

@@ -1,7 +1,5 @@
 """A SentencePiece model's vocabulary as arrays, for building lattices and for decoding."""
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -81,9 +79,3 @@ class Pieces:
             self.trie[256 * states[prefix[:-1]] + prefix[-1]] = states[prefix]
             if len(prefix) > 1:
                 self._joined[int.from_bytes(prefix[-2:])] = True
-
-
-@lru_cache(maxsize=1)
-def pieces_of(model: bytes) -> Pieces:
-    """The worker's vocabulary, which lives on from task to task."""
-    return Pieces(model)

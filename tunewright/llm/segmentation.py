@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunewright.llm.batches import Columns, map_partitions, with_computed
+from tunewright.llm.batches import Columns, map_partitions, resident, with_computed
 from tunewright.llm.corpus import doc_id, whole_text
 from tunewright.llm.encoder import read_vocabulary
 from tunewright.llm.lattice import Lattice
-from tunewright.llm.pieces import pieces_of
+from tunewright.llm.pieces import Pieces
 from tunewright.llm.ragged import Ragged
 
 SAMPLE = (
@@ -62,7 +62,7 @@ def decode_segmentations(rows: DataFrame, model_file: str | Path) -> DataFrame:
 def _sample(
     model: bytes, count: int, alpha: float, parts: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    pieces = pieces_of(model)
+    pieces = resident(Pieces, model)
     for docs in parts:
         texts, seeds = docs["text"], docs["seed"].to_numpy()
         drawn = list(islice(Lattice(pieces, pieces.normalized(texts), alpha).samples(seeds), count))
@@ -91,6 +91,6 @@ def _log_inclusion(margins: np.ndarray) -> np.ndarray:
 def _decode(model: bytes, ids: bytes | None) -> tuple[str | None]:
     if ids is None:
         return (None,)
-    pieces = pieces_of(model)
+    pieces = resident(Pieces, model)
     text = pieces.decode(Ragged.from_binary(pa.array([ids]), pieces.dtype))[0].as_py()
     return (text.decode(errors="replace"),)

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunewright.llm.batches import Columns, map_slices
+from tunewright.llm.batches import Columns, map_slices, resident
 from tunewright.llm.corpus import doc_id, whole_text
-from tunewright.llm.encoder import encoder_for, read_vocabulary
+from tunewright.llm.encoder import Encoder, read_vocabulary
 from tunewright.llm.ragged import bounds_of, ranges
 
 SENTENCE_END = r"[.!?] |\n"
@@ -86,7 +86,7 @@ def _count(vocabulary: bytes, rule: str, docs: pa.RecordBatch) -> Columns:
     rows, names, ends = _tiling(docs["sections"], sizes)
     edges = np.append(0, origins[rows] + ends)
 
-    spans = encoder_for(vocabulary).spans(docs["text"])
+    spans = resident(Encoder, vocabulary).spans(docs["text"])
     shifts, limits = np.repeat(origins[:-1], spans.lengths), np.repeat(origins[1:], spans.lengths)
     # A token without characters counts as the character at its place.
     starts = np.minimum(spans.values["start"] + shifts, limits - 1)

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tunewright.llm.batches import Columns, map_partitions
+from tunewright.llm.batches import Columns, map_partitions, resident
 from tunewright.llm.corpus import doc_id, whole_text
-from tunewright.llm.encoder import cut_pieces, encoder_for, read_vocabulary
+from tunewright.llm.encoder import Encoder, cut_pieces, read_vocabulary
 from tunewright.llm.ragged import Ragged
 from tunewright.sources.outputs import Output
 
@@ -152,7 +152,7 @@ def _pack_partition(
 ) -> Iterator[Columns]:
     shard, held = [], 0
     for docs in parts:
-        tokens = encoder_for(vocabulary).ids(docs["text"], layout.end_id)
+        tokens = resident(Encoder, vocabulary).ids(docs["text"], layout.end_id)
         pieces, rows, starts = cut_pieces(tokens, layout.capacity)
         ids = np.split(pieces.values.astype(dtype), pieces.bounds[1:-1])
         for segment in map(_Segment, docs["doc_id"].take(rows).to_pylist(), starts.tolist(), ids):

@@ -17,9 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunewright.llm.batches import with_computed
+from tunewright.llm.batches import resident, with_computed
 from tunewright.llm.corpus import agreed_labels, doc_id, whole_text
-from tunewright.llm.lexicon import MAX_EDITS, STEM_MARK, TOKEN, Lexicon, folded, lexicon_of
+from tunewright.llm.lexicon import MAX_EDITS, STEM_MARK, TOKEN, Lexicon, folded
 from tunewright.llm.scratch import Scratch
 from tunewright.operators.joins import keep_matching, lookup
 from tunewright.operators.ranking import top_per_key
@@ -84,7 +84,7 @@ class ToxicityModel:
 
     @cached_property
     def _lexicon(self) -> Lexicon:
-        return lexicon_of(self.terms, self.ordinary)
+        return resident(Lexicon, self.terms, self.ordinary)
 
     def _score_text(self, text: str) -> tuple[float, list]:
         hits = self._lexicon.hits(text)
@@ -222,7 +222,7 @@ def _ordinary_words(counts: DataFrame, terms: tuple[str, ...]) -> frozenset[str]
     innocent = counts.where(F.col("in_clean") > F.col("in_toxic"))
     checked = with_computed(
         innocent.where(~F.col("term").endswith(STEM_MARK)),
-        lambda word: (lexicon_of(terms).match(word) is not None,),
+        lambda word: (resident(Lexicon, terms).match(word) is not None,),
         "resembles boolean",
         "term",
     )
@@ -231,7 +231,8 @@ def _ordinary_words(counts: DataFrame, terms: tuple[str, ...]) -> frozenset[str]
 
 
 def _closest_hits(terms: tuple[str, ...], ordinary: frozenset[str], text: str) -> tuple[list]:
-    hits = sorted(lexicon_of(terms, ordinary).hits(text), key=lambda hit: (hit.edits, hit.term))
+    hits = resident(Lexicon, terms, ordinary).hits(text)
+    hits.sort(key=lambda hit: (hit.edits, hit.term))
     return ([hit[:5] for hit in hits[:HITS_PER_EXAMPLE]],)
 
 
