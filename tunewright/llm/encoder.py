@@ -12,10 +12,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tunewright.llm.ragged import Ragged, Units, bounds_of, ranges
+from tunewright.llm.ragged import Ragged, Units, bounds_of, positions_in, ranges
 
 ID = np.dtype("<u4")
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
@@ -35,7 +34,7 @@ _SURELY_VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *rang
 
 
 def read_vocabulary(path: str | Path) -> bytes:
-    """A tokenizer file's content. It travels with the tasks, so executors need not have the file."""
+    """A tokenizer file's content. It travels with the tasks, so executors need no copy."""
     return Path(path).read_bytes()
 
 
@@ -91,10 +90,7 @@ class Encoder:
         if known.nbytes > MEMORY_BYTES:
             # The units that were seen first are, by and large, the most common.
             known = known.slice(0, known.num_rows // 2)
-        # Probing the slice's few units with the many known ones keeps the hash table small.
-        codes = pc.index_in(known["unit"], units.distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(units.distinct), -1)
-        rows[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        rows = positions_in(known["unit"], units.distinct)
         new = units.distinct.filter(rows < 0)
         rows[rows < 0] = known.num_rows + np.arange(len(new))
         calls = (new.slice(at, _UNITS_PER_CALL) for at in range(0, len(new), _UNITS_PER_CALL))

@@ -13,9 +13,11 @@ parent is ``key >> 8``, and its suffix link drops the oldest byte.
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunewright.llm.ragged import bounds_of
 from tunewright.llm.scoring import count_keys
 from tunewright.llm.scratch import stored
 from tunewright.operators.joins import lookup
@@ -95,12 +97,14 @@ class PpmModel:
         return nodes.withColumn("depth", depths).withColumn("key", _suffix(F.col("depth")))
 
 
-def _leaf_keys(order: int, words: list[bytes]) -> np.ndarray:
-    """The trie leaf of each byte of the text and of its end: that byte after its context."""
-    padded = BOUNDARY * 7 + b" ".join(words) + BOUNDARY
-    windows = np.ndarray(len(padded) - 7, ">i8", padded, strides=(1,))
-    marker = ALPHABET ** (order + 1)
-    return windows & (marker - 1) | marker
+def _leaf_keys(order: int, texts: list[bytes]) -> pa.ListArray:
+    """The trie leaf of each byte of each text and of its end: that byte after its context."""
+    padded = (BOUNDARY * 7 + text + BOUNDARY for text in texts)
+    windows = [np.ndarray(len(data) - 7, ">i8", data, strides=(1,)) for data in padded]
+    keys, marker = np.concatenate(windows, dtype=np.int64), ALPHABET ** (order + 1)
+    keys &= marker - 1
+    keys |= marker
+    return pa.ListArray.from_arrays(bounds_of(list(map(len, windows))), keys)
 
 
 def _parent() -> Column:

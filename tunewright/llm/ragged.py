@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class Ragged(NamedTuple):
@@ -68,6 +69,17 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def positions_in(known: pa.Array | pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:
+    """Where each of the distinct ``wanted`` values stands among the ``known`` ones, or -1.
+
+    The few wanted values are hashed and the many known ones scanned, which is kind to the cache.
+    """
+    codes = pc.index_in(known, wanted).fill_null(-1).to_numpy()
+    positions, found = np.full(len(wanted), -1), np.flatnonzero(codes >= 0)
+    positions[codes[found]] = found
+    return positions
+
+
 def scrambled(counters: np.ndarray) -> np.ndarray:
     """The SplitMix64 random number at each unsigned 64-bit counter."""
     bits = counters * np.uint64(0x9E3779B97F4A7C15)

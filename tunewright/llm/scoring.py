@@ -5,32 +5,35 @@ frequent keys, up to a fixed number of bytes, are broadcast and summed where the
 take care of most of every text and of all hot keys. The rest is joined to the whole table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import accumulate
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunewright.llm.batches import Columns, map_slices, with_computed
+from tunewright.llm.batches import Columns, map_slices
 from tunewright.llm.corpus import doc_id, text_bytes
+from tunewright.llm.ragged import positions_in
 from tunewright.llm.scratch import Scratch, stored
 from tunewright.operators.joins import lookup
 
-HEAD_BYTES = 48 * 2**20
-# What a worker's hash table takes per entry, and what a key that is no number takes besides.
-_ENTRY_BYTES, _OBJECT_BYTES = 32, 96
+HEAD_BYTES = 24 * 2**20
+_SLICE_BYTES = 5 * 2**20
 
-KeysOf = Callable[[list[bytes]], np.ndarray]
+KeysOf = Callable[[list[bytes]], pa.ListArray]
 
 
 class CountModel(Protocol):
-    """``keys_of`` cuts up a text's words. ``table`` has ``key``, ``count`` and ``log_prob``."""
+    """``table`` has ``key``, ``count`` and ``log_prob``.
+
+    ``keys_of`` gives one or more keys for each text, which comes as words joined by single spaces.
+    """
 
     keys_of: KeysOf
     table: DataFrame
@@ -43,11 +46,11 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     """Each ``key`` with its ``count`` over all rows. Slices are tallied before anything moves."""
 
     def tally(texts: pa.RecordBatch) -> Columns:
-        keys = np.concatenate([keys_of(text.lower().split()) for text in texts["text"].tolist()])
-        counts = pd.Series(keys, copy=False).value_counts(sort=False, dropna=False)
-        return {"key": counts.index.to_numpy(), "count": counts.to_numpy()}
+        counts = pc.value_counts(keys_of(_normalized(texts)).flatten())
+        return {"key": counts.field("values"), "count": counts.field("counts")}
 
-    tallies = map_slices(docs.select(text_bytes()), tally, f"key {key_type}, count long")
+    schema = f"key {key_type}, count long"
+    tallies = map_slices(docs.select(text_bytes()), tally, schema, _SLICE_BYTES)
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -57,21 +60,21 @@ def score_texts(docs: DataFrame, head_bytes: int = HEAD_BYTES, **models: CountMo
     It holds the whole text's ``log_prob`` to base 10, its ``n_keys``, and the ``n_known`` of them
     that the model has seen. ``head_bytes`` bounds each model's broadcast and changes no result.
 
-    Texts are read as words with A-Z lower-cased, and null or blank ones have only their end. Repeated
-    rows and null ids are scored like any other, other columns are ignored, and no rows give none.
+    Texts are read as words with A-Z lower-cased, and null or blank ones have only their end.
+    Repeated rows and null ids are scored like any other, other columns are ignored, and no rows
+    give none.
     """
     spark = docs.sparkSession
-    heads = [spark.sparkContext.broadcast(_head(m.table, head_bytes)) for m in models.values()]
-    add_up = partial(_head_sums, [model.keys_of for model in models.values()], heads)
-    schema = ", ".join(
+    heads = spark.sparkContext.broadcast({n: _head(m.table, head_bytes) for n, m in models.items()})
+    add_up = partial(_head_sums, {name: model.keys_of for name, model in models.items()}, heads)
+    schema = "doc_id long, " + ", ".join(
         f"{name} struct<total:double,n_keys:long,rest:array<{dict(model.table.dtypes)['key']}>>"
         for name, model in models.items()
     )
     with Scratch(spark) as scratch:
-        summed = with_computed(docs.select(doc_id(), text_bytes()), add_up, schema, "text")
-        rows = scratch.store(summed.drop("text").withColumn("row", F.monotonically_increasing_id()))
-        for head in heads:
-            head.destroy()
+        summed = map_slices(docs.select(doc_id(), text_bytes()), add_up, schema, _SLICE_BYTES)
+        rows = scratch.store(summed.withColumn("row", F.monotonically_increasing_id()))
+        heads.destroy()
         scores = rows.withColumns({name: F.col(name).dropFields("rest") for name in models})
         for name, model in models.items():
             rest = rows.select("row", F.explode(F.col(name).rest).alias("key"))
@@ -85,25 +88,36 @@ def score_texts(docs: DataFrame, head_bytes: int = HEAD_BYTES, **models: CountMo
         return stored(scores.drop("row"))
 
 
-def _head(table: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]:
+def _normalized(docs: pa.RecordBatch) -> list[bytes]:
+    return [b" ".join(text.lower().split()) for text in docs["text"].tolist()]
+
+
+def _head(table: DataFrame, limit: int) -> pa.Table:
     """The most frequent keys that fit in ``limit`` bytes, by a histogram of log counts."""
-    level, size = F.floor(8 * F.log2("count")), F.lit(_ENTRY_BYTES)
-    if dict(table.dtypes)["key"] == "binary":
-        size += _OBJECT_BYTES + F.octet_length("key")
+    level = F.floor(8 * F.log2("count"))
+    size = F.lit(16) + (F.octet_length("key") if dict(table.dtypes)["key"] == "binary" else 0)
     sizes = dict(sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True))
     fitting = [at for at, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
     head = table.where(level >= fitting[-1] if fitting else F.lit(False))
-    keys, log_probs = head.select("key", "log_prob").toArrow().columns
-    return pd.Index(keys.to_numpy()), log_probs.to_numpy()
+    return head.select("key", "log_prob").toArrow().combine_chunks()
+
+
+def _head_sums(cutters: Mapping[str, KeysOf], heads: Broadcast, docs: pa.RecordBatch) -> Columns:
+    texts = _normalized(docs)
+    sums = {name: _summed(keys_of(texts), heads.value[name]) for name, keys_of in cutters.items()}
+    return {"doc_id": docs["doc_id"], **sums}
 
 
-def _head_sums(cutters: list[KeysOf], heads: list[Broadcast], text: bytes) -> tuple:
-    words, sums = text.lower().split(), []
-    for keys_of, head in zip(cutters, heads):
-        keys, (known, log_probs) = keys_of(words), head.value
-        places = known.get_indexer(keys)
-        sums.append((log_probs[places[places >= 0]].sum(), len(keys), keys[places < 0].tolist()))
-    return tuple(sums)
+def _summed(keys: pa.ListArray, head: pa.Table) -> pa.StructArray:
+    """Each text's ``total`` over the head, its number of keys, and the ``rest`` of them."""
+    distinct, bounds = keys.flatten().dictionary_encode(), keys.offsets.to_numpy()
+    rows = positions_in(head["key"], distinct.dictionary)
+    log_probs, codes = np.zeros(len(rows)), distinct.indices.to_numpy()
+    log_probs[rows >= 0] = head["log_prob"].take(rows[rows >= 0])
+    outside = np.flatnonzero((rows < 0)[codes])
+    rest = pa.ListArray.from_arrays(np.searchsorted(outside, bounds), keys.flatten().take(outside))
+    parts = [np.add.reduceat(log_probs[codes], bounds[:-1]), np.diff(bounds), rest]
+    return pa.StructArray.from_arrays(parts, ["total", "n_keys", "rest"])
 
 
 def _rest_sums(rest: DataFrame, model: CountModel, scratch: Scratch) -> DataFrame:

@@ -2,15 +2,14 @@
 
 import math
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunewright.llm.scoring import count_keys
 from tunewright.llm.scratch import stored
 
-END_TOKEN = b""
-
 
 class UnigramModel:
     """Gives a token the probability ``(count + s) / (tokens + s * (distinct tokens + 1))``.
@@ -26,9 +25,9 @@ class UnigramModel:
         self._floor = math.log10(smoothing / mass)
 
     @staticmethod
-    def keys_of(words: list[bytes]) -> np.ndarray:
-        """The text's tokens."""
-        return np.array([*words, END_TOKEN], object)
+    def keys_of(texts: list[bytes]) -> pa.ListArray:
+        """Each text's tokens. The end is the empty word."""
+        return pc.split_pattern(pa.array([text and text + b" " for text in texts]), b" ")
 
     def unseen(self, keys: DataFrame) -> DataFrame:
         """All unseen words are equally likely."""
