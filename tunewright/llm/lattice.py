@@ -1,15 +1,15 @@
 """The lattice of a text's segmentations, and sampling its paths without replacement.
 
 Giving every path its log probability plus Gumbel noise and taking the best k is a sample without
-replacement (Kool and others, "Stochastic Beams and Where to Find Them", 2019). A* search finds those
-k without listing the paths: the priority of a prefix is the largest perturbed score below it, which
-can be drawn top down (Maddison and others, "A* Sampling", 2014). One child of each prefix inherits
-that maximum, so the search runs from a popped prefix straight to the end of the text, and leaves the
-other children on the agenda. All texts of a slice take these steps together.
+replacement (Kool and others, "Stochastic Beams and Where to Find Them", 2019). A* search finds
+those k without listing the paths: the priority of a prefix is the largest perturbed score below it,
+which can be drawn top down (Maddison and others, "A* Sampling", 2014). One child of each prefix
+inherits that maximum, so the search runs from a popped prefix straight to the end of the text, and
+leaves the other children on the agenda. All texts of a slice take these steps together.
 """
 
+import itertools
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -52,31 +52,39 @@ class Lattice:
         self._find_edges(pieces, distinct)
         self._weigh_edges(alpha * pieces.log_probs, distinct)
 
-    def samples(self, seeds: np.ndarray) -> Iterator[Sample]:
-        """Distinct paths in descending order of perturbed score. A text's seed decides them all."""
+    def samples(self, seeds: np.ndarray, count: int) -> Iterator[Sample]:
+        """Each text's ``count`` best paths by perturbed score, all decided by the text's seed."""
         counters = ranges(seeds, np.diff(self._bounds)).view(np.uint64)
         popped, agenda, paths = np.zeros(len(seeds), _BRANCH), np.zeros(0, _BRANCH), []
         popped["text"], popped["key"] = np.arange(len(seeds)), _gumbel(seeds.view(np.uint64) - 1)
-        while len(popped):
-            path, resume = self._complete(popped, paths, counters)
+        while len(popped) and len(paths) < count:
+            texts, (path, resume) = popped["text"], self._complete(popped, paths, counters)
             places = np.flatnonzero(path >= 0)
-            edges = path[places]
+            edges = path.take(places)
             spent = np.append(0, np.cumsum(self._cost.take(edges)))
-            first, begin, last = (
-                np.searchsorted(places, at)
-                for at in (self._bounds[popped["text"]], resume, self._bounds[popped["text"] + 1])
+            first, begin, last = np.searchsorted(
+                places, [self._bounds[texts], resume, self._bounds[texts + 1]]
             )
 
             reach = np.minimum(np.searchsorted(spent, spent[begin] + HORIZON_NATS), last) - begin
-            steps, owners = ranges(begin, reach), np.repeat(np.arange(len(popped)), reach)
-            prefixes = popped[owners]
-            prefixes["parent"], prefixes["at"] = len(paths), places[steps]
-            prefixes["edge"] = edges[steps]
-            branches = self._other_children(prefixes, spent[steps] - spent[first[owners]], counters)
-
-            texts, ids = popped["text"], Ragged(self._piece.take(edges), np.append(0, last))
-            popped, agenda, next_key = _pop_best(np.concatenate([agenda, branches]), len(seeds))
-            yield Sample(texts, ids, spent[first] - spent[last], next_key[texts])
+            steps = ranges(begin, reach)
+            rows, others, scores = self._other_children(places[steps], edges[steps], counters)
+            steps, owners = steps.take(rows), np.repeat(np.arange(len(texts)), reach).take(rows)
+            scores -= spent.take(steps) - spent[first].take(owners)
+            # No more branches than there are pops to come can ever be popped.
+            best = _highest(owners, scores, len(texts), count - len(paths))
+            # A child's score is truncated at its parent's, which the path just taken inherited.
+            keys = -np.logaddexp(-popped["key"][owners[best]], -scores[best])
+            parents = np.full(len(best), len(paths))
+            fields = [texts[owners[best]], keys, parents, places[steps[best]], others[best]]
+            agenda = np.append(agenda, np.rec.fromarrays(fields, _BRANCH))
+
+            winners = _highest(agenda["text"], agenda["key"], len(seeds), 1)
+            popped, agenda = agenda[winners], np.delete(agenda, winners)
+            next_keys = np.full(len(seeds), -np.inf)
+            next_keys[popped["text"]] = popped["key"]
+            ids = Ragged(self._piece.take(edges), np.append(0, last))
+            yield Sample(texts, ids, spent[first] - spent[last], next_keys[texts])
             paths.append(path)
             counters += np.uint64(1 << 44)
 
@@ -86,7 +94,7 @@ class Lattice:
         nodes, state = np.arange(len(data)), np.zeros(len(data), np.int32)
         left = (np.repeat(units.bounds[1:], units.lengths) - nodes).astype(np.int32)
         degree, found = np.zeros(len(data), np.int32), []
-        for depth in count():
+        for depth in itertools.count():
             state = pieces.trie.take(state * 256 + data.take(nodes + depth)).astype(np.int32)
             piece = pieces.piece_at.take(state)
             ends = np.flatnonzero(piece >= 0)
@@ -160,29 +168,29 @@ class Lattice:
         return edges
 
     def _other_children(
-        self, prefixes: np.ndarray, spent: np.ndarray, counters: np.ndarray
-    ) -> np.ndarray:
-        """The edges not taken, each with a Gumbel score that is truncated at its parent's."""
-        nodes = self._node_at[prefixes["at"]]
-        degree = self._degree[nodes]
-        rows, turns = np.repeat(np.arange(len(nodes)), degree), ranges(0, degree)
-        edges = self._first[nodes][rows] + turns
-        others = edges != prefixes["edge"][rows]
-        rows, turns, edges = rows[others], turns[others], edges[others]
-        branches = prefixes.take(rows)
-        noise = _gumbel(counters[branches["at"]] + ((turns + 1) << 32).view(np.uint64))
-        branches["key"] = -np.logaddexp(-branches["key"], spent[rows] + self._cost[edges] - noise)
-        branches["edge"] = edges
-        return branches
-
-
-def _pop_best(agenda: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's best branch, the remaining agenda, and the best scores (-inf without one)."""
-    best = np.full(texts, -np.inf)
-    np.maximum.at(best, agenda["text"], np.ascontiguousarray(agenda["key"]))
-    winners = np.flatnonzero(agenda["key"] == best[agenda["text"]])
-    winners = winners[np.unique(agenda["text"][winners], return_index=True)[1]]
-    return agenda[winners], np.delete(agenda, winners), best
+        self, places: np.ndarray, taken: np.ndarray, counters: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each edge not taken: the index of its place, itself, and its perturbed log chance."""
+        nodes = self._node_at.take(places)
+        degree = self._degree.take(nodes)
+        rows, turns = np.repeat(np.arange(len(nodes)), degree - 1), ranges(0, degree - 1)
+        edges = self._first.take(nodes).take(rows) + turns
+        skips = edges >= taken.take(rows)
+        edges += skips
+        streams = ((turns + skips + 1) << 32).view(np.uint64)
+        return rows, edges, _gumbel(counters.take(places).take(rows) + streams) - self._cost[edges]
+
+
+def _highest(groups: np.ndarray, scores: np.ndarray, size: int, count: int) -> np.ndarray:
+    """The indices of the ``count`` highest scores in each of ``size`` groups, by rank and group."""
+    scores, chosen = scores.copy(), []
+    for _ in range(count):
+        best = np.full(size, np.finfo(float).min)
+        np.maximum.at(best, groups, scores)
+        winners = np.flatnonzero(scores == best.take(groups))
+        chosen.append(winners[np.unique(groups[winners], return_index=True)[1]])
+        scores[chosen[-1]] = -np.inf
+    return np.concatenate(chosen)
 
 
 def _uniform(counters: np.ndarray) -> np.ndarray:

@@ -6,7 +6,6 @@ no copy, and the inclusion probabilities turn the samples into unbiased estimate
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -36,11 +35,12 @@ def sample_segmentations(
     """``samples`` distinct segmentations of each whole text, or all of them if it has fewer.
 
     A segmentation is as likely as the product of its pieces' probabilities to the power ``alpha``.
-    Each row has the ``doc_id``, the ``sample`` number in order of drawing, ``n_tokens``, the natural
-    ``log_prob`` of the segmentation, and ``log_inclusion`` of its chance to be among the samples.
-    Weighting by ``exp(log_prob - log_inclusion)`` estimates a mean over all segmentations. ``ids``
-    are little-endian uint16, or uint32 for a larger vocabulary. ``round_trips`` says whether they
-    decode to the very text, which they do unless the model normalises it or lacks a character.
+    Each row has the ``doc_id``, the ``sample`` number in order of drawing, ``n_tokens``, the
+    natural ``log_prob`` of the segmentation, and ``log_inclusion`` of its chance to be among the
+    samples. Weighting by ``exp(log_prob - log_inclusion)`` estimates a mean over all segmentations.
+    ``ids`` are little-endian uint16, or uint32 for a larger vocabulary. ``round_trips`` says
+    whether they decode to the very text, which they do unless the model normalises it or lacks a
+    character.
 
     Only the id, the text and ``seed`` decide the samples, so repeated rows get the same ones, as do
     retried tasks. A null id is a key like any other. A null or empty text has one empty sample.
@@ -65,7 +65,7 @@ def _sample(
     pieces = resident(Pieces, model)
     for docs in parts:
         texts, seeds = docs["text"], docs["seed"].to_numpy()
-        drawn = list(islice(Lattice(pieces, pieces.normalized(texts), alpha).samples(seeds), count))
+        drawn = list(Lattice(pieces, pieces.normalized(texts), alpha).samples(seeds, count))
         thresholds = np.empty(len(seeds))
         for sample in drawn:
             thresholds[sample.texts] = sample.next_key
