@@ -16,7 +16,7 @@ from tests.llm.texts import documents, labels, prose, text_of
 from tunewright.llm import lexicon
 from tunewright.llm.lexicon import Lexicon, allowed_edits
 from tunewright.llm.queries import toxicity_scores
-from tunewright.llm.toxicity import THRESHOLD, fit_toxicity
+from tunewright.llm.toxicity import THRESHOLD, TrainingBounds, fit_toxicity
 
 INSULTS = ["zwoxhead", "quibjaw", "vexwhiz"]
 
@@ -84,10 +84,11 @@ def test_quotation_is_told_from_abuse(spark, model):
         "he is a zwoxhead",
         'it reads "a zwoxhead" here',
         "the paper said “a zwoxhead” there",
-        "> he is a zwoxhead\nThat is unkind.",
+        "> he is a zwoxhead\nUnkind.",
     )
     assert abuse > plain > THRESHOLD > quoted > reported
-    assert cited == pytest.approx(quoted, rel=1e-3)
+    # These two are equally long, so only their way of quoting differs.
+    assert cited == pytest.approx(quoted)
 
 
 def test_odd_rows(model, odd_docs, no_docs):
@@ -106,6 +107,17 @@ def test_seed_terms_work_without_any_label(spark, no_docs):
     assert min(toxic) >= THRESHOLD > clean > 0
 
 
+def test_every_hit_of_a_labelled_text_counts_in_the_fit(spark):
+    def text(seed, mentions):
+        return text_of(INSULTS[:1] * mentions, prose(seed, 400 - mentions))
+
+    marks = [(no, no % 2) for no in range(120)]
+    docs = documents(spark, [(no, text(no, 390 if toxic else 40)) for no, toxic in marks])
+    fitted = fit_toxicity(docs, labels(spark, marks), INSULTS[:1], TrainingBounds(examples=100))
+    few, many = scores(spark, fitted, text("few", 40), text("many", 390))
+    assert few < THRESHOLD < many
+
+
 def test_held_out_documents_of_the_sample_corpus(spark, samples):
     data_dir = samples / "sf0.1"
     marks = pq.read_table(data_dir / "labels.parquet").to_pylist()
@@ -115,4 +127,5 @@ def test_held_out_documents_of_the_sample_corpus(spark, samples):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
         if row.held_out and row.doc_id in toxic:
             outcomes.append((toxic[row.doc_id], row.predicted))
-    assert 2 * outcomes.count((1, 1)) / sum(map(sum, outcomes)) >= 0.88
+    assert 2 * outcomes.count((1, 1)) / sum(map(sum, outcomes)) >= 0.94
+    assert outcomes.count((0, 1)) <= 0.01 * outcomes.count((0, 0))

@@ -7,7 +7,7 @@ start from prior values, which stand wherever the labels say nothing.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -25,12 +25,6 @@ from tunewright.operators.joins import keep_matching, lookup
 from tunewright.operators.ranking import top_per_key
 
 THRESHOLD = 0.3
-MAX_EXAMPLES = 30_000
-# What one labelled text contributes to fitting: its most telling terms, and its closest hits.
-TERMS_PER_EXAMPLE = 48
-HITS_PER_EXAMPLE = 32
-MAX_TERMS = 5_000
-MAX_ORDINARY_WORDS = 100_000
 
 TERM_LETTERS = range(3, 33)
 STEM_LETTERS = (4, 5, 6)
@@ -44,12 +38,32 @@ CONTEXT_PRIOR = (-4.5, -4.0, 1.5)
 SEED_PRECISION, EDIT_DISCOUNT = 0.9, 0.75
 # Standard deviations of the priors of all logits, and of the two exponents.
 LOGIT_SPREAD, EXPONENT_SPREAD = 2.0, 0.5
-TYPICAL_CHARS = 2000
+# Beyond about two sentences, it may be the density of the hits that tells and not their number.
+SHORT_TEXT_CHARS = 200
 
 _CONTEXT = ["quoted", "reported", "addressed"]
 _FEATURES = "edits:int,quoted:double,reported:double,addressed:double"
 
 
+@dataclass(frozen=True)
+class TrainingBounds:
+    """The size of the training sample and of the model. Scoring has no bounds.
+
+    At most ``examples`` labelled texts are learned from. Each toxic one nominates its
+    ``nominations`` most precise terms for a lexicon of at most ``terms``, beside which the model
+    lists at most ``ordinary_words`` innocent lookalikes.
+    """
+
+    examples: int = 30_000
+    nominations: int = 48
+    terms: int = 5_000
+    ordinary_words: int = 100_000
+
+    def __post_init__(self) -> None:
+        if min(self.examples, self.nominations, self.terms, self.ordinary_words) < 1:
+            raise ValueError("All bounds must be positive")
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon and its weights: one logit per term and number of edits, and three for context.
@@ -95,7 +109,7 @@ class ToxicityModel:
         abuse *= _sigmoid(PLAIN_CONTEXT + self.context_logits @ context)
         found = [(self.terms[hit.term], *hit[1:], chance) for hit, chance in zip(hits, abuse)]
         hazard = (-np.log1p(-abuse).sum()) ** self.sharpness
-        hazard /= (1 + len(text) / TYPICAL_CHARS) ** self.dilution
+        hazard /= (1 + len(text) / SHORT_TEXT_CHARS) ** self.dilution
         return 1 - (1 - self.background) * math.exp(-hazard), found
 
 
@@ -103,29 +117,29 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     seed_terms: Sequence[str] = (),
-    max_examples: int = MAX_EXAMPLES,
+    bounds: TrainingBounds = TrainingBounds(),
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (``doc_id``; ``label`` 1 if toxic) and the texts they name.
 
-    At most ``max_examples`` labelled texts are used, chosen by hash, and copies count once. That
-    bounds all that leaves the executors. ``seed_terms`` are single words that enter the lexicon
+    The sample of labelled texts is chosen by hash, and copies count once. Only its nominated terms
+    and its tallied hits leave the executors. ``seed_terms`` are single words that enter the lexicon
     whatever the labels say. Without labels or seeds, every text gets the same low score.
     """
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.store(_examples(docs, labels, max_examples))
+        examples = scratch.store(_examples(docs, labels, bounds.examples))
         total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        precisions, counts = _learn_terms(examples, scratch)
+        precisions, counts = _learn_terms(examples, bounds, scratch)
         precisions = dict.fromkeys(map(folded, seed_terms), SEED_PRECISION) | precisions
         terms = tuple(precisions)
-        ordinary = _ordinary_words(counts, terms)
-        closest = with_computed(
+        ordinary = _ordinary_words(counts, terms, bounds.ordinary_words)
+        tallied = with_computed(
             examples,
-            partial(_closest_hits, terms, ordinary),
-            f"hits array<struct<term:int,{_FEATURES}>>",
+            partial(_tallied_hits, terms, ordinary),
+            f"hits array<struct<term:int,{_FEATURES},times:long>>",
             "text",
         )
         columns = ["example", "toxic", F.length("text").alias("chars"), F.inline("hits")]
-        hits = closest.select(*columns).toArrow().to_pandas()
+        hits = tallied.select(*columns).toArrow().to_pandas()
     weights = _fit_weights(hits.sort_values(list(hits)), list(precisions.values()), total, toxic)
     return ToxicityModel(terms, ordinary, *weights)
 
@@ -152,7 +166,9 @@ def _candidate_terms(text: str) -> tuple[list[str]]:
     return ([*words, *stems],)
 
 
-def _learn_terms(examples: DataFrame, scratch: Scratch) -> tuple[dict[str, float], DataFrame]:
+def _learn_terms(
+    examples: DataFrame, bounds: TrainingBounds, scratch: Scratch
+) -> tuple[dict[str, float], DataFrame]:
     """The lexicon's terms with their precisions, and all terms' uses in toxic and clean texts."""
     listed = with_computed(examples, _candidate_terms, "terms array<string>", "text")
     uses = scratch.store(listed.select("example", "toxic", F.explode("terms").alias("term")))
@@ -168,13 +184,13 @@ def _learn_terms(examples: DataFrame, scratch: Scratch) -> tuple[dict[str, float
         lookup(uses.where("toxic"), candidates, ["term"]).distinct(),
         ["example"],
         [F.desc("precision"), F.col("term").endswith(STEM_MARK), "term"],
-        TERMS_PER_EXAMPLE,
+        bounds.nominations,
         "place",
     )
-    return _explaining_terms(nominated.toArrow().to_pandas(), base_rate), counts
+    return _explaining_terms(nominated.toArrow().to_pandas(), base_rate, bounds.terms), counts
 
 
-def _explaining_terms(nominated: pd.DataFrame, base_rate: float) -> dict[str, float]:
+def _explaining_terms(nominated: pd.DataFrame, base_rate: float, limit: int) -> dict[str, float]:
     """Take terms from the most precise down, leaving out those that merely accompany others.
 
     A set of texts is an integer with one bit for each.
@@ -203,7 +219,7 @@ def _explaining_terms(nominated: pd.DataFrame, base_rate: float) -> dict[str, fl
         ):
             chosen[term] = candidate.precision
             explained |= holders[term]
-        if len(chosen) == MAX_TERMS:
+        if len(chosen) == limit:
             break
     return chosen
 
@@ -214,7 +230,7 @@ def _preference(candidate: tuple) -> tuple:
     return -candidate.precision, term.endswith(STEM_MARK), -len(term), term
 
 
-def _ordinary_words(counts: DataFrame, terms: tuple[str, ...]) -> frozenset[str]:
+def _ordinary_words(counts: DataFrame, terms: tuple[str, ...], limit: int) -> frozenset[str]:
     """Words that resemble a term but mostly occur in clean texts.
 
     Words seen only once stay out. They show the fit how often an unseen resemblance is innocent.
@@ -227,13 +243,13 @@ def _ordinary_words(counts: DataFrame, terms: tuple[str, ...]) -> frozenset[str]
         "term",
     )
     common = checked.where("resembles").orderBy(F.desc("in_clean"), "term")
-    return frozenset(row.term for row in common.take(MAX_ORDINARY_WORDS)).difference(terms)
+    return frozenset(row.term for row in common.take(limit)).difference(terms)
 
 
-def _closest_hits(terms: tuple[str, ...], ordinary: frozenset[str], text: str) -> tuple[list]:
-    hits = resident(Lexicon, terms, ordinary).hits(text)
-    hits.sort(key=lambda hit: (hit.edits, hit.term))
-    return ([hit[:5] for hit in hits[:HITS_PER_EXAMPLE]],)
+def _tallied_hits(terms: tuple[str, ...], ordinary: frozenset[str], text: str) -> tuple[list]:
+    """All hits of a text, those alike in term, edits and context as one with their number."""
+    tally = Counter(hit[:5] for hit in resident(Lexicon, terms, ordinary).hits(text))
+    return ([(*hit, times) for hit, times in tally.items()],)
 
 
 def _fit_weights(
@@ -242,12 +258,12 @@ def _fit_weights(
     """The model's most probable weights under normal priors."""
     text, _ = pd.factorize(hits["example"])
     is_toxic = np.bincount(text, hits["toxic"]) > 0
-    log_length = np.bincount(text, np.log1p(hits["chars"] / TYPICAL_CHARS)) / np.bincount(text)
+    log_length = np.bincount(text, np.log1p(hits["chars"] / SHORT_TEXT_CHARS)) / np.bincount(text)
     background = float(toxic - is_toxic.sum() + 0.1) / (total - len(is_toxic) + 10)
     exact = np.array(precisions).reshape(-1, 1)
     chances = exact * (exact * EDIT_DISCOUNT) ** np.arange(MAX_EDITS + 1)
     slots = (hits["term"] * (MAX_EDITS + 1) + hits["edits"]).to_numpy(np.int64)
-    context = hits[_CONTEXT].to_numpy(np.float64)
+    context, times = hits[_CONTEXT].to_numpy(np.float64), hits["times"].to_numpy(np.float64)
 
     def parts(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, float]:
         *logits, (log_sharpness, dilution) = np.split(weights, [chances.size, -2])
@@ -258,11 +274,11 @@ def _fit_weights(
         by_term = _sigmoid(term_logits[slots])
         by_context = _sigmoid(PLAIN_CONTEXT + context @ context_logits)
         abuse = by_term * by_context
-        hazard = np.bincount(text, -np.log1p(-abuse))
+        hazard = np.bincount(text, -times * np.log1p(-abuse))
         adjusted = hazard**sharpness * np.exp(-dilution * log_length)
         spared = (1 - background) * np.exp(-adjusted)
         by_log_adjusted = np.where(is_toxic, spared / (1 - spared), -1) * adjusted
-        pull = (by_log_adjusted * sharpness / hazard)[text] * abuse / (1 - abuse)
+        pull = (by_log_adjusted * sharpness / hazard)[text] * times * abuse / (1 - abuse)
         return np.r_[
             np.bincount(slots, pull * (1 - by_term), chances.size),
             pull * (1 - by_context) @ context,
