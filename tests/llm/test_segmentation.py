@@ -1,6 +1,7 @@
 """Sampled segmentations against listing all of them, and decoding against SentencePiece."""
 
 import math
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -44,6 +45,17 @@ def all_segmentations(processor, text, alpha):
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
+def unigram_model(scores):
+    """The file content of a unigram model with these pieces and log probabilities."""
+
+    def piece(spelling, score, kind=1):
+        text = spelling.encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    return piece("<unk>", 0, kind=2) + b"".join(map(piece, scores, scores.values()))
+
+
 def test_the_sample_corpus(spark, small_sample, sample_rows, processor):
     drawn = defaultdict(set)
     for row in sampled_segmentations(spark, small_sample).collect():
@@ -66,6 +78,23 @@ def test_asking_for_more_than_exist_gives_every_segmentation_once(spark, model_f
         assert {row.log_inclusion for row in own} == {0}
 
 
+def test_a_unigram_model_is_sampled_by_its_own_scores(spark, tmp_path):
+    # This vocabulary is made up for the test.
+    scores = {"▁": -2.5, "a": -2.25, "b": -3.5, "ab": -1.75, "▁a": -2.0, "ba": -4.5, "▁ab": -3.25}
+    (path := tmp_path / "unigram.model").write_bytes(unigram_model(scores))
+    processor, texts = SentencePieceProcessor(model_file=str(path)), ["abab ab", " ba  a", "ab東a"]
+    rows = sample_segmentations(documents(spark, list(enumerate(texts))), path, 99, 0.7).collect()
+    for doc_id, text in enumerate(texts):
+        own = [row for row in rows if row.doc_id == doc_id]
+        weights = {
+            tuple(ids): math.exp(0.7 * sum(map(processor.get_score, ids)))
+            for ids in processor.nbest_encode_as_ids(text, 99)
+        }
+        wanted = {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
+        assert {ids_of(r): math.exp(r.log_prob) for r in own} == pytest.approx(wanted, rel=1e-5)
+        assert {row.round_trips for row in own} == {doc_id == 0}
+
+
 def test_draws_follow_sampling_without_replacement(spark, model_file, processor):
     count, text = 20_000, "to be"
     docs = spark.range(count).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
