@@ -2,6 +2,7 @@
 
 from tunewright.cli import main
 from tunewright.llm import queries
+from tunewright.llm.scratch import tidying
 
 JOBS = (
     queries.toxicity_scores,
@@ -17,4 +18,5 @@ JOBS = (
 )
 
 if __name__ == "__main__":
-    main(jobs={job.__name__: job for job in JOBS})
+    with tidying():
+        main(jobs={job.__name__: job for job in JOBS})

@@ -1,5 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,8 @@ from tunewright.session import configure, shared_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_TO_REMOVE: ContextVar[ExitStack | None] = ContextVar("to_remove", default=None)
+
 
 class Scratch:
     """A new folder of tables. Used in a ``with`` block, it is removed when the block ends."""
@@ -36,5 +41,19 @@ class Scratch:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Store rows that a returned DataFrame goes on reading, so their folder stays."""
-    return Scratch(rows.sparkSession).store(rows)
+    """Store rows that a returned DataFrame goes on reading. Only ``tidying`` removes them."""
+    scratch = Scratch(rows.sparkSession)
+    if (folders := _TO_REMOVE.get()) is not None:
+        folders.enter_context(scratch)
+    return scratch.store(rows)
+
+
+@contextmanager
+def tidying() -> Iterator[None]:
+    """When the block ends, remove the tables that operators stored in it.
+
+    Some are as large as the corpus. The operators' results read them, so write those in the block.
+    """
+    with ExitStack() as folders:
+        folders.callback(_TO_REMOVE.reset, _TO_REMOVE.set(folders))
+        yield
