@@ -11,11 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunewright.cli import main
 from tunewright.llm.corpus import read_documents, read_labels
 from tunewright.llm.packing import pack_documents
 from tunewright.llm.passages import remove_repeated_passages
 from tunewright.llm.quality import QualityScreen
 from tunewright.llm.queries import WORD_BPE, WORD_BPE_END, tokenizer_file, toxicity_model
+from tunewright.llm.scratch import tidying
 from tunewright.llm.simhash import drop_near_duplicates
 from tunewright.plans.runs import Run
 from tunewright.sources.outputs import Output
@@ -69,10 +71,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's documents and return the packed pieces.
 
     Each stage is written as Parquet to ``<out_dir>/<stage>`` and read again by the next. Run with
-    the same ``out_dir`` again, the pipeline resumes after the last stage that was finished.
+    the same ``out_dir`` again, the pipeline resumes after the last stage that was finished. A
+    stage's intermediate tables are removed as soon as it ends.
     """
     steps = Run(Output(spark, out_dir), job="corpus", input=sf_dir)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = steps.step(name, partial(stage, spark, docs, sf_dir))
+        with tidying():
+            docs = steps.step(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
