@@ -11,6 +11,13 @@ from tests.compare import bag
 from tests.llm.texts import ODD_ROWS, documents, labels, prose, text_of
 from tests.stops import file_states, stopped_at
 from tunewright.llm.queries import WORD_BPE, tokenizer_file
+from tunewright.session import shared_folder
+from tunewright.sources.files import Folder
+
+
+def scratch_folders(spark) -> set[str]:
+    names = Folder(spark, shared_folder(spark)).children("")
+    return {name for name in names if name.startswith("scratch-")}
 
 
 def write_corpus(spark, folder: Path, rows, toxic=(), junk=()) -> str:
@@ -31,11 +38,13 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_resumes(spark, tmp_p
     rows = [*ODD_ROWS, *clean, *toxic, *junk, *copies, *quoting]
     data_dir = write_corpus(spark, tmp_path, rows, dict(toxic), dict(junk))
 
+    earlier_scratch = scratch_folders(spark)
     with stopped_at("quality_rules"):
         corpus_pipeline.run(spark, data_dir, out_dir)
     finished = file_states(f"{out_dir}/toxicity")
     pieces = corpus_pipeline.run(spark, data_dir, out_dir)
     assert finished and file_states(f"{out_dir}/toxicity") == finished
+    assert scratch_folders(spark) == earlier_scratch
 
     stages = [spark.read.parquet(f"{out_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == documents(spark, []).dtypes for stage in stages)
