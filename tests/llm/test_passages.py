@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -103,6 +104,22 @@ def test_no_passage_survives_twice_when_earlier_texts_hold_its_fragments(spark):
     assert not any(row.removed for row in results if row.doc_id <= 1000)
 
 
+def test_an_edited_passage_is_cut_when_earlier_texts_hold_its_fragments(spark):
+    rows, wanted = [], {}
+    edits = (["changed"], [], ["two", "more"])
+    for no, (size, padding, edit) in enumerate(product((28, 48), (0, 40), edits)):
+        base, passage = 1000 * no, prose(("fragmented", no), 90)
+        for at in range(0, 94 - size, 4):
+            before, after = (prose((side, no, at), padding) for side in "<>")
+            rows.append((base + at, text_of(before, passage[at : at + size], after)))
+        own = [f"own{no}"]
+        rows.append((base + 500, text_of(prose(no, 30), passage)))
+        rows.append((base + 501, text_of(own, passage[:45], edit, passage[46:], own)))
+        wanted[base + 501] = text_of(own, own)
+    results = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in results if row.doc_id in wanted} == wanted
+
+
 def test_the_sample_corpus(spark, small_sample, sample_rows):
     results = deduplicated_texts(spark, small_sample).collect()
     assert len(results) == len(sample_rows) and not surviving_repeats(sample_rows, results)

@@ -5,14 +5,16 @@
    million documents share thus makes a million matches, not their square.
 3. A text's matches with each source are chained in order, with gap costs.
 4. The source's words around each chain are fetched, and the chain is aligned against them.
-5. The first holders of a passage's seeds may each have only a part of it. So where all seeds were
-   matched but words survive, and around the sources of such seeds, the same join is repeated with
-   whole passages as seeds.
+5. The first holders of a passage's seeds may each have only a piece of it. So steps 2 to 4 are
+   repeated with the pairs of nearby seeds that are still unsettled. A piece cannot hold a pair that
+   is wider than itself, however many texts have that piece.
+6. Where all seeds were matched, and around the sources of such seeds, the same join is repeated
+   with whole passages as seeds.
 
 The last step makes the result exact: no run of ``min_words`` words survives in two documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -33,9 +35,11 @@ from tunewright.operators.joins import keep_matching, lookup
 
 _WORD_HASH = np.dtype("<u4")
 _SEEDS = "seeds array<long>, places array<int>"
-_CHAINS = (
-    f"chains array<struct<source:{DOCUMENT_KEY},first:int,length:int,anchors:binary>>, "
-    f"doubts array<struct<doc:{DOCUMENT_KEY},start:int,end:int>>"
+_PAIRS = "pairs array<long>, pair_places array<struct<left:int,right:int>>"
+_CHAINS = f"chains array<struct<source:{DOCUMENT_KEY},first:int,length:int,anchors:binary>>"
+_LEADS = (
+    f"{_CHAINS}, doubts array<struct<doc:{DOCUMENT_KEY},start:int,end:int>>, "
+    "shared array<struct<place:int,own:boolean>>"
 )
 _BLOCKS = (
     f"blocks array<struct<source:{DOCUMENT_KEY},"
@@ -97,9 +101,12 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     texts = docs.select(document_key(), text_bytes())
     with Scratch(docs.sparkSession) as scratch:
-        chains = _chains(texts, rules, scratch)
-        aligned = scratch.store(_aligned(texts, chains, rules, scratch))
-        exact = _later_occurrences(aligned).where(F.col("doc") != F.col("source"))
+        leads = _leads(texts, rules, scratch)
+        words = scratch.store(_involved_words(texts, leads))
+        aligned = scratch.store(_aligned(words, leads, rules))
+        paired = _aligned_by_pairs(words, aligned, rules)
+        blocks = aligned.select("doc", "blocks").union(paired).select("doc", F.inline("blocks"))
+        exact = _occurrences(aligned).where(F.col("doc") != F.col("source"))
         leftovers = exact.select(
             "doc",
             "source",
@@ -109,61 +116,85 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
             F.col("source_place") + rules.min_words,
             F.lit(0),
         )
-        return stored(aligned.select("doc", F.inline("blocks")).union(leftovers))
+        return stored(blocks.union(leftovers))
 
 
-def _later_occurrences(seeded: DataFrame) -> DataFrame:
-    """Each occurrence of a seed but its first, with the ``source`` and place of that first one."""
+def _occurrences(seeded: DataFrame) -> DataFrame:
+    """Each occurrence of a repeated seed, with the ``source`` and place of its first one."""
     seeds = seeded.select("doc", F.inline(F.arrays_zip("seeds", "places")))
     seeds = seeds.toDF("doc", "seed", "place")
     # Most seeds occur once. Counting finds the others without shuffling whose they are.
     repeated = seeds.groupBy("seed").count().where(F.col("count") > 1)
     shared = lookup(seeds, repeated, ["seed"], "left_semi")
     firsts = shared.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"))
-    return (
-        lookup(shared, firsts, ["seed"])
-        .where(F.struct("doc", "place") != F.col("first"))
-        .selectExpr("doc", "place", "first.doc AS source", "first.place AS source_place")
+    return lookup(shared, firsts, ["seed"]).selectExpr(
+        "doc", "place", "first.doc AS source", "first.place AS source_place"
     )
 
 
-def _chains(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
-    """Per document, its ``chains`` worth aligning, and ``doubts`` for the exact step to settle."""
+def _anchors(matches: DataFrame) -> DataFrame:
+    """Per document, its ``anchors`` in order of source and place."""
+    anchor = F.struct("source.doc_id", "source.text_hash", "place", "source_place")
+    return matches.groupBy("doc").agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+
+
+def _leads(texts: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """Per document, ``chains`` to align, ``doubts`` for the exact step, and ``shared`` seeds."""
     with Scratch(texts.sparkSession) as brief:
         seeded = with_computed(texts, partial(_seeds, rules), _SEEDS, "text").drop("text")
-        anchor = F.struct("source.doc_id", "source.text_hash", "place", "source_place")
-        anchors = (
-            _later_occurrences(brief.store(seeded))
-            .groupBy("doc")
-            .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-        )
-        chained = with_computed(anchors, partial(_chain, rules), _CHAINS, "doc", "anchors")
-        return scratch.store(chained.drop("anchors").where("size(chains) + size(doubts) > 0"))
+        anchors = _anchors(_occurrences(brief.store(seeded)))
+        leads = with_computed(anchors, partial(_chain, rules), _LEADS, "doc", "anchors")
+        needed = "size(chains) + size(doubts) + size(shared) > 0"
+        return scratch.store(leads.drop("anchors").where(needed))
 
 
-def _aligned(
-    texts: DataFrame, chains: DataFrame, rules: PassageRules, scratch: Scratch
-) -> DataFrame:
-    """Per document, its aligned ``blocks``, and seeds for the doubtful passages that they leave."""
-    requests, doubts = chains.select("doc", F.inline("chains")), chains.select(F.inline("doubts"))
-    wanted = doubts.select("doc").union(requests.select(F.explode(F.array("doc", "source"))))
-    involved = keep_matching(texts, wanted).dropDuplicates(["doc"])
+def _involved_words(texts: DataFrame, leads: DataFrame) -> DataFrame:
+    """The hashed ``words`` of each document that has a lead or is named in one."""
+    named = F.concat(F.array("doc"), "chains.source", "doubts.doc")
+    involved = keep_matching(texts, leads.select(F.explode(named).alias("doc")))
+    involved = involved.dropDuplicates(["doc"])
     hashed = with_computed(involved, lambda text: (_words(text).tobytes(),), "words binary", "text")
-    words = scratch.store(hashed.drop("text"))
+    return hashed.drop("text")
+
 
-    size = _WORD_HASH.itemsize
+def _fetched(words: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per document, its ``chains`` with the source's words around each."""
+    requests, size = chains.select("doc", F.inline("chains")), _WORD_HASH.itemsize
     excerpt = F.substring("words", F.col("first") * size + 1, F.col("length") * size)
-    fetched = (
+    return (
         lookup(requests, words.toDF("source", "words"), ["source"])
         .withColumn("words", excerpt)
         .groupBy("doc")
         .agg(F.collect_list(F.struct("source", "first", "anchors", "words")).alias("chains"))
     )
+
+
+def _aligned(words: DataFrame, leads: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document, its aligned ``blocks``, and the passage seeds and ``pairs`` that they leave."""
+    doubts = leads.select(F.inline("doubts"))
     ranges = doubts.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("doubts"))
-    targets = words.join(fetched.join(ranges, "doc", "full"), "doc")
-    inputs = ("words", "chains", "doubts")
-    aligned = with_computed(targets, partial(_align, rules), f"{_BLOCKS}, {_SEEDS}", *inputs)
-    return aligned.drop(*inputs)
+    targets = (
+        words.join(_fetched(words, leads), "doc", "left")
+        .join(ranges, "doc", "left")
+        .join(leads.select("doc", "shared"), "doc", "left")
+    )
+    inputs, schema = ("words", "chains", "doubts", "shared"), f"{_BLOCKS}, {_SEEDS}, {_PAIRS}"
+    return with_computed(targets, partial(_align, rules), schema, *inputs).drop(*inputs)
+
+
+def _aligned_by_pairs(words: DataFrame, aligned: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document, the ``blocks`` that it shares with the first holders of its pairs of seeds."""
+    pairs = aligned.selectExpr("doc", "pairs AS seeds", "pair_places AS places")
+    ends = [
+        F.struct(*[F.col(name)[end].alias(name) for name in ("place", "source_place")])
+        for end in ("left", "right")
+    ]
+    matches = _occurrences(pairs).where(F.col("doc") != F.col("source"))
+    anchors = _anchors(matches.select("doc", "source", F.inline(F.array(*ends))))
+    chains = with_computed(anchors, partial(_chain_pairs, rules), _CHAINS, "anchors")
+    targets = words.join(_fetched(words, chains), "doc")
+    paired = with_computed(targets, partial(_align_pairs, rules), _BLOCKS, "words", "chains")
+    return paired.select("doc", "blocks")
 
 
 def _words(text: bytes) -> np.ndarray:
@@ -188,8 +219,9 @@ def _seeds(rules: PassageRules, text: bytes) -> tuple:
 
 
 def _chain(rules: PassageRules, doc: tuple, anchors: list[tuple]) -> tuple:
-    """The chains that may be passages, and the ranges of words that may hold one all the same."""
-    matched = list(_matched_stretches(sorted(map(itemgetter(2), anchors)), rules))
+    """The chains that may be passages, and the words and seeds that may hold one all the same."""
+    later = [anchor[2] for anchor in anchors if anchor[:2] != doc or anchor[2] != anchor[3]]
+    matched = list(_matched_stretches(sorted(later), rules)) if later else []
     in_stretch = {place for stretch in matched for place in stretch}
     chains, doubts = [], [(doc, _vouched(stretch, rules)) for stretch in matched]
     for source, group in groupby(anchors, itemgetter(0, 1)):
@@ -200,12 +232,50 @@ def _chain(rules: PassageRules, doc: tuple, anchors: list[tuple]) -> tuple:
             if len(_vouched([chain[0].place, chain[-1].place], rules)) < rules.min_words:
                 unaligned.update(at for place, at in chain if place in in_stretch)
                 continue
-            first = max(chain[0].source_place - rules.min_words, 0)
-            length = chain[-1].source_place + rules.seed_words + rules.min_words - first
-            chains.append((source, first, length, np.array(chain, "<i4").tobytes()))
+            chains.append(_request(source, chain, rules))
         reach = rules.min_words - rules.seed_words
         doubts += [(source, range(at - reach, at + rules.min_words)) for at in unaligned]
-    return chains, [(holder, max(words.start, 0), words.stop) for holder, words in doubts]
+    ranges = [(holder, max(words.start, 0), words.stop) for holder, words in doubts]
+    return chains, ranges, _pairable(doc, anchors, rules)
+
+
+def _chain_pairs(rules: PassageRules, anchors: list[tuple]) -> tuple:
+    chains = []
+    for source, group in groupby(anchors, itemgetter(0, 1)):
+        matches = [Anchor(*anchor[2:]) for anchor in group]
+        for chain in collinear_chains(matches, rules.seed_words, rules.gap_cost):
+            chains.append(_request(source, chain, rules))
+    return (chains,)
+
+
+def _request(source: tuple, chain: list[Anchor], rules: PassageRules) -> tuple:
+    """A chain, with the range of the source's words to align it against."""
+    first = max(chain[0].source_place - rules.min_words, 0)
+    length = chain[-1].source_place + rules.seed_words + rules.min_words - first
+    return source, first, length, np.array(chain, "<i4").tobytes()
+
+
+def _pairable(doc: tuple, anchors: list[tuple], rules: PassageRules) -> list[tuple[int, bool]]:
+    """The places of the seeds that are in some pair, and whether ``doc`` is their first holder."""
+    shared = {}
+    # Every word of a stutter starts the same seed. Its two ends stand for it.
+    for seed, group in groupby(sorted(anchors, key=itemgetter(2)), itemgetter(0, 1, 3)):
+        series = list(group)
+        shared[series[0][2]] = shared[series[-1][2]] = seed[:2] == doc
+    places = np.fromiter(shared, np.int64)
+    return [(place, shared[place]) for place in places[np.union1d(*_pairs(places, rules))].tolist()]
+
+
+def _pairs(places: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of any two ascending places that are far enough apart to vouch for a passage.
+
+    Pairs reach two windows beyond a passage's length, so some outspan any piece despite an edit.
+    """
+    nearest = max(rules.min_words - len(_vouched([0], rules)), 1)
+    lows = np.searchsorted(places, places + nearest)
+    counts = np.searchsorted(places, places + rules.min_words + 2 * rules.window) - lows
+    left = np.repeat(np.arange(len(places)), counts)
+    return left, np.arange(len(left)) + (lows - np.cumsum(counts) + counts)[left]
 
 
 def _vouched(places: list[int], rules: PassageRules) -> range:
@@ -221,25 +291,74 @@ def _matched_stretches(places: list[int], rules: PassageRules) -> Iterator[list[
             yield places[start:end]
 
 
-def _align(rules: PassageRules, hashed: bytes, chains: list | None, doubts: list | None) -> tuple:
-    words = np.frombuffer(hashed, _WORD_HASH)
-    listed, blocks, open_words = words.tolist(), [], np.zeros(len(words), np.int8)
+def _align(
+    rules: PassageRules,
+    hashed: bytes,
+    packed: list | None,
+    doubts: list | None,
+    shared: list | None,
+) -> tuple:
+    words, chains = np.frombuffer(hashed, _WORD_HASH), list(_unpacked(packed or []))
+    blocks, open_words = _blocks(words, chains, rules), np.zeros(len(words), np.int8)
     for start, end in doubts or []:
         open_words[start:end] = 1
-    for source, first, packed, excerpt in chains or []:
-        theirs = np.frombuffer(excerpt, _WORD_HASH).tolist()
-        chain = (np.frombuffer(packed, "<i4").reshape(-1, 2) - (0, first)).tolist()
-        aligned = aligned_blocks(listed, theirs, chain, rules.identity, rules.min_words)
-        for start, end, low, high, edits in aligned:
-            blocks.append((source, start, end, first + low, first + high, edits))
-            open_words[start:end] = 0
+    for _, start, end, *_ in blocks:
+        open_words[start:end] = 0
 
     seeds, places = [], []
     for start, end in np.flatnonzero(np.diff(open_words, prepend=0, append=0)).reshape(-1, 2):
         if end - start >= rules.min_words:
             seeds += _run_hashes(words[start:end], rules.min_words).tolist()
             places += range(start, end - rules.min_words + 1)
-    return blocks, seeds, places
+    return blocks, seeds, places, *_unsettled_pairs(words, shared, chains, blocks, rules)
+
+
+def _align_pairs(rules: PassageRules, hashed: bytes, packed: list) -> tuple:
+    return (_blocks(np.frombuffer(hashed, _WORD_HASH), _unpacked(packed), rules),)
+
+
+def _unpacked(chains: list[tuple]) -> Iterator[tuple]:
+    """Each chain's source, its excerpt's start, its anchors in the excerpt, and the excerpt."""
+    for source, first, packed, excerpt in chains:
+        anchors = np.frombuffer(packed, "<i4").reshape(-1, 2) - (0, first)
+        yield source, first, anchors, np.frombuffer(excerpt, _WORD_HASH)
+
+
+def _blocks(words: np.ndarray, chains: Iterable[tuple], rules: PassageRules) -> list[tuple]:
+    listed, limits = words.tolist(), (rules.identity, rules.min_words)
+    blocks = []
+    for source, first, anchors, theirs in chains:
+        aligned = aligned_blocks(listed, theirs.tolist(), anchors.tolist(), *limits)
+        for start, end, low, high, edits in aligned:
+            blocks.append((source, start, end, first + low, first + high, edits))
+    return blocks
+
+
+def _unsettled_pairs(
+    words: np.ndarray, shared: list | None, chains: list, blocks: list, rules: PassageRules
+) -> tuple[list, list]:
+    """The hashes and places of the pairs of seeds that may lead to another source."""
+    if not shared or len(words) < rules.min_words:
+        return [], []
+    places, own = map(np.array, zip(*shared))
+    left, right = _pairs(places, rules)
+    starts, ends = places[left], places[right]
+
+    # The first holder of both seeds is that of the pair, unless it is too short for a passage.
+    holders, reach = np.arange(len(words)), np.zeros(len(words), np.int64)
+    holders[places[own]] = -1
+    for number, (_, _, anchors, theirs) in enumerate(chains, 2):
+        if len(theirs) >= rules.min_words:
+            holders[anchors[:, 0]] = -number
+    for _, start, end, *_ in blocks:
+        reach[start] = max(reach[start], end)
+    in_block = np.maximum.accumulate(reach)[starts] >= ends + rules.seed_words
+    unsettled = (holders[starts] != holders[ends]) & (~in_block | own[left] | own[right])
+
+    pairs = np.column_stack([starts, ends])[unsettled]
+    runs = words[pairs[:, :, None] + np.arange(rules.seed_words)].reshape(-1, 2 * rules.seed_words)
+    hashes = scrambled(runs.astype(np.uint64) @ fixed_randoms(2 * rules.seed_words))
+    return hashes.view(np.int64).tolist(), list(map(tuple, pairs.tolist()))
 
 
 def _cut(text: str | None, cuts: list[tuple] | None) -> tuple:
