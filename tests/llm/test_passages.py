@@ -29,6 +29,21 @@ def surviving_repeats(rows, results):
     return [ids for ids in holders.values() if len(ids) > 1]
 
 
+def missed_words(rows, results):
+    """Per document, how many words of 50-word runs that an earlier document has were not cut."""
+    cuts, seen, missed = {row.doc_id: row.removed for row in results}, set(), {}
+    for doc_id, text in sorted(rows):
+        words = words_of(lower_ascii(text))
+        runs = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        due = {at + on for at, run in enumerate(runs) if run in seen for on in range(50)}
+        seen.update(runs)
+        for start, end, _ in cuts[doc_id]:
+            due -= set(range(len(words_of(text[:start])), len(words_of(text[:end]))))
+        if due:
+            missed[doc_id] = len(due)
+    return missed
+
+
 @pytest.mark.parametrize("seed", range(15))
 def test_the_first_chain_has_the_best_score(seed):
     rng = random.Random(seed)
@@ -120,9 +135,24 @@ def test_an_edited_passage_is_cut_when_earlier_texts_hold_its_fragments(spark):
     assert {row.doc_id: row.text for row in results if row.doc_id in wanted} == wanted
 
 
+def test_every_word_of_a_run_that_an_earlier_text_has_is_cut(spark):
+    rng, texts = random.Random(3), []
+    for no in range(20):
+        one, other, tail = prose(("one", no), 60), prose(("other", no), 60), prose(no, no + 1)
+        texts += [one, one + tail, one + tail, other, one + other, one[-25:] + other[:25]]
+    for _ in range(150):
+        parts = [text[rng.randrange(30) :][: rng.randint(20, 90)] for text in rng.sample(texts, 2)]
+        texts.append(parts[0] + ["la", "di"][: rng.randrange(3)] * rng.randrange(40) + parts[1])
+    rows = list(enumerate(map(text_of, texts)))
+    results = remove_repeated_passages(documents(spark, rows)).collect()
+    assert not missed_words(rows, results)
+    assert not any(row.removed for row in results if row.doc_id in range(0, 120, 3))
+
+
 def test_the_sample_corpus(spark, small_sample, sample_rows):
     results = deduplicated_texts(spark, small_sample).collect()
     assert len(results) == len(sample_rows) and not surviving_repeats(sample_rows, results)
+    assert not missed_words(sample_rows, results)
     words = {doc_id: words_of(lower_ascii(text)) for doc_id, text in sample_rows}
     blocks = repeated_passages(documents(spark, sample_rows)).where("end - start < 300").collect()
     assert blocks

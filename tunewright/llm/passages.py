@@ -11,7 +11,8 @@
 6. Where all seeds were matched, and around the sources of such seeds, the same join is repeated
    with whole passages as seeds.
 
-The last step makes the result exact: no run of ``min_words`` words survives in two documents.
+The last step makes the result exact: of a run of ``min_words`` words that an earlier document has,
+no word survives.
 """
 
 from collections.abc import Iterable, Iterator
@@ -299,20 +300,44 @@ def _align(
     shared: list | None,
 ) -> tuple:
     words, chains = np.frombuffer(hashed, _WORD_HASH), list(_unpacked(packed or []))
-    blocks, open_words = _blocks(words, chains, rules), np.zeros(len(words), np.int8)
+    blocks, doubtful = _blocks(words, chains, rules), np.zeros(len(words), bool)
+    copied, missed = _copied_runs(words, chains, blocks, rules.min_words)
+    blocks += missed
     for start, end in doubts or []:
-        open_words[start:end] = 1
-    for _, start, end, *_ in blocks:
-        open_words[start:end] = 0
+        doubtful[start:end] = True
 
+    # A run that is cut here may still be the first of its kind, unless a source has it verbatim.
     seeds, places = [], []
-    for start, end in np.flatnonzero(np.diff(open_words, prepend=0, append=0)).reshape(-1, 2):
-        if end - start >= rules.min_words:
-            seeds += _run_hashes(words[start:end], rules.min_words).tolist()
-            places += range(start, end - rules.min_words + 1)
+    for start, end in np.flatnonzero(np.diff(doubtful, prepend=False, append=False)).reshape(-1, 2):
+        starts = np.arange(start, end - rules.min_words + 1)
+        if len(starts := starts[~copied[starts]]):
+            seeds += _run_hashes(words[start:end], rules.min_words)[starts - start].tolist()
+            places += starts.tolist()
     return blocks, seeds, places, *_unsettled_pairs(words, shared, chains, blocks, rules)
 
 
+def _copied_runs(words: np.ndarray, chains: list, blocks: list, length: int) -> tuple:
+    """Where runs start that a chain's excerpt has verbatim, and blocks for those not wholly cut."""
+    (copied, cut), missed = np.zeros((2, len(words)), bool), []
+    for _, start, end, _, _, edits in blocks:
+        if end - start >= length:
+            cut[start : end - length + 1] = True
+            copied[start : end - length + 1] |= not edits
+    for source, first, anchors, theirs in chains:
+        low, high = max(anchors[0, 0] - length, 0), min(anchors[-1, 0] + length, len(words))
+        if min(high - low, len(theirs)) < length or copied[low : high - length + 1].all():
+            continue
+        runs = _run_hashes(words[low:high], length)
+        held, held_at = np.unique(_run_hashes(theirs, length), return_index=True)
+        nearest = np.searchsorted(held, runs) % len(held)
+        found = np.flatnonzero(held[nearest] == runs)
+        new = found[~cut[low + found]]
+        for start, at in zip((low + new).tolist(), (first + held_at[nearest[new]]).tolist()):
+            missed.append((source, start, start + length, at, at + length, 0))
+        copied[low + found] = cut[low + found] = True
+    return copied, missed
+
+
 def _align_pairs(rules: PassageRules, hashed: bytes, packed: list) -> tuple:
     return (_blocks(np.frombuffer(hashed, _WORD_HASH), _unpacked(packed), rules),)
 
