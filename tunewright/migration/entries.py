@@ -1,11 +1,15 @@
 """Which entries of the old playlists are still to be migrated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunewright.functions.urls import video_url
 from tunewright.functions.values import is_set, moment
-from tunewright.operators.joins import drop_matching, lookup, measured
+from tunewright.operators.changes import union_all
+from tunewright.operators.joins import lookup, measured
+from tunewright.operators.membership import Membership
 from tunewright.rules import MigrationRules
 from tunewright.sources.catalog import Catalog
 
@@ -68,6 +72,22 @@ def linked_items(catalog: Catalog) -> DataFrame:
     return links.select("collection_id", "source_uri").toDF(*ITEM).distinct()
 
 
+def linked_urls(catalog: Catalog) -> Membership:
+    """The same pairs, for checking entries where they meet their playlist."""
+    links = catalog["collection_datasource"].select("collection_id", "source_uri")
+    return Membership(links.toDF(*ITEM))
+
+
+def unlinked(
+    entries: DataFrame,
+    linked: Membership,
+    unlisted_for: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[DataFrame]:
+    """Of entries that were joined to the lists of ``linked``, those without a link, in parts."""
+    parts = linked.flag(entries, "_linked", unlisted_for)
+    return [part.where(~F.col("_linked")).drop("_linked") for part in parts]
+
+
 def is_after_cutoff(rules: MigrationRules) -> Column:
     """Whether an entry is recent enough to be migrated; null if it has no time."""
     return F.col("created_at") > moment(rules.cutoff)
@@ -86,9 +106,16 @@ def eligible_entries(catalog: Catalog, videos: DataFrame, rules: MigrationRules)
 def pending_entries(
     catalog: Catalog, rules: MigrationRules, videos: DataFrame | None = None
 ) -> DataFrame:
-    """The eligible entries whose playlist has no link to their URL yet, repeats included."""
+    """The eligible entries whose playlist has no link to their URL yet, repeats included.
+
+    The playlists come last and bring their links along. So the entries are shuffled twice, never
+    with the playlist's long uuid, and end up together by playlist.
+    """
     videos = live_videos(catalog, rules) if videos is None else videos
-    return drop_matching(eligible_entries(catalog, videos, rules), linked_items(catalog))
+    recent, linked = catalog["collection_video"].where(is_after_cutoff(rules)), linked_urls(catalog)
+    holders = live_playlists(catalog).join(linked.lists(), "collection_uuid", "left")
+    eligible = lookup(recent, videos, ["video_id"]).join(holders, "collection_id")
+    return union_all(unlinked(eligible, linked))
 
 
 def pending_urls(catalog: Catalog, rules: MigrationRules) -> DataFrame:
