@@ -84,7 +84,7 @@ def write_token_matrices(
     pack = partial(_pack_partition, vocabulary, layout, "<u2" if largest < 2**16 else "<u4")
     sequences = map_partitions(docs.select(doc_id(), whole_text()), pack, SEQUENCE)
     numbered = sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
-    return Output(docs.sparkSession, out_dir).write(DATASET, numbered)
+    return Output(docs.sparkSession, out_dir, codec="snappy").write(DATASET, numbered)
 
 
 def read_matrices(file: str | Path, rows: int = 1024) -> Iterator[Matrices]:

@@ -31,15 +31,16 @@ class Output:
     * ``<name>/part000001``, ...: additions, all of which count (``next_part``, ``parts``).
 
     Methods that write rows return them as stored, so later steps do not compute them again.
+    The default ``codec`` halves the hexadecimal ids that fill the tables, which Snappy cannot.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, codec: str = "zstd"):
+        self.spark, self.codec = spark, codec
         self.folder = Folder(spark, root or f"{shared_folder(spark)}/tunewright-{uuid4().hex}")
 
     def inside(self, name: str) -> "Output":
         """A subfolder, as an output folder of its own."""
-        return Output(self.spark, self.folder.path(name))
+        return Output(self.spark, self.folder.path(name), self.codec)
 
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder, which then appears as ``name``. Returns its path."""
@@ -64,7 +65,7 @@ class Output:
         """Store rows as a new Parquet dataset. An existing one is refused."""
 
         def write_files(path: str) -> None:
-            rows.write.parquet(path, partitionBy=list(partition_by))
+            rows.write.parquet(path, partitionBy=list(partition_by), compression=self.codec)
             if partition_by:
                 Folder(self.spark, path).write_text(SCHEMA_FILE, rows.schema.json())
 
