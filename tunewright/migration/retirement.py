@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunewright.functions.values import is_set
-from tunewright.migration.entries import ITEM, linked_items, playlists, video_urls
+from tunewright.migration.entries import ITEM, linked_urls, playlists, video_urls
 from tunewright.migration.links import migrated_sources
-from tunewright.operators.joins import drop_matching, keep_matching, lookup
+from tunewright.operators.changes import union_all
+from tunewright.operators.joins import flag_matching, keep_matching, lookup
 from tunewright.plans.runs import Run
 from tunewright.rules import MigrationRules
+from tunewright.session import materialize
 from tunewright.sources.catalog import Catalog
 
 PAIR = ["collection_id", "video_id"]
@@ -18,11 +20,12 @@ def replaced_pairs(catalog: Catalog, rules: MigrationRules) -> DataFrame:
     """The old playlists' videos whose URL the new playlist links to through a valid source."""
     playable = catalog["datasources"].where(is_set("valid")).select("id").toDF("datasource_id")
     links = keep_matching(catalog["collection_datasource"], playable)
-    pairs = catalog["collection_video"].select(*PAIR).distinct()
-    pairs = lookup(pairs, playlists(catalog).select("collection_id", ITEM[0]), ["collection_id"])
-    pairs = lookup(pairs, video_urls(catalog, rules), ["video_id"])
-    linked = linked_items(catalog.replace(collection_datasource=links))
-    return keep_matching(pairs, linked).select(*PAIR)
+    links = materialize(links.select("collection_id", "source_uri"))
+    linked = linked_urls(catalog.replace(collection_datasource=links))
+    holders = playlists(catalog).select(PAIR[0], ITEM[0]).join(linked.lists(), ITEM[0], "left")
+    pairs = catalog["collection_video"].select(*PAIR)
+    pairs = lookup(pairs, video_urls(catalog, rules), ["video_id"]).join(holders, "collection_id")
+    return union_all(linked.flag(pairs, "linked")).where("linked").select(*PAIR).distinct()
 
 
 def old_model_retirement(
@@ -41,8 +44,10 @@ def old_model_retirement(
     run = Run.over(catalog, out_dir, job="retirement", url_prefix=rules.url_prefix)
     entries = catalog["collection_video"]
     replaced = run.step("replaced_pairs", lambda: replaced_pairs(catalog, rules))
-    archived = run.step("entry_archive", lambda: keep_matching(entries, replaced))
-    staying = run.step("collection_video", lambda: drop_matching(entries, replaced))
+    marked = run.step("marked_entries", lambda: flag_matching(entries, replaced, "replaced"))
+    is_replaced = F.col("replaced")
+    archived = run.step("entry_archive", lambda: marked.where(is_replaced).drop("replaced"))
+    staying = run.step("collection_video", lambda: marked.where(~is_replaced).drop("replaced"))
 
     videos = catalog["videos"].select(F.col("id").alias("video_id"))
     for name, rows in (("entries_archived", archived), ("entries_kept", staying)):
