@@ -43,10 +43,14 @@ class Buckets:
         if keys is None:
             return self._read(names, "*", schema)
         keys = measured(keys.distinct())
-        touched = keys.agg(F.collect_set(self._bucket)).first()[0]
-        rows = self._read(names, _any_of(map(str, touched)), schema)
+        rows = self.read_around(names, schema, keys)
         return lookup(rows, keys, keys.columns, "left_semi").select(*schema.names)
 
+    def read_around(self, names: Sequence[str], schema: StructType, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets in which ``keys`` lie."""
+        touched = keys.agg(F.collect_set(self._bucket)).first()[0]
+        return self._read(names, _any_of(map(str, touched)), schema)
+
     def _read(self, names: Sequence[str], buckets: str, schema: StructType) -> DataFrame:
         pattern = f"{_any_of(names)}/{BUCKET}={buckets}"
         if self._out.folder.has_match(pattern):

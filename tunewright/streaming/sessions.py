@@ -1,16 +1,16 @@
 """Editing sessions: bursts of additions to a playlist, so that it is synced once per burst.
 
 Entries are first summed into time slots as long as the gap, inside which no session can break.
-Sessions are then found among a playlist's slots, whose number is bounded by the clock however many
-entries it has.
+Sessions are then found in one pass over each playlist's rows. For a crowded playlist they are found
+among its slots instead, whose number is bounded by the clock however many entries it has.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunewright.operators.joins import lookup
+from tunewright.operators.joins import lookup, measured
 from tunewright.session import materialize
 from tunewright.sources.outputs import Output
 from tunewright.streaming.tables import BatchTable, Stream, UpdatedTable, writer_to
@@ -18,6 +18,8 @@ from tunewright.streaming.tables import BatchTable, Stream, UpdatedTable, writer
 SLOT = ["collection_id", "slot"]
 SESSION = ["collection_id", "session_start"]
 PLAYLIST = ["collection_id"]
+# A playlist with more rows of activity than this is crowded: it is not sorted in one task.
+PASS_ROWS = 100_000
 
 
 def slot_activity(entries: DataFrame, gap: timedelta) -> DataFrame:
@@ -45,15 +47,16 @@ def sessions_of(activity: DataFrame, gap: timedelta) -> DataFrame:
         .withColumn("opens_at", F.when(~continues, F.col("first_at")))
         .select(*SLOT, F.max("opens_at").over(in_time).alias("session_start"))
     )
-    return (
-        lookup(activity, slots, SLOT)
-        .groupBy(*SESSION)
-        .agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("entries").alias("entries"),
-            F.count_distinct("video_id").alias("videos"),
-        )
-    )
+    return _summed(lookup(activity, slots, SLOT))
+
+
+def sessions_in_one_pass(activity: DataFrame, gap: timedelta) -> DataFrame:
+    """The same as ``sessions_of`` with a single shuffle, which gives each playlist to one task."""
+    in_time = Window.partitionBy(*PLAYLIST).orderBy("first_at")
+    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (F.col("first_at") <= reached + gap).eqNullSafe(True)
+    opened = activity.withColumn("opens_at", F.when(~continues, F.col("first_at")))
+    return _summed(opened.withColumn("session_start", F.max("opens_at").over(in_time)))
 
 
 def edit_session_stream(
@@ -72,12 +75,13 @@ def edit_session_stream(
 
     def update_sessions(arrived: DataFrame, batch_id: int) -> None:
         new = activity.commit(slot_activity(arrived, gap), batch_id)
-        spans, playlists = new.select(*PLAYLIST, "first_at", "last_at"), new.select(*PLAYLIST)
-        old = _standing(sessions.read(batch_id, playlists))
-        old = materialize(_near(old, "session_start", "session_end", spans, gap))
-        spans = spans.union(old.select(*SESSION, "session_end"))
-        involved = _near(activity.read(batch_id + 1, playlists), "first_at", "last_at", spans)
-        sessions.commit(sessions_of(involved, gap).join(old[SESSION], SESSION, "full"), batch_id)
+        extents = measured(_extents(new))
+        old = _standing(sessions.read(batch_id, extents.select(*PLAYLIST)))
+        near = _overlaps("session_start", "session_end", gap)
+        old = materialize(lookup(old, extents, PLAYLIST).where(near)[[*SESSION, "session_end"]])
+        spans = extents.union(old).toDF(*PLAYLIST, "first_at", "last_at")
+        rebuilt = _sessions_within(activity.read_around(batch_id + 1, extents), spans, gap)
+        sessions.commit(rebuilt.join(old[SESSION], SESSION, "full"), batch_id)
 
     return Stream(sessions, [writer_to(sessions, entries, update_sessions)], _standing)
 
@@ -86,12 +90,34 @@ def _standing(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("entries").isNotNull())
 
 
-def _near(
-    rows: DataFrame, start: str, end: str, spans: DataFrame, reach: timedelta = timedelta()
-) -> DataFrame:
-    """The rows within ``reach`` of the time from their playlist's first span to its last."""
-    extents = spans.groupBy(*PLAYLIST).agg(
-        (F.min("first_at") - reach).alias("earliest"), (F.max("last_at") + reach).alias("latest")
+def _summed(activity: DataFrame) -> DataFrame:
+    return activity.groupBy(*SESSION).agg(
+        F.max("last_at").alias("session_end"),
+        F.sum("entries").alias("entries"),
+        F.count_distinct("video_id").alias("videos"),
     )
-    overlaps = (F.col(end) >= F.col("earliest")) & (F.col(start) <= F.col("latest"))
-    return lookup(rows, extents, PLAYLIST).where(overlaps).select(*rows.columns)
+
+
+def _extents(spans: DataFrame) -> DataFrame:
+    """The time from each playlist's first span to its last."""
+    return spans.groupBy(*PLAYLIST).agg(
+        F.min("first_at").alias("earliest"), F.max("last_at").alias("latest")
+    )
+
+
+def _overlaps(start: str, end: str, reach: timedelta = timedelta()) -> Column:
+    """Whether a row is within ``reach`` of its playlist's extent."""
+    return (F.col(end) >= F.col("earliest") - reach) & (F.col(start) <= F.col("latest") + reach)
+
+
+def _sessions_within(activity: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions of the activity inside the extents of ``spans``."""
+    extents = measured(_extents(spans).join(activity.groupBy(*PLAYLIST).count(), PLAYLIST))
+    is_crowded = F.col("count") > PASS_ROWS
+    involved = activity.join(extents, PLAYLIST).where(_overlaps("first_at", "last_at"))
+    found = sessions_in_one_pass(involved.where(~is_crowded), gap)
+    crowded = extents.where(is_crowded)
+    if crowded.isEmpty():
+        return found
+    rest = lookup(activity, measured(crowded), PLAYLIST).where(_overlaps("first_at", "last_at"))
+    return found.union(sessions_of(rest, gap))

@@ -60,6 +60,10 @@ class BatchTable:
         """
         return self._merged(before, keys)
 
+    def read_around(self, before: int, keys: DataFrame) -> DataFrame:
+        """A divided table's rows in the buckets of ``keys``, for a caller that joins anyway."""
+        return self._merged(before, keys, whole_buckets=True)
+
     def commit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
         folder = self._folder(batch_id)
@@ -81,7 +85,9 @@ class BatchTable:
     def _folder(self, batch_id: int) -> str:
         return f"{self.name}/batch{batch_id:010d}"
 
-    def _merged(self, before: int | None, keys: DataFrame | None = None) -> DataFrame:
+    def _merged(
+        self, before: int | None, keys: DataFrame | None = None, whole_buckets: bool = False
+    ) -> DataFrame:
         folders = [f"{self.name}/{child}" for child in self.out.folder.children(self.name)]
         if before is not None:
             folders = [folder for folder in folders if folder < self._folder(before)]
@@ -90,7 +96,8 @@ class BatchTable:
         start = max((at for at, name in enumerate(folders) if name.endswith(WHOLE)), default=0)
         if keys is None:
             return self.merge(self._store.read(folders[start:], self.schema))
-        return self.merge(self._store.read(folders[start:], self.schema, keys))
+        read = self._store.read_around if whole_buckets else self._store.read
+        return self.merge(read(folders[start:], self.schema, keys))
 
 
 class UpdatedTable(BatchTable):
