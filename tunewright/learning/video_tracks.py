@@ -110,7 +110,10 @@ def _tracks_found(postings: DataFrame, spelled: DataFrame) -> DataFrame:
     """Videos joined to tracks by key, with the number of tracks ``sharing`` that key."""
     postings = materialize(postings)
     sizes = postings.groupBy("key").agg(F.count("*").alias("sharing"))
-    known = materialize(lookup(spelled, sizes, ["key"]))
+    # Most keys lead nowhere, so they travel without the names until they are known to be shared.
+    found = lookup(spelled.select("video_id", F.explode("keys").alias("key")), sizes, ["key"])
+    known = materialize(found.join(spelled.drop("keys"), "video_id"))
+    postings = materialize(keep_matching(postings, known.select("key")))
 
     def by_word(rows: DataFrame) -> DataFrame:
         return rows.withColumn("word", F.explode("names")).drop("names")
@@ -178,7 +181,7 @@ def _video_keys(videos: DataFrame) -> DataFrame:
         videos.withColumn("parts", F.transform(title_parts(F.col("folded_title")), squash))
         .withColumn("songs", F.concat(parts, _neighbours(parts)))
         .withColumn("words", words(F.col("folded_title")))
-        .select("video_id", names, F.explode(F.array_distinct(keys)).alias("key"))
+        .select("video_id", names, F.array_distinct(keys).alias("keys"))
     )
 
 
