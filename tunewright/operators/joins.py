@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tunewright.session import materialize
 
@@ -18,11 +19,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     shuffle. A table that was just aggregated by the join key does not, and the hot key would land
     in one task. Joining on the key's hash as well gives each side a shuffle of its own. As the
     leading key, the hash also spares the sort from comparing long texts with a common start.
+    Numbers sort well by themselves, so they take along one bit of it, which compresses away.
     """
-    route = F.hash(*on)
+    route, keys = F.hash(*on), ["_route", *on]
+    if isinstance(rows.schema[on[0]].dataType, IntegralType):
+        route, keys = route.bitwiseAND(1), [*on, "_route"]
     return (
         rows.withColumn("_route", route)
-        .join(table.withColumn("_route", route), ["_route", *on], how)
+        .join(table.withColumn("_route", route), keys, how)
         .drop("_route")
     )
 
