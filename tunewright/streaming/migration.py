@@ -7,11 +7,25 @@ worked out once when a stream is set up, and stored in buckets.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunewright.migration.entries import ITEM, is_after_cutoff, linked_items, live_playlists
-from tunewright.migration.links import as_links, first_entries, kept_entries, routed_videos
+from tunewright.migration.entries import (
+    ITEM,
+    is_after_cutoff,
+    linked_urls,
+    live_playlists,
+    unlinked,
+)
+from tunewright.migration.links import (
+    ENTRY_ORDER,
+    as_links,
+    first_entries,
+    kept_entries,
+    routed_videos,
+)
 from tunewright.migration.new_sources import needs_source, sources_for
 from tunewright.migration.sources import candidates, combine_winners, counted_tracks, winners
-from tunewright.operators.joins import drop_matching, lookup
+from tunewright.operators.changes import union_all
+from tunewright.operators.joins import lookup
+from tunewright.operators.ranking import first_per_key
 from tunewright.rules import MigrationRules
 from tunewright.session import materialize, side_by_side
 from tunewright.sources.catalog import Catalog
@@ -25,21 +39,25 @@ class _EntryLookups:
     """What it takes to tell which entries of a batch are pending, for some routed ``videos``."""
 
     def __init__(self, catalog: Catalog, videos: DataFrame, out: Output, rules: MigrationRules):
-        self._rules = rules
+        self._rules, self._linked, self._unlisted = rules, linked_urls(catalog), None
+        playlists = live_playlists(catalog).join(self._linked.lists(), "collection_uuid", "left")
         self._videos = LookupTable(out, "routed_videos", videos, ["video_id"])
-        self._playlists = LookupTable(out, "playlists", live_playlists(catalog), ["collection_id"])
-        self._linked = LookupTable(out, "linked_items", linked_items(catalog), ITEM)
+        self._playlists = LookupTable(out, "playlists", playlists, ["collection_id"])
+        if self._linked.unlisted is not None:
+            self._unlisted = LookupTable(out, "linked_items", self._linked.unlisted, ITEM)
 
-    def pending(self, arrived: DataFrame) -> DataFrame:
+    def pending(self, arrived: DataFrame) -> list[DataFrame]:
+        """The pending entries, in parts of which the first is partitioned by playlist."""
         recent = arrived.where(is_after_cutoff(self._rules))
         playlists, videos = side_by_side(
             arrived.sparkSession,
             lambda: self._playlists.matching(recent),
             lambda: self._videos.matching(recent),
         )
-        in_playlists = recent.join(playlists, "collection_id")
-        eligible = materialize(lookup(in_playlists, videos, ["video_id"]))
-        return drop_matching(eligible, self._linked.matching(eligible))
+        eligible = lookup(recent, videos, ["video_id"]).join(playlists, "collection_id")
+        if self._unlisted is None:
+            return unlinked(eligible, self._linked)
+        return unlinked(eligible, self._linked, self._unlisted.matching)
 
 
 def playlist_link_stream(
@@ -54,8 +72,13 @@ def playlist_link_stream(
     schema = kept_entries(catalog.replace(collection_video=entries), videos, rules).schema
     table = BatchTable(out, "playlist_links", schema, first_entries)
 
+    def without_repeats(pending: DataFrame) -> DataFrame:
+        # With the old playlist in the key, the entries can be reduced where they are.
+        rows = pending.select("collection_id", *schema.names)
+        return first_per_key(rows, ["collection_id", *ITEM], ENTRY_ORDER).drop("collection_id")
+
     def link_entries(arrived: DataFrame, batch_id: int) -> None:
-        table.commit(first_entries(lookups.pending(arrived)), batch_id)
+        table.commit(union_all(map(without_repeats, lookups.pending(arrived))), batch_id)
 
     def links(kept: DataFrame) -> DataFrame:
         return as_links(kept).drop("invalid_ext")
@@ -73,7 +96,7 @@ def new_source_stream(
     table = BatchTable(out, "new_sources", SCHEMAS["datasources"], divided_by=key)
 
     def create_sources(arrived: DataFrame, batch_id: int) -> None:
-        wanted = lookups.pending(arrived).select(F.col("video_id").alias("old_video_id"))
+        wanted = union_all(lookups.pending(arrived)).select("video_id").toDF(*key)
         table.commit_unseen(possible.matching(wanted), batch_id, key)
 
     return Stream(table, [writer_to(table, entries, create_sources)])
