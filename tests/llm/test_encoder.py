@@ -43,6 +43,21 @@ def test_forgetting_units_changes_nothing(encoders, sample_rows):
             assert_same_tokens(*encoders, [text for _, text in sample_rows[at : at + 20]])
 
 
+def test_a_full_memory_keeps_the_words_in_use_however_late_they_came():
+    fast = encoder.Encoder(encoder.read_vocabulary(tokenizer_file(BYTE_BPE)))
+    # Made-up words: each text brings new ones, and all but the first two share the last.
+    texts = ["".join(f" w{no}x{at}" for at in range(100)) + " late" * (no > 1) for no in range(30)]
+    with (
+        patch.object(encoder, "MEMORY_BYTES", 20_000),
+        patch.object(fast, "_encoded", wraps=fast._encoded) as encoded,
+    ):
+        for text in texts:
+            fast.ids(pa.array([text]))
+    given = [cell for call in encoded.call_args_list for cell in call.args[0].to_pylist()]
+    assert b"".join(given).count(b" late") == 1
+    assert len(given) == len(texts)
+
+
 def test_a_tokenizer_that_looks_across_units_encodes_whole_texts():
     description = json.loads(encoder.read_vocabulary(tokenizer_file(BYTE_BPE)))
     description["pre_tokenizer"]["add_prefix_space"] = True

@@ -12,14 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tunewright.llm.ragged import Ragged, Units, bounds_of, positions_in, ranges
+from tunewright.llm.ragged import Ragged, Units, bounds_of, ranges
+from tunewright.llm.unit_memory import UnitMemory
 
 ID = np.dtype("<u4")
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 MEMORY_BYTES = 80 * 2**20
-_UNITS_PER_CALL = 4096
+_UNITS_PER_CALL, _UNITS_PER_LINE = 4096, 128
 _PROBE = "It's 12,5 km.  He said: no...\n\n Élan, e.g.x\t  á ΟΔΟΣ. 東京!? <|x|> end; "
 
 
@@ -33,6 +34,26 @@ _PUNCTUATION = _byte_set(b".,!?;:")
 _SURELY_VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
 
+def _leads_word(data: np.ndarray) -> np.ndarray:
+    """Marks each space that a visible character follows."""
+    leads = np.zeros(len(data), bool)
+    leads[:-1] = (data[:-1] == ord(" ")) & _SURELY_VISIBLE.take(data[1:])
+    return leads
+
+
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text behind each id, for a tokenizer that spells a byte as one character."""
+    is_bytewise = isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+    if tokenizer.normalizer is not None or not is_bytewise:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        widths[token_id] = len(token.content.encode())
+    return widths
+
+
 def read_vocabulary(path: str | Path) -> bytes:
     """A tokenizer file's content. It travels with the tasks, so executors need no copy."""
     return Path(path).read_bytes()
@@ -47,7 +68,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[np.dtype, pa.RecordBatch] = {}
+        self._known = {ID: UnitMemory(), SPAN: UnitMemory()}
+        self._widths = _token_widths(self._tokenizer)
         self.by_units = True
         probe, whole = pa.array([_PROBE]), self._tokenizer.encode(_PROBE, add_special_tokens=False)
         self.by_units = (
@@ -81,24 +103,41 @@ class Encoder:
         """Cut before the space that leads a word, and between a letter and punctuation."""
         data, before = texts.values, np.zeros(len(texts.values), bool)
         if self.by_units:
-            before[:-1] = (data[:-1] == ord(" ")) & _SURELY_VISIBLE.take(data[1:])
+            before = _leads_word(data)
             before[1:] |= _LETTER.take(data[:-1]) & _PUNCTUATION.take(data[1:])
         return Units.cut(texts, before)
 
     def _tokens(self, units: Units, kind: np.dtype) -> Ragged:
-        known = self._known.get(kind) or self._encoded(units.distinct[:0], kind)
-        if known.nbytes > MEMORY_BYTES:
-            # The units that were seen first are, by and large, the most common.
-            known = known.slice(0, known.num_rows // 2)
-        rows = positions_in(known["unit"], units.distinct)
+        known = self._known[kind]
+        while known.nbytes > MEMORY_BYTES:
+            known.forget_half()
+        rows = known.find(units.distinct)
         new = units.distinct.filter(rows < 0)
-        rows[rows < 0] = known.num_rows + np.arange(len(new))
-        calls = (new.slice(at, _UNITS_PER_CALL) for at in range(0, len(new), _UNITS_PER_CALL))
-        known = pa.concat_batches([known, *(self._encoded(call, kind) for call in calls)])
-        self._known[kind] = known
-        return Ragged.from_binary(known["tokens"].take(rows).take(units.codes), kind)
-
-    def _encoded(self, units: pa.Array, kind: np.dtype) -> pa.RecordBatch:
+        rows[rows < 0] = known.count + np.arange(len(new))
+        for at in range(0, len(new), _UNITS_PER_CALL):
+            call = new.slice(at, _UNITS_PER_CALL)
+            known.add(call, self._ids_of(call) if kind == ID else self._encoded(call, kind))
+        return Ragged.from_binary(known.values(rows).take(units.codes), kind)
+
+    def _ids_of(self, units: pa.Array) -> pa.Array:
+        """The ids of each unit. The tokenizer takes lines much faster than single words.
+
+        So units are joined where they would be cut, if the widths of the tokens part them again.
+        """
+        if self._widths is None or not self.by_units:
+            return self._encoded(units, ID)
+        data = Ragged.from_binary(units)
+        joins = _leads_word(data.values)[data.bounds[:-1]] & (data.lengths > 1)
+        joins[::_UNITS_PER_LINE] = False
+        lines = Ragged(data.values, data.bounds[np.append(~joins, True)]).binary()
+        ids = Ragged.from_binary(self._encoded(lines, ID), ID).values
+        edges = bounds_of(self._widths[ids])
+        bounds = np.searchsorted(edges, data.bounds)
+        if edges[-1] != data.bounds[-1] or (edges[bounds] != data.bounds).any():
+            return self._encoded(units, ID)
+        return Ragged(ids, bounds).binary()
+
+    def _encoded(self, units: pa.Array, kind: np.dtype) -> pa.Array:
         texts = units.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         if kind == ID:
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -107,8 +146,7 @@ class Encoder:
             encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
             tokens = [encoding.offsets for encoding in encodings]
         values = np.fromiter(chain.from_iterable(tokens), kind)
-        cells = Ragged(values, bounds_of(list(map(len, tokens)))).binary()
-        return pa.record_batch({"unit": units, "tokens": cells})
+        return Ragged(values, bounds_of(list(map(len, tokens)))).binary()
 
 
 def cut_pieces(tokens: Ragged, capacity: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
