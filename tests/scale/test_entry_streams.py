@@ -5,10 +5,11 @@ from unittest.mock import patch
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.tables import read_table, write_table
+from tests.tables import RECENT, URL, read_table, rows_of, write_table
 from tunewright.migration.sql import NEW_SOURCES, PLAYLIST_LINKS
 from tunewright.operators import membership
 from tunewright.sources.outputs import Output
+from tunewright.streaming.buckets import LookupTable
 from tunewright.streaming.launch import stream
 
 
@@ -23,3 +24,29 @@ def test_links_are_looked_up_only_for_crowded_playlists(
     sql = PLAYLIST_LINKS if name == "playlist_links" else NEW_SOURCES
     assert_matches_sql(rows, awkward, sql, ["ext"])
     assert Output(spark, out_dir).folder.exists("lookups/linked_items") == (limit == 3)
+
+
+def test_batches_fetch_only_new_sources_and_links_that_matter(spark, catalog_of, tmp_path, out_dir):
+    folder = catalog_of(
+        collections=rows_of("id uuid valid user_valid", (1, "p", 1, 1)),
+        videos=rows_of("id filename valid", *[(no, f"uploads/{no}___x", 1) for no in (1, 2, 3)]),
+        collection_datasource=rows_of(
+            "collection_id datasource_id source_uri", ("p", "s", URL + "3"), ("p", "t", URL + "4")
+        ),
+    )
+    table, fetched, matching = "collection_video", [], LookupTable.matching
+
+    def noted(lookups, rows):
+        found = matching(lookups, rows)
+        if "file_name" in found.columns:
+            fetched.append(sorted(row.old_video_id for row in found.collect()))
+        return found
+
+    for no, videos in enumerate([(1, 1, 3), (1, 2, 3)]):
+        entries = rows_of("collection_id video_id created_at", *[(1, v, RECENT) for v in videos])
+        write_table(tmp_path / "in" / table / f"{no}.parquet", table, entries)
+        with patch.object(LookupTable, "matching", noted):
+            sources = stream(spark, "new_sources", folder, str(tmp_path / "in"), out_dir)
+    assert sorted(row.old_video_id for row in sources.collect()) == [1, 2]
+    assert fetched == [[1], [2]]
+    assert Output(spark, out_dir).latest("lookups/playlists").first()["_members"] == [URL + "3"]

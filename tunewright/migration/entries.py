@@ -1,7 +1,5 @@
 """Which entries of the old playlists are still to be migrated."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,12 +87,10 @@ def linked_urls(catalog: Catalog) -> Membership:
 
 
 def unlinked(
-    entries: DataFrame,
-    linked: Membership,
-    unlisted_for: Callable[[DataFrame], DataFrame] | None = None,
+    entries: DataFrame, linked: Membership, unlisted: DataFrame | None = None
 ) -> list[DataFrame]:
     """Of entries that were joined to the lists of ``linked``, those without a link, in parts."""
-    parts = linked.flag(entries, "_linked", unlisted_for=unlisted_for)
+    parts = linked.flag(entries, "_linked", unlisted=unlisted)
     return [part.where(~F.col("_linked")).drop("_linked") for part in parts]
 
 

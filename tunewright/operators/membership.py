@@ -4,7 +4,6 @@ Most owners have few members. Those travel as one list on a join by the owner, w
 anyway. The members of a crowded owner are not listed, and its rows are joined pair by pair.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -52,15 +51,12 @@ class Membership:
         return lists.unionByName(crowded, allowMissingColumns=True)
 
     def flag(
-        self,
-        rows: DataFrame,
-        *names: str,
-        unlisted_for: Callable[[DataFrame], DataFrame] | None = None,
+        self, rows: DataFrame, *names: str, unlisted: DataFrame | None = None
     ) -> list[DataFrame]:
         """Replace the columns of ``lists`` by a flag per member column: is the row's pair there?
 
         The rows come in parts that share no owner, and the first stays partitioned as it was.
-        ``unlisted_for`` may fetch, from a stored copy, the ``unlisted`` pairs that some rows need.
+        ``unlisted`` may hold, from a stored copy, just those unlisted pairs that the rows need.
         """
         columns = rows.drop(*self._lists.values(), "_crowded").columns
         flags = dict(zip(self._lists, names, strict=True))
@@ -73,7 +69,7 @@ class Membership:
         # Spark derives no filter on the owner from this form, so both parts read the same shuffle.
         is_crowded = F.coalesce("_crowded", F.isnull(self.owner))
         rest = rows.where(is_crowded).select(*columns)
-        pairs = unlisted_for(rest) if unlisted_for else self.unlisted
+        pairs = self.unlisted if unlisted is None else unlisted
         for member, name in flags.items():
             rest = flag_matching(rest, pairs.select(self.owner, member), name)
         return [rows.where(~is_crowded).select(*columns, *is_listed), rest]

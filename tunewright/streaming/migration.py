@@ -23,8 +23,8 @@ from tunewright.migration.links import (
 )
 from tunewright.migration.new_sources import needs_source, sources_for
 from tunewright.migration.sources import candidates, combine_winners, counted_tracks, winners
-from tunewright.operators.changes import union_all
-from tunewright.operators.joins import lookup
+from tunewright.operators.changes import not_yet_in, union_all
+from tunewright.operators.joins import keep_matching, lookup, measured, narrowed
 from tunewright.operators.ranking import first_per_key
 from tunewright.rules import MigrationRules
 from tunewright.session import materialize, side_by_side
@@ -45,6 +45,8 @@ class _EntryLookups:
         self._playlists = LookupTable(out, "playlists", playlists, ["collection_id"])
         if self._linked.unlisted is not None:
             self._unlisted = LookupTable(out, "linked_items", self._linked.unlisted, ITEM)
+            crowded = self._linked.unlisted.select("collection_uuid")
+            self._crowded = measured(narrowed(live_playlists(catalog), crowded))
 
     def pending(self, arrived: DataFrame) -> list[DataFrame]:
         """The pending entries, in parts of which the first is partitioned by playlist."""
@@ -57,7 +59,9 @@ class _EntryLookups:
         eligible = lookup(recent, videos, ["video_id"]).join(playlists, "collection_id")
         if self._unlisted is None:
             return unlinked(eligible, self._linked)
-        return unlinked(eligible, self._linked, self._unlisted.matching)
+        # Taking these keys from the eligible entries would join the whole batch a second time.
+        asked = lookup(recent.join(self._crowded, "collection_id"), videos, ["video_id"])
+        return unlinked(eligible, self._linked, self._unlisted.matching(asked))
 
 
 def playlist_link_stream(
@@ -91,13 +95,19 @@ def new_source_stream(
 ) -> Stream:
     """Append a source to ``new_sources`` when the first pending entry that needs it arrives."""
     key, videos = ["old_video_id"], materialize(routed_videos(catalog, rules).where(needs_source()))
-    lookups = _EntryLookups(catalog, videos, out, rules)
+    # Only a link to the URL of such a video can spare it a source, so batches need no others.
+    links = catalog["collection_datasource"].select("collection_id", "source_uri")
+    links = materialize(keep_matching(links, videos.select("youtube_url").toDF("source_uri")))
+    lookups = _EntryLookups(catalog.replace(collection_datasource=links), videos, out, rules)
     possible = LookupTable(out, "possible_sources", sources_for(catalog, videos, rules), key)
     table = BatchTable(out, "new_sources", SCHEMAS["datasources"], divided_by=key)
 
     def create_sources(arrived: DataFrame, batch_id: int) -> None:
-        wanted = union_all(lookups.pending(arrived)).select("video_id").toDF(*key)
-        table.commit_unseen(possible.matching(wanted), batch_id, key)
+        # Repeats are dropped as bare ids, so only the sources to be stored are fetched whole.
+        pending = union_all(lookups.pending(arrived))
+        wanted = materialize(pending.select("video_id").toDF(*key).distinct())
+        unseen = not_yet_in(wanted, table.read(batch_id, wanted), key)
+        table.commit(possible.matching(unseen), batch_id)
 
     return Stream(table, [writer_to(table, entries, create_sources)])
 
