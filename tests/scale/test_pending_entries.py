@@ -51,3 +51,12 @@ def test_jobs_on_pending_urls_never_shuffle_entries_with_a_uuid(spark, awkward,
     shuffles = job_shuffles(spark, JOBS[name], awkward)
     assert carrying(shuffles, "collection_uuid", "video_id") == 0
     assert carrying(shuffles, "collection_uuid", "youtube_url") == 0
+
+
+@pytest.mark.parametrize("named", [0, 1000])
+def test_a_few_crowded_playlists_are_set_apart_without_shuffling_all_links(spark, awkward, named):
+    with patch.multiple(membership, LIST_ROWS=3, NAMED_OWNERS=named, create=True):
+        shuffles = job_shuffles(spark, sorted_entries, awkward)
+        assert_matches_sql(sorted_entries(spark, awkward), awkward, PENDING_ENTRIES)
+    hashes = [names for names in shuffles if "_hash" in names]
+    assert (hashes == [{"_hash", "count"}]) == bool(named)

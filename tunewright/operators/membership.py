@@ -4,8 +4,6 @@ Most owners have few members. Those travel as one list on a join by the owner, w
 anyway. The members of a crowded owner are not listed, and its rows are joined pair by pair.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,42 +11,44 @@ from tunewright.operators.joins import flag_matching
 from tunewright.session import materialize
 
 LIST_ROWS = 512
+# Up to this many crowded owners are named in a filter. More are found by a join.
+NAMED_OWNERS = 1000
 
 
 class Membership:
     """A table of an owner column and one or more member columns, each of which is checked alone.
 
-    Pairs may repeat, and nulls match nothing.
+    Pairs may repeat, and nulls match nothing. ``unlisted`` holds the pairs of the crowded owners,
+    if there are any.
     """
 
     def __init__(self, pairs: DataFrame):
         self.owner, *members = pairs.columns
         self._lists = {member: f"_members{at or ''}" for at, member in enumerate(members)}
-        self._pairs = pairs.where(F.isnotnull(self.owner)).dropna("all", subset=members)
+        filled = pairs.where(F.isnotnull(self.owner)).dropna("all", subset=members)
         # Owners are counted by hash. Two that share one are at worst both taken for crowded.
-        sizes = self._pairs.groupBy(F.xxhash64(self.owner).alias("_hash")).count()
-        self._crowded = materialize(sizes.where(F.col("count") > LIST_ROWS).drop("count"))
-
-    @cached_property
-    def unlisted(self) -> DataFrame | None:
-        """The pairs of the crowded owners, if there are any."""
-        return None if self._crowded.isEmpty() else self._by_crowding("left_semi")
+        hashed = filled.withColumn("_hash", F.xxhash64(self.owner))
+        sizes = hashed.groupBy("_hash").count()
+        crowded = materialize(sizes.where(F.col("count") > LIST_ROWS).drop("count"))
+        named = [row[0] for row in crowded.take(NAMED_OWNERS + 1)]
+        if len(named) <= NAMED_OWNERS:
+            self._pairs = hashed.withColumn("_crowded", F.col("_hash").isin(named))
+        else:
+            self._pairs = flag_matching(hashed, crowded, "_crowded")
+        self.unlisted = self._pairs.where("_crowded").select(*pairs.columns) if named else None
 
     def lists(self) -> DataFrame:
         """One row per owner with members, to be left-joined to the rows that ``flag`` takes.
 
-        Grouping by the hash as well gives that join shuffles of its own, so it can split a hot key.
+        Crowded owners, and no others, have nothing in their lists. Grouping by the hash as well
+        gives that join shuffles of its own, so it can split a hot key.
         """
-        listed = self._pairs if self.unlisted is None else self._by_crowding("left_anti")
-        lists = (
-            listed.groupBy(F.hash(self.owner), self.owner)
-            .agg(*[F.collect_set(member).alias(name) for member, name in self._lists.items()])
-            .select(self.owner, *self._lists.values(), F.lit(False).alias("_crowded"))
-        )
-        if self.unlisted is None:
-            return lists
-        crowded = self.unlisted.select(self.owner).distinct().withColumn("_crowded", F.lit(True))
-        return lists.unionByName(crowded, allowMissingColumns=True)
+        lists = [
+            F.collect_set(F.when(~F.col("_crowded"), F.col(member))).alias(name)
+            for member, name in self._lists.items()
+        ]
+        owners = self._pairs.groupBy(F.hash(self.owner), self.owner)
+        return owners.agg(*lists).select(self.owner, *self._lists.values())
 
     def flag(
         self, rows: DataFrame, *names: str, unlisted: DataFrame | None = None
@@ -58,7 +58,7 @@ class Membership:
         The rows come in parts that share no owner, and the first stays partitioned as it was.
         ``unlisted`` may hold, from a stored copy, just those unlisted pairs that the rows need.
         """
-        columns = rows.drop(*self._lists.values(), "_crowded").columns
+        columns = rows.drop(*self._lists.values()).columns
         flags = dict(zip(self._lists, names, strict=True))
         is_listed = [
             F.array_contains(self._lists[member], F.col(member)).eqNullSafe(True).alias(name)
@@ -66,13 +66,11 @@ class Membership:
         ]
         if self.unlisted is None:
             return [rows.select(*columns, *is_listed)]
+        is_empty = sum(map(F.array_size, self._lists.values())) == 0
         # Spark derives no filter on the owner from this form, so both parts read the same shuffle.
-        is_crowded = F.coalesce("_crowded", F.isnull(self.owner))
+        is_crowded = F.coalesce(is_empty, F.isnull(self.owner))
         rest = rows.where(is_crowded).select(*columns)
         pairs = self.unlisted if unlisted is None else unlisted
         for member, name in flags.items():
             rest = flag_matching(rest, pairs.select(self.owner, member), name)
         return [rows.where(~is_crowded).select(*columns, *is_listed), rest]
-
-    def _by_crowding(self, how: str) -> DataFrame:
-        return self._pairs.join(self._crowded, F.xxhash64(self.owner) == F.col("_hash"), how)
