@@ -60,3 +60,7 @@ def test_a_few_crowded_playlists_are_set_apart_without_shuffling_all_links(spark
         assert_matches_sql(sorted_entries(spark, awkward), awkward, PENDING_ENTRIES)
     hashes = [names for names in shuffles if "_hash" in names]
     assert (hashes == [{"_hash", "count"}]) == bool(named)
+
+
+def test_gathered_links_are_shuffled_only_to_meet_the_entries(spark, awkward):
+    assert carrying(job_shuffles(spark, JOBS["best_source_per_url"], awkward), "_members") == 1

@@ -86,6 +86,11 @@ def linked_urls(catalog: Catalog) -> Membership:
     return Membership(links.toDF(*ITEM))
 
 
+def playlists_with_lists(catalog: Catalog, linked: Membership) -> DataFrame:
+    """The ``live_playlists``, each with the lists that ``linked`` has for it."""
+    return live_playlists(catalog).join(linked.lists(hot_owners=False), "collection_uuid", "left")
+
+
 def unlinked(
     entries: DataFrame, linked: Membership, unlisted: DataFrame | None = None
 ) -> list[DataFrame]:
@@ -118,7 +123,7 @@ def entries_with_lists(
     with the playlist's long uuid, and end up together by playlist.
     """
     recent = catalog["collection_video"].where(is_after_cutoff(rules))
-    holders = live_playlists(catalog).join(linked.lists(), "collection_uuid", "left")
+    holders = playlists_with_lists(catalog, linked)
     return lookup(recent, videos, ["video_id"]).join(holders, "collection_id")
 
 

@@ -37,18 +37,19 @@ class Membership:
             self._pairs = flag_matching(hashed, crowded, "_crowded")
         self.unlisted = self._pairs.where("_crowded").select(*pairs.columns) if named else None
 
-    def lists(self) -> DataFrame:
+    def lists(self, hot_owners: bool = True) -> DataFrame:
         """One row per owner with members, to be left-joined to the rows that ``flag`` takes.
 
         Crowded owners, and no others, have nothing in their lists. Grouping by the hash as well
-        gives that join shuffles of its own, so it can split a hot key.
+        gives that join shuffles of its own, so it can split a hot key. Rows without ``hot_owners``
+        meet the lists where those were gathered, which saves a shuffle of all members.
         """
         lists = [
             F.collect_set(F.when(~F.col("_crowded"), F.col(member))).alias(name)
             for member, name in self._lists.items()
         ]
-        owners = self._pairs.groupBy(F.hash(self.owner), self.owner)
-        return owners.agg(*lists).select(self.owner, *self._lists.values())
+        keys = [F.hash(self.owner), self.owner] if hot_owners else [self.owner]
+        return self._pairs.groupBy(*keys).agg(*lists).select(self.owner, *self._lists.values())
 
     def flag(
         self, rows: DataFrame, *names: str, unlisted: DataFrame | None = None

@@ -12,6 +12,7 @@ from tunewright.migration.entries import (
     is_after_cutoff,
     linked_urls,
     live_playlists,
+    playlists_with_lists,
     unlinked,
 )
 from tunewright.migration.links import (
@@ -40,7 +41,7 @@ class _EntryLookups:
 
     def __init__(self, catalog: Catalog, videos: DataFrame, out: Output, rules: MigrationRules):
         self._rules, self._linked, self._unlisted = rules, linked_urls(catalog), None
-        playlists = live_playlists(catalog).join(self._linked.lists(), "collection_uuid", "left")
+        playlists = playlists_with_lists(catalog, self._linked)
         self._videos = LookupTable(out, "routed_videos", videos, ["video_id"])
         self._playlists = LookupTable(out, "playlists", playlists, ["collection_id"])
         if self._linked.unlisted is not None:
