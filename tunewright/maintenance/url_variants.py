@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunewright.functions.urls import canonical_url
-from tunewright.migration.entries import pending_entries
+from tunewright.migration.entries import live_videos, pending_entries
 from tunewright.migration.sources import candidate_rank, candidates
 from tunewright.operators.changes import updated
+from tunewright.operators.joins import lookup
 from tunewright.rules import MigrationRules
 from tunewright.sources.catalog import Catalog
 from tunewright.sources.schemas import LINK_KEY
@@ -66,7 +67,7 @@ def variant_url_sources(
         )
         .where(~F.col("matched"))
     )
-    demand = pending_entries(catalog, rules).groupBy("youtube_url").count()
-    return demand.join(only_as_variant, "youtube_url").select(
-        "youtube_url", "best.*", F.col("count").alias("pending_entries")
-    )
+    best = only_as_variant.select("youtube_url", "best.*")
+    videos = lookup(live_videos(catalog, rules), best, ["youtube_url"])
+    served = pending_entries(catalog, rules, videos)
+    return served.groupBy(*best.columns).agg(F.count("*").alias("pending_entries"))
