@@ -1,9 +1,11 @@
 """Reports on pending URLs move only the rows that can change their result."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 
+from tests.settings import NO_BROADCASTS, configured
 from tests.tables import RECENT, URL, rows_of
 from tunewright.jobs import JOBS
 from tunewright.migration import entries
@@ -41,3 +43,11 @@ def checked_and_reported(spark, name: str, data_dir: str) -> list[set[str]]:
 
 def test_variant_sources_follow_only_the_entries_that_they_would_serve(spark, three_videos):
     assert checked_and_reported(spark, "variant_url_sources", three_videos) == [{VARIANT}] * 2
+
+
+def test_exact_and_folded_matches_share_one_reading_of_the_releases(spark, three_videos):
+    with configured(spark, NO_BROADCASTS):
+        best = JOBS["best_source_folded"](spark, three_videos)
+        assert best.collect() == [(URL + MATCHED, "s", "s", "same")]
+    plan = best._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[track_name", plan)) == 1

@@ -23,7 +23,9 @@ def with_folded_name(rows: DataFrame) -> DataFrame:
 def release_names(catalog: Catalog) -> DataFrame:
     """The ``title`` and ``artist`` of every valid release that has both, repeats included."""
     valid = catalog["releases"].where(is_set("valid"))
-    return valid.select("track_name", "track_artist").toDF(*NAME).dropna()
+    names = valid.select("track_name", "track_artist").toDF(*NAME)
+    # A join on the name adds this very filter, so uses with and without one can share a shuffle.
+    return names.where(F.isnotnull("title") & F.isnotnull("artist"))
 
 
 def released_tracks(catalog: Catalog) -> DataFrame:
