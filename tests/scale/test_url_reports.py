@@ -51,3 +51,7 @@ def test_exact_and_folded_matches_share_one_reading_of_the_releases(spark, three
         assert best.collect() == [(URL + MATCHED, "s", "s", "same")]
     plan = best._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert len(re.findall(r"FileScan parquet \[track_name", plan)) == 1
+
+
+def test_unmatched_urls_follow_no_entry_that_has_a_source(spark, three_videos):
+    assert checked_and_reported(spark, "unmatched_urls", three_videos) == [{VARIANT, UNKNOWN}] * 2

@@ -136,9 +136,11 @@ def pending_entries(
     return union_all(unlinked(entries_with_lists(catalog, videos, linked, rules), linked))
 
 
-def pending_urls(catalog: Catalog, rules: MigrationRules) -> DataFrame:
+def pending_urls(
+    catalog: Catalog, rules: MigrationRules, videos: DataFrame | None = None
+) -> DataFrame:
     """The distinct URLs of the pending entries; null is one of them if a filename is missing."""
-    return pending_entries(catalog, rules).select("youtube_url").distinct()
+    return pending_entries(catalog, rules, videos).select("youtube_url").distinct()
 
 
 def pending_playlist_entries(

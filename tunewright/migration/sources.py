@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tunewright.functions.json_docs import text_at
 from tunewright.functions.values import is_set, whole_number
 from tunewright.matching.releases import release_matches, released_tracks
-from tunewright.migration.entries import pending_entries, pending_urls
-from tunewright.operators.joins import lookup, narrowed
+from tunewright.migration.entries import live_videos, pending_entries, pending_urls
+from tunewright.operators.joins import drop_matching, lookup, narrowed
 from tunewright.operators.ranking import numbered_per_key
 from tunewright.rules import MigrationRules
 from tunewright.session import materialize
@@ -139,8 +139,8 @@ def unmatched_urls(
 ) -> DataFrame:
     """List the URLs that wait to be migrated and have no usable source in the catalog."""
     catalog = Catalog(spark, data_dir)
-    matched = best_sources(catalog, rules)
-    return pending_urls(catalog, rules).join(matched, "youtube_url", "left_anti")
+    matched = best_sources(catalog, rules).select("youtube_url")
+    return pending_urls(catalog, rules, drop_matching(live_videos(catalog, rules), matched))
 
 
 def ranked_source_candidates(
